@@ -1,91 +1,93 @@
 """Strict JSON decoding with built-in expressions.
 
-On its own `from_json` is forgiving: it ignores text after the first value, turns any value into a
-string, and reads a missing key like a null. The functions here close those gaps within one parse.
-"""
+On its own `from_json` is forgiving: it ignores text after the first value, reads a missing key like
+a null, and turns any value into a string where one is expected. The functions here close those
+gaps. An ordinary document is parsed once; only one that leaves room for doubt is read again.
 
-from functools import reduce
-from operator import and_
+They take the name of a text column. The expressions are assembled as SQL because they have hundreds
+of nodes, each of which would otherwise be a call into the JVM.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from faunalake.functions.values import bind
-from faunalake.schemas import ANY, DOUBLE, LONG, TEXT, record
+from faunalake.schemas import ANY, LONG, TEXT, extended, record
 
 _END = "__end_of_text"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
+_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'damage')"""
+
+# How a value of each kind starts out when the parser was asked for a string, on a line of its own.
+_SPELLINGS = {
+    "array": r"\[",
+    "object": r"\{",
+    "boolean": r"(?:true|false)\n",
+    "number": r'(?:-?[0-9][-+.0-9eE]*|"-?Infinity")\n',
 }
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """`text` as a struct if it is exactly one standard JSON object that fits `schema`, else null.
-
-    The text is parsed as the first of two list elements. An end marker can only turn up as the
-    second and last one if nothing was cut off and nothing trails the object.
-    """
-    element = StructType([*schema, StructField(_END, LONG)])
-    framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END}":1}}]}}'))
-
-    def only_value(frame: Column) -> Column:
-        values = frame["values"]
-        complete = (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
-        return F.when(frame["damage"].isNull() & complete, F.get(values, 0))
+def parse_object(text: str, schema: StructType) -> Column:
+    """The text as a struct if it is exactly one JSON object that fits `schema`, else null."""
+    return F.expr(_with_only_value(text, schema, _fields_of("value", schema)))
 
-    parsed = F.from_json(framed, record(values=ArrayType(element), damage=TEXT), _STANDARD_JSON)
-    return bind(parsed, only_value)
 
+def is_json_object(text: str) -> Column:
+    """Whether the text is exactly one standard JSON object, whatever its keys."""
+    return F.expr(_with_only_value(text, StructType(), "true")).isNotNull()
 
-def is_json_object(text: Column) -> Column:
-    """Whether `text` is exactly one standard JSON object, whatever its keys."""
-    return parse_object(text, StructType()).isNotNull()
 
-
-def decode_json(text: Column, schema: StructType) -> Column:
-    """`text` as a struct of `schema` if it is a valid document, else null.
+def decode_json(text: str, schema: StructType) -> Column:
+    """The text as a struct of `schema` if it is a valid document, else null.
 
     A valid document has every top-level key, and each value has its declared type. A scalar may be
     null but a list may not. Inside a list, whatever is missing reads as null. Variant fields are
     optional and unchecked, and keys outside the schema are ignored.
     """
-    unchecked = StructType(
-        [StructField(field.name, _as_parsed(field.dataType, required=True)) for field in schema]
-    )
+    required = [field for field in schema if field.dataType != ANY]
+    lists = [field for field in required if isinstance(field.dataType, ArrayType)]
+
+    def filled(fields: list[StructField]) -> str:
+        return " AND ".join(["true", *[f"value.`{field.name}` IS NOT NULL" for field in fields]])
 
-    def checked(document: Column) -> Column:
-        conditions = [
-            document[field.name].isNotNull() & _has_type(document[field.name], field.dataType)
-            for field in schema
-            if field.dataType != ANY
-        ]
-        fields = [document[field.name].cast(field.dataType).alias(field.name) for field in schema]
-        return F.when(reduce(and_, conditions, document.isNotNull()), F.struct(*fields))
+    valid = f"""{filled(lists)}
+        AND ({filled(required)} OR size({_missing_keys(text, schema)}) = 0)
+        AND {_strings_are_strings(text, schema)}"""
+    document = f"if({valid}, {_fields_of('value', schema)}, NULL)"
+    return F.expr(_with_only_value(text, schema, document))
 
-    return bind(parse_object(text, unchecked), checked)
 
+def missing_keys(text: str, schema: StructType) -> Column:
+    """The required keys of `schema` that a JSON object lacks, sorted."""
+    return F.expr(_missing_keys(text, schema))
 
-def missing_keys(text: Column, schema: StructType) -> Column:
-    """The required keys of `schema` that the JSON object `text` lacks, sorted."""
-    required = sorted(field.name for field in schema if field.dataType != ANY)
-    return F.array_except(F.lit(required), F.json_object_keys(text))
 
+def key_kinds(text: str) -> Column:
+    """A map from each top-level key to the kind of its value, or null unless the text is an object.
 
-def key_kinds(text: Column) -> Column:
-    """A map from each top-level key of the JSON object `text` to the kind of its value."""
-    values = F.from_json(text, MapType(TEXT, ANY))
-    return F.transform_values(values, lambda _, value: _kind(F.to_json(value)))
+    Variants cannot hold a nested object that repeats a key. There, kinds are told by spelling.
+    """
+    of_variant = """CASE
+        WHEN try_variant_get(v, '$[0]') IS NOT NULL THEN 'array'
+        ELSE decode(left(schema_of_variant(v), 3),
+            'STR', 'string', 'BIG', 'number', 'OBJ', 'object', 'ARR', 'array',
+            'BOO', 'boolean', 'VOI', 'null', 'number') END"""
+    spelled = " ".join(
+        rf"WHEN v || '\n' RLIKE r'^{spelling}' THEN '{kind}'" for kind, spelling in _SPELLINGS.items()
+    )
+    of_text = f"CASE WHEN v IS NULL THEN 'null' {spelled} ELSE 'string' END"
+    attempts = [
+        _with_only_value(text, MapType(TEXT, values), f"transform_values(value, (k, v) -> {kind})")
+        for values, kind in ((ANY, of_variant), (TEXT, of_text))
+    ]
+    return F.expr(f"coalesce({', '.join(attempts)})")
 
 
 def holds(value: Column, kind: DataType) -> Column:
-    """Whether a variant is a JSON null or a scalar of `kind`: text, 64-bit integer or number."""
-    found = F.schema_of_variant(value)
-    if kind == DOUBLE:
-        return F.substring_index(found, "(", 1).isin("VOID", "BIGINT", "DECIMAL", "DOUBLE")
-    return found.isin("VOID", kind.simpleString().upper())
+    """Whether a variant is a JSON null or of `kind`, which is text or a 64-bit integer."""
+    return F.schema_of_variant(value).isin("VOID", kind.simpleString().upper())
 
 
 def scalar_or_null(value: Column, kind: DataType) -> Column:
@@ -93,30 +95,54 @@ def scalar_or_null(value: Column, kind: DataType) -> Column:
     return F.when(holds(value, kind), value.try_cast(kind))
 
 
-def _as_parsed(kind: DataType, required: bool = False) -> DataType:
-    """The type to parse into: a variant wherever the parser would hide a wrong or absent value."""
+def _with_only_value(text: str, kind: StructType | MapType, result: str) -> str:
+    """SQL for `result`, with the parsed object as `value`, or null unless there is exactly one.
+
+    The text is parsed as the first of two list elements. An end marker can only turn up as the
+    second and last one if nothing was cut off and nothing trails the object. Passing the parse
+    through a lambda evaluates it once, however often `result` refers to it.
+    """
+    element = extended(kind, **{_END: LONG}) if isinstance(kind, StructType) else kind
+    frame = record(items=ArrayType(element), damage=TEXT).simpleString()
+    framed = f"""concat('{{"items":[', `{text}`, ',{{"{_END}":1}}]}}')"""
+    return f"""transform(array(from_json({framed}, '{frame}', {_OPTIONS})), frame -> CASE
+        WHEN frame.damage IS NULL AND size(frame.items) = 2
+            AND get(frame.items, 0) IS NOT NULL AND get(frame.items, 1).{_END} IS NOT NULL
+        THEN transform(slice(frame.items, 1, 1), value -> {result})[0] END)[0]"""
+
+
+def _fields_of(value: str, schema: StructType) -> str:
+    fields = [f"'{name}', {value}.`{name}`" for name in schema.names]
+    return f"named_struct({', '.join(fields)})"
+
+
+def _missing_keys(text: str, schema: StructType) -> str:
+    required = sorted(f"'{field.name}'" for field in schema if field.dataType != ANY)
+    return f"array_except(array({', '.join(required)}), json_object_keys(`{text}`))"
+
+
+def _strings_are_strings(text: str, schema: StructType) -> str:
+    """A parsed string that is spelled like another kind of value may have been one. Variants tell."""
+    strings = ", ".join(["array()", *_strings_in("value", schema)])
+    spellings = "|".join(_SPELLINGS.values())
+    doubtful = rf"concat_ws('\n', '', {strings}, '') RLIKE r'\n(?:{spellings})'"
+    checked = f"forall(concat({strings}), s -> s IS NULL OR schema_of_variant(s) IN ('STRING', 'VOID'))"
+    return f"(NOT {doubtful} OR {_with_only_value(text, _strings_as_variants(schema), checked)})"
+
+
+def _strings_in(path: str, kind: DataType, in_list: bool = False) -> list[str]:
+    """SQL for one array per string field under `path`. Lists may not hold further lists."""
     if isinstance(kind, ArrayType):
-        return ArrayType(_as_parsed(kind.elementType))
+        return _strings_in(path, kind.elementType, in_list=True)
     if isinstance(kind, StructType):
-        return StructType([StructField(field.name, _as_parsed(field.dataType)) for field in kind])
-    return ANY if required or kind == TEXT else kind
+        nested = [_strings_in(f"{path}.`{field.name}`", field.dataType, in_list) for field in kind]
+        return [strings for found in nested for strings in found]
+    return [path if in_list else f"array({path})"] if kind == TEXT else []
 
 
-def _has_type(value: Column, kind: DataType) -> Column:
-    """Checks the variants inside a parsed value. The parser has checked everything else."""
+def _strings_as_variants(kind: DataType) -> DataType:
     if isinstance(kind, ArrayType):
-        return F.forall(value, lambda element: _has_type(element, kind.elementType))
+        return ArrayType(_strings_as_variants(kind.elementType))
     if isinstance(kind, StructType):
-        checks = [
-            _has_type(value[field.name], field.dataType)
-            for field in kind
-            if _as_parsed(field.dataType) != field.dataType
-        ]
-        return reduce(and_, checks, F.lit(True))
-    return F.coalesce(holds(value, kind), F.lit(True))
-
-
-def _kind(json_text: Column) -> Column:
-    kinds = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
-    by_first_character = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.coalesce(by_first_character[F.substring(json_text, 1, 1)], F.lit("number"))
+        return record(**{field.name: _strings_as_variants(field.dataType) for field in kind})
+    return ANY if kind == TEXT else kind

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from faunalake.operators.frames import union_all
 from faunalake.operators.timelines import value_runs
 from faunalake.schemas import RESOURCES, RESPONSES, TEXT, record
-from faunalake.scratch import materialize, scratch_folder
+from faunalake.scratch import materialize, scratch_folder, short_lived_stages
 from faunalake.sources.documents import (
     FETCH_ORDER,
     identified_creatures,
@@ -62,7 +62,7 @@ def quarantine_bad_responses(
         with_rejection(unusable).drop("usable")
     )
     # Excluding the few rejected ids spares the clean table a second parse of every body.
-    clean = responses.distinct().join(quarantine.select("response_id"), "response_id", "left_anti")
+    clean = _without_copies(responses).join(quarantine, "response_id", "left_anti")
     VersionedTable(spark, f"{output}/clean").replace(clean)
     return quarantine.select("response_id", "resource", "url", "status", "reason", "missing_keys")
 
@@ -91,11 +91,12 @@ def latest_document_per_url(
             "url", "chosen.response_id", "chosen.fetched_at", "n_responses", "n_usable", "last_status"
         )
     )
-    snapshot = responses.join(report.select("response_id"), "response_id", "left_semi").distinct()
+    snapshot = _without_copies(responses).join(report, "response_id", "left_semi")
     VersionedTable(spark, output or scratch_folder(spark, "snapshot")).replace(snapshot)
     return report
 
 
+@short_lived_stages()
 def creature_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version of each creature's name, height and weight with the period it held.
 
@@ -112,3 +113,8 @@ def creature_history(spark: SparkSession, data_dir: str, output: str | None = No
         F.col("n_events").alias("n_responses"),
     )
     return VersionedTable(spark, output or scratch_folder(spark, "history")).replace(history)
+
+
+def _without_copies(responses: DataFrame) -> DataFrame:
+    """A join on the id reuses this shuffle, so bodies cross the network only once."""
+    return responses.dropDuplicates(["response_id"])

@@ -6,6 +6,7 @@ record of progress: a restart skips them, and what a stopped write left is never
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,11 @@ from faunalake.schemas import (
     WAREHOUSE_TABLES,
     record,
 )
-from faunalake.scratch import materialize
 from faunalake.session import run_concurrently
 from faunalake.sources.documents import FETCH_ORDER, usable_documents
 from faunalake.sources.tables import crawl_dates, read_table
-from faunalake.sources.warehouse import CrawlTable, Warehouse
+from faunalake.sources.versioned import version_of_day
+from faunalake.sources.warehouse import Warehouse
 
 
 def backfill(responses: DataFrame, warehouse: Warehouse, max_steps: int | None = None) -> int:
@@ -35,16 +36,17 @@ def backfill(responses: DataFrame, warehouse: Warehouse, max_steps: int | None =
     A step is one table of one crawl. Finished steps are skipped, and `max_steps` ends the run early
     to fit a maintenance window. Returns the number of steps taken.
     """
-    tables = {name: CrawlTable(warehouse, name, TABLES[name]) for name in WAREHOUSE_TABLES}
-    finished = {name: table.crawls() for name, table in tables.items()}
-    steps = [
-        (crawl, name)
-        for crawl in crawl_dates(responses)
-        for name in tables
-        if crawl not in finished[name]
-    ][:max_steps]
-    for crawl in sorted({crawl for crawl, _ in steps}):
-        _append_crawl(responses, crawl, [tables[name] for day, name in steps if day == crawl])
+    spark = warehouse.spark
+    for table in WAREHOUSE_TABLES:
+        warehouse.create_by_crawl(table, TABLES[table])
+    finished = {(crawl, table) for table in WAREHOUSE_TABLES for crawl in warehouse.crawls(table)}
+    steps = [step for step in _steps(responses) if step not in finished][:max_steps]
+    crawls = sorted({crawl for crawl, _ in steps})
+
+    batches = run_concurrently(spark, partial(_stored_batch, responses, warehouse), crawls)
+    for crawl in crawls:
+        tables = [table for day, table in steps if day == crawl]
+        run_concurrently(spark, partial(_append, warehouse, crawl, batches[crawl]), tables)
     return len(steps)
 
 
@@ -55,7 +57,7 @@ def backfill_crawls_once(spark: SparkSession, data_dir: str) -> DataFrame:
     of one undisturbed run.
     """
     responses = read_table(spark, data_dir, RESPONSES)
-    steps = [(crawl, table) for crawl in crawl_dates(responses) for table in WAREHOUSE_TABLES]
+    steps = _steps(responses)
     warehouse = Warehouse.scratch(spark)
     backfill(responses, warehouse, max_steps=max(len(steps) - len(WAREHOUSE_TABLES), 0) + 2)
     backfill(responses, warehouse)
@@ -74,10 +76,17 @@ def backfill_crawls_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected.join(counts, expected.columns, "left").fillna(0)
 
 
-def _append_crawl(responses: DataFrame, crawl: date, tables: list[CrawlTable]) -> None:
+def _steps(responses: DataFrame) -> list[tuple[date, str]]:
+    return [(crawl, table) for crawl in crawl_dates(responses) for table in WAREHOUSE_TABLES]
+
+
+def _stored_batch(responses: DataFrame, warehouse: Warehouse, crawl: date) -> DataFrame:
+    """A crawl's decoded documents. Once stored, a restart gives the other tables the same ones."""
     documents = usable_documents(responses.where(F.col("crawl_date") == crawl))
     decoded = documents.select("url", *FETCH_ORDER, "resource", "name", *RESOURCES)
-    batch = materialize(last_per_key(decoded, ["url"], FETCH_ORDER))
-    run_concurrently(
-        responses.sparkSession, lambda table: table.add(crawl, flatten(batch, table.name)), tables
-    )
+    latest = last_per_key(decoded, ["url"], FETCH_ORDER)
+    return warehouse.storage("backfilled_documents").append(latest, version_of_day(crawl))
+
+
+def _append(warehouse: Warehouse, crawl: date, batch: DataFrame, table: str) -> None:
+    warehouse.add_crawl(table, crawl, flatten(batch, table))

@@ -16,7 +16,7 @@ from faunalake.schemas import (
     TEXT,
     record,
 )
-from faunalake.scratch import materialize, scratch_folder
+from faunalake.scratch import materialize, scratch_folder, short_lived_stages
 from faunalake.sources.api import REQUEST_KEY, Api
 from faunalake.sources.documents import listed_entries, listed_urls
 from faunalake.sources.replay import ReplayedApi
@@ -79,6 +79,7 @@ class ResumableCrawl:
         self.urls = VersionedTable(spark, f"{folder}/urls", self.URLS)
         self.progress = VersionedTable(spark, f"{folder}/progress", self.PROGRESS)
 
+    @short_lived_stages()
     def run(self, api: Api, instalments: int = 1) -> None:
         """Request the listed urls that have no stored document. The listing is read only once.
 

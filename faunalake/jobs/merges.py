@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.functions.addresses import id_from_url
-from faunalake.operators.frames import last_per_key
+from faunalake.operators.frames import last_per_key, union_labelled
+from faunalake.operators.skew import lookup_join
 from faunalake.schemas import INFO, MOVES, RESPONSES
 from faunalake.scratch import materialize, scratch_folder
 from faunalake.sources.documents import FETCH_ORDER, identified_creatures, with_documents
@@ -64,21 +65,21 @@ def merge_move_learners(table: VersionedTable, crawl: DataFrame) -> DataFrame:
         )
     )
     completeness = slices.groupBy("move_id").agg(F.every("usable").alias("complete"))
-    listed = slices.select("move_id", F.explode(F.array_compact("learners"))).toDF(*PAIR).distinct()
-
+    listed = slices.select("move_id", F.explode(F.array_compact("learners"))).toDF(*PAIR)
+    sides = {"stored": table.read(), "listed": listed}
+    pairs = (
+        union_labelled("side", sides)
+        .groupBy(*PAIR)
+        .agg(*[F.bool_or(F.col("side") == side).alias(side) for side in sides])
+    )
     outcome = (
-        F.when(F.col("stored").isNull(), "inserted")
+        F.when(~F.col("stored"), "inserted")
         .when(F.col("listed"), "unchanged")
         .when(F.col("complete"), "deleted")
         .otherwise("retained")
     )
-    changes = materialize(
-        table.read()
-        .withColumn("stored", F.lit(True))
-        .join(listed.withColumn("listed", F.lit(True)), list(PAIR), "full")
-        .join(completeness, "move_id", "left")
-        .select(*PAIR, outcome.alias("outcome"))
-    )
+    judged = lookup_join(pairs, completeness, ["move_id"], "left")
+    changes = materialize(judged.select(*PAIR, outcome.alias("outcome")))
     table.replace(changes.where(F.col("outcome") != "deleted").drop("outcome"))
     return changes
 

@@ -4,12 +4,11 @@ Labelled creatures whose id is a multiple of five are held out to measure accura
 nor ids serve as features.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.learning.naive_bayes import classify
+from faunalake.learning.results import store_with_evaluation
 from faunalake.operators.frames import union_all
 from faunalake.plans.creatures import (
     by_creature_id,
@@ -20,30 +19,30 @@ from faunalake.plans.creatures import (
     stat_columns,
 )
 from faunalake.schemas import BASE_STATS, HABITATS, INFO, MOVES, STAT_NAMES
-from faunalake.scratch import materialize
+from faunalake.scratch import materialize, short_lived_stages
 from faunalake.session import run_concurrently
 from faunalake.sources.tables import read_warehouse_tables
 
 HELD_OUT_ONE_IN = 5
 
-log = logging.getLogger(__name__)
-
 
-def predict_creature_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every creature's type from its moves, stats and size, learning from single types."""
+def predict_creature_type(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Predict each creature's type from its moves, stats and size, learning from single types."""
     tables = read_warehouse_tables(spark, data_dir)
-    predictions = _predict(tables[INFO], _traits(tables), creature_types(tables[INFO]))
-    return predictions.toDF("creature_id", "data_split", "known_type", "predicted_type")
+    return _predict("type", tables[INFO], _traits(tables), creature_types(tables[INFO]), output)
 
 
-def fill_missing_habitats(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_habitats(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Propose a habitat for every creature from its types, moves, stats and size."""
     tables = read_warehouse_tables(spark, data_dir)
     info = tables[INFO]
     types = creature_types(info).select("creature_id", _token("type", F.col("type_name")))
     habitats = by_creature_id(tables[HABITATS], info, "habitat")
-    predictions = _predict(info, union_all([_traits(tables), types]), habitats)
-    return predictions.toDF("creature_id", "data_split", "known_habitat", "predicted_habitat")
+    return _predict("habitat", info, union_all([_traits(tables), types]), habitats, output)
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -59,7 +58,10 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _predict(info: DataFrame, tokens: DataFrame, facts: DataFrame) -> DataFrame:
+@short_lived_stages()
+def _predict(
+    subject: str, info: DataFrame, tokens: DataFrame, facts: DataFrame, output: str | None
+) -> DataFrame:
     """Learn from the creatures that have exactly one of the distinct `facts`, and predict all."""
     labels = (
         facts.toDF("creature_id", "fact")
@@ -75,12 +77,12 @@ def _predict(info: DataFrame, tokens: DataFrame, facts: DataFrame) -> DataFrame:
     creatures = ids.join(labels, "creature_id", "left").select(
         "creature_id", split.alias("data_split"), "known"
     )
-    creatures, tokens = run_concurrently(info.sparkSession, materialize, [creatures, tokens]).values()
+    stored = run_concurrently(info.sparkSession, materialize, [creatures, tokens])
+    creatures, tokens = stored.values()
     training = creatures.where("data_split = 'train'").drop("data_split")
-    predicted = classify(tokens, training).withColumnRenamed("id", "creature_id")
-    predictions = materialize(creatures.join(predicted, "creature_id"))
-    log.info("held-out check: %s", held_out_accuracy(predictions).first().asDict())
-    return predictions
+    predicted = classify(tokens, training).toDF("creature_id", f"predicted_{subject}")
+    labelled = creatures.withColumnRenamed("known", f"known_{subject}")
+    return store_with_evaluation(labelled.join(predicted, "creature_id"), held_out_accuracy, output)
 
 
 def _traits(tables: dict[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,8 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faunalake.operators.skew import lookup_join
+
 MAX_CLASSES = 500
 # Each token starts with this many imaginary examples, split between the classes like the real ones.
 SMOOTHING = 8.0
@@ -53,7 +55,7 @@ def classify(tokens: DataFrame, labels: DataFrame) -> DataFrame:
     ]
     best = F.array_position("scores", F.array_max("scores")).cast("int")
     return (
-        tokens.join(model, "token", "left")
+        lookup_join(tokens, model, ["token"], "left")
         .groupBy("id")
         .agg(F.array(*scores).alias("scores"))
         .select("id", F.element_at(F.lit(classes), best).alias("predicted"))

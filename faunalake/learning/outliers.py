@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from faunalake.learning.growth import power_laws
 from faunalake.operators.frames import union_all
 from faunalake.operators.ranking import exact_percentiles
-from faunalake.plans.creatures import by_creature_id, creature_types, identified, movesets
+from faunalake.operators.skew import lookup_join
+from faunalake.plans.creatures import (
+    by_creature_id,
+    creature_types,
+    identified,
+    learners_by_type,
+    movesets,
+)
 from faunalake.schemas import BASE_STATS, INFO, MOVES
 from faunalake.scratch import materialize
 from faunalake.sources.tables import read_warehouse_tables
@@ -26,11 +33,13 @@ _DEVIATIONS_BETWEEN_QUARTILES = 1.349
 
 
 def flag_implausible_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heights, weights, stats and move counts that are impossible or far from normal for the type.
+    """Heights, weights, stats and movesets that are impossible or far from normal for the type.
 
     Returns `creature_id, attribute, value, expected, score, reason`. Weight is judged against the
-    type's power law for the record's height, which exposes wrong units. A creature is judged by
-    whichever of its types explains the value best. Values of 0 or less are always flagged.
+    type's power law for the record's height, which exposes wrong units. A moveset is judged by its
+    size, `n_moves`, and by `move_fit`, the mean percentage of its moves' learners that share the
+    creature's type. A creature is judged by whichever of its types explains a value best. Values of
+    0 or less are always flagged.
     """
     tables = read_warehouse_tables(spark, data_dir)
     info = tables[INFO]
@@ -71,12 +80,23 @@ def _facts(tables: dict[str, DataFrame]) -> DataFrame:
     def fact(attribute: Column, value: str) -> list[Column | str]:
         return ["creature_id", attribute.alias("attribute"), F.col(value).alias("value")]
 
-    sizes, stats = identified(tables[INFO]), identified(tables[BASE_STATS])
-    moves = by_creature_id(movesets(tables[MOVES]), tables[INFO], "move_id")
+    info = tables[INFO]
+    sizes, stats = identified(info), identified(tables[BASE_STATS])
+    moves = materialize(by_creature_id(movesets(tables[MOVES]), info, "move_id"))
+    kinship = F.ceil(100 * F.mean(F.col("n_of_type").cast("decimal(19)") / F.col("n_learners")))
+    fits = (
+        moves.join(creature_types(info), "creature_id")
+        .transform(lookup_join, learners_by_type(moves, info), ["move_id", "type_name"])
+        .groupBy("creature_id", "type_name")
+        .agg(kinship.cast("long").alias("percent"))
+        .groupBy("creature_id")
+        .agg(F.max("percent").alias("percent"))
+    )
     facts = [
         sizes.select(*fact(F.lit("height"), "height")),
         sizes.select(*fact(F.lit("weight"), "weight"), "height"),
         stats.select(*fact(F.concat(F.lit("stat:"), "base_stat_name"), "base_stat")),
         moves.groupBy("creature_id").count().select(*fact(F.lit("n_moves"), "count")),
+        fits.select(*fact(F.lit("move_fit"), "percent")),
     ]
     return union_all(facts).dropna(subset=["attribute", "value"]).distinct()

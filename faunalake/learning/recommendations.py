@@ -1,43 +1,42 @@
 """Recommending moves from the moves that are learned together."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faunalake.learning.results import store_with_evaluation
 from faunalake.operators.cooccurrence import frequent_pairs
 from faunalake.operators.frames import union_all
 from faunalake.operators.ranking import cumulative_histogram, with_position
+from faunalake.operators.skew import lookup_join
 from faunalake.plans.creatures import movesets
 from faunalake.schemas import MOVES
-from faunalake.scratch import materialize
+from faunalake.scratch import materialize, short_lived_stages
 from faunalake.sources.tables import read_table
 
 N_SUGGESTIONS = 5
 MIN_MOVES_TO_HIDE_ONE = 5
 MIN_COMMON_LEARNERS = 2
-RULES_PER_MOVE = 12
+RULES_PER_MOVE = 8
 # Added to a move's learners, so that a rule seen twice out of twice is not taken as certain.
 SHRINKAGE = 3
 
 _PAIR = ["creature_name", "move_id"]
 _FIXED_POINT = 1_000_000
 
-log = logging.getLogger(__name__)
-
 
-def recommend_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+@short_lived_stages()
+def recommend_moves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five moves for each creature that it probably learns but is not listed for.
 
     One move of every larger moveset is hidden from the model. How many of those it suggests is
-    logged beside the hits of simply suggesting the most popular moves.
+    reported beside the hits of simply suggesting the most popular moves.
     """
     learned = materialize(with_hidden(movesets(read_table(spark, data_dir, MOVES))))
     visible = learned.where("NOT hidden").select(*_PAIR)
     baseline = materialize(most_popular_unknown(visible))
-    suggestions = materialize(suggest(visible, baseline))
-    log.info("held-out check: %s", count_hits(learned, suggestions, baseline).first().asDict())
-    return suggestions
+    return store_with_evaluation(
+        suggest(visible, baseline), lambda stored: count_hits(learned, stored, baseline), output
+    )
 
 
 def with_hidden(learned: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def most_popular_unknown(learned: DataFrame) -> DataFrame:
         learned.groupBy("creature_name")
         .count()
         .select("creature_name", F.explode(first_few).alias("position"))
-        .join(popularity, "position")
+        .transform(lookup_join, popularity.drop("count"), ["position"])
     )
     return _best_five(considered.join(learned, _PAIR, "left_anti"), F.col("position"))
 
@@ -88,7 +87,7 @@ def suggest(learned: DataFrame, fallback: DataFrame) -> DataFrame:
         .where(F.col("rank") <= RULES_PER_MOVE)
     )
     ballots = [
-        learned.toDF("creature_name", "known").join(rules, "known").select(*_PAIR, "vote"),
+        lookup_join(learned.toDF("creature_name", "known"), rules, ["known"]).select(*_PAIR, "vote"),
         fallback.select(*_PAIR, (N_SUGGESTIONS - F.col("place")).alias("vote")),
         learned,
     ]
@@ -115,7 +114,7 @@ def count_hits(learned: DataFrame, suggestions: DataFrame, baseline: DataFrame)
     )
 
 
-def _best_five(candidates: DataFrame, order) -> DataFrame:
+def _best_five(candidates: DataFrame, order: Column) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("creature_name").orderBy(order, "move_id"))
     placed = candidates.select("creature_name", place.alias("place"), "move_id")
     return placed.where(F.col("place") <= N_SUGGESTIONS)

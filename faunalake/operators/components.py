@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunalake.operators.kernels import bounded_tables, ship_with_tasks
+from faunalake.operators.skew import lookup_join
 from faunalake.scratch import materialize, materialize_measured
 
 EDGES_IN_MEMORY = 2_000_000
@@ -28,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     contractions = []
     for seed in count():
-        ranked = edges.select(
+        # Full partitions, as few as the edges need, let each task collapse as much as it can.
+        ranked = edges.hint("rebalance").select(
             "a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"]
         )
         offers = materialize(
@@ -62,12 +64,12 @@ def _compose(contractions: list[DataFrame]) -> DataFrame:
         final = labels.join(final.toDF("label", "final"), "label", "left").select(
             "node", F.coalesce("final", "label").alias("label")
         )
-    return final
+    return materialize(final) if len(contractions) > 1 else final
 
 
 def _named_by_smallest(labels: DataFrame) -> DataFrame:
     names = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return labels.join(names, "label").select("node", "component")
+    return lookup_join(labels, names, ["label"]).select("node", "component")
 
 
 def _offer_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunalake.operators.frames import union_all
+from faunalake.operators.skew import lookup_join
 from faunalake.scratch import materialize
 from faunalake.session import task_count
 
@@ -37,10 +38,8 @@ def frequent_pairs(
         .where(F.col("n") >= min_baskets)
     )
 
-    entries = (
-        members.where(bit == 0)
-        .join(items, "item")
-        .select("basket", F.struct("item", "mask").alias("entry"))
+    entries = lookup_join(members.where(bit == 0), items, ["item"]).select(
+        "basket", F.struct("item", "mask").alias("entry")
     )
     if any(row.size > items_per_block for row in largest[n_masked:]):
         pairs = _pairs_by_block(entries, sizes, items_per_block)

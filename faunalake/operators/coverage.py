@@ -5,7 +5,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faunalake.scratch import materialize
+from faunalake.scratch import materialize, materialize_measured
+
+SHORTLIST = 2_000
 
 
 class Pick(NamedTuple):
@@ -15,19 +17,34 @@ class Pick(NamedTuple):
     n_new: int
 
 
-def greedy_cover(members: DataFrame, n_picks: int) -> list[Pick]:
+def greedy_cover(members: DataFrame, n_picks: int, shortlist: int = SHORTLIST) -> list[Pick]:
     """Pick up to `n_picks` sets from the distinct rows `owner, item`, each adding the most items.
 
-    Ties go to the smallest owner, and picking stops when no set adds anything. Every pick is one
-    distributed count over all sets, of which only the winning row is collected.
+    Ties go to the smallest owner, and picking stops when no set adds anything. A set cannot add
+    more than its size, so the largest sets are searched first, for as long as their winner adds
+    more than any other set has. From then on all sets are searched.
     """
     members = materialize(members.toDF("owner", "item"))
-    picks, uncovered = [], members
+    largest, found = materialize_measured(
+        _by_size(members).limit(shortlist), n=F.count("*"), smallest=F.min("count")
+    )
+    picks = []
+    if found["n"] == shortlist:
+        favourites = materialize(members.join(F.broadcast(largest), "owner", "left_semi"))
+        picks = _pick_on(favourites, picks, n_picks, more_than=found["smallest"])
+    return _pick_on(members, picks, n_picks, more_than=0)
+
+
+def _pick_on(members: DataFrame, picks: list[Pick], n_picks: int, more_than: int) -> list[Pick]:
+    """Every pick is one distributed count, of which only the winning row is collected."""
     while len(picks) < n_picks:
-        best = uncovered.groupBy("owner").count().orderBy(F.desc("count"), "owner").first()
-        if best is None:
+        covered = members.where(F.col("owner").isin([pick.owner for pick in picks]))
+        best = _by_size(members.join(covered.select("item"), "item", "left_anti")).first()
+        if best is None or best["count"] <= more_than:
             break
-        picks.append(Pick(*best))
-        covered = members.where(F.col("owner").isin([pick.owner for pick in picks])).select("item")
-        uncovered = members.join(covered, "item", "left_anti")
+        picks = [*picks, Pick(*best)]
     return picks
+
+
+def _by_size(members: DataFrame) -> DataFrame:
+    return members.groupBy("owner").count().orderBy(F.desc("count"), "owner")

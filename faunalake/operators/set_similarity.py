@@ -14,22 +14,22 @@ from pyspark.sql import functions as F
 
 from faunalake.operators.components import connected_components
 from faunalake.operators.frames import union_all
-from faunalake.operators.skew import salted_join
+from faunalake.operators.skew import lookup_join, salted_join
 from faunalake.scratch import materialize, materialize_measured
 from faunalake.session import task_count
 
 MAX_PACKED_SIZE = 10_000
-CROWDED_KEY = 200
+CROWD = 500
 
 # Items per join key, by the size of the smaller set. Longer keys are more selective but multiply.
-_KEY_WIDTHS = ((12, 3), (32, 2), (MAX_PACKED_SIZE, 1))
-_SETS_PER_TASK_AND_KEY = 2_000
+_KEY_WIDTHS = {12: 3, 32: 2}
 
 
 class SimilarSets:
     """The sets in the distinct rows `owner, item` whose Jaccard similarity reaches `threshold`.
 
-    Sets with fewer than `min_size` items are similar to none.
+    Sets with fewer than `min_size` items are similar to none. A join key under which more than
+    `crowd` sets meet is spread over tasks.
     """
 
     def __init__(
@@ -38,46 +38,51 @@ class SimilarSets:
         threshold: Fraction,
         min_size: int = 1,
         max_packed_size: int = MAX_PACKED_SIZE,
+        crowd: int = CROWD,
     ):
         self.threshold = threshold
         self.min_size = min_size
-        self.max_packed_size = min(max_packed_size, MAX_PACKED_SIZE)
+        self.max_packed_size = max_packed_size
+        self.crowd = crowd
         self.members = materialize(members.toDF("owner", "item"))
         self.sizes, found = materialize_measured(
             self.members.groupBy("owner").agg(F.count("*").alias("size")), largest=F.max("size")
         )
-        self.has_giants = (found["largest"] or 0) > self.max_packed_size
-        self.packed = materialize(self._pack())
-        self.sets = materialize(self.packed.groupBy("items").agg(F.min("owner").alias("set")))
+        self.has_giants = (found["largest"] or 0) > max_packed_size
+        packed = materialize(self._pack())
+        # Equal sets are one set, which goes by the name of its smallest owner.
+        self.sets = materialize(
+            packed.groupBy("items").agg(F.min("owner").alias("set"), F.count("*").alias("n_owners"))
+        )
+        self.owners = packed.join(self.sets, "items").select("set", "owner", "n_owners")
+        self.keys = self._join_keys()
+        self.pivots, found = materialize_measured(self._pivots_of_crowds(), n=F.count("*"))
+        self.has_crowds = found["n"] > 0
 
     def pairs(self) -> DataFrame:
         """`a, b, n_shared, n_either` for every similar pair of owners, with `a < b`."""
-        keys = self._join_keys()
-        different = self._verify(self._candidates(keys.where("as_smaller"), keys))
+        different = self._verify(self._candidates(self.keys.where("as_smaller"), self.keys))
         size = F.size("items").cast("long")
-        equal = self.sets.select("set", "set", size, size).toDF(*different.columns)
-        owners = self._owners()
-        left = union_all([different, equal]).join(owners.toDF("a", "owner_a"), "a")
-        expanded = salted_join(owners.toDF("b", "owner_b"), left, ["b"], _SETS_PER_TASK_AND_KEY)
-        once = (F.col("a") != F.col("b")) | (F.col("owner_a") < F.col("owner_b"))
-        packed_pairs = expanded.where(once).select(
-            F.least("owner_a", "owner_b").alias("a"),
-            F.greatest("owner_a", "owner_b").alias("b"),
-            "n_shared",
-            "n_either",
+        equal = self.sets.where("n_owners > 1").select("set", "set", size, size)
+        owners = materialize(self.owners.drop("n_owners"))
+        halves = different.union(equal).join(owners.toDF("a", "owner_a"), "a")
+        both = salted_join(owners.toDF("b", "owner_b"), halves, ["b"], rows_per_piece=self.crowd)
+        a, b = F.col("owner_a"), F.col("owner_b")
+        of_owners = both.where((F.col("a") != F.col("b")) | (a < b)).select(
+            F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), "n_shared", "n_either"
         )
-        return union_all([packed_pairs, *self._giant_pairs()])
+        return union_all([of_owners, *self._giant_pairs()])
 
-    def groups(self, crowded_key: int = CROWDED_KEY) -> DataFrame:
+    def groups(self) -> DataFrame:
         """`owner, group` for every owner: the smallest owner that similar pairs connect it to.
 
         Pairs that are known to be connected already are not formed, so a crowd of equal or nearly
         equal sets costs one link each.
         """
-        copies = self._owners().where(F.col("set") != F.col("owner")).toDF("a", "b")
-        links = [*self._spanning_links(crowded_key), *self._giant_pairs(), copies]
-        edges = materialize(union_all(link.select("a", "b") for link in links))
-        components = connected_components(edges.hint("rebalance")).toDF("owner", "group")
+        copies = self.owners.where("n_owners > 1").toDF("a", "b", "n_owners")
+        links = [*self._spanning_links(), *self._giant_pairs(), copies]
+        edges = union_all(link.select("a", "b") for link in links)
+        components = connected_components(edges).toDF("owner", "group")
         return self.sizes.join(components, "owner", "left").select(
             "owner", F.coalesce("group", "owner").alias("group")
         )
@@ -88,60 +93,73 @@ class SimilarSets:
         rarity = members.groupBy("item").agg(F.count("*").alias("n_owners"))
         if self.has_giants:
             giants = self.sizes.where(F.col("size") > self.max_packed_size)
-            members = members.join(giants, "owner", "left_anti")
+            members = lookup_join(members, giants, ["owner"], "left_anti")
         return (
-            members.join(rarity, "item")
+            lookup_join(members, rarity, ["item"])
+            .repartition("owner")
             .groupBy("owner")
             .agg(F.sort_array(F.collect_list(F.struct("n_owners", "item")))["item"].alias("items"))
             .where(F.size("items") >= self.min_size)
         )
 
-    def _owners(self) -> DataFrame:
-        return self.packed.join(self.sets, "items").select("set", "owner")
-
     def _similar(self, n_shared: Column, size_a: Column, size_b: Column) -> Column:
         n_either = size_a + size_b - n_shared
         return n_shared * self.threshold.denominator >= n_either * self.threshold.numerator
 
+    def _key_width(self, smaller_size: Column) -> Column:
+        width = F.lit(1)
+        for up_to in sorted(_KEY_WIDTHS, reverse=True):
+            width = F.when(smaller_size <= up_to, _KEY_WIDTHS[up_to]).otherwise(width)
+        fewest_shared = ceil(2 * self.min_size * self.threshold / (1 + self.threshold))
+        return F.least(width, F.lit(fewest_shared))
+
     def _join_keys(self) -> DataFrame:
         """`key, set, size, reach, as_smaller` for every key under which a set can meet a partner.
 
         `reach` is the most that the set can share with a partner if the key's items are their first
         common ones. Only keys flagged `as_smaller` can lead to a partner at least as large.
         """
-        least_shared = ceil(2 * self.min_size * self.threshold / (1 + self.threshold))
-        size = F.col("size")
-        sets = self.sets.repartition(task_count(self.sets.sparkSession), "set").select(
-            "set", "items", F.size("items").alias("size")
-        )
+        size, width, at = F.col("size"), F.col("width"), F.col("at")
+        # This many items must be shared with any partner, so no partner is smaller either.
         needed = F.ceil(size * self.threshold.numerator / self.threshold.denominator).cast("int")
-
-        tiers, above = [], 0
-        for up_to, width in _KEY_WIDTHS:
-            width = min(width, least_shared)
-            keys = sets.where((size > above) & (needed <= up_to))
-            keys = keys.withColumns({"at": F.lit(0), "key": F.lit(up_to)})
-            for taken in range(1, width + 1):
-                later = F.explode(F.sequence(F.col("at") + 1, size - F.greatest(needed, F.lit(width)) + taken))
-                item = F.element_at("items", F.col("at"))
-                keys = keys.withColumn("at", later).withColumn("key", F.xxhash64("key", item))
-            reach = width + size - F.col("at")
-            as_smaller = (size <= up_to) & self._similar(reach, size, size)
-            tiers.append(
-                keys.select("key", "set", "size", reach.alias("reach"), as_smaller.alias("as_smaller"))
-            )
-            above = up_to
-        return union_all(tiers)
+        widths = F.sequence(self._key_width(size), self._key_width(needed))
+        keys = (
+            self.sets.repartition(task_count(self.sets.sparkSession), "set")
+            .withColumns({"size": F.size("items"), "at": F.lit(0), "key": F.lit(0).cast("long")})
+            .withColumn("width", F.explode(widths))
+            .withColumn("spare", size - F.greatest(needed, width))
+            .where(F.col("spare") >= 0)
+        )
+        for taken in range(1, max(_KEY_WIDTHS.values()) + 1):
+            later = F.when(taken <= width, F.sequence(at + 1, F.col("spare") + taken))
+            keys = keys.withColumn("at", F.explode(F.coalesce(later, F.array(at))))
+            keys = keys.withColumn("key", F.xxhash64("key", F.element_at("items", at)))
+        reach = width + size - at
+        as_smaller = (width == self._key_width(size)) & self._similar(reach, size, size)
+        return keys.select("key", "set", "size", reach.alias("reach"), as_smaller.alias("as_smaller"))
+
+    def _pivots_of_crowds(self) -> DataFrame:
+        """`key, pivot` for each crowded key, with one of its sets drawn by hash."""
+        drawn = F.min(F.xxhash64("set")).alias("draw")
+        return (
+            self.keys.where("as_smaller")
+            .groupBy("key")
+            .agg(drawn, F.count("*").alias("n"))
+            .where(F.col("n") > self.crowd)
+            .join(self.sets.withColumn("draw", F.xxhash64("set")), "draw")
+            .groupBy("key")
+            .agg(F.min("set").alias("pivot"))
+        )
 
     def _candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
         """`a, b` for sets that share a key early enough in both to be similar."""
         columns = ("key", "set", "size", "reach")
-        met = salted_join(
-            smaller.select(*columns).toDF("key", "a", "size_a", "reach_a"),
-            larger.select(*columns).toDF("key", "b", "size_b", "reach_b"),
-            ["key"],
-            _SETS_PER_TASK_AND_KEY,
-        )
+        smaller = smaller.select(*columns).toDF("key", "a", "size_a", "reach_a")
+        larger = larger.select(*columns).toDF("key", "b", "size_b", "reach_b")
+        if self.has_crowds:
+            met = salted_join(smaller, larger, ["key"], rows_per_piece=self.crowd)
+        else:
+            met = smaller.join(larger.hint("merge"), "key")
         size_a, size_b = F.col("size_a"), F.col("size_b")
         in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
         possible = self._similar(F.least("reach_a", "reach_b"), size_a, size_b)
@@ -150,40 +168,28 @@ class SimilarSets:
     def _verify(self, candidates: DataFrame) -> DataFrame:
         size_a, size_b = F.size("items_a"), F.size("items_b")
         n_shared = F.size(F.array_intersect("items_a", "items_b")).cast("long")
+        sets = self.sets.select("set", "items")
         return (
             candidates.distinct()
-            .join(self.sets.toDF("items_a", "a"), "a")
-            .join(self.sets.toDF("items_b", "b"), "b")
+            .join(sets.toDF("a", "items_a"), "a")
+            .join(sets.toDF("b", "items_b"), "b")
             .where(self._similar(n_shared, size_a, size_b))
             .select("a", "b", n_shared, size_a + size_b - n_shared)
             .toDF("a", "b", "n_shared", "n_either")
         )
 
-    def _spanning_links(self, crowded_key: int) -> list[DataFrame]:
+    def _spanning_links(self) -> list[DataFrame]:
         """Enough similar pairs of different sets to connect all that are connected.
 
-        The sets under a crowded key are first compared with one pivot. Those that match it are
+        The sets under a crowded key are first compared with its pivot. Those that match it are
         connected through it, so only pairs with a set that does not are left to compare.
         """
-        keys = self._join_keys()
-        pivot = F.min(F.struct(F.xxhash64("set"), "set"))["set"].alias("a")
-        pivots, found = materialize_measured(
-            keys.where("as_smaller")
-            .groupBy("key")
-            .agg(pivot, F.count("*").alias("n"))
-            .where(F.col("n") > crowded_key),
-            n=F.count("*"),
-        )
-        if not found["n"]:
-            return [self._verify(self._candidates(keys.where("as_smaller"), keys))]
-
-        keys = keys.join(pivots, "key", "left").withColumn("b", F.col("set"))
-        to_pivot = materialize(self._verify(keys.select("a", "b").dropna()))
-        keys = materialize(
-            keys.join(to_pivot, ["a", "b"], "left")
-            .withColumn("matched", F.col("n_shared").isNotNull())
-            .drop(*to_pivot.columns)
-        )
+        if not self.has_crowds:
+            return [self._verify(self._candidates(self.keys.where("as_smaller"), self.keys))]
+        keys = lookup_join(self.keys, self.pivots, ["key"], "left")
+        to_pivot = materialize(self._verify(keys.select("pivot", "set").toDF("a", "b").dropna()))
+        matches = to_pivot.select("a", "b", F.lit(True)).toDF("pivot", "set", "matched")
+        keys = materialize(keys.join(matches, ["pivot", "set"], "left").fillna({"matched": False}))
         remaining = [
             self._candidates(keys.where("as_smaller AND NOT matched"), keys),
             self._candidates(keys.where("as_smaller AND matched"), keys.where("NOT matched")),
@@ -191,19 +197,15 @@ class SimilarSets:
         return [to_pivot, self._verify(union_all(remaining))]
 
     def _giant_pairs(self) -> list[DataFrame]:
-        """The similar pairs with a set too large to pack. Only sets of nearly that size can match."""
+        """The similar pairs with a set too large to pack. Only sets near that size can match."""
         if not self.has_giants:
             return []
         least = max(self.min_size, ceil(self.max_packed_size * self.threshold))
-        large = self.members.join(self.sizes.where(F.col("size") >= least), "owner")
+        large = lookup_join(self.members, self.sizes.where(F.col("size") >= least), ["owner"])
+        sides = large.toDF("a", "item", "size_a"), large.toDF("b", "item", "size_b")
         size_a, size_b, n_shared = F.col("size_a"), F.col("size_b"), F.col("n_shared")
         pairs = (
-            salted_join(
-                large.toDF("a", "item", "size_a"),
-                large.toDF("b", "item", "size_b"),
-                ["item"],
-                _SETS_PER_TASK_AND_KEY,
-            )
+            salted_join(*sides, ["item"], rows_per_piece=self.crowd)
             .where((F.col("a") < F.col("b")) & (F.greatest(size_a, size_b) > self.max_packed_size))
             .where(self._similar(F.least(size_a, size_b), size_a, size_b))
             .groupBy("a", "b", size_a, size_b)

@@ -1,7 +1,8 @@
-"""Joins that spread their hottest keys over many tasks.
+"""Joins in which one key may hold a large share of the rows.
 
-Adaptive execution splits a skewed join by itself, with two exceptions: when the next operator
-reuses the join's partitioning, and when a key is small in bytes but large in matches.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, if nothing
+after it reuses its partitioning, and if the hot key is large in bytes and not just in matches. The
+joins here are for the other cases.
 """
 
 from collections.abc import Sequence
@@ -9,21 +10,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faunalake.scratch import materialize_measured
+from faunalake.sources.files import stored_bytes
+
 ROWS_PER_PIECE = 200_000
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 4_096
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+
+def lookup_join(
+    skewed: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Attach a few rows per key, such as per-key aggregates, to rows with hot keys.
+
+    The lookup is stored and measured first. If it is small it is broadcast and `skewed` is not
+    shuffled at all. Otherwise this is a `salted_join`.
+    """
+    lookup, found = materialize_measured(lookup, n=F.count("*"))
+    if found["n"] <= MAX_BROADCAST_ROWS and stored_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return skewed.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(skewed, lookup, keys, how)
 
 
 def salted_join(
     skewed: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
+    how: str = "inner",
     rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """An inner join in which no task gets much more than `rows_per_piece` rows of one key.
+    """An inner or left join that deals the rows of each hot key of `skewed` into pieces.
 
-    The rows of a hot key of `skewed` are dealt into pieces by a hash of their content, and its
-    matches in `other` are repeated for each piece. The broadcast list of hot keys has at most
+    Rows go to a piece by a hash of their content, so a retried task deals them the same way, and
+    their matches in `other` are repeated for each piece. The broadcast list of hot keys has at most
     `MAX_HOT_KEYS` rows; a key beyond it holds under a ten-thousandth of the rows and joins plainly.
     """
     keys = list(keys)
@@ -41,4 +62,4 @@ def salted_join(
     repeated = other.join(hot, keys, "left").select(
         *other.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
     )
-    return dealt.join(repeated, [*keys, "_piece"]).drop("_piece")
+    return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from faunalake.functions.values import microseconds, period_start
 from faunalake.operators.frames import union_all
+from faunalake.scratch import materialize
 
 SLICE = timedelta(minutes=1)
 
@@ -29,7 +30,7 @@ def value_runs(
     state = F.struct(*values)
     sliced = events.select(key, *order, state.alias("state"), period_start(time, SLICE).alias("slice"))
     # A piece is a run as far as one slice can see. Its start is known by time and by row number.
-    pieces = (
+    pieces = materialize(
         sliced.withColumns(
             {
                 "row": F.row_number().over(in_slice),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faunalake.functions.addresses import id_from_url
-from faunalake.functions.json_values import holds, is_json_object, key_kinds
+from faunalake.functions.json_values import holds, key_kinds
 from faunalake.functions.values import bind
 from faunalake.operators.frames import last_per_key, union_all, with_columns_once
 from faunalake.operators.ranking import exact_percentiles
@@ -103,10 +103,9 @@ def document_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Documents are counted per shape first, so only a few distinct shapes are taken apart into keys.
     """
     group = ["crawl_date", "resource"]
-    body = F.col("body")
-    shape = F.when(is_json_object(body), F.map_entries(key_kinds(body)))
+    answered = read_table(spark, data_dir, RESPONSES).where(succeeded())
     shapes = (
-        with_columns_once(read_table(spark, data_dir, RESPONSES).where(succeeded()), {"shape": shape})
+        with_columns_once(answered, {"shape": F.map_entries(key_kinds("body"))})
         .where(F.col("shape").isNotNull())
         .groupBy(*group, "shape")
         .agg(F.count_distinct("response_id").alias("n"))

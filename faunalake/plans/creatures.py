@@ -70,3 +70,14 @@ def by_creature_id(members: DataFrame, info: DataFrame, column: str) -> DataFram
     named = members.select("creature_name", column).where(F.col(column).isNotNull()).distinct()
     matched = named.join(creature_names(info), "creature_name")
     return matched.select("creature_id", column).distinct()
+
+
+def learners_by_type(learners: DataFrame, info: DataFrame) -> DataFrame:
+    """`move_id, type_name, n_of_type, n_learners` for the distinct rows `creature_id, move_id`."""
+    of_type = (
+        learners.join(creature_types(info), "creature_id")
+        .groupBy("type_name", "move_id")
+        .agg(F.count("*").alias("n_of_type"))
+    )
+    of_move = learners.groupBy("move_id").agg(F.count("*").alias("n_learners"))
+    return of_type.join(of_move, "move_id")

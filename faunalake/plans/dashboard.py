@@ -22,8 +22,9 @@ def with_share(counts: DataFrame) -> DataFrame:
 
 def move_counts(moves_view: DataFrame) -> DataFrame:
     """`creature_id, creature_name, n`: the differently named moves of each creature."""
-    by_creature = moves_view.groupBy("creature_id", "creature_name")
-    return by_creature.agg(F.count_distinct("creature_move").alias("n"))
+    # Grouped by the bare name, Spark would keep the join's partitions and not split a hot one.
+    by_creature = moves_view.groupBy(F.struct("creature_id", "creature_name").alias("creature"))
+    return by_creature.agg(F.count_distinct("creature_move").alias("n")).select("creature.*", "n")
 
 
 def record_holders(sizes_view: DataFrame, measure: str) -> DataFrame:

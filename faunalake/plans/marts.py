@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faunalake.operators.frames import union_all
 from faunalake.operators.ranking import cumulative_histogram, top_with_ties
 from faunalake.plans.creatures import (
     MEASURES,
@@ -63,9 +62,11 @@ def generation_habitat_type_totals(spark: SparkSession, data_dir: str) -> DataFr
         .toDF("creature_id", "creature_name", "type_name")
         .distinct()
     )
-    for table in (GENERATIONS, HABITATS):
-        members = read_table(spark, data_dir, table).distinct()
-        creatures = creatures.join(members, "creature_name", "left")
+    generations, habitats = (
+        read_table(spark, data_dir, table).distinct() for table in (GENERATIONS, HABITATS)
+    )
+    memberships = generations.join(habitats, "creature_name", "full")
+    creatures = creatures.join(memberships, "creature_name", "left")
     dimensions = ["generation_name", "habitat", "type_name"]
     totals = creatures.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"), F.count_distinct("creature_id").alias("n")

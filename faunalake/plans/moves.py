@@ -12,7 +12,8 @@ from faunalake.operators.coverage import greedy_cover
 from faunalake.operators.frames import small_frame, union_labelled
 from faunalake.operators.pagerank import bipartite_pagerank
 from faunalake.operators.set_similarity import SimilarSets
-from faunalake.plans.creatures import by_creature_id, creature_types, movesets
+from faunalake.operators.skew import lookup_join
+from faunalake.plans.creatures import by_creature_id, learners_by_type, movesets
 from faunalake.schemas import INFO, INT, LONG, MOVES, TEXT, record
 from faunalake.scratch import materialize
 from faunalake.sources.tables import read_table
@@ -53,16 +54,10 @@ def signature_moves_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's five most learned moves among those whose learners mostly have that type."""
     info = read_table(spark, data_dir, INFO)
     learners = by_creature_id(_movesets(spark, data_dir), info, "move_id")
-    of_type = (
-        learners.join(creature_types(info), "creature_id")
-        .groupBy("type_name", "move_id")
-        .agg(F.count("*").alias("n_of_type"))
-    )
-    of_move = learners.groupBy("move_id").agg(F.count("*").alias("n_learners"))
     # Spark keeps only five moves per type and partition before this window's shuffle.
     order = Window.partitionBy("type_name").orderBy(F.desc("n_of_type"), "n_learners", "move_id")
     return (
-        of_type.join(of_move, "move_id")
+        learners_by_type(learners, info)
         .where(2 * F.col("n_of_type") > F.col("n_learners"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SIGNATURE_PLACES)
@@ -92,9 +87,9 @@ def similar_movesets(spark: SparkSession, data_dir: str) -> DataFrame:
 def moveset_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of creatures connected by chains of movesets that are three fifths alike."""
     groups = SimilarSets(_movesets(spark, data_dir), RELATED, MIN_COMPARED_MOVES).groups()
-    members = groups.toDF("creature_name", "family_name")
+    members = materialize(groups.toDF("creature_name", "family_name"))
     sizes = members.groupBy("family_name").agg(F.count("*").alias("family_size"))
-    return members.join(sizes, "family_name").select(*members.columns, "family_size")
+    return lookup_join(members, sizes, ["family_name"]).select(*members.columns, "family_size")
 
 
 def move_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +102,8 @@ def move_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def widest_move_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """A team of up to six creatures, each picked for the most moves that the team still lacks."""
     candidates = read_table(spark, data_dir, INFO).select(F.col("name").alias("creature_name"))
-    picks = greedy_cover(
-        _movesets(spark, data_dir).join(candidates.distinct(), "creature_name"), TEAM_SIZE
-    )
+    known = _movesets(spark, data_dir).join(candidates.distinct(), "creature_name")
+    picks = greedy_cover(known, TEAM_SIZE)
     covered = accumulate(pick.n_new for pick in picks)
     team = [(no, *pick, total) for no, (pick, total) in enumerate(zip(picks, covered), start=1)]
     schema = record(pick_no=INT, creature_name=TEXT, n_new_moves=LONG, n_covered=LONG)

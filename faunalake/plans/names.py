@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faunalake.operators.components import connected_components
 from faunalake.operators.frames import union_all
 from faunalake.operators.near_text import nearest_within_one_edit
+from faunalake.operators.skew import lookup_join, salted_join
 from faunalake.plans.creatures import creature_names, identified
 from faunalake.schemas import GENERATIONS, HABITATS, INFO, MOVES, NAME_COLUMNS
 from faunalake.scratch import materialize
@@ -23,7 +24,7 @@ def resolve_species_forms(spark: SparkSession, data_dir: str) -> DataFrame:
         "stem", F.expr("substring_index(creature_name, '-', parts)")
     )
     longest = (
-        stems.join(species, F.col("stem") == F.col("name"), "left")
+        salted_join(stems, species.withColumn("stem", F.col("name")), ["stem"], "left")
         .groupBy(*creatures.columns)
         .agg(F.max(F.length("name")).alias("length"))
     )
@@ -67,13 +68,9 @@ def creature_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     info = identified(read_table(spark, data_dir, INFO))
     pairs = materialize(info.select("creature_id", "name").distinct())
-    anchors = pairs.groupBy("name").agg(
-        F.min("creature_id").alias("a"), F.count("*").alias("n_ids")
-    )
-    links = pairs.join(anchors.where(F.col("n_ids") > 1), "name").select(
-        "a", F.col("creature_id").alias("b")
-    )
-    components = connected_components(links.distinct()).toDF("creature_id", "group_id")
+    anchors = pairs.groupBy("name").agg(F.min("creature_id").alias("a"), F.count("*").alias("n"))
+    links = lookup_join(pairs.toDF("b", "name"), anchors.where(F.col("n") > 1), ["name"])
+    components = connected_components(links).toDF("creature_id", "group_id")
     grouped = pairs.join(components, "creature_id", "left").withColumn(
         "group_id", F.coalesce("group_id", "creature_id")
     )
@@ -81,7 +78,7 @@ def creature_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("creature_id").alias("n_ids"), F.count_distinct("name").alias("n_names")
     )
     members = grouped.select("creature_id", "group_id").distinct()
-    return members.join(sizes, "group_id").select(*members.columns, "n_ids", "n_names")
+    return lookup_join(members, sizes, ["group_id"]).select(*members.columns, "n_ids", "n_names")
 
 
 def _names_in(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:

@@ -1,16 +1,24 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate tables, or stages, in the cluster's shared checkpoint folder.
 
 A written table cuts a plan's lineage, outlives any executor, and gives the optimizer true sizes.
+Each stage gets a new folder of its own, which is removed again when the application ends.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from faunalake.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list | None] = ContextVar("short_lived_stages", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared checkpoint folder that nothing has used yet."""
@@ -22,6 +30,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
+    system, own_folder = locate(spark, folder)
+    if (stages := _short_lived.get()) is None:
+        system.deleteOnExit(own_folder)
+    else:
+        stages.append((system, own_folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -32,6 +45,19 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Remove the stages made inside on leaving. For work that stores its results elsewhere."""
+    stages = []
+    token = _short_lived.set(stages)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for system, own_folder in stages:
+            system.delete(own_folder, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON bodies compress tenfold, so a few megabytes of Parquet are worth several tasks.
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
+    # Recording the Python call site of every column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -41,8 +44,7 @@ def run_concurrently(
 
     All actions end before the first failure is raised. They keep the caller's job group.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
-        }
+        futures = {item: pool.submit(copy_context().run, inheriting(action), item) for item in items}
     return {item: future.result() for item, future in futures.items()}

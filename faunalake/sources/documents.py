@@ -36,7 +36,7 @@ def document(resource: str, schema: StructType | None = None) -> Column:
     eligible = (F.col("resource") == resource) & succeeded()
     if resource == "move":
         eligible &= id_from_url(F.col("url")).isNotNull()
-    return F.when(eligible, decode_json(F.col("body"), schema or DOCUMENTS[resource]))
+    return F.when(eligible, decode_json("body", schema or DOCUMENTS[resource]))
 
 
 def with_documents(
@@ -61,9 +61,9 @@ def usable_documents(responses: DataFrame, resources: Sequence[str] = RESOURCES)
 
 def with_rejection(decoded: DataFrame) -> DataFrame:
     """Explain the unusable rows of `with_documents` in the columns `reason` and `missing_keys`."""
-    resource, body = F.col("resource"), F.col("body")
-    absent = [F.when(resource == name, missing_keys(body, DOCUMENTS[name])) for name in RESOURCES]
-    valid_move = (resource == "move") & decode_json(body, DOCUMENTS["move"]).isNotNull()
+    resource = F.col("resource")
+    absent = [F.when(resource == name, missing_keys("body", DOCUMENTS[name])) for name in RESOURCES]
+    valid_move = (resource == "move") & decode_json("body", DOCUMENTS["move"]).isNotNull()
     return _with_reason(
         decoded,
         known=resource.isin(*RESOURCES),
@@ -103,7 +103,7 @@ def with_pages(listings: DataFrame, strict: bool = False) -> DataFrame:
 
     With `strict`, evaluating the result fails on the first unusable page.
     """
-    page = F.when(succeeded(), decode_json(F.col("body"), LISTING_PAGE))
+    page = F.when(succeeded(), decode_json("body", LISTING_PAGE))
     if strict:
         page = F.coalesce(page, _failure("listing page"))
     fields = {
@@ -124,7 +124,7 @@ def usable_pages(listings: DataFrame, strict: bool = False) -> DataFrame:
 def rejected_pages(listings: DataFrame) -> DataFrame:
     """The unusable listing pages, each once, with their `reason` and `missing_keys`."""
     rejected = with_pages(listings).where("NOT usable").select(*listings.columns, "usable")
-    absent = missing_keys(F.col("body"), LISTING_PAGE)
+    absent = missing_keys("body", LISTING_PAGE)
     explained = _with_reason(rejected.distinct(), F.lit(True), absent, F.lit("wrong_type"))
     return explained.drop("usable")
 
@@ -155,7 +155,7 @@ def _with_reason(rows: DataFrame, known: Column, absent: Column, otherwise: Colu
         .when(F.col("status").isNull(), "no_answer")
         .when(~succeeded(), "bad_status")
         .when(~known, "unknown_resource")
-        .when(~is_json_object(F.col("body")), "not_json_object")
+        .when(~is_json_object("body"), "not_json_object")
         .when(F.size(absent) > 0, "missing_key")
         .otherwise(otherwise)
     )

@@ -21,6 +21,6 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
     )
-    parsed = with_columns_once(lines, {"response": parse_object(F.col("line"), TABLES[RESPONSES])})
+    parsed = with_columns_once(lines, {"response": parse_object("line", TABLES[RESPONSES])})
     filled = [F.col("response")[name].isNotNull() for name in REQUIRED_FIELDS]
     return parsed.withColumn("sound", reduce(and_, filled))

@@ -1,19 +1,20 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or a folder lies at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path` is an existing folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
@@ -24,19 +25,26 @@ def escape_glob(path: str) -> str:
 
 def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """Names of the direct subfolders of `folder` that hold a file called `file_name`."""
-    system, pattern = _locate(spark, f"{escape_glob(folder)}/*/{file_name}")
+    system, pattern = locate(spark, f"{escape_glob(folder)}/*/{file_name}")
     return [match.getPath().getParent().getName() for match in system.globStatus(pattern) or []]
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give `source` the path `target`, which must be free."""
-    system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def _locate(spark: SparkSession, path: str):
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files that a frame scans."""
+    located = (locate(table.sparkSession, unquote(file)) for file in table.inputFiles())
+    return sum(system.getFileStatus(location).getLen() for system, location in located)
+
+
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path objects for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

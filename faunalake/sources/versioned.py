@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,16 @@ class Version(NamedTuple):
     path: str
 
 
+def version_of_day(day: date) -> int:
+    """A version number that reads as the date, for tables that take one write per crawl."""
+    return int(f"{day:%Y%m%d}")
+
+
+def day_of_version(number: int) -> date:
+    """The inverse of `version_of_day`."""
+    return datetime.strptime(f"{number:08d}", "%Y%m%d").date()
+
+
 class VersionedTable:
     """A folder with one plain Parquet subfolder per write.
 

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +11,12 @@ from faunalake.errors import SchemaMismatchError
 from faunalake.schemas import DATE, TABLES, WAREHOUSE_TABLES, extended
 from faunalake.scratch import scratch_folder
 from faunalake.sources.tables import table_path
-from faunalake.sources.versioned import MAX_ROWS_PER_FILE, VersionedTable
+from faunalake.sources.versioned import (
+    MAX_ROWS_PER_FILE,
+    VersionedTable,
+    day_of_version,
+    version_of_day,
+)
 
 
 class Warehouse:
@@ -25,7 +30,7 @@ class Warehouse:
         self.spark = spark
         self.database = _plain_name(database)
         self.root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.db"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{root}}", root=self.root)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self.root)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -45,8 +50,10 @@ class Warehouse:
         if self.spark.catalog.tableExists(self.qualified(table)):
             return True
         stored = self.storage(table).current()
-        if stored:
+        if stored and stored[0].whole:
             self._register(table, stored[0].path)
+        elif stored:
+            self._register_by_crawl(table, self.spark.read.parquet(stored[0].path).schema)
         return bool(stored)
 
     def read(self, name: str) -> DataFrame:
@@ -83,15 +90,35 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Write a table anew and then switch to it. A stop leaves the old content in place."""
+        if self.crawls(table):
+            raise ValueError(f"{table} is partitioned by crawl and only takes whole crawls")
         storage = self.storage(table)
         storage.replace(rows)
         location = storage.current()[0].path
         name = self.qualified(table)
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{location}}", location=location)
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
         else:
             self._register(table, location, rows.schema)
 
+    def create_by_crawl(self, table: str, schema: StructType) -> None:
+        """Create, if absent, a table of these columns that is partitioned by `crawl_date`."""
+        self.check_schema(table, extended(schema, crawl_date=DATE))
+        self._register_by_crawl(table, schema)
+
+    def add_crawl(self, table: str, crawl: date, rows: DataFrame) -> None:
+        """Give such a table a crawl's rows, unless it has that crawl.
+
+        They are written as a version numbered by the date and become a partition only afterwards.
+        """
+        self.storage(table).append(rows, version_of_day(crawl))
+        self._register_by_crawl(table, rows.schema)
+
+    def crawls(self, table: str) -> dict[date, str]:
+        """The crawls that have been added to a table in full, with their folders."""
+        added = [version for version in self.storage(table).versions() if not version.whole]
+        return {day_of_version(version.number): version.path for version in added}
+
     def publish_view(self, name: str, query: str) -> None:
         """Store a view, replacing any of that name. It is evaluated whenever it is read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
@@ -105,47 +132,23 @@ class Warehouse:
             maxRecordsPerFile=str(MAX_ROWS_PER_FILE),
         )
 
-
-class CrawlTable:
-    """A warehouse table partitioned by `crawl_date`, which takes each crawl whole and only once.
-
-    A crawl is written as a version numbered by its date and becomes a partition afterwards. Opening
-    the table adds any finished version that the catalog does not know yet.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
-        self.name = name
-        self._spark = warehouse.spark
-        self._qualified = warehouse.qualified(name)
-        self._storage = VersionedTable(self._spark, f"{warehouse.root}/{name}.by_crawl")
-        warehouse.check_schema(name, extended(schema, crawl_date=DATE))
-        self._spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._qualified} ({schema.toDDL()}, crawl_date DATE)
-                USING parquet PARTITIONED BY (crawl_date) LOCATION {{location}}""",
-            location=self._storage.folder,
+    def _register_by_crawl(self, table: str, schema: StructType) -> None:
+        name = self.qualified(table)
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({extended(schema, crawl_date=DATE).toDDL()})
+                USING parquet PARTITIONED BY (crawl_date)
+                LOCATION {_quoted(self.storage(table).folder)}"""
         )
-        self._add_partitions()
-
-    def crawls(self) -> dict[date, str]:
-        """The finished crawls and the folders that hold them."""
-        return {
-            datetime.strptime(f"{version.number:08d}", "%Y%m%d").date(): version.path
-            for version in self._storage.versions()
-        }
-
-    def add(self, crawl: date, rows: DataFrame) -> None:
-        """Store a crawl's rows, unless the table has that crawl already."""
-        self._storage.append(rows, number=int(f"{crawl:%Y%m%d}"))
-        self._add_partitions()
-
-    def _add_partitions(self) -> None:
-        folders = {f"of_{crawl:%Y%m%d}": folder for crawl, folder in self.crawls().items()}
         partitions = " ".join(
-            f"PARTITION (crawl_date = '{crawl}') LOCATION {{{name}}}"
-            for crawl, name in zip(self.crawls(), folders)
+            f"PARTITION (crawl_date = '{crawl}') LOCATION {_quoted(folder)}"
+            for crawl, folder in self.crawls(table).items()
         )
         if partitions:
-            self._spark.sql(f"ALTER TABLE {self._qualified} ADD IF NOT EXISTS {partitions}", **folders)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
 
 
 def _plain_name(name: str) -> str:

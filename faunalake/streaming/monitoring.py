@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from faunalake.functions.values import period_start
 from faunalake.operators.frames import union_all
+from faunalake.operators.skew import lookup_join
 from faunalake.operators.timelines import first_match_within, merge_intervals
 from faunalake.schemas import BOOLEAN, DATE, INSTANT, INT, LISTINGS, LONG, RESPONSES, TEXT, record
 from faunalake.sources.documents import succeeded, usable_pages
@@ -136,7 +137,7 @@ class ListingToDetail(StreamJob):
         entries = answers = arrived = self.events.add(batch, number)
         if self.events.current(before=number):
             log = self.events.read(before=number + 1)
-            touched = log.join(arrived.select(*key).distinct(), key, "left_semi")
+            touched = lookup_join(log, arrived.select(*key).distinct(), key, "left_semi")
             entries = touched.where(within_span(arrived, "at", earlier=ANSWER_PATIENCE))
             answers = touched.where(within_span(arrived, "at", ANSWER_PATIENCE, ANSWER_PATIENCE))
         paired = first_match_within(

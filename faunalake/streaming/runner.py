@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from faunalake.scratch import scratch_folder
+from faunalake.scratch import scratch_folder, short_lived_stages
 from faunalake.sources.tables import MAX_BYTES_PER_TRIGGER, stream_table
 
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -56,7 +56,7 @@ class StreamJob(ABC):
         writer = (
             self.stream()
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(short_lived_stages()(self.apply))
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
         )

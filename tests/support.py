@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB, and building small data folders."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -24,10 +26,17 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def as_table(result: DataFrame | pa.Table) -> pa.Table:
+    """A result in Arrow form, with its instants shown in UTC."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    in_utc = pa.timestamp("us", "UTC")
+    fields = [f.with_type(in_utc) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+    return table.cast(pa.schema(fields))
+
+
 def as_rows(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return in_order(zip(*[column.to_pylist() for column in table.columns]))
+    return in_order(zip(*[column.to_pylist() for column in as_table(result).columns]))
 
 
 def in_order(rows) -> list[tuple]:
@@ -48,15 +57,22 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """The same columns, scalar types and rows as a statement gives in DuckDB."""
-    found, expected = actual.toArrow(), run_sql(data_dir, sql)
+    found, expected = as_table(actual), run_sql(data_dir, sql)
     assert found.column_names == expected.column_names
     for ours, theirs in zip(found.schema, expected.schema):
         assert ours.type == theirs.type or pa.types.is_nested(ours.type), f"{ours} != {theirs}"
     assert_rows(found, as_rows(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def write_table(path: Path, table: str, rows) -> None:
     """Tuples or dicts as one Parquet file with a table's declared schema."""
     schema = to_arrow_schema(TABLES[table])
