@@ -74,10 +74,8 @@ def key_kinds(text: str) -> Column:
         ELSE decode(left(schema_of_variant(v), 3),
             'STR', 'string', 'BIG', 'number', 'OBJ', 'object', 'ARR', 'array',
             'BOO', 'boolean', 'VOI', 'null', 'number') END"""
-    spelled = " ".join(
-        rf"WHEN v || '\n' RLIKE r'^{spelling}' THEN '{kind}'" for kind, spelling in _SPELLINGS.items()
-    )
-    of_text = f"CASE WHEN v IS NULL THEN 'null' {spelled} ELSE 'string' END"
+    spelled = [rf"WHEN v || '\n' RLIKE r'^{how}' THEN '{kind}'" for kind, how in _SPELLINGS.items()]
+    of_text = f"CASE WHEN v IS NULL THEN 'null' {' '.join(spelled)} ELSE 'string' END"
     attempts = [
         _with_only_value(text, MapType(TEXT, values), f"transform_values(value, (k, v) -> {kind})")
         for values, kind in ((ANY, of_variant), (TEXT, of_text))
@@ -122,11 +120,12 @@ def _missing_keys(text: str, schema: StructType) -> str:
 
 
 def _strings_are_strings(text: str, schema: StructType) -> str:
-    """A parsed string that is spelled like another kind of value may have been one. Variants tell."""
+    """A string spelled like another kind of value may have been one. A parse to variants tells."""
     strings = ", ".join(["array()", *_strings_in("value", schema)])
     spellings = "|".join(_SPELLINGS.values())
     doubtful = rf"concat_ws('\n', '', {strings}, '') RLIKE r'\n(?:{spellings})'"
-    checked = f"forall(concat({strings}), s -> s IS NULL OR schema_of_variant(s) IN ('STRING', 'VOID'))"
+    is_string = "s IS NULL OR schema_of_variant(s) IN ('STRING', 'VOID')"
+    checked = f"forall(concat({strings}), s -> {is_string})"
     return f"(NOT {doubtful} OR {_with_only_value(text, _strings_as_variants(schema), checked)})"
 
 

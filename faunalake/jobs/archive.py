@@ -76,20 +76,19 @@ def latest_document_per_url(
     """
     responses = read_table(spark, data_dir, RESPONSES)
     moment = F.struct(*FETCH_ORDER)
+    chosen = F.max(F.when(F.col("usable"), moment)).alias("chosen")
+    track_record = {
+        "n_responses": F.count("*"),
+        "n_usable": F.count_if("usable"),
+        "last_status": F.max_by("status", moment),
+    }
     report = materialize(
         with_documents(responses)
         .select("url", *FETCH_ORDER, "status", "usable")
         .distinct()
         .groupBy("url")
-        .agg(
-            F.max(F.when(F.col("usable"), moment)).alias("chosen"),
-            F.count("*").alias("n_responses"),
-            F.count_if("usable").alias("n_usable"),
-            F.max_by("status", moment).alias("last_status"),
-        )
-        .select(
-            "url", "chosen.response_id", "chosen.fetched_at", "n_responses", "n_usable", "last_status"
-        )
+        .agg(chosen, *[measure.alias(name) for name, measure in track_record.items()])
+        .select("url", "chosen.response_id", "chosen.fetched_at", *track_record)
     )
     snapshot = _without_copies(responses).join(report, "response_id", "left_semi")
     VersionedTable(spark, output or scratch_folder(spark, "snapshot")).replace(snapshot)

@@ -8,7 +8,9 @@ from faunalake.schemas import LONG, TEXT, WAREHOUSE_TABLES, record
 from faunalake.session import run_concurrently
 from faunalake.sources.warehouse import Warehouse
 
-REPORT = record(table_name=TEXT, rows_before=LONG, rows_after=LONG, n_repeated=LONG, max_copies=LONG)
+REPORT = record(
+    table_name=TEXT, rows_before=LONG, rows_after=LONG, n_repeated=LONG, max_copies=LONG
+)
 
 
 def compact(warehouse: Warehouse) -> DataFrame:
@@ -31,7 +33,7 @@ def compact(warehouse: Warehouse) -> DataFrame:
 
 
 def compact_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact a data folder's five tables into a new warehouse. The folder itself is not touched."""
+    """Compact a data folder's five tables into a new warehouse. The folder is not touched."""
     warehouse = Warehouse.scratch(spark)
     warehouse.register_sources(data_dir)
     return compact(warehouse)

@@ -98,7 +98,7 @@ class ResumableCrawl:
         return self.progress.read().where(F.col("response_id").isNotNull())
 
     def outcomes(self) -> DataFrame:
-        """Per url, whether its document was 'kept' from the first run, 'resumed' or is 'missing'."""
+        """Whether each url's document was 'kept' from the first run, 'resumed' or is 'missing'."""
         restarted = F.col("restarted")
         outcome = F.when(restarted, "resumed").otherwise("kept")
         stored = F.max(F.when(F.col("response_id").isNotNull(), outcome))
@@ -114,7 +114,7 @@ class ResumableCrawl:
 
 
 def resume_stopped_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the newest crawl with a stop at midnight UTC, and report what the restart had to do."""
+    """Replay the newest crawl with a stop at midnight UTC, and report what the restart did."""
     api = ReplayedApi.of_newest_crawl(spark, data_dir)
     midnight = F.timestamp_seconds((F.unix_date("crawl_date").cast("long") + 1) * 24 * 60 * 60)
     before_stop = F.col("fetched_at") < midnight

@@ -100,4 +100,4 @@ def _fail_on_first_loss(quarantine: DataFrame) -> None:
     fatal = (item == "page") | ((item == "answer") & (wanted | (reason == "no_answer")))
     loss = quarantine.where(fatal).select("item", "url", "status", "reason").first()
     if loss:
-        raise CrawlError(f"unusable {loss.item} from {loss.url} (status {loss.status}): {loss.reason}")
+        raise CrawlError("unusable {} from {} (status {}): {}".format(*loss))

@@ -51,7 +51,9 @@ def load_lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     paths = [table_path(data_dir, table) for table in WAREHOUSE_TABLES]
     load(paths, warehouse)
-    after_first = run_concurrently(spark, lambda name: warehouse.read(name).count(), WAREHOUSE_TABLES)
+    after_first = run_concurrently(
+        spark, lambda table: warehouse.read(table).count(), WAREHOUSE_TABLES
+    )
     load(paths, warehouse)
 
     def measure(table: str) -> DataFrame:

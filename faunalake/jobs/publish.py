@@ -33,7 +33,9 @@ def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
         return union_labelled("view_name", {name: ids[name].agg(*measures) for name in VIEWS})
 
     publish(warehouse, preview=True)
-    previews = measure_views(F.count("*").alias("preview_rows"), F.max("id").alias("preview_last_id"))
+    previews = measure_views(
+        F.count("*").alias("preview_rows"), F.max("id").alias("preview_last_id")
+    )
     publish(warehouse, preview=False)
     full = measure_views(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_creatures"))
     return full.join(previews, "view_name")

@@ -1,4 +1,4 @@
-"""Archetypes: groups of creatures with a like balance of base stats, and their nearest look-alikes."""
+"""Creatures with like base stats: six archetypes, and each creature's nearest look-alikes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,8 @@ def cluster_stat_profiles(
     profiles = materialize(stat_profiles(read_table(spark, data_dir, BASE_STATS)))
     clustered, means = kmeans(profiles, STAT_NAMES, N_ARCHETYPES)
     numbered = small_frame(spark, [(no, *mean) for no, mean in enumerate(means.tolist())], MEANS)
-    VersionedTable(spark, output or scratch_folder(spark, "archetypes")).replace(numbered.coalesce(1))
+    stored_means = VersionedTable(spark, output or scratch_folder(spark, "archetypes"))
+    stored_means.replace(numbered.coalesce(1))
     return clustered.select("creature_id", "cluster_no", "distance")
 
 

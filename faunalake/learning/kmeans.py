@@ -23,7 +23,7 @@ SETTLED_SHARE = 0.005
 def kmeans(points: DataFrame, axes: Sequence[str], k: int) -> tuple[DataFrame, np.ndarray]:
     """The points with their `cluster_no` and `distance` to its mean, and the means themselves.
 
-    `points` is read once per iteration. All `k` clusters are used if there are `k` different points.
+    `points` is read once per iteration. Given `k` different points, all `k` clusters are used.
     """
     centres = _starting_centres(points, axes, k)
     means, _ = _lloyd_step(points, axes, centres, centres)
@@ -40,7 +40,7 @@ def kmeans(points: DataFrame, axes: Sequence[str], k: int) -> tuple[DataFrame, n
 def _lloyd_step(
     points: DataFrame, axes: Sequence[str], centres: np.ndarray, earlier: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """The means of the points nearest to each centre, and the share that `earlier` put elsewhere."""
+    """The mean of the points nearest to each centre, and the share `earlier` put elsewhere."""
     assigned = points.select(
         *axes, _nearest(axes, centres).alias("now"), _nearest(axes, earlier).alias("before")
     )

@@ -86,8 +86,9 @@ def suggest(learned: DataFrame, fallback: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(strongest))
         .where(F.col("rank") <= RULES_PER_MOVE)
     )
+    voters = learned.withColumnRenamed("move_id", "known")
     ballots = [
-        lookup_join(learned.toDF("creature_name", "known"), rules, ["known"]).select(*_PAIR, "vote"),
+        lookup_join(voters, rules.drop("rank"), ["known"]).drop("known"),
         fallback.select(*_PAIR, (N_SUGGESTIONS - F.col("place")).alias("vote")),
         learned,
     ]

@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     contractions = []
     for seed in count():
-        # Full partitions, as few as the edges need, let each task collapse as much as it can.
-        ranked = edges.hint("rebalance").select(
+        # A rebalance brings a node's edges together, merges small partitions and splits a hub's.
+        ranked = edges.hint("rebalance", "a").select(
             "a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"]
         )
         offers = materialize(

@@ -38,9 +38,8 @@ def frequent_pairs(
         .where(F.col("n") >= min_baskets)
     )
 
-    entries = lookup_join(members.where(bit == 0), items, ["item"]).select(
-        "basket", F.struct("item", "mask").alias("entry")
-    )
+    entry = F.struct("item", "mask").alias("entry")
+    entries = members.where(bit == 0).join(items, "item").select("basket", entry)
     if any(row.size > items_per_block for row in largest[n_masked:]):
         pairs = _pairs_by_block(entries, sizes, items_per_block)
     else:
@@ -78,7 +77,8 @@ def _pairs_inside(blocks: DataFrame) -> DataFrame:
 
 def _pairs_by_block(entries: DataFrame, sizes: DataFrame, items_per_block: int) -> DataFrame:
     n_blocks = F.coalesce(F.ceil(F.col("size") / items_per_block), F.lit(1))
-    dealt = entries.join(sizes.where(F.col("size") > items_per_block), "basket", "left").withColumns(
+    large = sizes.where(F.col("size") > items_per_block)
+    dealt = lookup_join(entries, large, ["basket"], "left").withColumns(
         {"block": F.pmod(F.xxhash64("entry"), n_blocks), "n_blocks": n_blocks}
     )
     blocks = _gather(dealt, "basket", "block", "n_blocks")

@@ -37,7 +37,7 @@ def nearest_within_one_edit(wanted: DataFrame, known: DataFrame) -> DataFrame:
 def _keys(rows: DataFrame, whole_kind: int, shortened_kind: int) -> DataFrame:
     """Add `kind, rest`: the text as it is, and without each of its characters in turn."""
     text, at = F.col("text"), F.col("at")
-    whole = rows.select("*", F.explode(F.lit([_EQUAL, whole_kind])).alias("kind"), text.alias("rest"))
+    whole = rows.withColumn("kind", F.explode(F.lit([_EQUAL, whole_kind]))).withColumn("rest", text)
 
     # Deleting any one of a run of equal characters leaves the same text, so only the last counts.
     ends_run = _character(text, at) != _character(text, at + 1)

@@ -1,4 +1,11 @@
-"""PageRank on an undirected bipartite graph."""
+"""PageRank on an undirected bipartite graph.
+
+Scores only ever cross from one side to the other. A pass over the edges therefore carries one
+side's scores of two consecutive iterations, which halves the number of passes. The edges of a hub
+are dealt into pieces, and only its scores are repeated for each piece.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,70 +17,75 @@ from faunalake.session import run_concurrently
 _PASSES_PER_CHECKPOINT = 7
 
 
+class _Side(NamedTuple):
+    """One column of the edges. Its `nodes` are numbered, since numbers join faster than names."""
+
+    name: str
+    nodes: DataFrame
+    n_nodes: int
+    max_degree: int
+
+
 def bipartite_pagerank(
     edges: DataFrame, iterations: int, damping: float, edges_per_piece: int = ROWS_PER_PIECE
 ) -> dict[str, DataFrame]:
-    """For each of the two columns of the distinct `edges`, its nodes' `node, score`.
-
-    Scores only ever cross from one side to the other. A pass over the edges therefore carries one
-    side's scores of two consecutive iterations, which halves the passes. The edges of a hub are
-    dealt into pieces, and only its score is repeated for each.
-    """
+    """For each of the two columns of the distinct `edges`, its nodes' `node, score`."""
     edges = materialize(edges)
-    sides = left, right = edges.columns
-    nodes = run_concurrently(edges.sparkSession, lambda side: _nodes(edges, side), sides)
-    start = 1.0 / max(sum(found["n"] for _, found in nodes.values()), 1)
-    has_hubs = {side: (found["widest"] or 0) > edges_per_piece for side, (_, found) in nodes.items()}
-
-    def pieces(degree: str) -> Column:
-        return F.ceil(F.col(degree) / edges_per_piece)
-
-    for side, (table, _) in nodes.items():
-        edges = edges.join(table.toDF(side, f"{side}_degree", f"{side}_no"), side)
-    spread = F.xxhash64(f"{left}_no", f"{right}_no")
-    edges = materialize(
-        edges.select(
-            *[F.col(f"{side}_no").alias(side) for side in sides],
-            *[F.pmod(spread, pieces(f"{side}_degree")).alias(f"{side}_piece") for side in sides],
-        )
-    )
-
-    def cross(scores: DataFrame, source: str, target: str) -> DataFrame:
-        keys = [source]
-        if has_hubs[source]:
-            keys.append(f"{source}_piece")
-            each_piece = F.explode(F.sequence(F.lit(0), pieces("degree") - 1))
-            scores = scores.withColumn(keys[-1], each_piece)
+    sides = run_concurrently(edges.sparkSession, lambda name: _side(edges, name), edges.columns)
+    source, target = sides.values()
+    start = F.lit(1 / max(source.n_nodes + target.n_nodes, 1))
+    edges = materialize(_numbered(edges, [source, target], edges_per_piece))
+
+    def cross(scores: DataFrame, source: _Side, target: _Side) -> DataFrame:
+        keys = [source.name]
+        if source.max_degree > edges_per_piece:
+            keys.append(f"{source.name}_piece")
+            each_piece = F.sequence(F.lit(0), _n_pieces("degree", edges_per_piece) - 1)
+            scores = scores.withColumn(keys[-1], F.explode(each_piece))
         received = [
             ((1 - damping) * start + damping * F.sum(F.col(name) / F.col("degree"))).alias(name)
             for name in ("earlier", "later")
         ]
         sent = edges.join(scores.hint("shuffle_hash"), keys)
-        return sent.groupBy(target).agg(F.count("*").alias("degree"), *received)
+        return sent.groupBy(target.name).agg(F.count("*").alias("degree"), *received)
 
-    scores = nodes[left][0].select(
-        F.col("no").alias(left), "degree", F.lit(start).alias("earlier"), F.lit(start).alias("later")
-    )
-    scores = cross(scores, left, right).withColumn("earlier", F.lit(start))
-    source, target = right, left
+    initial = source.nodes.select("number", "degree", start, start)
+    scores = cross(initial.toDF(source.name, "degree", "earlier", "later"), source, target)
+    scores = scores.withColumn("earlier", start)
     for iteration in range(2, iterations + 1):
-        scores = cross(scores, source, target)
         source, target = target, source
+        scores = cross(scores, source, target)
         if iteration % _PASSES_PER_CHECKPOINT == 0 or iteration == iterations:
             scores = materialize(scores)
-
-    final = {
-        source: scores.select(source, "later"),
-        target: cross(scores, source, target).select(target, "earlier"),
-    }
     return {
-        side: nodes[side][0].join(final[side].toDF("no", "score"), "no").select("node", "score")
-        for side in sides
+        target.name: _named(scores, target, "later"),
+        source.name: _named(cross(scores, target, source), source, "earlier"),
     }
 
 
-def _nodes(edges: DataFrame, side: str) -> tuple[DataFrame, dict]:
-    """`node, degree, no` of one side. Passes join on the number, which is cheaper than a name."""
-    degrees = edges.groupBy(F.col(side).alias("node")).agg(F.count("*").alias("degree"))
-    numbered = degrees.withColumn("no", F.monotonically_increasing_id())
-    return materialize_measured(numbered, n=F.count("*"), widest=F.max("degree"))
+def _side(edges: DataFrame, name: str) -> _Side:
+    degrees = edges.groupBy(F.col(name).alias("node")).agg(F.count("*").alias("degree"))
+    numbered = degrees.withColumn("number", F.monotonically_increasing_id())
+    nodes, found = materialize_measured(numbered, n=F.count("*"), widest=F.max("degree"))
+    return _Side(name, nodes, found["n"], found["widest"] or 0)
+
+
+def _numbered(edges: DataFrame, sides: list[_Side], edges_per_piece: int) -> DataFrame:
+    """The edges between node numbers, each with the piece that it belongs to at either end."""
+    draw = F.xxhash64(*edges.columns)
+    columns = []
+    for side in sides:
+        degree, number = f"{side.name}_degree", f"{side.name}_number"
+        edges = edges.join(side.nodes.toDF(side.name, degree, number), side.name)
+        piece = F.pmod(draw, _n_pieces(degree, edges_per_piece))
+        columns += [F.col(number).alias(side.name), piece.alias(f"{side.name}_piece")]
+    return edges.select(*columns)
+
+
+def _n_pieces(degree: str, edges_per_piece: int) -> Column:
+    return F.ceil(F.col(degree) / edges_per_piece)
+
+
+def _named(scores: DataFrame, side: _Side, column: str) -> DataFrame:
+    chosen = scores.select(side.name, column).toDF("number", "score")
+    return side.nodes.join(chosen, "number").select("node", "score")

@@ -41,7 +41,7 @@ def cumulative_histogram(rows: DataFrame, groups: Sequence[str], value: str) ->
 def exact_percentiles(
     rows: DataFrame, groups: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group, `n_values` and for each percent the least value that this share does not exceed."""
+    """Per group, `n_values` and for each percent the least value that so many do not exceed."""
 
     def percentile(percent: int) -> Column:
         reached = F.col("n_at_most") * 100 >= F.col("n_total") * percent

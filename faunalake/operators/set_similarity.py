@@ -136,7 +136,9 @@ class SimilarSets:
             keys = keys.withColumn("key", F.xxhash64("key", F.element_at("items", at)))
         reach = width + size - at
         as_smaller = (width == self._key_width(size)) & self._similar(reach, size, size)
-        return keys.select("key", "set", "size", reach.alias("reach"), as_smaller.alias("as_smaller"))
+        return keys.select(
+            "key", "set", "size", reach.alias("reach"), as_smaller.alias("as_smaller")
+        )
 
     def _pivots_of_crowds(self) -> DataFrame:
         """`key, pivot` for each crowded key, with one of its sets drawn by hash."""

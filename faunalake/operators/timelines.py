@@ -25,24 +25,7 @@ def value_runs(
     `order` starts with the event time and is unique within a key. Returns the key, `run_no` from 1,
     the values, `started_at`, `next_started_at` (null for the last run) and `n_events`.
     """
-    time = F.col(order[0])
-    in_slice = Window.partitionBy(key, "slice").orderBy(*order)
-    state = F.struct(*values)
-    sliced = events.select(key, *order, state.alias("state"), period_start(time, SLICE).alias("slice"))
-    # A piece is a run as far as one slice can see. Its start is known by time and by row number.
-    pieces = materialize(
-        sliced.withColumns(
-            {
-                "row": F.row_number().over(in_slice),
-                "n_rows": F.count("*").over(Window.partitionBy(key, "slice")),
-                "opens": ~F.col("state").eqNullSafe(F.lag("state").over(in_slice)),
-            }
-        )
-        .where("opens")
-        .withColumn("start", F.struct(time.alias("at"), "row"))
-        .withColumns({"piece": F.row_number().over(in_slice), "end": F.lead("start").over(in_slice)})
-    )
-
+    pieces = materialize(_runs_within_slices(events, key, order, values))
     runs = pieces.join(_slices_in_context(pieces, key), [key, "slice"]).where(
         (F.col("piece") > 1) | ~F.col("continues")
     )
@@ -57,6 +40,34 @@ def value_runs(
     )
 
 
+def _runs_within_slices(
+    events: DataFrame, key: str, order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The runs as far as each slice can see them, numbered by `piece` within the slice.
+
+    `start` and `end` hold the time and the row number at which a piece and the next one begin.
+    """
+    time, state = F.col(order[0]), F.struct(*values)
+    of_slice = Window.partitionBy(key, "slice")
+    in_order = of_slice.orderBy(*order)
+    marked = events.withColumn("slice", period_start(time, SLICE)).withColumns(
+        {
+            "start": F.struct(time.alias("at"), F.row_number().over(in_order).alias("row")),
+            "n_rows": F.count("*").over(of_slice),
+            "opens": ~state.eqNullSafe(F.lag(state).over(in_order)),
+        }
+    )
+    return marked.where("opens").select(
+        key,
+        "slice",
+        "n_rows",
+        F.row_number().over(in_order).alias("piece"),
+        state.alias("state"),
+        "start",
+        F.lead("start").over(in_order).alias("end"),
+    )
+
+
 def _slices_in_context(pieces: DataFrame, key: str) -> DataFrame:
     """Per slice: whether it `continues` a run, what lies before it, and the first `later` start."""
     piece = F.col("piece")

@@ -1,4 +1,4 @@
-"""Following chains of links by pointer doubling: a chain of n links takes log2(n) joins."""
+"""Following chains of links by pointer jumping: each pass reaches four times as far as the last."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from faunalake.operators.frames import union_all
 from faunalake.scratch import materialize_measured
 
+_GROWTH = 4
+
 
 def walk_links(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Every node on the walk from each start, as `origin, node, step`, with the start at step 0.
@@ -14,29 +16,28 @@ def walk_links(links: DataFrame, starts: DataFrame) -> DataFrame:
     ends at a node without a link, or just before it would visit a node again.
     """
     # One table carries the visits so far and, as rows without a step, the jumps of `span` links.
-    known = union_all(
-        [
-            starts.select(F.col("node").alias("origin"), "node", F.lit(0).cast("long").alias("step")),
-            links.select(F.col("node").alias("origin"), F.col("target").alias("node")),
-        ]
-    )
+    visits = starts.select("node", "node", F.lit(0).cast("long")).toDF("origin", "node", "step")
+    known = union_all([visits, links.select("node", "target").toDF("origin", "node")])
     span = 1
     while True:
-        known, found = materialize_measured(_double(known, span), farthest=F.max("step"))
-        span *= 2
+        known, found = materialize_measured(_reach_further(known, span), farthest=F.max("step"))
+        span *= _GROWTH
         if found["farthest"] != span - 1:
             return known.where(F.col("step").isNotNull())
 
 
-def _double(known: DataFrame, span: int) -> DataFrame:
+def _reach_further(known: DataFrame, span: int) -> DataFrame:
+    """Jump on from every row. A visit keeps all its landings, and a jump only its last one."""
     is_jump = F.col("step").isNull()
-    jumps = known.where(is_jump).select(F.col("origin").alias("node"), F.col("node").alias("target"))
-    onward = known.join(jumps, "node").select(
-        "origin", F.col("target").alias("node"), (F.col("step") + span).alias("step")
-    )
+    jumps = known.where(is_jump).drop("step")
+    landings = [f"after_{n_jumps}" for n_jumps in range(_GROWTH)]
+    onward = known.withColumnRenamed("node", landings[0])
+    for here, there in zip(landings, landings[1:]):
+        onward = onward.join(jumps.toDF(here, there), here, "left")
     return (
-        onward.unionByName(known.where(~is_jump))
+        onward.select("origin", "step", F.posexplode(F.array(*landings)).alias("n_jumps", "node"))
+        .where(F.col("node").isNotNull() & (~is_jump | (F.col("n_jumps") == _GROWTH - 1)))
         .groupBy("origin", "node", is_jump.alias("is_jump"))
-        .agg(F.min("step").alias("step"))
+        .agg(F.min(F.col("step") + F.col("n_jumps").cast("long") * span).alias("step"))
         .drop("is_jump")
     )

@@ -15,36 +15,38 @@ def changes_between_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creatures added, missing or changed from each crawl to the next, and in which fields."""
     responses = read_table(spark, data_dir, RESPONSES)
     calendar = F.lit(crawl_dates(responses)).cast("array<date>")
-    documents = identified_creatures(responses).withColumnRenamed("type_names", "types")
-    crawl = F.array_position(calendar, F.col("crawl_date")).cast("int").alias("crawl")
-    snapshots = last_per_key(
-        documents.select("id", crawl, *FETCH_ORDER, F.struct(*COMPARED_FIELDS).alias("now")),
-        ["id", "crawl"],
-        FETCH_ORDER,
+    sightings = (
+        identified_creatures(responses)
+        .withColumnRenamed("type_names", "types")
+        .withColumn("crawl_no", F.array_position(calendar, F.col("crawl_date")).cast("int"))
+        .select("id", "crawl_no", *FETCH_ORDER, F.struct(*COMPARED_FIELDS).alias("now"))
     )
+    snapshots = last_per_key(sightings, ["id", "crawl_no"], FETCH_ORDER)
 
     # A creature has one row per crawl by now, however often it was fetched.
-    over_crawls = Window.partitionBy("id").orderBy("crawl")
-    crawl, now, before = F.col("crawl"), F.col("now"), F.col("before")
-    in_context = snapshots.withColumns(
-        {
-            "before": F.when(F.lag(crawl).over(over_crawls) == crawl - 1, F.lag(now).over(over_crawls)),
-            "stays": F.lead(crawl).over(over_crawls).eqNullSafe(crawl + 1),
-        }
+    over_crawls = Window.partitionBy("id").orderBy("crawl_no")
+    crawl_no, now, before = F.col("crawl_no"), F.col("now"), F.lag("now").over(over_crawls)
+    was_there = F.lag(crawl_no).over(over_crawls).eqNullSafe(crawl_no - 1)
+    stays = F.lead(crawl_no).over(over_crawls).eqNullSafe(crawl_no + 1)
+    differing = [F.when(~now[name].eqNullSafe(before[name]), name) for name in COMPARED_FIELDS]
+    compared = snapshots.select(
+        "id",
+        "crawl_no",
+        F.when(was_there, F.concat_ws(",", *differing)).alias("fields"),
+        (~was_there & (crawl_no > 1)).alias("is_new"),
+        (~stays & (crawl_no < F.size(calendar))).alias("vanishes"),
     )
-    differing = F.concat_ws(
-        ",", *[F.when(~now[name].eqNullSafe(before[name]), name) for name in COMPARED_FIELDS]
-    )
-    arrival = F.when(before.isNotNull(), F.when(differing != "", "changed")).when(crawl > 1, "added")
-    departure = F.when(~F.col("stays") & (crawl < F.size(calendar)), "missing")
-    events = F.create_map(crawl, arrival, crawl + 1, departure)
+
+    in_this_crawl = F.when(F.col("is_new"), "added").when(F.col("fields") != "", "changed")
+    in_next_crawl = F.when(F.col("vanishes"), "missing")
+    events = F.explode(F.create_map(crawl_no, in_this_crawl, crawl_no + 1, in_next_crawl))
     return (
-        in_context.select("id", differing.alias("fields"), F.explode(events).alias("at", "kind"))
-        .where(F.col("kind").isNotNull())
+        compared.select("id", "fields", events.alias("crawl_no", "change_kind"))
+        .where(F.col("change_kind").isNotNull())
         .select(
-            F.element_at(calendar, F.col("at")).alias("crawl_date"),
+            F.element_at(calendar, crawl_no).alias("crawl_date"),
             "id",
-            F.col("kind").alias("change_kind"),
-            F.when(F.col("kind") == "changed", F.col("fields")).alias("changed_fields"),
+            "change_kind",
+            F.when(F.col("change_kind") == "changed", F.col("fields")).alias("changed_fields"),
         )
     )

@@ -79,8 +79,8 @@ def listing_detail_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
         def claim(body: Column, key: str) -> Column:
             comparable = holds(body[key], kinds[key]) if key in optional else body.isNotNull()
-            stated = F.struct(F.lit(key).alias("field_name"), body[key].cast(TEXT).alias("body_value"))
-            return F.when(comparable, stated)
+            value = body[key].cast(TEXT).alias("body_value")
+            return F.when(comparable, F.struct(F.lit(key).alias("field_name"), value))
 
         decoded = document(resource, extended(required, **optional))
         return bind(decoded, lambda body: F.array(*[claim(body, key) for key in kinds]))
@@ -165,9 +165,13 @@ def follow_listing_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("origin")
         .agg(F.count_distinct("entry").alias("n_entries"))
     )
-    return (
-        firsts.withColumnsRenamed({"node": "origin", "url": "first_url", "count": "announced"})
-        .join(ends, "origin")
-        .join(reached, "origin")
-        .select("crawl_date", "first_url", "last_url", "ending", "n_pages", "n_entries", "announced")
+    walks = firsts.withColumnRenamed("node", "origin").join(ends, "origin").join(reached, "origin")
+    return walks.select(
+        "crawl_date",
+        F.col("url").alias("first_url"),
+        "last_url",
+        "ending",
+        "n_pages",
+        "n_entries",
+        F.col("count").alias("announced"),
     )

@@ -18,7 +18,7 @@ def identified(rows: DataFrame) -> DataFrame:
 
 
 def creature_names(info: DataFrame) -> DataFrame:
-    """Distinct `creature_id, creature_name`. An id can have several names and a name several ids."""
+    """Distinct `creature_id, creature_name`. Ids and names can both occur more than once."""
     named = identified(info).select("creature_id", F.col("name").alias("creature_name"))
     return named.where(F.col("creature_name").isNotNull()).distinct()
 

@@ -1,11 +1,10 @@
-"""From archived JSON to flat, typed tables.
+"""From archived JSON to flat, typed tables, without a shuffle: scan, decode, explode."""
 
-Each extraction is one stage without a shuffle: scan, decode, explode.
-"""
+import logging
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.functions.addresses import id_from_url
@@ -20,94 +19,123 @@ from faunalake.schemas import (
     RESPONSES,
     TABLES,
 )
+from faunalake.scratch import scratch_folder
 from faunalake.sources.documents import (
     FETCH_ORDER,
     creature_documents,
     rejected_pages,
-    succeeded,
     usable_documents,
-    usable_pages,
     with_documents,
+    with_page_rejection,
+    with_pages,
     with_rejection,
 )
 from faunalake.sources.tables import read_table
 from faunalake.sources.versioned import VersionedTable
 
-TABLE_RESOURCES = {
-    INFO: "creature",
-    GENERATIONS: "generation",
-    MOVES: "move",
-    HABITATS: "habitat",
-    BASE_STATS: "creature",
+log = logging.getLogger(__name__)
+
+
+class Flattening(NamedTuple):
+    """How a table comes from a resource: a list to explode into `member`, and its columns."""
+
+    resource: str
+    explode: Callable[[str], Column]
+    members: str
+    columns: tuple[str, ...]
+
+
+# An empty list gives one row with a null under explode_outer, and no row under explode.
+FLATTENINGS = {
+    INFO: Flattening(
+        "creature",
+        F.explode_outer,
+        "creature.types.type.name",
+        ("creature.id", "creature.name", "creature.height", "creature.weight", "member"),
+    ),
+    GENERATIONS: Flattening(
+        "generation", F.explode_outer, "generation.creature_species.name", ("name", "member")
+    ),
+    MOVES: Flattening(
+        "move",
+        F.explode,
+        "move.learned_by_creature.name",
+        ("member", "url_id", "move.name", "move.accuracy"),
+    ),
+    HABITATS: Flattening(
+        "habitat", F.explode, "habitat.creature_species.name", ("habitat.name", "member")
+    ),
+    BASE_STATS: Flattening(
+        "creature",
+        F.explode,
+        "creature.stats",
+        ("creature.id", "creature.name", "member.stat.name", "member.base_stat"),
+    ),
 }
 
 
 def flatten(decoded: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """The rows that decoded responses give one of the five tables, followed by the `keep` columns.
 
-    A creature without types and a generation without species keep one row with a null. Any other
-    empty list gives no row. Repeated responses and repeated list elements repeat rows.
+    Nothing is merged: repeated responses and repeated list elements repeat rows.
     """
-    resource = TABLE_RESOURCES[table]
-    rows = decoded.where((F.col("resource") == resource) & F.col(resource).isNotNull())
-    if table == INFO:
-        rows = rows.withColumn("member", F.explode_outer("creature.types.type.name"))
-        columns = ["creature.id", "creature.name", "creature.height", "creature.weight", "member"]
-    elif table == BASE_STATS:
-        rows = rows.withColumn("member", F.explode("creature.stats"))
-        columns = ["creature.id", "creature.name", "member.stat.name", "member.base_stat"]
-    elif table == GENERATIONS:
-        rows = rows.withColumn("member", F.explode_outer("generation.creature_species.name"))
-        columns = ["name", "member"]
-    elif table == HABITATS:
-        rows = rows.withColumn("member", F.explode("habitat.creature_species.name"))
-        columns = ["habitat.name", "member"]
-    else:
-        rows = rows.withColumn("url_id", id_from_url(F.col("url")))
-        rows = rows.withColumn("member", F.explode("move.learned_by_creature.name"))
-        columns = ["member", "url_id", "move.name", "move.accuracy"]
-    return rows.select(*columns, *keep).toDF(*TABLES[table].names, *keep)
+    resource, explode, members, columns = FLATTENINGS[table]
+    return (
+        decoded.where((F.col("resource") == resource) & F.col(resource).isNotNull())
+        .withColumn("url_id", id_from_url(F.col("url")))
+        .withColumn("member", explode(members))
+        .select(*columns, *keep)
+        .toDF(*TABLES[table].names, *keep)
+    )
 
 
 def extract(
-    responses: DataFrame, table: str, strict: bool = False, quarantine: str | None = None
+    responses: DataFrame, table: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Flatten the usable responses of all crawls into one of the five tables.
 
-    Unusable responses give no rows. They are stored with their reason and raw body in the
-    `quarantine` folder if one is given. With `strict` they fail the job, as `with_documents` says.
+    The unusable responses of that table's resource are set aside in `output`, each with its reason
+    and raw body. With `strict` they fail the job instead, as far as `with_documents` says.
     """
-    resource = TABLE_RESOURCES[table]
+    resource = FLATTENINGS[table].resource
     decoded = with_documents(responses.where(F.col("resource") == resource), [resource], strict)
-    if quarantine:
-        rejected = with_rejection(decoded.where("NOT usable")).drop(resource, "usable")
-        VersionedTable(responses.sparkSession, quarantine).replace(rejected)
-    return flatten(decoded if strict else decoded.where(succeeded()), table)
+    checked = with_rejection(decoded).drop("crawl_date", "fetched_at", "elapsed_ms")
+    return flatten(_set_aside_unusable(checked, output), table)
 
 
-def extract_info(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def extract_info(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """One row per creature document and type, with the body's id, name, height and weight."""
-    return extract(read_table(spark, data_dir, RESPONSES), INFO, **options)
+    return extract(read_table(spark, data_dir, RESPONSES), INFO, output, strict)
 
 
-def extract_generations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def extract_generations(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """One row per generation document and species. The generation is named as in the listing."""
-    return extract(read_table(spark, data_dir, RESPONSES), GENERATIONS, **options)
+    return extract(read_table(spark, data_dir, RESPONSES), GENERATIONS, output, strict)
 
 
-def extract_moves(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def extract_moves(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """One row per move document and learner. The move's id is the one in its url."""
-    return extract(read_table(spark, data_dir, RESPONSES), MOVES, **options)
+    return extract(read_table(spark, data_dir, RESPONSES), MOVES, output, strict)
 
 
-def extract_habitats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def extract_habitats(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """One row per habitat document and species. The habitat is named as in the body."""
-    return extract(read_table(spark, data_dir, RESPONSES), HABITATS, **options)
+    return extract(read_table(spark, data_dir, RESPONSES), HABITATS, output, strict)
 
 
-def extract_base_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def extract_base_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """One row per creature document and base stat."""
-    return extract(read_table(spark, data_dir, RESPONSES), BASE_STATS, **options)
+    return extract(read_table(spark, data_dir, RESPONSES), BASE_STATS, output, strict)
 
 
 def decode_creature_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,13 +144,16 @@ def decode_creature_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.drop("crawl_date", "fetched_at").distinct()
 
 
-def scan_listing_entries(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def scan_listing_entries(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """One row per entry of each usable listing page, with its place and the id in its url.
 
-    `unusable_listing_pages` reports the pages that give nothing. With `strict` they fail the job.
+    Unusable pages are set aside in `output` with url, status and reason, or fail a `strict` job.
     """
     page = ["listing_id", "crawl_date", "resource"]
-    pages = usable_pages(read_table(spark, data_dir, LISTINGS), strict).select(*page, "results")
+    checked = with_page_rejection(with_pages(read_table(spark, data_dir, LISTINGS), strict))
+    pages = _set_aside_unusable(checked, output).select(*page, "results")
     entries = pages.distinct().select(*page, F.posexplode("results").alias("index", "entry"))
     return entries.select(
         "listing_id",
@@ -159,3 +190,23 @@ def invert_move_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.groupBy("learned_by_creature").agg(
         F.sum("count").alias("n_moves"), F.flatten(spelled_out).alias("moves")
     )
+
+
+def _set_aside_unusable(checked: DataFrame, output: str | None) -> DataFrame:
+    """Store checked rows under `verdict=usable` or `verdict=quarantine`, and return the former.
+
+    One write serves both, so no body is parsed twice. Only the quarantine keeps raw bodies.
+    """
+    spark = checked.sparkSession
+    table = VersionedTable(spark, output or scratch_folder(spark, "checked"))
+    unusable, seen = ~F.col("usable"), Observation()
+    sorted_out = checked.observe(seen, F.count_if(unusable).alias("n")).withColumns(
+        {
+            "verdict": F.when(unusable, "quarantine").otherwise("usable"),
+            "body": F.when(unusable, F.col("body")),
+        }
+    )
+    stored = table.replace(sorted_out.drop("usable"), partition_by=["verdict"])
+    if n_unusable := seen.get["n"]:
+        log.warning("%d unusable answers were set aside in %s", n_unusable, table.folder)
+    return stored.where(F.col("verdict") == "usable")

@@ -14,6 +14,7 @@ from faunalake.plans.creatures import (
     movesets,
 )
 from faunalake.schemas import BASE_STATS, GENERATIONS, HABITATS, INFO, MOVES
+from faunalake.scratch import materialize
 from faunalake.sources.tables import read_table, read_warehouse_tables
 
 LARGEST_PLACES = 3
@@ -109,14 +110,13 @@ def largest_per_habitat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every creature's rank and percentile by height and by weight in the whole catalogue."""
-    sizes = creature_sizes(read_table(spark, data_dir, INFO))
+    info = read_table(spark, data_dir, INFO)
+    histogram = materialize(cumulative_histogram(creature_measures(info), ["measure"], "amount"))
     n_at_most, n_total = F.col("n_at_most"), F.col("n_total")
-    ranked, columns = sizes, []
+    ranked, columns = creature_sizes(info), []
     for measure in MEASURES:
-        standings = cumulative_histogram(
-            sizes.withColumn("measure", F.lit(measure)), ["measure"], measure
-        ).select(
-            measure,
+        standings = histogram.where(F.col("measure") == measure).select(
+            F.col("amount").alias(measure),
             (n_total - n_at_most + 1).alias(f"{measure}_rank"),
             (n_at_most / n_total).alias(f"{measure}_percentile"),
         )

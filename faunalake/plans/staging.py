@@ -41,7 +41,7 @@ class StagingView:
 
 
 def _with_creature_id(columns: str, members: str) -> str:
-    """Both sides lose their repeats before the join, so it multiplies nothing that must go again."""
+    """Both sides lose their repeats before the join, so its result is distinct as it stands."""
     return f"""
         SELECT creature_id, {columns}
         FROM (SELECT DISTINCT {members})

@@ -46,5 +46,7 @@ def run_concurrently(
     """
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = {item: pool.submit(copy_context().run, inheriting(action), item) for item in items}
+        futures = {
+            item: pool.submit(copy_context().run, inheriting(action), item) for item in items
+        }
     return {item: future.result() for item, future in futures.items()}

@@ -35,11 +35,11 @@ class Api(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Request each distinct `crawl_date, url` until any status comes back.
 
-        Adds `attempts` and the `ANSWER_COLUMNS`. Status and body are null if no attempt got through.
+        Adds `attempts` and the `ANSWER_COLUMNS`. Status and body are null if none got through.
         """
 
     def fetch_usable(self, requests: DataFrame) -> DataFrame:
-        """Request each distinct `crawl_date, url`, given with its `resource`, for a usable document.
+        """Request each distinct `crawl_date, url, resource` until a usable document comes back.
 
         Returns the key, `attempts` and the `ANSWER_COLUMNS`, which are null if none came.
         """

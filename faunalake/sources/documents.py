@@ -121,12 +121,16 @@ def usable_pages(listings: DataFrame, strict: bool = False) -> DataFrame:
     return with_pages(listings, strict).where("usable").drop("usable", "body")
 
 
+def with_page_rejection(decoded: DataFrame) -> DataFrame:
+    """Explain the unusable rows of `with_pages` in the columns `reason` and `missing_keys`."""
+    absent = missing_keys("body", LISTING_PAGE)
+    return _with_reason(decoded, known=F.lit(True), absent=absent, otherwise=F.lit("wrong_type"))
+
+
 def rejected_pages(listings: DataFrame) -> DataFrame:
     """The unusable listing pages, each once, with their `reason` and `missing_keys`."""
-    rejected = with_pages(listings).where("NOT usable").select(*listings.columns, "usable")
-    absent = missing_keys("body", LISTING_PAGE)
-    explained = _with_reason(rejected.distinct(), F.lit(True), absent, F.lit("wrong_type"))
-    return explained.drop("usable")
+    rejected = with_page_rejection(with_pages(listings).where("NOT usable"))
+    return rejected.select(*listings.columns, "reason", "missing_keys").distinct()
 
 
 def listed_entries(listings: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ REQUIRED_FIELDS = ("response_id", "crawl_date", "resource", "url", "fetched_at")
 
 
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line: its `file`, its raw `line`, the parsed `response` and whether it is `sound`.
+    """Each line's `file`, its raw text as `line`, its parsed `response` and the flag `sound`.
 
     A sound line is one complete JSON object of the archive's schema with all required fields.
     """

@@ -23,8 +23,9 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
     """The default transport. Urls come from remote listings, so only web schemes are opened."""
     if urlsplit(url).scheme not in ("http", "https"):
         raise ValueError(f"not a web address: {url}")
+    asking = urllib.request.Request(url, headers=_HEADERS)
     try:
-        answer = urllib.request.urlopen(urllib.request.Request(url, None, _HEADERS), timeout=timeout)
+        answer = urllib.request.urlopen(asking, timeout=timeout)
     except urllib.error.HTTPError as error_status:
         answer = error_status
     with answer:

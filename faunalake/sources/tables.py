@@ -17,8 +17,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
-    schema = TABLES[table]
-    return spark.read.schema(schema).parquet(table_path(data_dir, table)).select(*schema.names)
+    reader = spark.read.schema(TABLES[table])
+    return _as_declared(reader.parquet(table_path(data_dir, table)), table)
 
 
 def read_warehouse_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -34,9 +34,8 @@ def stream_table(
     if not files.is_folder(spark, path):
         # The file source takes a folder or a pattern, but not the path of a single file.
         path = f"{files.escape_glob(path[:-1])}[{path[-1]}]"
-    schema = TABLES[table]
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(path).select(*schema.names)
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", max_bytes)
+    return _as_declared(reader.parquet(path), table)
 
 
 def append_to_archive(requests: DataFrame, data_dir: str, table: str) -> None:
@@ -53,3 +52,11 @@ def crawl_dates(requests: DataFrame) -> list[date]:
 def newest_crawl(requests: DataFrame) -> date | None:
     """The last of `crawl_dates`, or None for an empty table."""
     return max(crawl_dates(requests), default=None)
+
+
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """Partition folders put their columns last and turn empty text into null. This undoes both."""
+    declared = TABLES[table].names
+    if rows.columns != declared and "resource" in declared:
+        rows = rows.fillna({"resource": ""})
+    return rows.select(*declared)

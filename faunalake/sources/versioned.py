@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -78,19 +79,23 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add `rows` as version `number`, by default the next one. Returns them as stored."""
-        return self._write(rows, number, whole=False)
+        return self._write(rows, number, whole=False, partition_by=())
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Make `rows`, which may be derived from this table, its content. Returns them as stored."""
-        return self._write(rows, number, whole=True)
+    def replace(
+        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make `rows` the whole table and return them as stored. They may be derived from it."""
+        return self._write(rows, number, whole=True, partition_by=partition_by)
 
-    def _write(self, rows: DataFrame, number: int | None, whole: bool) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, number: int | None, whole: bool, partition_by: Sequence[str]
+    ) -> DataFrame:
         versions = self.versions()
         if number is None:
             number = versions[-1].number + 1 if versions else 0
-        path = next((v.path for v in versions if (v.number, v.whole) == (number, whole)), None)
+        path = {(each.number, each.whole): each.path for each in versions}.get((number, whole))
         if path is None:
             kind = "whole" if whole else "added"
             path = f"{self.folder}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-            rows.write.options(**_WRITE_OPTIONS).parquet(path)
+            rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by or None)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -94,5 +94,5 @@ def _latest(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _run_to_end(batch: DataFrame) -> DataFrame:
-    """State is committed only if a batch is read in full, also when a replay has nothing to write."""
+    """State is committed only if the batch is read in full, even by a replay."""
     return materialize(batch)

@@ -83,7 +83,9 @@ class FailureBursts(StreamJob):
     """
 
     SEEN = record(response_id=LONG, fetched_at=INSTANT, url=TEXT, status=INT)
-    BURSTS = record(url=TEXT, started_at=INSTANT, ended_at=INSTANT, n_failures=LONG, n_no_answer=LONG)
+    BURSTS = record(
+        url=TEXT, started_at=INSTANT, ended_at=INSTANT, n_failures=LONG, n_no_answer=LONG
+    )
 
     @cached_property
     def ledger(self) -> ResponseLedger:
@@ -115,7 +117,9 @@ class ListingToDetail(StreamJob):
     """Logs listed urls and answers, and pairs anew the entries that a batch can have affected."""
 
     EVENTS = record(crawl_date=DATE, url=TEXT, at=INSTANT, listing_id=LONG, response_id=LONG)
-    PAIRS = record(listing_id=LONG, url=TEXT, listed_at=INSTANT, response_id=LONG, answered_at=INSTANT)
+    PAIRS = record(
+        listing_id=LONG, url=TEXT, listed_at=INSTANT, response_id=LONG, answered_at=INSTANT
+    )
 
     @cached_property
     def events(self) -> BatchLog:
@@ -128,7 +132,8 @@ class ListingToDetail(StreamJob):
     def stream(self) -> DataFrame:
         at = F.col("fetched_at").alias("at")
         each_url = F.explode(F.array_compact("results.url")).alias("url")
-        entries = usable_pages(self.source(LISTINGS)).select("crawl_date", each_url, at, "listing_id")
+        pages = usable_pages(self.source(LISTINGS))
+        entries = pages.select("crawl_date", each_url, at, "listing_id")
         answers = self.source(RESPONSES).where(succeeded())
         return union_all([entries, answers.select("crawl_date", "url", at, "response_id")])
 
@@ -141,8 +146,8 @@ class ListingToDetail(StreamJob):
             entries = touched.where(within_span(arrived, "at", earlier=ANSWER_PATIENCE))
             answers = touched.where(within_span(arrived, "at", ANSWER_PATIENCE, ANSWER_PATIENCE))
         paired = first_match_within(
-            entries.select(*key, "listing_id", F.col("at").alias("listed_at")).dropna().distinct(),
-            answers.select(*key, "response_id", F.col("at").alias("answered_at")).dropna().distinct(),
+            entries.drop("response_id").dropna().distinct().withColumnRenamed("at", "listed_at"),
+            answers.drop("listing_id").dropna().distinct().withColumnRenamed("at", "answered_at"),
             key,
             "listed_at",
             ["answered_at", "response_id"],

@@ -85,4 +85,5 @@ def within_span(
     """A filter for the times that `rows` cover, with margins. Parquet scans skip files by it."""
     micros = F.unix_micros(instant)
     span = rows.agg(F.min(micros) - microseconds(earlier), F.max(micros) + microseconds(later))
-    return F.col(instant).between(*[F.timestamp_micros(F.lit(at).cast(LONG)) for at in span.first()])
+    first, last = (F.timestamp_micros(F.lit(bound).cast(LONG)) for bound in span.first())
+    return F.col(instant).between(first, last)

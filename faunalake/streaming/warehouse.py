@@ -57,8 +57,8 @@ class ExtractTables(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         fresh = materialize(self.ledger.unseen(batch, number))
         rows = {name: flatten(fresh, name, keep=["response_id"]) for name in WAREHOUSE_TABLES}
-        rows["quarantine"] = with_rejection(fresh.where("NOT usable")).select(*self.QUARANTINE.names)
-        run_concurrently(self.spark, lambda name: self.tables[name].append(rows[name], number), rows)
+        rows["quarantine"] = with_rejection(fresh.where("NOT usable")).select(self.QUARANTINE.names)
+        run_concurrently(self.spark, lambda key: self.tables[key].append(rows[key], number), rows)
         self.ledger.add(fresh, number)
 
     def result(self) -> DataFrame:

@@ -24,7 +24,8 @@ WRONG_VALUES = [None, "7", "", 7, 1.5, 1e30, 2**63, True, [], [1], [[]], {}, {"n
 NOT_OBJECTS = [None, "", " ", "null", "[]", "[{}]", "7", "<html></html>", "{'name': 'x'}"]
 
 # Seconds after a crawl's start at 23:00, chosen to meet minutes, gaps and midnight exactly.
-MOMENTS = [0, 0, 1, 2, 59.999999, 60, 299.999999, 300, 600, 899, 3599, 3600, 3600.000001, 3660, 7200]
+MOMENTS = [0, 0, 1, 2, 59.999999, 60, 299.999999, 300, 600, 899]
+MOMENTS += [3599, 3600, 3600.000001, 3660, 7200]
 
 
 def awkward_tables(seed: int) -> dict[str, list]:

@@ -14,8 +14,9 @@ FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected cases, computed side by side: on small data a query mostly waits for its jobs."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    """The selected cases, run side by side: on small data a query mostly waits for its jobs."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     def run(name, data_dir):
         return QUERIES[name](spark.newSession(), data_dir).toArrow()

@@ -61,7 +61,8 @@ def test_only_requests_without_an_answer_are_retried(monkeypatch, script, attemp
 
 def test_paging_stops_at_a_link_back():
     pages = {url: (200, json.dumps({"next": link})) for url, link in zip("abc", "bcb")}
-    assert [page["url"] for page in http.request_chain(serving(pages), NO_PAUSE, "a")] == list("abc")
+    requested = http.request_chain(serving(pages), NO_PAUSE, "a")
+    assert [page["url"] for page in requested] == ["a", "b", "c"]
 
 
 def test_default_transport_returns_error_statuses_and_opens_no_files(monkeypatch):
@@ -97,7 +98,8 @@ def test_ingest_fetches_each_url_once_and_replaces_the_lake(spark, tmp_path):
     file = max(Path(lake.path(MOVES)).glob("*.parquet"), key=lambda path: path.stat().st_size)
     assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
     quarantine = VersionedTable(spark, f"{tmp_path}/quarantine").read()
-    assert_rows(quarantine["url", "reason", "body"], [(url_of("creature", 5), "bad_status", "Not Found")])
+    refused = (url_of("creature", 5), "bad_status", "Not Found")
+    assert_rows(quarantine.select("url", "reason", "body"), [refused])
 
 
 @pytest.mark.parametrize(
@@ -118,7 +120,8 @@ def test_strict_ingest_fails_before_writing_a_table(spark, tmp_path, url, answer
 def test_a_restarted_crawl_requests_only_what_it_lacks(spark, tmp_path):
     flaky, lost = url_of("move", 14), url_of("creature", 5)
     folder = str(tmp_path / "crawl")
-    ResumableCrawl(spark, folder).run(live_api(spark, site() | {flaky: (200, "<html>")}), instalments=2)
+    at_first = live_api(spark, site() | {flaky: (200, "<html>")})
+    ResumableCrawl(spark, folder).run(at_first, instalments=2)
     for _ in range(2):
         ResumableCrawl(spark, folder).run(live_api(spark, site(), tmp_path / "log"))
 
@@ -142,14 +145,16 @@ def test_strict_extraction_tolerates_only_refused_documents_other_than_moves(spa
 
     refused = with_answer("creature", 500, "")
     assert_rows(extract(refused, "creature_info", strict=True), FLAT_TABLES["creature_info"])
-    for table, responses in [
-        ("creature_base_stats", with_answer("creature", 200, "{}")),
-        ("creature_moves", with_answer("move", 404, "")),
+    for table, resource, status, body, reason in [
+        ("creature_base_stats", "creature", 200, "{}", "missing_key"),
+        ("creature_moves", "move", 404, "", "bad_status"),
     ]:
+        responses = with_answer(resource, status, body)
         with pytest.raises(PySparkException, match="unusable"):
             extract(responses, table, strict=True).count()
-        assert_rows(extract(responses, table, quarantine=f"{tmp_path}/{table}"), FLAT_TABLES[table])
-        assert (99,) in as_rows(VersionedTable(spark, f"{tmp_path}/{table}").read()[["response_id"]])
+        assert_rows(extract(responses, table, f"{tmp_path}/{table}"), FLAT_TABLES[table])
+        checked = VersionedTable(spark, f"{tmp_path}/{table}").read().where("response_id = 99")
+        assert_rows(checked.select("verdict", "reason", "body"), [("quarantine", reason, body)])
 
 
 def test_strict_listing_scan_names_the_page(spark, awkward_dir):
@@ -158,7 +163,7 @@ def test_strict_listing_scan_names_the_page(spark, awkward_dir):
 
 
 def test_import_is_an_exact_copy_and_keeps_broken_lines(spark, awkward_dir, tmp_path):
-    responses = as_table(read_table(spark, awkward_dir, RESPONSES))
+    responses = as_table(read_table(spark, awkward_dir, RESPONSES).replace("Move", "", "resource"))
     lines = [json.dumps(row, default=lambda at: at.isoformat()) for row in responses.to_pylist()]
     # Deliberately damaged lines, made up for the test.
     broken = [lines[0][:20], lines[0] + "}", "{}", "", lines[0].replace("2024-", "later-")]

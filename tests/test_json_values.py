@@ -64,6 +64,7 @@ def expected_document(schema, body):
 
 
 STRINGS = st.text(max_size=4) | st.sampled_from(["12", "-1.5e3", "true", "[1]", "{}", "a\n7\n"])
+SCALARS = {TEXT: STRINGS, LONG: st.integers(-(2**63), 2**63), DOUBLE: st.floats(0, 100)}
 ANY_JSON = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | STRINGS,
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.just("name"), inner),
@@ -78,7 +79,7 @@ def mostly(kind):
     elif isinstance(kind, StructType):
         fitting = objects_like(kind)
     else:
-        fitting = {TEXT: STRINGS, LONG: st.integers(-(2**63), 2**63), DOUBLE: st.floats(0, 100)}[kind]
+        fitting = SCALARS[kind]
     return st.integers(0, 11).flatmap(lambda draw: ANY_JSON if draw == 7 else fitting)
 
 

@@ -72,13 +72,14 @@ def test_classifier_copes_with_gaps_and_is_repeatable(
 
 
 def test_labels_of_held_out_creatures_are_not_learnt(spark, tmp_path):
-    data_dir = write_data_dir(tmp_path, creature_info=[(5, "a", 1, 1, "moss"), (6, "b", 1, 1, None)])
+    info = [(5, "a", 1, 1, "moss"), (6, "b", 1, 1, None)]
+    data_dir = write_data_dir(tmp_path, creature_info=info)
     expected = [(5, "test", "moss", None), (6, "unlabelled", None, None)]
     assert_rows(predict_creature_type(spark, data_dir), expected)
 
 
 def check_recommendations(spark, data_dir, output=None):
-    """The suggestions, their hits and the baseline's hits, after checking that they are eligible."""
+    """The suggestions, their hits and the baseline's hits, after checking their eligibility."""
     visible, hidden, suggested = defaultdict(list), {}, defaultdict(list)
     for learner, move in sorted(as_rows(run_sql(data_dir, load_sql("movesets")))):
         visible[learner].append(move)
@@ -109,7 +110,8 @@ def test_recommendations_beat_popularity(spark, sample_dir, tmp_path):
 
 
 def test_recommendations_are_repeatable(spark, scattered, awkward_dir):
-    assert check_recommendations(spark, awkward_dir) == check_recommendations(scattered, awkward_dir)
+    first = check_recommendations(spark, awkward_dir)
+    assert check_recommendations(scattered, awkward_dir) == first
 
 
 def test_a_creature_that_knows_nearly_everything_gets_what_is_left(spark, tmp_path):
@@ -132,7 +134,8 @@ def check_clusters(spark, data_dir, output):
     to_means = np.linalg.norm(points[:, None] - means, axis=2)
     assert distances == pytest.approx(to_means[np.arange(len(ids)), clusters])
     assert np.mean(to_means.argmin(axis=1) == clusters) >= 0.95
-    assert_rows(VersionedTable(spark, output).read(), [(n, *m) for n, m in enumerate(means.tolist())])
+    stored = VersionedTable(spark, output).read()
+    assert_rows(stored, [(no, *mean) for no, mean in enumerate(means.tolist())])
     return dict(zip(ids, clusters)), np.square(distances).sum()
 
 
@@ -180,7 +183,8 @@ def test_planted_errors_are_flagged_and_nothing_else(spark, tmp_path):
     for id in range(200):
         kind, density, first_move = ("stone", 50, 100) if id % 2 else ("gale", 1, 200)
         height = random.randint(5, 20)
-        info.append([id, f"name{id}", height, int(density * height**2 * random.uniform(0.8, 1.2)), kind])
+        weight = int(density * height**2 * random.uniform(0.8, 1.2))
+        info.append([id, f"name{id}", height, weight, kind])
         known = range(400) if id == 14 else random.sample(range(first_move, first_move + 12), 8)
         known = range(100, 108) if id == 16 else known
         moves += [(f"name{id}", move, None, None) for move in known]
@@ -189,9 +193,11 @@ def test_planted_errors_are_flagged_and_nothing_else(spark, tmp_path):
     info[11][3] = 0
     profiles[12][0] = 1
     info += [[*info[13][:4], "gale"], [900, None, None, None, None], [None, "x", 1, 10**9, "gale"]]
-    tables = {"creature_info": info, "creature_moves": moves, "creature_base_stats": stat_rows(profiles)}
+    data_dir = write_data_dir(
+        tmp_path, creature_info=info, creature_moves=moves, creature_base_stats=stat_rows(profiles)
+    )
 
-    flags = flag_implausible_creatures(spark, write_data_dir(tmp_path, **tables))
+    flags = flag_implausible_creatures(spark, data_dir)
     expected = [
         (10, "weight", "too_high"),
         (11, "weight", "not_positive"),

@@ -55,7 +55,8 @@ def varied_sets():
         parent = random.sample(range(1, 120), size)
         for _ in range(7):
             kept = {item for item in parent if random.random() < 0.88}
-            sets.append({0} | kept | set(random.sample(range(120), random.randint(0, 1 + size // 8))))
+            added = random.sample(range(120), random.randint(0, 1 + size // 8))
+            sets.append({0, *kept, *added})
     return {f"set{number}": items for number, items in enumerate(sets)}
 
 
@@ -115,7 +116,8 @@ def test_walks_end_merge_and_loop(spark):
             node = links.get(node)
         expected += [(start, node, step) for step, node in enumerate(visited)]
     found = walk_links(
-        frame(spark, links.items(), "node long, target long"), frame(spark, zip(starts), "node long")
+        frame(spark, links.items(), "node long, target long"),
+        frame(spark, zip(starts), "node long"),
     )
     assert_rows(found, expected)
 
@@ -146,7 +148,8 @@ def test_greedy_cover_breaks_ties_by_name_and_stops_when_nothing_is_added(spark,
 def test_skyline_with_a_front_that_fills_many_blocks(spark):
     random = Random(7)
     points = [("cloud", *random.choices(range(40), k=3)) for _ in range(900)]
-    points += [("plane", x, y, random.choice([0, -2]) - x - y) for x in range(12) for y in range(12)]
+    grid = product(range(12), repeat=2)
+    points += [("plane", x, y, random.choice([0, -2]) - x - y) for x, y in grid]
     points += [("equal", 1, 1, 1)] * 50
 
     def beats(a, b):
@@ -225,10 +228,9 @@ def test_first_match_with_both_sides_hot(spark):
     random, patience = Random(6), timedelta(minutes=3)
 
     def events(n):
-        return [
-            (random.choice([1] * 8 + [2, 3]), START + timedelta(seconds=random.randrange(0, 2000, 20)), id)
-            for id in range(n)
-        ]
+        keys = random.choices([1] * 8 + [2, 3], k=n)
+        times = [START + timedelta(seconds=random.randrange(0, 2000, 20)) for _ in keys]
+        return list(zip(keys, times, range(n)))
 
     questions, answers = events(300), events(60)
     expected = [
