@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructT
 from faunalake.schemas import ANY, LONG, TEXT, extended, record
 
 _END = "__end_of_text"
+_VALUE = "get(frame.items, 0)"
 _OPTIONS = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -31,7 +32,7 @@ _SPELLINGS = {
 
 def parse_object(text: str, schema: StructType) -> Column:
     """The text as a struct if it is exactly one JSON object that fits `schema`, else null."""
-    return F.expr(_with_only_value(text, schema, _fields_of("value", schema)))
+    return F.expr(_with_only_value(text, schema, _fields_of(schema)))
 
 
 def is_json_object(text: str) -> Column:
@@ -46,17 +47,13 @@ def decode_json(text: str, schema: StructType) -> Column:
     null but a list may not. Inside a list, whatever is missing reads as null. Variant fields are
     optional and unchecked, and keys outside the schema are ignored.
     """
-    required = [field for field in schema if field.dataType != ANY]
-    lists = [field for field in required if isinstance(field.dataType, ArrayType)]
+    document = f"if({_validity(text, schema)}, {_fields_of(schema)}, NULL)"
+    return F.expr(_with_only_value(text, schema, document))
 
-    def filled(fields: list[StructField]) -> str:
-        return " AND ".join(["true", *[f"value.`{field.name}` IS NOT NULL" for field in fields]])
 
-    valid = f"""{filled(lists)}
-        AND ({filled(required)} OR size({_missing_keys(text, schema)}) = 0)
-        AND {_strings_are_strings(text, schema)}"""
-    document = f"if({valid}, {_fields_of('value', schema)}, NULL)"
-    return F.expr(_with_only_value(text, schema, document))
+def is_valid_json(text: str, schema: StructType) -> Column:
+    """Whether `decode_json` would give a document, without the cost of building it."""
+    return F.expr(_with_only_value(text, schema, _validity(text, schema))).eqNullSafe(True)
 
 
 def missing_keys(text: str, schema: StructType) -> Column:
@@ -77,8 +74,8 @@ def key_kinds(text: str) -> Column:
     spelled = [rf"WHEN v || '\n' RLIKE r'^{how}' THEN '{kind}'" for kind, how in _SPELLINGS.items()]
     of_text = f"CASE WHEN v IS NULL THEN 'null' {' '.join(spelled)} ELSE 'string' END"
     attempts = [
-        _with_only_value(text, MapType(TEXT, values), f"transform_values(value, (k, v) -> {kind})")
-        for values, kind in ((ANY, of_variant), (TEXT, of_text))
+        _with_only_value(text, MapType(TEXT, kind), f"transform_values({_VALUE}, (k, v) -> {tell})")
+        for kind, tell in ((ANY, of_variant), (TEXT, of_text))
     ]
     return F.expr(f"coalesce({', '.join(attempts)})")
 
@@ -94,7 +91,7 @@ def scalar_or_null(value: Column, kind: DataType) -> Column:
 
 
 def _with_only_value(text: str, kind: StructType | MapType, result: str) -> str:
-    """SQL for `result`, with the parsed object as `value`, or null unless there is exactly one.
+    """SQL for `result`, which sees the parsed object as `_VALUE`, or null unless there is one.
 
     The text is parsed as the first of two list elements. An end marker can only turn up as the
     second and last one if nothing was cut off and nothing trails the object. Passing the parse
@@ -105,15 +102,28 @@ def _with_only_value(text: str, kind: StructType | MapType, result: str) -> str:
     framed = f"""concat('{{"items":[', `{text}`, ',{{"{_END}":1}}]}}')"""
     return f"""transform(array(from_json({framed}, '{frame}', {_OPTIONS})), frame -> CASE
         WHEN frame.damage IS NULL AND size(frame.items) = 2
-            AND get(frame.items, 0) IS NOT NULL AND get(frame.items, 1).{_END} IS NOT NULL
-        THEN transform(slice(frame.items, 1, 1), value -> {result})[0] END)[0]"""
+            AND {_VALUE} IS NOT NULL AND get(frame.items, 1).{_END} IS NOT NULL
+        THEN {result} END)[0]"""
 
 
-def _fields_of(value: str, schema: StructType) -> str:
-    fields = [f"'{name}', {value}.`{name}`" for name in schema.names]
+def _fields_of(schema: StructType) -> str:
+    fields = [f"'{name}', {_VALUE}.`{name}`" for name in schema.names]
     return f"named_struct({', '.join(fields)})"
 
 
+def _validity(text: str, schema: StructType) -> str:
+    """What the parser leaves unchecked. Keys are listed only to tell a null from an absence."""
+    required = [field for field in schema if field.dataType != ANY]
+    lists = [field for field in required if isinstance(field.dataType, ArrayType)]
+
+    def filled(fields: list[StructField]) -> str:
+        return " AND ".join(["true", *[f"{_VALUE}.`{field.name}` IS NOT NULL" for field in fields]])
+
+    return f"""{filled(lists)}
+        AND ({filled(required)} OR size({_missing_keys(text, schema)}) = 0)
+        AND {_strings_are_strings(text, schema)}"""
+
+
 def _missing_keys(text: str, schema: StructType) -> str:
     required = sorted(f"'{field.name}'" for field in schema if field.dataType != ANY)
     return f"array_except(array({', '.join(required)}), json_object_keys(`{text}`))"
@@ -121,7 +131,7 @@ def _missing_keys(text: str, schema: StructType) -> str:
 
 def _strings_are_strings(text: str, schema: StructType) -> str:
     """A string spelled like another kind of value may have been one. A parse to variants tells."""
-    strings = ", ".join(["array()", *_strings_in("value", schema)])
+    strings = ", ".join(["array()", *_strings_in(_VALUE, schema)])
     spellings = "|".join(_SPELLINGS.values())
     doubtful = rf"concat_ws('\n', '', {strings}, '') RLIKE r'\n(?:{spellings})'"
     is_string = "s IS NULL OR schema_of_variant(s) IN ('STRING', 'VOID')"

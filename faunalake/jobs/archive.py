@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from faunalake.operators.frames import union_all
 from faunalake.operators.timelines import value_runs
-from faunalake.schemas import RESOURCES, RESPONSES, TEXT, record
+from faunalake.schemas import RESPONSES, TEXT, record
 from faunalake.scratch import materialize, scratch_folder, short_lived_stages
 from faunalake.sources.documents import (
     FETCH_ORDER,
     identified_creatures,
-    with_documents,
     with_rejection,
+    with_usable,
 )
 from faunalake.sources.dumps import read_dump
 from faunalake.sources.tables import append_to_archive, read_table
@@ -57,7 +57,7 @@ def quarantine_bad_responses(
     """
     output = output or scratch_folder(spark, "validated")
     responses = read_table(spark, data_dir, RESPONSES)
-    unusable = with_documents(responses).where("NOT usable").drop(*RESOURCES).distinct()
+    unusable = with_usable(responses).where("NOT usable").distinct()
     quarantine = VersionedTable(spark, f"{output}/quarantine").replace(
         with_rejection(unusable).drop("usable")
     )
@@ -83,7 +83,7 @@ def latest_document_per_url(
         "last_status": F.max_by("status", moment),
     }
     report = materialize(
-        with_documents(responses)
+        with_usable(responses)
         .select("url", *FETCH_ORDER, "status", "usable")
         .distinct()
         .groupBy("url")

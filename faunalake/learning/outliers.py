@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.learning.growth import power_laws
-from faunalake.operators.frames import union_all
+from faunalake.operators.frames import first_per_key, union_all
 from faunalake.operators.ranking import exact_percentiles
 from faunalake.operators.skew import lookup_join
 from faunalake.plans.creatures import (
@@ -30,6 +30,7 @@ MIN_READINGS = 20
 _STEPS_PER_LOG = 100
 _MIN_SPREAD = 0.1 * _STEPS_PER_LOG
 _DEVIATIONS_BETWEEN_QUARTILES = 1.349
+_RECORD = ["creature_id", "attribute", "value"]
 
 
 def flag_implausible_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,62 +42,74 @@ def flag_implausible_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
     creature's type. A creature is judged by whichever of its types explains a value best. Values of
     0 or less are always flagged.
     """
-    tables = read_warehouse_tables(spark, data_dir)
-    info = tables[INFO]
-    value = F.col("value")
-    by_height = F.col("intercept") + F.col("slope") * F.log("height")
-    trend = F.when(F.col("attribute") == "weight", by_height).otherwise(0)
-    readings = materialize(
-        _facts(tables)
-        .join(creature_types(info), "creature_id", "left")
-        .join(power_laws(info), "type_name", "left")
-        .select("creature_id", "type_name", "attribute", "value", trend.alias("trend"))
-        .withColumn("reading", F.round((F.log(value) - F.col("trend")) * _STEPS_PER_LOG))
+    readings = materialize(_readings(read_warehouse_tables(spark, data_dir)))
+    scored = _scored(readings.dropna())
+    is_far = F.col("score") > FLAG_ABOVE_SCORE
+    suspects = lookup_join(scored, scored.where(is_far).select(_RECORD).distinct(), _RECORD)
+    direction = F.when(F.col("value") > F.col("expected"), "too_high").otherwise("too_low")
+    unusual = first_per_key(suspects, _RECORD, ["score", "expected"]).where(is_far)
+    impossible = readings.where(F.col("value") <= 0).select(_RECORD).distinct()
+    return union_all(
+        [
+            unusual.withColumn("reason", direction),
+            impossible.withColumn("reason", F.lit("not_positive")),
+        ]
     )
 
+
+def _scored(readings: DataFrame) -> DataFrame:
+    """Each record's `expected` value and `score` under each of its types that is common enough."""
     group = ["type_name", "attribute"]
     quartiles = {"lower": 25, "median": 50, "upper": 75}
-    norms = exact_percentiles(readings.dropna(), group, "reading", quartiles)
+    norms = exact_percentiles(readings, group, "reading", quartiles)
     spread = (F.col("upper") - F.col("lower")) / _DEVIATIONS_BETWEEN_QUARTILES
     score = F.abs(F.col("reading") - F.col("median")) / F.greatest(spread, F.lit(_MIN_SPREAD))
-    expected = F.round(F.exp(F.col("trend") + F.col("median") / _STEPS_PER_LOG), 1)
-    record = ["creature_id", "attribute", "value"]
-    unusual = (
-        readings.dropna()
-        .join(norms.where(F.col("n_values") >= MIN_READINGS), group)
-        .groupBy(*record)
-        .agg(F.min(F.struct(score.alias("score"), expected.alias("expected"))).alias("best"))
-        .where(F.col("best.score") > FLAG_ABOVE_SCORE)
-        .select(*record, "best.expected", "best.score")
-        .withColumn("reason", F.when(value > F.col("expected"), "too_high").otherwise("too_low"))
+    expected = F.rint(10 * F.exp(F.col("trend") + F.col("median") / _STEPS_PER_LOG)) / 10
+    judged = lookup_join(readings, norms.where(F.col("n_values") >= MIN_READINGS), group)
+    return judged.select(*_RECORD, expected.alias("expected"), score.alias("score"))
+
+
+def _readings(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each record once per type, as the `reading` by which its logarithm exceeds the `trend`."""
+    info = tables[INFO]
+    typed = _records(tables).join(creature_types(info), "creature_id", "left")
+    by_height = F.col("intercept") + F.col("slope") * F.log("height")
+    trend = F.when(F.col("attribute") == "weight", by_height).otherwise(0)
+    reading = F.rint((F.log("value") - trend) * _STEPS_PER_LOG)
+    return lookup_join(typed, power_laws(info), ["type_name"], "left").select(
+        *_RECORD, "type_name", trend.alias("trend"), reading.alias("reading")
     )
-    impossible = readings.where(value <= 0).select(*record).distinct()
-    return union_all([unusual, impossible.withColumn("reason", F.lit("not_positive"))])
 
 
-def _facts(tables: dict[str, DataFrame]) -> DataFrame:
+def _records(tables: dict[str, DataFrame]) -> DataFrame:
     """Each distinct `creature_id, attribute, value` of any load. Weights keep their `height`."""
 
-    def fact(attribute: Column, value: str) -> list[Column | str]:
+    def record(attribute: Column, value: str) -> list[Column | str]:
         return ["creature_id", attribute.alias("attribute"), F.col(value).alias("value")]
 
     info = tables[INFO]
     sizes, stats = identified(info), identified(tables[BASE_STATS])
     moves = materialize(by_creature_id(movesets(tables[MOVES]), info, "move_id"))
-    kinship = F.ceil(100 * F.mean(F.col("n_of_type").cast("decimal(19)") / F.col("n_learners")))
-    fits = (
-        moves.join(creature_types(info), "creature_id")
-        .transform(lookup_join, learners_by_type(moves, info), ["move_id", "type_name"])
+    records = [
+        sizes.select(*record(F.lit("height"), "height")),
+        sizes.select(*record(F.lit("weight"), "weight"), "height"),
+        stats.select(*record(F.concat(F.lit("stat:"), "base_stat_name"), "base_stat")),
+        moves.groupBy("creature_id").count().select(*record(F.lit("n_moves"), "count")),
+        _move_fits(moves, info).select(*record(F.lit("move_fit"), "percent")),
+    ]
+    return union_all(records).dropna(subset=["attribute", "value"]).distinct()
+
+
+def _move_fits(moves: DataFrame, info: DataFrame) -> DataFrame:
+    """`creature_id, percent`: how typical a creature's moves are of its best-fitting type."""
+    shares = learners_by_type(moves, info).select(
+        "move_id", "type_name", F.expr("100 * n_of_type DIV n_learners").alias("percent")
+    )
+    typed = moves.join(creature_types(info), "creature_id")
+    return (
+        lookup_join(typed, shares, ["move_id", "type_name"])
         .groupBy("creature_id", "type_name")
-        .agg(kinship.cast("long").alias("percent"))
+        .agg(F.mean("percent").alias("percent"))
         .groupBy("creature_id")
-        .agg(F.max("percent").alias("percent"))
+        .agg(F.greatest(F.ceil(F.max("percent")), F.lit(1)).alias("percent"))
     )
-    facts = [
-        sizes.select(*fact(F.lit("height"), "height")),
-        sizes.select(*fact(F.lit("weight"), "weight"), "height"),
-        stats.select(*fact(F.concat(F.lit("stat:"), "base_stat_name"), "base_stat")),
-        moves.groupBy("creature_id").count().select(*fact(F.lit("n_moves"), "count")),
-        fits.select(*fact(F.lit("move_fit"), "percent")),
-    ]
-    return union_all(facts).dropna(subset=["attribute", "value"]).distinct()

@@ -7,10 +7,10 @@ from faunalake.learning.results import store_with_evaluation
 from faunalake.operators.cooccurrence import frequent_pairs
 from faunalake.operators.frames import union_all
 from faunalake.operators.ranking import cumulative_histogram, with_position
-from faunalake.operators.skew import lookup_join
+from faunalake.operators.skew import ROWS_PER_PIECE, lookup_join
 from faunalake.plans.creatures import movesets
 from faunalake.schemas import MOVES
-from faunalake.scratch import materialize, short_lived_stages
+from faunalake.scratch import materialize, materialize_measured, short_lived_stages
 from faunalake.sources.tables import read_table
 
 N_SUGGESTIONS = 5
@@ -39,14 +39,29 @@ def recommend_moves(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
-def with_hidden(learned: DataFrame) -> DataFrame:
-    """Flag as `hidden`, in each moveset of n >= 5, the move at place (sum of its ids) modulo n."""
-    ranked = cumulative_histogram(learned, ["creature_name"], "move_id")
-    id_sum = F.sum(F.col("move_id").cast("decimal(28)")).alias("id_sum")
-    n = F.col("n_total")
-    hidden = (n >= MIN_MOVES_TO_HIDE_ONE) & (F.pmod("id_sum", n) == F.col("n_at_most") - 1)
-    summed = ranked.join(learned.groupBy("creature_name").agg(id_sum), "creature_name")
-    return summed.select(*_PAIR, hidden.alias("hidden"))
+def with_hidden(learned: DataFrame, max_sorted: int = ROWS_PER_PIECE) -> DataFrame:
+    """Flag as `hidden`, in each moveset of n >= 5, the move at place (sum of its ids) modulo n.
+
+    A moveset of more than `max_sorted` moves is ranked across tasks instead of in one window.
+    """
+    id_sum = F.sum(F.col("move_id").cast("decimal(28)"))
+    sizes = learned.groupBy("creature_name").agg(F.count("*").alias("n"), id_sum.alias("id_sum"))
+    giants, found = materialize_measured(sizes.where(F.col("n") > max_sorted), n=F.count("*"))
+
+    def flagged(rows: DataFrame, n: Column, total: Column, rank: Column) -> DataFrame:
+        hidden = (n >= MIN_MOVES_TO_HIDE_ONE) & (F.pmod(total, n) == rank - 1)
+        return rows.select(*_PAIR, hidden.alias("hidden"))
+
+    parts = []
+    if found["n"]:
+        of_giants = lookup_join(learned, giants, ["creature_name"])
+        ranked = cumulative_histogram(of_giants, giants.columns, "move_id")
+        parts.append(flagged(ranked, F.col("n"), F.col("id_sum"), F.col("n_at_most")))
+        learned = lookup_join(learned, giants, ["creature_name"], "left_anti")
+    moveset = Window.partitionBy("creature_name")
+    rank = F.row_number().over(moveset.orderBy("move_id"))
+    parts.append(flagged(learned, F.count("*").over(moveset), id_sum.over(moveset), rank))
+    return union_all(parts)
 
 
 def most_popular_unknown(learned: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunalake.operators.skew import ROWS_PER_PIECE
+from faunalake.operators.skew import MAX_BROADCAST_ROWS, ROWS_PER_PIECE
 from faunalake.scratch import materialize, materialize_measured
 from faunalake.session import run_concurrently
 
@@ -37,16 +37,11 @@ def bipartite_pagerank(
     edges = materialize(_numbered(edges, [source, target], edges_per_piece))
 
     def cross(scores: DataFrame, source: _Side, target: _Side) -> DataFrame:
-        keys = [source.name]
-        if source.max_degree > edges_per_piece:
-            keys.append(f"{source.name}_piece")
-            each_piece = F.sequence(F.lit(0), _n_pieces("degree", edges_per_piece) - 1)
-            scores = scores.withColumn(keys[-1], F.explode(each_piece))
         received = [
             ((1 - damping) * start + damping * F.sum(F.col(name) / F.col("degree"))).alias(name)
             for name in ("earlier", "later")
         ]
-        sent = edges.join(scores.hint("shuffle_hash"), keys)
+        sent = _along_edges(edges, scores, source, target, edges_per_piece)
         return sent.groupBy(target.name).agg(F.count("*").alias("degree"), *received)
 
     initial = source.nodes.select("number", "degree", start, start)
@@ -82,6 +77,22 @@ def _numbered(edges: DataFrame, sides: list[_Side], edges_per_piece: int) -> Dat
     return edges.select(*columns)
 
 
+def _along_edges(
+    edges: DataFrame, scores: DataFrame, source: _Side, target: _Side, edges_per_piece: int
+) -> DataFrame:
+    """Put a side's scores on its edges. Spark reuses each shuffle of the edges between passes."""
+    is_small = source.n_nodes <= min(target.n_nodes, MAX_BROADCAST_ROWS)
+    if is_small and target.max_degree <= edges_per_piece:
+        # With the edges grouped by target, the sums that follow need no shuffle.
+        return edges.repartition(target.name).join(F.broadcast(scores), source.name)
+    keys = [source.name]
+    if source.max_degree > edges_per_piece:
+        keys.append(f"{source.name}_piece")
+        each_piece = F.sequence(F.lit(0), _n_pieces("degree", edges_per_piece) - 1)
+        scores = scores.withColumn(keys[-1], F.explode(each_piece))
+    return edges.join(scores.hint("shuffle_hash"), keys)
+
+
 def _n_pieces(degree: str, edges_per_piece: int) -> Column:
     return F.ceil(F.col(degree) / edges_per_piece)
 

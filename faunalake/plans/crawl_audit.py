@@ -16,7 +16,7 @@ from faunalake.sources.documents import (
     listed_entries,
     succeeded,
     usable_pages,
-    with_documents,
+    with_usable,
 )
 from faunalake.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["crawl_date", "resource"]
     answered = F.col("status").isNotNull()
     outcomes = (
-        with_documents(responses)
+        with_usable(responses)
         .select("response_id", *group, "url", "status", "usable")
         .distinct()
         .groupBy(*group)
@@ -49,7 +49,7 @@ def crawl_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl, the listed urls that got no usable document and the fetched urls nobody listed."""
     key = ["crawl_date", "url"]
     entries = listed_entries(read_table(spark, data_dir, LISTINGS)).where(F.col("url").isNotNull())
-    responses = with_documents(read_table(spark, data_dir, RESPONSES))
+    responses = with_usable(read_table(spark, data_dir, RESPONSES))
     sightings = union_all([entries.select(*key), responses.select(*key, "response_id", "usable")])
     urls = (
         sightings.distinct()

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.functions.addresses import folder_of_path, table_name_from_path
+from faunalake.functions.values import microseconds
 from faunalake.operators.frames import last_per_key
 from faunalake.schemas import LAKE_OBJECTS, WAREHOUSE_TABLES
 from faunalake.sources.tables import read_table
 
 MAX_AGE = timedelta(hours=6)
+RETENTION = timedelta(days=30)
+EXPIRY_NOTICE = timedelta(days=7)
 
 
 def route_lake_objects(
@@ -55,3 +58,34 @@ def source_freshness(spark: SparkSession, data_dir: str, max_age: timedelta = MA
         )
         .select("folder", "table_name", "last_written_at", "age_seconds", verdict.alias("verdict"))
     )
+
+
+def lake_retention(
+    spark: SparkSession,
+    data_dir: str,
+    retention: timedelta = RETENTION,
+    notice: timedelta = EXPIRY_NOTICE,
+) -> DataFrame:
+    """Per lake folder, the bytes that old versions take and the objects that are about to expire.
+
+    A store that deletes versions after `retention` also deletes an object's current version. It is
+    counted as expiring if that will happen within `notice` of the inventory's last write.
+    """
+    versions = read_table(spark, data_dir, LAKE_OBJECTS).fillna({"size_bytes": 0})
+    written = F.unix_micros("written_at")
+    objects = versions.groupBy("object_path").agg(
+        F.max(written).alias("written"),
+        F.max_by("size_bytes", F.struct("written_at", "version_id")).alias("current"),
+        F.sum("size_bytes").alias("stored"),
+    )
+    age = versions.select(F.max(written)).scalar() - F.col("written")
+    return (
+        objects.withColumn("expiring", age >= microseconds(retention - notice))
+        .groupBy(folder_of_path(F.col("object_path")).alias("folder"))
+        .agg(
+            F.count("*").alias("n_objects"),
+            F.count_if("expiring").alias("n_expiring"),
+            F.sum("current").alias("current_bytes"),
+            F.sum(F.col("stored") - F.col("current")).alias("superseded_bytes"),
+        )
+    )

@@ -102,7 +102,7 @@ def move_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def widest_move_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """A team of up to six creatures, each picked for the most moves that the team still lacks."""
     candidates = read_table(spark, data_dir, INFO).select(F.col("name").alias("creature_name"))
-    known = _movesets(spark, data_dir).join(candidates.distinct(), "creature_name")
+    known = lookup_join(_movesets(spark, data_dir), candidates.distinct(), ["creature_name"])
     picks = greedy_cover(known, TEAM_SIZE)
     covered = accumulate(pick.n_new for pick in picks)
     team = [(no, *pick, total) for no, (pick, total) in enumerate(zip(picks, covered), start=1)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.operators.components import connected_components
-from faunalake.operators.frames import union_all
+from faunalake.operators.frames import union_all, union_labelled
 from faunalake.operators.near_text import nearest_within_one_edit
 from faunalake.operators.skew import lookup_join, salted_join
 from faunalake.plans.creatures import creature_names, identified
@@ -41,6 +41,29 @@ def resolve_species_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def counts_with_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creatures per generation and habitat by exact name, and with each species' forms included.
+
+    The difference is what the dashboard's counts lose by joining species to creatures by name.
+    """
+    groups = {"generation": GENERATIONS, "habitat": HABITATS}
+    members = union_labelled(
+        "question",
+        {
+            question: read_table(spark, data_dir, table).toDF("label", "species_name")
+            for question, table in groups.items()
+        },
+    )
+    return (
+        members.distinct()
+        .join(resolve_species_forms(spark, data_dir), "species_name")
+        .groupBy("question", "label", "creature_id")
+        .agg(F.bool_or(F.col("match_kind") == "exact").alias("exact"))
+        .groupBy("question", "label")
+        .agg(F.count_if("exact").alias("n_exact"), F.count("*").alias("n_with_forms"))
+    )
+
+
 def suggest_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each member name that no creature has, the nearest creature name within one edit.
 

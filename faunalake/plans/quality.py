@@ -1,12 +1,13 @@
 """Data quality checks on the five warehouse tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from faunalake.functions.values import nan_as_null
-from faunalake.operators.frames import small_frame, union_labelled
-from faunalake.schemas import BASE_STATS, DOUBLE, INFO, LONG, MOVES, NAME_COLUMNS, TEXT, record
+from faunalake.operators.frames import small_frame, union_all, union_labelled
+from faunalake.schemas import BASE_STATS, DOUBLE, INFO, INT, LONG, MOVES, NAME_COLUMNS, TEXT, record
 from faunalake.sources.tables import read_warehouse_tables
 
 # A cell of any column fits one of these slots without conversion.
@@ -19,43 +20,50 @@ def profile_warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     The range of a text column is that of its lengths. NaN counts as null.
     """
     tables = read_warehouse_tables(spark, data_dir)
-    column = ["table_name", "column_name"]
-    cells = union_labelled(
-        "table_name", {name: _cells(rows, rows.columns) for name, rows in tables.items()}
-    )
-    # A null that occurs zero times keeps the columns of an empty table in the report.
-    declared = small_frame(
-        spark,
-        [(table, name, 0) for table, rows in tables.items() for name in rows.columns],
-        record(table_name=TEXT, column_name=TEXT, count=LONG),
+    columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
+    cells = union_all(
+        rows.select(_cells(rows, {name: columns.index((table, name)) for name in rows.columns}))
+        for table, rows in tables.items()
     )
-    values = cells.groupBy(*column, *_SLOTS).count().unionByName(declared, allowMissingColumns=True)
     magnitude = F.coalesce(F.length("text"), "integer", "real").cast("double")
-    return values.groupBy(*column).agg(
-        F.sum("count").alias("n_rows"),
-        F.sum(F.when(magnitude.isNull(), F.col("count"))).alias("n_nulls"),
-        F.count(magnitude).alias("n_distinct"),
-        F.min(magnitude).alias("lowest"),
-        F.max(magnitude).alias("highest"),
+    profiles = (
+        cells.groupBy("tag", *_SLOTS)
+        .count()
+        .groupBy("tag")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(magnitude.isNull(), F.col("count"))).alias("n_nulls"),
+            F.count(magnitude).alias("n_distinct"),
+            F.min(magnitude).alias("lowest"),
+            F.max(magnitude).alias("highest"),
+        )
     )
+    tagged = [(tag, *column) for tag, column in enumerate(columns)]
+    declared = small_frame(spark, tagged, record(tag=INT, table_name=TEXT, column_name=TEXT))
+    report = declared.join(profiles, "tag", "left").drop("tag")
+    return report.fillna(0, ["n_rows", "n_nulls", "n_distinct"])
 
 
 def conflicting_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids to which repeated loads gave several values of one attribute, null included."""
     tables = read_warehouse_tables(spark, data_dir)
-    moves = tables[MOVES].withColumnRenamed("move_id", "id")
+
+    def attributes(table: str, key: str, *names: str) -> DataFrame:
+        rows = tables[table]
+        return rows.select(F.col(key).alias("id"), _cells(rows, {name: name for name in names}))
+
     stats = tables[BASE_STATS].select("id", "base_stat_name", "base_stat")
     cells = {
-        INFO: _cells(tables[INFO], ["name", "height", "weight"], keep=["id"]),
-        MOVES: _cells(moves, ["move_name", "move_accuracy"], keep=["id"]),
-        BASE_STATS: stats.toDF("id", "column_name", "integer"),
+        INFO: attributes(INFO, "id", "name", "height", "weight"),
+        MOVES: attributes(MOVES, "move_id", "move_name", "move_accuracy"),
+        BASE_STATS: stats.toDF("id", "tag", "integer"),
     }
     is_null = F.col("text").isNull() & F.col("integer").isNull() & F.col("real").isNull()
     return (
         union_labelled("table_name", cells)
-        .where(F.col("id").isNotNull() & F.col("column_name").isNotNull())
+        .where(F.col("id").isNotNull() & F.col("tag").isNotNull())
         .distinct()
-        .groupBy("table_name", "id", F.col("column_name").alias("attribute"))
+        .groupBy("table_name", "id", F.col("tag").alias("attribute"))
         .agg(F.count("*").alias("n_values"), F.bool_or(is_null).alias("has_null"))
         .where(F.col("n_values") > 1)
     )
@@ -78,15 +86,16 @@ def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame, columns: list[str], keep: list[str] = ()) -> DataFrame:
-    """One row per cell of `columns`, with its `column_name` and its value in the fitting slot."""
+def _cells(rows: DataFrame, tags: Mapping[str, int | str]) -> Column:
+    """A generator of one row per cell of some columns: the column's `tag` and the three slots."""
 
-    def cell(field: StructField) -> Column:
-        value = nan_as_null(F.col(field.name)) if field.dataType == DOUBLE else F.col(field.name)
+    def cell(name: str) -> Column:
+        kind = rows.schema[name].dataType
+        value = nan_as_null(F.col(name)) if kind == DOUBLE else F.col(name)
         slots = [
-            (value if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-            for slot, kind in _SLOTS.items()
+            (value if fits == kind else F.lit(None).cast(fits)).alias(slot)
+            for slot, fits in _SLOTS.items()
         ]
-        return F.struct(F.lit(field.name).alias("column_name"), *slots)
+        return F.struct(F.lit(tags[name]).alias("tag"), *slots)
 
-    return rows.select(*keep, F.inline(F.array(*[cell(rows.schema[name]) for name in columns])))
+    return F.inline(F.array(*map(cell, tags)))

@@ -36,8 +36,15 @@ class StagingView:
 
     def over(self, tables: Mapping[str, DataFrame], preview: bool = False) -> DataFrame:
         """The view over the given source frames."""
+        return self._run(self.sql(preview), tables)
+
+    def unordered(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The full view over the given source frames, without the cost of sorting it."""
+        return self._run(self.rows, tables)
+
+    def _run(self, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
         sources = {table: tables[table] for table in self.sources}
-        return tables[self.sources[0]].sparkSession.sql(self.sql(preview), **sources)
+        return tables[self.sources[0]].sparkSession.sql(query, **sources)
 
 
 def _with_creature_id(columns: str, members: str) -> str:

@@ -1,6 +1,8 @@
 """Decoding and validating what the API answered: listing pages and detail documents."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from faunalake.functions.addresses import id_from_url
 from faunalake.functions.json_values import (
     decode_json,
     is_json_object,
+    is_valid_json,
     missing_keys,
     scalar_or_null,
 )
@@ -33,10 +36,13 @@ def document(resource: str, schema: StructType | None = None) -> Column:
     A response is usable if its status is 200, its body is a valid document of its resource and,
     for a move, its url carries an id. A wider `schema` reads further keys in the same parse.
     """
-    eligible = (F.col("resource") == resource) & succeeded()
-    if resource == "move":
-        eligible &= id_from_url(F.col("url")).isNotNull()
-    return F.when(eligible, decode_json("body", schema or DOCUMENTS[resource]))
+    return F.when(_is_eligible(resource), decode_json("body", schema or DOCUMENTS[resource]))
+
+
+def with_usable(responses: DataFrame) -> DataFrame:
+    """Add only the flag `usable`, which is cheaper than building the documents as well."""
+    checks = [_is_eligible(name) & is_valid_json("body", DOCUMENTS[name]) for name in RESOURCES]
+    return with_columns_once(responses, {"usable": reduce(or_, checks)})
 
 
 def with_documents(
@@ -63,7 +69,7 @@ def with_rejection(decoded: DataFrame) -> DataFrame:
     """Explain the unusable rows of `with_documents` in the columns `reason` and `missing_keys`."""
     resource = F.col("resource")
     absent = [F.when(resource == name, missing_keys("body", DOCUMENTS[name])) for name in RESOURCES]
-    valid_move = (resource == "move") & decode_json("body", DOCUMENTS["move"]).isNotNull()
+    valid_move = (resource == "move") & is_valid_json("body", DOCUMENTS["move"])
     return _with_reason(
         decoded,
         known=resource.isin(*RESOURCES),
@@ -143,6 +149,11 @@ def listed_urls(entries: DataFrame) -> DataFrame:
     return entries.select("crawl_date", "url").where(F.col("url").isNotNull()).distinct()
 
 
+def _is_eligible(resource: str) -> Column:
+    answered = (F.col("resource") == resource) & succeeded()
+    return answered & id_from_url(F.col("url")).isNotNull() if resource == "move" else answered
+
+
 def _document_or_failure(resource: str) -> Column:
     fatal = (F.col("resource") == resource) & (F.lit(resource == "move") | succeeded())
     return F.coalesce(document(resource), F.when(fatal, _failure(f"{resource} response")))

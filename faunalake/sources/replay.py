@@ -10,7 +10,7 @@ from faunalake.operators.skew import salted_join
 from faunalake.schemas import LISTINGS, RESPONSES
 from faunalake.scratch import materialize
 from faunalake.sources.api import ANSWER_COLUMNS, REQUEST_KEY, RetryPolicy
-from faunalake.sources.documents import FETCH_ORDER, usable_documents
+from faunalake.sources.documents import FETCH_ORDER, with_usable
 from faunalake.sources.tables import newest_crawl, read_table
 
 _KEY = list(REQUEST_KEY)
@@ -54,7 +54,7 @@ class ReplayedApi:
         )
 
     def fetch_usable(self, requests: DataFrame) -> DataFrame:
-        usable = usable_documents(self.responses).select(*_KEY, *ANSWER_COLUMNS)
+        usable = with_usable(self.responses).where("usable").select(*_KEY, *ANSWER_COLUMNS)
         documents = materialize(
             requests.select(*_KEY).join(first_per_key(usable, _KEY, FETCH_ORDER), _KEY, "left")
         )

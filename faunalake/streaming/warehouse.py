@@ -91,7 +91,7 @@ class StoredMovesView(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         info = read_table(batch.sparkSession, self.data_dir, INFO)
-        rows = VIEWS["stg_moves"].over({MOVES: batch, INFO: info})
+        rows = VIEWS["stg_moves"].unordered({MOVES: batch, INFO: info})
         stored = self.table.read(before=number)
         same = [rows[name].eqNullSafe(stored[name]) for name in self.VIEW.names]
         self.table.add(rows.join(stored, same, "left_anti"), number)

@@ -14,8 +14,10 @@ from faunalake.learning.classifiers import (
     predict_creature_type,
 )
 from faunalake.learning.outliers import flag_implausible_creatures
-from faunalake.learning.recommendations import recommend_moves
-from faunalake.schemas import STAT_NAMES
+from faunalake.learning.recommendations import recommend_moves, with_hidden
+from faunalake.plans.creatures import movesets
+from faunalake.schemas import MOVES, STAT_NAMES
+from faunalake.sources.tables import read_table
 from faunalake.sources.versioned import VersionedTable
 from tests.support import as_rows, assert_rows, run_sql, write_data_dir
 
@@ -114,6 +116,11 @@ def test_recommendations_are_repeatable(spark, scattered, awkward_dir):
     assert check_recommendations(scattered, awkward_dir) == first
 
 
+def test_large_movesets_hide_the_same_move_as_small_ones(spark, awkward_dir):
+    learned = movesets(read_table(spark, awkward_dir, MOVES))
+    assert as_rows(with_hidden(learned, max_sorted=7)) == as_rows(with_hidden(learned))
+
+
 def test_a_creature_that_knows_nearly_everything_gets_what_is_left(spark, tmp_path):
     movesets = {"sage": range(300), "adept": range(3, 290), "novice": [0, 301], "mute": [302]}
     moves = [(name, move, None, None) for name, known in movesets.items() for move in known]
