@@ -11,7 +11,7 @@ from faunalake.catalog import find_queries
 from faunalake.jobs.archive import archive_summary, import_dump
 from faunalake.jobs.backfill import backfill
 from faunalake.jobs.compaction import compact
-from faunalake.jobs.crawl import crawl_to_archive
+from faunalake.jobs.crawl import ResumableCrawl, crawl_to_archive
 from faunalake.jobs.ingest import ingest
 from faunalake.jobs.load import load
 from faunalake.jobs.publish import publish
@@ -66,6 +66,13 @@ def _crawl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return responses.groupBy("resource", "status").count().orderBy("resource", "status")
 
 
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fetch the listed documents that a folder lacks. Run it again to resume after a stop."""
+    crawl = ResumableCrawl(spark, options.folder)
+    crawl.run(_api(spark, options), options.instalments)
+    return crawl.outcomes().groupBy("outcome").count()
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Import JSON-lines dumps of responses into the archive of a data folder."""
     import_dump(spark, options.dump, options.data_dir)
@@ -150,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_crawl, api, data, result)
+    fetch = command(_fetch, api, result)
+    fetch.add_argument("folder", help="where this crawl keeps its documents and progress")
+    fetch.add_argument("--instalments", type=int, default=10, help="parts stored one by one")
     command(_import, data, result).add_argument("dump", help="folder of JSON-lines files")
     command(_ingest, api, lake)
     command(_load, warehouse).add_argument("objects", nargs="+", help="paths of Parquet objects")

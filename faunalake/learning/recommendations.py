@@ -55,8 +55,8 @@ def with_hidden(learned: DataFrame, max_sorted: int = ROWS_PER_PIECE) -> DataFra
     parts = []
     if found["n"]:
         of_giants = lookup_join(learned, giants, ["creature_name"])
-        ranked = cumulative_histogram(of_giants, giants.columns, "move_id")
-        parts.append(flagged(ranked, F.col("n"), F.col("id_sum"), F.col("n_at_most")))
+        ranked = cumulative_histogram(of_giants, ["creature_name", "id_sum"], "move_id")
+        parts.append(flagged(ranked, F.col("n_total"), F.col("id_sum"), F.col("n_at_most")))
         learned = lookup_join(learned, giants, ["creature_name"], "left_anti")
     moveset = Window.partitionBy("creature_name")
     rank = F.row_number().over(moveset.orderBy("move_id"))

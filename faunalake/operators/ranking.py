@@ -52,6 +52,15 @@ def exact_percentiles(
     return histogram.groupBy(*groups).agg(F.max("n_total").alias("n_values"), *columns)
 
 
+def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Per group, the `median`: its middle value, or the mean of the two middle ones."""
+    number, twice_reached = F.col(value).cast("double"), 2 * F.col("n_at_most")
+    lower = F.min(F.when(twice_reached >= F.col("n_total"), number))
+    upper = F.min(F.when(twice_reached > F.col("n_total"), number))
+    histogram = cumulative_histogram(rows, groups, value)
+    return histogram.groupBy(*groups).agg(((lower + upper) / 2).alias("median"))
+
+
 def top_with_ties(rows: DataFrame, groups: Sequence[str], value: str, places: int) -> DataFrame:
     """The rows whose `place`, one more than the rows of their group above them, is within `places`.
 

@@ -41,7 +41,7 @@ def salted_join(
     how: str = "inner",
     rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """An inner or left join that deals the rows of each hot key of `skewed` into pieces.
+    """An inner or any left join that deals the rows of each hot key of `skewed` into pieces.
 
     Rows go to a piece by a hash of their content, so a retried task deals them the same way, and
     their matches in `other` are repeated for each piece. The broadcast list of hot keys has at most

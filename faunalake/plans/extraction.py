@@ -173,23 +173,14 @@ def unusable_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invert_move_learners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An index from each learner to its moves, from the latest usable document of each move url.
-
-    Repeats travel through the shuffle as counts and are spelled out only in the finished list.
-    """
+    """An index from each learner to its moves, from the latest usable document of each move url."""
     documents = usable_documents(read_table(spark, data_dir, RESPONSES), ["move"])
     latest = last_per_key(
         documents.select("url", *FETCH_ORDER, "resource", "move"), ["url"], FETCH_ORDER
     )
-    move = F.struct("move_id", "move_name", "move_accuracy").alias("move")
-    counted = flatten(latest, MOVES).groupBy("learned_by_creature", move).count()
-    spelled_out = F.transform(
-        F.sort_array(F.collect_list(F.struct("move", "count"))),
-        lambda entry: F.array_repeat(entry["move"], entry["count"].cast("int")),
-    )
-    return counted.groupBy("learned_by_creature").agg(
-        F.sum("count").alias("n_moves"), F.flatten(spelled_out).alias("moves")
-    )
+    moves = F.sort_array(F.collect_list(F.struct("move_id", "move_name", "move_accuracy")))
+    by_learner = flatten(latest, MOVES).groupBy("learned_by_creature")
+    return by_learner.agg(F.count("*").alias("n_moves"), moves.alias("moves"))
 
 
 def _set_aside_unusable(checked: DataFrame, output: str | None) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faunalake.operators.ranking import top_with_ties
+from faunalake.operators.ranking import exact_medians, top_with_ties
 from faunalake.operators.skyline import skyline
 from faunalake.plans.creatures import (
     creature_types,
@@ -41,27 +41,25 @@ def unbeaten_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stat_summary_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, range, mean, median and standard deviation of each stat in each type.
-
-    The exact median aggregates a count per distinct value, which the stat scale keeps to hundreds.
-    """
+    """Count, range, mean, exact median and standard deviation of each stat in each type."""
     values = (
         identified(read_table(spark, data_dir, BASE_STATS))
         .where(F.col("base_stat_name").isNotNull() & F.col("base_stat").isNotNull())
         .groupBy("creature_id", "base_stat_name")
         .agg(F.max("base_stat").alias("value"))
+        .join(creature_types(read_table(spark, data_dir, INFO)), "creature_id")
     )
-    return (
-        values.join(creature_types(read_table(spark, data_dir, INFO)), "creature_id")
-        .groupBy("type_name", "base_stat_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-            F.mean("value").alias("mean_value"),
-            F.median("value").alias("median_value"),
-            F.stddev_samp("value").alias("std_dev"),
-        )
+    group = ["type_name", "base_stat_name"]
+    moments = values.groupBy(*group).agg(
+        F.count("*").alias("n"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        F.mean("value").alias("mean_value"),
+        F.stddev_samp("value").alias("std_dev"),
+    )
+    medians = exact_medians(values, group, "value").withColumnRenamed("median", "median_value")
+    return moments.join(medians, group).select(
+        *group, "n", "lowest", "highest", "mean_value", "median_value", "std_dev"
     )
 
 

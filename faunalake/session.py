@@ -17,8 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON bodies compress tenfold, so a few megabytes of Parquet are worth several tasks.
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterations repeat more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
 }
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from faunalake.schemas import INT, LISTINGS, LONG, TABLES, TEXT, record
+from faunalake.operators.frames import small_frame
+from faunalake.schemas import DATE, INT, LISTINGS, LONG, TABLES, TEXT, record
 from faunalake.sources.api import ANSWER_COLUMNS, REQUEST_KEY, RetryPolicy
 from faunalake.sources.documents import with_documents
 from faunalake.sources.http import Transport, http_get, request, request_chain
@@ -35,7 +36,7 @@ def first_pages(
         (crawl_date, resource, f"{base_url.rstrip('/')}/{resource}?limit={limit}")
         for resource, limit in limits.items()
     ]
-    return spark.createDataFrame(pages, "crawl_date date, resource string, url string")
+    return small_frame(spark, pages, record(crawl_date=DATE, resource=TEXT, url=TEXT))
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,8 @@ class LiveApi:
     """Sends requests through a transport. See `Api`.
 
     `seeds` are the `first_pages` of any number of listings. Each of `connections` tasks has one
-    request open at a time, which bounds the load on the service.
+    request open at a time, which bounds the load on the service. A task that Spark runs again, or
+    speculatively, repeats its requests.
     """
 
     seeds: DataFrame

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from faunalake.operators.frames import small_frame
 from faunalake.sources import files
 
 MAX_ROWS_PER_FILE = 500_000
@@ -71,11 +72,12 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows now, or just before version `before`."""
         paths = [version.path for version in self.current(before)]
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        if not paths:
+        if paths:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*paths)
+        if self.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
-        return self.spark.read.parquet(*paths)
+        return small_frame(self.spark, [], self.schema)
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add `rows` as version `number`, by default the next one. Returns them as stored."""

@@ -139,15 +139,15 @@ class ListingToDetail(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         key = ["crawl_date", "url"]
-        entries = answers = arrived = self.events.add(batch, number)
+        entries = answers = arrived = self.events.add(batch.distinct(), number)
         if self.events.current(before=number):
             log = self.events.read(before=number + 1)
-            touched = lookup_join(log, arrived.select(*key).distinct(), key, "left_semi")
+            touched = lookup_join(log, arrived.select(*key).distinct(), key, "left_semi").distinct()
             entries = touched.where(within_span(arrived, "at", earlier=ANSWER_PATIENCE))
             answers = touched.where(within_span(arrived, "at", ANSWER_PATIENCE, ANSWER_PATIENCE))
         paired = first_match_within(
-            entries.drop("response_id").dropna().distinct().withColumnRenamed("at", "listed_at"),
-            answers.drop("listing_id").dropna().distinct().withColumnRenamed("at", "answered_at"),
+            entries.drop("response_id").dropna().withColumnRenamed("at", "listed_at"),
+            answers.drop("listing_id").dropna().withColumnRenamed("at", "answered_at"),
             key,
             "listed_at",
             ["answered_at", "response_id"],

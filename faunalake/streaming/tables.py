@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from faunalake.functions.values import microseconds
 from faunalake.operators.frames import last_per_key, union_all
+from faunalake.operators.skew import lookup_join
 from faunalake.schemas import BOOLEAN, LONG, extended
 from faunalake.scratch import materialize
 from faunalake.sources.versioned import VersionedTable
@@ -51,10 +52,10 @@ class KeyedTable(BatchLog):
         return self.folded(before, matching).drop("batch", "live")
 
     def folded(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        changes = self.read(before)
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
-        if len(self.current(before)) > 1:
+        changes, n_versions = self.read(before), len(self.current(before))
+        if matching is not None and n_versions > 0:
+            changes = lookup_join(changes, matching, matching.columns, "left_semi")
+        if n_versions > 1:
             changes = last_per_key(changes, self.keys, ["batch"])
         return changes.where("live").select(*self.schema.names)
 

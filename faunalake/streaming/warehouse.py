@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.operators.frames import union_labelled
+from faunalake.operators.skew import lookup_join
 from faunalake.plans.extraction import flatten
 from faunalake.plans.staging import VIEWS
 from faunalake.schemas import (
@@ -76,8 +77,7 @@ class ExtractTables(StreamJob):
 class StoredMovesView(StreamJob):
     """Appends the rows of the moves view that no earlier load produced.
 
-    A load repeats most of the catalogue, so a batch is about as large as the view, and an anti-join
-    with the stored rows costs no more than looking each row up in a second copy held as state.
+    The view is its own memory: a batch is compared with the stored rows of its learners.
     """
 
     VIEW = record(creature_id=LONG, creature_name=TEXT, creature_move=TEXT, move_accuracy=DOUBLE)
@@ -92,9 +92,12 @@ class StoredMovesView(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         info = read_table(batch.sparkSession, self.data_dir, INFO)
         rows = VIEWS["stg_moves"].unordered({MOVES: batch, INFO: info})
-        stored = self.table.read(before=number)
-        same = [rows[name].eqNullSafe(stored[name]) for name in self.VIEW.names]
-        self.table.add(rows.join(stored, same, "left_anti"), number)
+        if self.table.current(before=number):
+            names = batch.select(F.col("learned_by_creature").alias("creature_name")).distinct()
+            stored = lookup_join(self.table.read(before=number), names, names.columns, "left_semi")
+            same = [rows[name].eqNullSafe(stored[name]) for name in self.VIEW.names]
+            rows = rows.join(stored, same, "left_anti")
+        self.table.add(rows, number)
 
     def result(self) -> DataFrame:
         return self.table.read()
