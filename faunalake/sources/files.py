@@ -18,6 +18,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from the root, as readers and writers would resolve it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly `path`."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from faunalake.errors import SchemaMismatchError
 from faunalake.schemas import DATE, TABLES, WAREHOUSE_TABLES, extended
 from faunalake.scratch import scratch_folder
+from faunalake.sources import files
 from faunalake.sources.tables import table_path
 from faunalake.sources.versioned import (
     MAX_ROWS_PER_FILE,
@@ -29,7 +30,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, root: str | None = None):
         self.spark = spark
         self.database = _plain_name(database)
-        self.root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.db"
+        root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.db"
+        # The catalog would resolve a relative location against its own folder.
+        self.root = files.absolute(spark, root)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self.root)}")
 
     @classmethod
@@ -65,7 +68,8 @@ class Warehouse:
         """Bind the five logical table names to the tables of a data folder, copying nothing."""
         for table in WAREHOUSE_TABLES:
             if not self.open(table):
-                self._register(table, table_path(data_dir, table), TABLES[table])
+                location = files.absolute(self.spark, table_path(data_dir, table))
+                self._register(table, location, TABLES[table])
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if absent, in files of at most 500,000 rows.
@@ -74,6 +78,7 @@ class Warehouse:
         """
         self.check_schema(table, rows.schema)
         if self.open(table):
+            self._switch_to_newest_folder(table)
             rows.write.insertInto(self.qualified(table))
         else:
             self.replace(table, rows)
@@ -92,14 +97,11 @@ class Warehouse:
         """Write a table anew and then switch to it. A stop leaves the old content in place."""
         if self.crawls(table):
             raise ValueError(f"{table} is partitioned by crawl and only takes whole crawls")
-        storage = self.storage(table)
-        storage.replace(rows)
-        location = storage.current()[0].path
-        name = self.qualified(table)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+        self.storage(table).replace(rows)
+        if self.spark.catalog.tableExists(self.qualified(table)):
+            self._switch_to_newest_folder(table)
         else:
-            self._register(table, location, rows.schema)
+            self._register(table, self.storage(table).current()[0].path, rows.schema)
 
     def create_by_crawl(self, table: str, schema: StructType) -> None:
         """Create, if absent, a table of these columns that is partitioned by `crawl_date`."""
@@ -123,6 +125,13 @@ class Warehouse:
         """Store a view, replacing any of that name. It is evaluated whenever it is read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    def _switch_to_newest_folder(self, table: str) -> None:
+        """Also needed before an append, since another session may have rewritten the table."""
+        stored = self.storage(table).current()
+        if stored and stored[0].whole:
+            location = _quoted(stored[0].path)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {location}")
+
     def _register(self, table: str, location: str, schema: StructType | None = None) -> None:
         self.spark.catalog.createTable(
             self.qualified(table),

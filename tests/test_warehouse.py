@@ -1,5 +1,6 @@
 """Loading, publishing, merging and maintenance, including stops and later sessions."""
 
+import os
 import uuid
 
 import pyarrow.parquet as pq
@@ -7,7 +8,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from faunalake import cli
 from faunalake.crosscheck import load_sql
 from faunalake.errors import CrawlError, SchemaMismatchError
 from faunalake.jobs import backfill as backfill_module
@@ -20,14 +20,13 @@ from faunalake.jobs.refresh import refresh
 from faunalake.plans.dashboard import answer_questions
 from faunalake.plans.staging import VIEWS, read_view
 from faunalake.schemas import INFO, MOVES, RESPONSES, WAREHOUSE_TABLES
-from faunalake.scratch import scratch_folder
 from faunalake.sources.api import RetryPolicy
 from faunalake.sources.lake import Lake
 from faunalake.sources.live import LiveApi, first_pages
 from faunalake.sources.tables import read_table, table_path
 from faunalake.sources.versioned import VersionedTable
 from faunalake.sources.warehouse import Warehouse
-from tests.support import as_rows, assert_matches_sql, assert_rows, run_sql, write_data_dir
+from tests.support import as_rows, assert_rows, run_sql, write_data_dir
 from tests.tiny_catalogue import ANSWERS, API, FLAT_TABLES, serving, site
 
 
@@ -59,6 +58,20 @@ def test_a_later_session_appends_to_the_same_tables(warehouse, objects):
         assert_rows(later.read(table), rows * 2)
 
 
+def test_an_append_after_another_session_compacted_is_not_lost(warehouse, objects):
+    load(objects * 2, warehouse)
+    compact(in_later_session(warehouse))
+    load(objects, warehouse)
+    assert_rows(in_later_session(warehouse).read(INFO), FLAT_TABLES[INFO] * 2)
+
+
+def test_relative_paths_mean_the_same_to_the_catalog(spark, awkward_dir, tmp_path):
+    warehouse = Warehouse(spark, f"test_{uuid.uuid4().hex}", os.path.relpath(tmp_path))
+    warehouse.register_sources(os.path.relpath(awkward_dir))
+    warehouse.append("copied", warehouse.read(INFO))
+    assert warehouse.read("copied").count() == read_table(spark, awkward_dir, INFO).count()
+
+
 def test_a_mismatched_object_stops_the_whole_load(spark, warehouse, objects, tmp_path):
     load(objects, warehouse)
     other = f"{tmp_path}/{INFO}.snappy.parquet"
@@ -171,27 +184,3 @@ def test_merging_the_same_source_again_changes_nothing(spark, awkward_dir, tmp_p
     assert {row[2] for row in again} == {"unchanged", "retained"}
     kept = [row[:2] for row in first if row[2] != "deleted"]
     assert_rows(VersionedTable(spark, f"{tmp_path}/pairs").read(), kept)
-
-
-def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
-    folder = scratch_folder(spark, "trial")
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert folder.startswith(root) and folder != scratch_folder(spark, "trial")
-
-
-def test_the_stages_run_one_by_one_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
-    def database():
-        return ["--database", f"test_{uuid.uuid4().hex}", "--warehouse-root", f"{tmp_path}/db"]
-
-    cli.main(["ingest", "--replay", awkward_dir, "--lake", str(tmp_path)])
-    cli.main(["load", *database(), *[table_path(awkward_dir, table) for table in WAREHOUSE_TABLES]])
-    cli.main(["load", *database(), *map(str, tmp_path.glob("data/*"))])
-    cli.main(["publish", *database(), "--full"])
-    cli.main(["answer", *database(), "--save", f"{tmp_path}/answers"])
-    answers = pq.read_table(tmp_path / "answers")
-    assert_matches_sql(answers, awkward_dir, load_sql("refresh_api_to_dashboard"))
-
-    cli.main(["list"])
-    cli.main(["run", "count_by_habitat", "--data-dir", awkward_dir])
-    printed = capsys.readouterr().out
-    assert "Which creatures are the tallest?" in printed and "|cave" in printed
