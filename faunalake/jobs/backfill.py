@@ -34,7 +34,8 @@ def backfill(responses: DataFrame, warehouse: Warehouse, max_steps: int | None =
     """Append each crawl's latest usable document per url to the five tables, oldest crawl first.
 
     A step is one table of one crawl. Finished steps are skipped, and `max_steps` ends the run early
-    to fit a maintenance window. Returns the number of steps taken.
+    to fit a maintenance window. A crawl is taken as it stands, so pass only finished ones.
+    Returns the number of steps taken.
     """
     spark = warehouse.spark
     for table in WAREHOUSE_TABLES:

@@ -24,6 +24,7 @@ from faunalake.sources.documents import (
     rejected_pages,
     with_documents,
     with_rejection,
+    without_usable_bodies,
 )
 from faunalake.sources.lake import Lake
 from faunalake.sources.replay import ReplayedApi
@@ -41,8 +42,8 @@ _LABEL_COLUMNS = {
 def ingest(spark: SparkSession, api: Api, lake_root: str, strict: bool = False) -> Lake:
     """Crawl an API and replace the five tables of the lake with what its documents say.
 
-    Each listed url is fetched and decoded once for all tables. Pages and answers are kept under
-    `crawl/`, and the unusable ones also under `quarantine/` with their reason.
+    Each listed url is fetched and decoded once for all tables. Pages and decoded answers are kept
+    under `crawl/`, and the unusable ones under `quarantine/` with their reason and raw body.
 
     With `strict`, no table is written after a failed listing, exhausted retries, an invalid body or
     an unusable move. Other documents that the API refuses with an error status are just left out.
@@ -55,7 +56,7 @@ def ingest(spark: SparkSession, api: Api, lake_root: str, strict: bool = False)
     pages = store("crawl/pages", api.listing_pages())
     entries = store("crawl/entries", listed_entries(pages).distinct())
     answers = entries.join(api.fetch(listed_urls(entries)), list(REQUEST_KEY))
-    decoded = store("crawl/answers", with_documents(answers))
+    decoded = store("crawl/answers", without_usable_bodies(with_documents(answers)))
     quarantine = store("quarantine", _set_aside(pages, entries, decoded))
     if strict:
         _fail_on_first_loss(quarantine)

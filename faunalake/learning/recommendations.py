@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faunalake.learning.results import store_with_evaluation
 from faunalake.operators.cooccurrence import frequent_pairs
-from faunalake.operators.frames import union_all
+from faunalake.operators.frames import spread, union_all
 from faunalake.operators.ranking import cumulative_histogram, with_position
 from faunalake.operators.skew import ROWS_PER_PIECE, lookup_join
 from faunalake.plans.creatures import movesets
@@ -74,6 +74,7 @@ def most_popular_unknown(learned: DataFrame) -> DataFrame:
     considered = (
         learned.groupBy("creature_name")
         .count()
+        .transform(spread, "creature_name", "count")
         .select("creature_name", F.explode(first_few).alias("position"))
         .transform(lookup_join, popularity.drop("count"), ["position"])
     )

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunalake.operators.frames import union_all
+from faunalake.operators.frames import spread, union_all
 from faunalake.operators.skew import lookup_join
 from faunalake.scratch import materialize
-from faunalake.session import task_count
 
 ITEMS_PER_BLOCK = 1_000
 
@@ -66,8 +65,7 @@ def _bit_of(baskets: list) -> Column:
 
 
 def _gather(entries: DataFrame, *keys: str) -> DataFrame:
-    spread = entries.repartition(task_count(entries.sparkSession), *keys)
-    return spread.groupBy(*keys).agg(F.collect_list("entry").alias("entries"))
+    return spread(entries, *keys).groupBy(*keys).agg(F.collect_list("entry").alias("entries"))
 
 
 def _pairs_inside(blocks: DataFrame) -> DataFrame:

@@ -26,6 +26,16 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` over the whole cluster, ahead of work that far outgrows its input.
+
+    Adaptive execution sizes partitions by their bytes and would give such work to too few tasks.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

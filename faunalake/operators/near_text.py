@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunalake.operators.frames import union_all
+from faunalake.operators.frames import spread, union_all
+from faunalake.scratch import materialize
 
 # Kinds of join key. A replacement's kind is its position, which counts from 1.
 _EQUAL, _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER = 0, -1, -2
@@ -18,7 +19,9 @@ def nearest_within_one_edit(wanted: DataFrame, known: DataFrame) -> DataFrame:
     Two texts one edit apart share exactly one key, and texts that share a key are never further
     apart. Known texts are therefore counted per key, and no pair of texts is ever formed.
     """
-    asked = _keys(wanted.select("text").distinct(), _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER)
+    # Stored, because the planner does not expect keys to outnumber texts and might broadcast them.
+    texts = wanted.select("text").distinct()
+    asked = materialize(_keys(texts, _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER))
     offered = (
         _keys(known, _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER)
         .join(asked, ["kind", "rest"], "left_semi")
@@ -36,7 +39,7 @@ def nearest_within_one_edit(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
 def _keys(rows: DataFrame, whole_kind: int, shortened_kind: int) -> DataFrame:
     """Add `kind, rest`: the text as it is, and without each of its characters in turn."""
-    text, at = F.col("text"), F.col("at")
+    rows, text, at = spread(rows, *rows.columns), F.col("text"), F.col("at")
     whole = rows.withColumn("kind", F.explode(F.lit([_EQUAL, whole_kind]))).withColumn("rest", text)
 
     # Deleting any one of a run of equal characters leaves the same text, so only the last counts.

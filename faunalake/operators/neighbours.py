@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faunalake.operators.frames import spread
 from faunalake.operators.kernels import as_matrix, ship_with_tasks
 from faunalake.operators.ranking import with_position
 from faunalake.schemas import LONG, extended
 from faunalake.scratch import materialize_measured
-from faunalake.session import task_count
 
 # In six dimensions these find about 97% of the true neighbours, among thousands or millions.
 N_CURVES = 5
@@ -53,10 +53,10 @@ def nearest_neighbours(
         block = block.sort_by("id")
         return _search(block["id"].to_numpy(), as_matrix(block, axes).astype(np.float64), k)
 
-    spread = blocks.repartition(task_count(points.sparkSession), "block")
     best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k)
     return (
-        spread.groupBy("block")
+        spread(blocks, "block")
+        .groupBy("block")
         .applyInArrow(search, _FOUND)
         .repartition("id")
         .groupBy("id")

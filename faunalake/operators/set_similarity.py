@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunalake.operators.components import connected_components
-from faunalake.operators.frames import union_all
+from faunalake.operators.frames import spread, union_all
 from faunalake.operators.skew import lookup_join, salted_join
 from faunalake.scratch import materialize, materialize_measured
-from faunalake.session import task_count
 
 MAX_PACKED_SIZE = 10_000
 CROWD = 500
@@ -124,7 +123,7 @@ class SimilarSets:
         needed = F.ceil(size * self.threshold.numerator / self.threshold.denominator).cast("int")
         widths = F.sequence(self._key_width(size), self._key_width(needed))
         keys = (
-            self.sets.repartition(task_count(self.sets.sparkSession), "set")
+            spread(self.sets, "set")
             .withColumns({"size": F.size("items"), "at": F.lit(0), "key": F.lit(0).cast("long")})
             .withColumn("width", F.explode(widths))
             .withColumn("spare", size - F.greatest(needed, width))

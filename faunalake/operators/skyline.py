@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faunalake.operators.frames import spread
 from faunalake.operators.kernels import as_matrix, ship_with_tasks
 from faunalake.scratch import materialize, materialize_measured
-from faunalake.session import task_count
 
 POINTS_PER_BLOCK = 50_000
 
@@ -32,8 +32,8 @@ def skyline(
         return block.filter(_unbeaten(as_matrix(block, axes)))
 
     def fronts_of(blocks: DataFrame, *keys: str) -> DataFrame:
-        spread = blocks.repartition(task_count(rows.sparkSession), group, *keys)
-        return spread.groupBy(group, *keys).applyInArrow(keep_front, blocks.schema)
+        by_block = spread(blocks, group, *keys).groupBy(group, *keys)
+        return by_block.applyInArrow(keep_front, blocks.schema)
 
     for seed in count():
         sizes, most = materialize_measured(

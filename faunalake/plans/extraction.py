@@ -29,6 +29,7 @@ from faunalake.sources.documents import (
     with_page_rejection,
     with_pages,
     with_rejection,
+    without_usable_bodies,
 )
 from faunalake.sources.tables import read_table
 from faunalake.sources.versioned import VersionedTable
@@ -191,12 +192,8 @@ def _set_aside_unusable(checked: DataFrame, output: str | None) -> DataFrame:
     spark = checked.sparkSession
     table = VersionedTable(spark, output or scratch_folder(spark, "checked"))
     unusable, seen = ~F.col("usable"), Observation()
-    sorted_out = checked.observe(seen, F.count_if(unusable).alias("n")).withColumns(
-        {
-            "verdict": F.when(unusable, "quarantine").otherwise("usable"),
-            "body": F.when(unusable, F.col("body")),
-        }
-    )
+    observed = without_usable_bodies(checked).observe(seen, F.count_if(unusable).alias("n"))
+    sorted_out = observed.withColumn("verdict", F.when(unusable, "quarantine").otherwise("usable"))
     stored = table.replace(sorted_out.drop("usable"), partition_by=["verdict"])
     if n_unusable := seen.get["n"]:
         log.warning("%d unusable answers were set aside in %s", n_unusable, table.folder)

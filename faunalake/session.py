@@ -33,12 +33,6 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose work is far greater than the size of its input suggests."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

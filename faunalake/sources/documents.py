@@ -78,6 +78,11 @@ def with_rejection(decoded: DataFrame) -> DataFrame:
     )
 
 
+def without_usable_bodies(decoded: DataFrame) -> DataFrame:
+    """Blank the raw text of rows that decoded well. It is most of their bytes and says no more."""
+    return decoded.withColumn("body", F.when(~F.col("usable"), F.col("body")))
+
+
 def creature_documents(responses: DataFrame) -> DataFrame:
     """Usable creature responses with the body's fields as columns, copies included."""
     stats = F.transform(

@@ -12,13 +12,7 @@ from pyspark.sql.types import StructType
 from faunalake.operators.frames import small_frame
 from faunalake.sources import files
 
-MAX_ROWS_PER_FILE = 500_000
-
-_WRITE_OPTIONS = {
-    "compression": "snappy",
-    "maxRecordsPerFile": MAX_ROWS_PER_FILE,
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+_WITH_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION_NAME = re.compile(r"(\d+)-(added|whole)-[0-9a-f]+")
 
 
@@ -49,10 +43,13 @@ class VersionedTable:
     A table has one writer at a time. Without a `schema` the stored one is used.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | None = None, **write_options
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.write_options = write_options | _WITH_SUCCESS_MARKER
 
     def versions(self) -> list[Version]:
         """Every finished write, oldest first."""
@@ -99,5 +96,5 @@ class VersionedTable:
         if path is None:
             kind = "whole" if whole else "added"
             path = f"{self.folder}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-            rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by or None)
+            rows.write.options(**self.write_options).parquet(path, partitionBy=partition_by or None)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -12,12 +12,9 @@ from faunalake.schemas import DATE, TABLES, WAREHOUSE_TABLES, extended
 from faunalake.scratch import scratch_folder
 from faunalake.sources import files
 from faunalake.sources.tables import table_path
-from faunalake.sources.versioned import (
-    MAX_ROWS_PER_FILE,
-    VersionedTable,
-    day_of_version,
-    version_of_day,
-)
+from faunalake.sources.versioned import VersionedTable, day_of_version, version_of_day
+
+_WRITE_OPTIONS = {"maxRecordsPerFile": "500000"}
 
 
 class Warehouse:
@@ -46,7 +43,7 @@ class Warehouse:
 
     def storage(self, table: str) -> VersionedTable:
         """The folders behind a table."""
-        return VersionedTable(self.spark, f"{self.root}/{_plain_name(table)}")
+        return VersionedTable(self.spark, f"{self.root}/{_plain_name(table)}", **_WRITE_OPTIONS)
 
     def open(self, table: str) -> bool:
         """Make sure the catalog knows a table that an earlier session stored. False if absent."""
@@ -138,7 +135,7 @@ class Warehouse:
             path=location,
             source="parquet",
             schema=schema and schema.toNullable(),
-            maxRecordsPerFile=str(MAX_ROWS_PER_FILE),
+            **_WRITE_OPTIONS,
         )
 
     def _register_by_crawl(self, table: str, schema: StructType) -> None:

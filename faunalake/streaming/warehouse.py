@@ -25,7 +25,7 @@ from faunalake.schemas import (
 )
 from faunalake.scratch import materialize
 from faunalake.session import run_concurrently
-from faunalake.sources.documents import with_documents, with_rejection
+from faunalake.sources.documents import with_documents, with_rejection, without_usable_bodies
 from faunalake.sources.tables import read_table
 from faunalake.sources.versioned import VersionedTable
 from faunalake.streaming.runner import StreamJob
@@ -52,8 +52,7 @@ class ExtractTables(StreamJob):
         }
 
     def stream(self) -> DataFrame:
-        decoded = with_documents(self.source(RESPONSES))
-        return decoded.withColumn("body", F.when(~F.col("usable"), F.col("body")))
+        return without_usable_bodies(with_documents(self.source(RESPONSES)))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         fresh = materialize(self.ledger.unseen(batch, number))
