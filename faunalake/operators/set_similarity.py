@@ -12,8 +12,10 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faunalake.functions.jaccard import fewest_shared, reaches
 from faunalake.operators.components import connected_components
 from faunalake.operators.frames import spread, union_all
+from faunalake.operators.large_sets import item_rarity, similar_large_sets
 from faunalake.operators.skew import lookup_join, salted_join
 from faunalake.scratch import materialize, materialize_measured
 
@@ -89,28 +91,23 @@ class SimilarSets:
     def _pack(self) -> DataFrame:
         """`owner, items` with the rarest item first, for the sets that fit in a row."""
         members = self.members
-        rarity = members.groupBy("item").agg(F.count("*").alias("n_owners"))
         if self.has_giants:
             giants = self.sizes.where(F.col("size") > self.max_packed_size)
             members = lookup_join(members, giants, ["owner"], "left_anti")
         return (
-            lookup_join(members, rarity, ["item"])
+            lookup_join(members, item_rarity(self.members), ["item"])
             .repartition("owner")
             .groupBy("owner")
             .agg(F.sort_array(F.collect_list(F.struct("n_owners", "item")))["item"].alias("items"))
             .where(F.size("items") >= self.min_size)
         )
 
-    def _similar(self, n_shared: Column, size_a: Column, size_b: Column) -> Column:
-        n_either = size_a + size_b - n_shared
-        return n_shared * self.threshold.denominator >= n_either * self.threshold.numerator
-
     def _key_width(self, smaller_size: Column) -> Column:
         width = F.lit(1)
         for up_to in sorted(_KEY_WIDTHS, reverse=True):
             width = F.when(smaller_size <= up_to, _KEY_WIDTHS[up_to]).otherwise(width)
-        fewest_shared = ceil(2 * self.min_size * self.threshold / (1 + self.threshold))
-        return F.least(width, F.lit(fewest_shared))
+        least_overlap = ceil(2 * self.min_size * self.threshold / (1 + self.threshold))
+        return F.least(width, F.lit(least_overlap))
 
     def _join_keys(self) -> DataFrame:
         """`key, set, size, reach, as_smaller` for every key under which a set can meet a partner.
@@ -119,8 +116,7 @@ class SimilarSets:
         common ones. Only keys flagged `as_smaller` can lead to a partner at least as large.
         """
         size, width, at = F.col("size"), F.col("width"), F.col("at")
-        # This many items must be shared with any partner, so no partner is smaller either.
-        needed = F.ceil(size * self.threshold.numerator / self.threshold.denominator).cast("int")
+        needed = fewest_shared(self.threshold, size).cast("int")
         widths = F.sequence(self._key_width(size), self._key_width(needed))
         keys = (
             spread(self.sets, "set")
@@ -134,7 +130,7 @@ class SimilarSets:
             keys = keys.withColumn("at", F.explode(F.coalesce(later, F.array(at))))
             keys = keys.withColumn("key", F.xxhash64("key", F.element_at("items", at)))
         reach = width + size - at
-        as_smaller = (width == self._key_width(size)) & self._similar(reach, size, size)
+        as_smaller = (width == self._key_width(size)) & reaches(self.threshold, reach, size, size)
         return keys.select(
             "key", "set", "size", reach.alias("reach"), as_smaller.alias("as_smaller")
         )
@@ -160,10 +156,11 @@ class SimilarSets:
         if self.has_crowds:
             met = salted_join(smaller, larger, ["key"], rows_per_piece=self.crowd)
         else:
+            # The planner does not expect keys to outnumber sets and might broadcast them.
             met = smaller.join(larger.hint("merge"), "key")
         size_a, size_b = F.col("size_a"), F.col("size_b")
         in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
-        possible = self._similar(F.least("reach_a", "reach_b"), size_a, size_b)
+        possible = reaches(self.threshold, F.least("reach_a", "reach_b"), size_a, size_b)
         return met.where(possible & in_order).select("a", "b")
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
@@ -174,7 +171,7 @@ class SimilarSets:
             candidates.distinct()
             .join(sets.toDF("a", "items_a"), "a")
             .join(sets.toDF("b", "items_b"), "b")
-            .where(self._similar(n_shared, size_a, size_b))
+            .where(reaches(self.threshold, n_shared, size_a, size_b))
             .select("a", "b", n_shared, size_a + size_b - n_shared)
             .toDF("a", "b", "n_shared", "n_either")
         )
@@ -191,26 +188,18 @@ class SimilarSets:
         to_pivot = materialize(self._verify(keys.select("pivot", "set").toDF("a", "b").dropna()))
         matches = to_pivot.select("a", "b", F.lit(True)).toDF("pivot", "set", "matched")
         keys = materialize(keys.join(matches, ["pivot", "set"], "left").fillna({"matched": False}))
+        outsiders = keys.where("pivot IS NOT NULL AND NOT matched")
         remaining = [
             self._candidates(keys.where("as_smaller AND NOT matched"), keys),
-            self._candidates(keys.where("as_smaller AND matched"), keys.where("NOT matched")),
+            self._candidates(keys.where("as_smaller AND matched"), outsiders),
         ]
         return [to_pivot, self._verify(union_all(remaining))]
 
     def _giant_pairs(self) -> list[DataFrame]:
         """The similar pairs with a set too large to pack. Only sets near that size can match."""
-        if not self.has_giants:
-            return []
         least = max(self.min_size, ceil(self.max_packed_size * self.threshold))
-        large = lookup_join(self.members, self.sizes.where(F.col("size") >= least), ["owner"])
-        sides = large.toDF("a", "item", "size_a"), large.toDF("b", "item", "size_b")
-        size_a, size_b, n_shared = F.col("size_a"), F.col("size_b"), F.col("n_shared")
-        pairs = (
-            salted_join(*sides, ["item"], rows_per_piece=self.crowd)
-            .where((F.col("a") < F.col("b")) & (F.greatest(size_a, size_b) > self.max_packed_size))
-            .where(self._similar(F.least(size_a, size_b), size_a, size_b))
-            .groupBy("a", "b", size_a, size_b)
-            .agg(F.count("*").alias("n_shared"))
-            .where(self._similar(n_shared, size_a, size_b))
-        )
-        return [pairs.select("a", "b", n_shared, (size_a + size_b - n_shared).alias("n_either"))]
+        large = self.sizes.where(F.col("size") >= least)
+        if not self.has_giants or large.count() < 2:
+            return []
+        members = lookup_join(self.members, large, ["owner"])
+        return [similar_large_sets(members, self.threshold, self.max_packed_size, self.crowd)]

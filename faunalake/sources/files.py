@@ -29,9 +29,9 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """Names of the direct subfolders of `folder` that hold a file called `file_name`."""
-    system, pattern = locate(spark, f"{escape_glob(folder)}/*/{file_name}")
+def subfolders_with(spark: SparkSession, folder: str, prefix: str, file_name: str) -> list[str]:
+    """Names of the subfolders of `folder` that start with `prefix` and hold a file of this name."""
+    system, pattern = locate(spark, f"{escape_glob(folder)}/{prefix}*/{file_name}")
     return [match.getPath().getParent().getName() for match in system.globStatus(pattern) or []]
 
 

@@ -51,9 +51,10 @@ class VersionedTable:
         self.schema = schema
         self.write_options = write_options | _WITH_SUCCESS_MARKER
 
-    def versions(self) -> list[Version]:
-        """Every finished write, oldest first."""
-        names = files.subfolders_with(self.spark, self.folder, "_SUCCESS")
+    def versions(self, number: int | None = None) -> list[Version]:
+        """Every finished write, or those with one number, oldest first."""
+        prefix = "" if number is None else f"{number:08d}-"
+        names = files.subfolders_with(self.spark, self.folder, prefix, "_SUCCESS")
         return sorted(
             Version(int(match[1]), match[2] == "whole", f"{self.folder}/{match[0]}")
             for match in map(_VERSION_NAME.fullmatch, names)
@@ -89,10 +90,9 @@ class VersionedTable:
     def _write(
         self, rows: DataFrame, number: int | None, whole: bool, partition_by: Sequence[str]
     ) -> DataFrame:
-        versions = self.versions()
         if number is None:
-            number = versions[-1].number + 1 if versions else 0
-        path = {(each.number, each.whole): each.path for each in versions}.get((number, whole))
+            number = max((each.number + 1 for each in self.versions()), default=0)
+        path = next((each.path for each in self.versions(number) if each.whole == whole), None)
         if path is None:
             kind = "whole" if whole else "added"
             path = f"{self.folder}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"

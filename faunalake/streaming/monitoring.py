@@ -10,10 +10,10 @@ from faunalake.functions.values import period_start
 from faunalake.operators.frames import union_all
 from faunalake.operators.skew import lookup_join
 from faunalake.operators.timelines import first_match_within, merge_intervals
-from faunalake.schemas import BOOLEAN, DATE, INSTANT, INT, LISTINGS, LONG, RESPONSES, TEXT, record
+from faunalake.schemas import BOOLEAN, DATE, INSTANT, LISTINGS, LONG, RESPONSES, TEXT, record
 from faunalake.sources.documents import succeeded, usable_pages
 from faunalake.streaming.runner import StreamJob
-from faunalake.streaming.tables import BatchLog, KeyedTable, ResponseLedger, within_span
+from faunalake.streaming.tables import Arrivals, CrawlLog, KeyedTable
 
 HEALTH_PERIOD = timedelta(minutes=10)
 ALERT_MIN_REQUESTS = 5
@@ -22,11 +22,12 @@ BURST_GAP = timedelta(minutes=5)
 BURST_MIN_FAILURES = 2
 ANSWER_PATIENCE = timedelta(hours=1)
 
+_IDENTITY = ("response_id", "crawl_date", "fetched_at")
+
 
 class FetchHealth(StreamJob):
     """Adds each new response to its ten-minute period and publishes the periods that changed."""
 
-    SEEN = record(response_id=LONG, fetched_at=INSTANT, resource=TEXT, status=INT, elapsed_ms=LONG)
     PERIODS = record(
         period_start=INSTANT,
         resource=TEXT,
@@ -36,21 +37,17 @@ class FetchHealth(StreamJob):
         alert=BOOLEAN,
     )
 
-    @cached_property
-    def ledger(self) -> ResponseLedger:
-        return ResponseLedger(self.spark, f"{self.output}/seen", self.SEEN)
-
     @cached_property
     def periods(self) -> KeyedTable:
         keys = ["period_start", "resource"]
         return KeyedTable(self.spark, f"{self.output}/periods", self.PERIODS, keys)
 
     def stream(self) -> DataFrame:
-        return self.source(RESPONSES).select(*self.SEEN.names)
+        return self.source(RESPONSES).select(*_IDENTITY, "resource", "status", "elapsed_ms")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         keys = self.periods.keys
-        arrived = self.ledger.admit(batch, number).select(
+        arrived = self.new_responses(batch, number).select(
             period_start(F.col("fetched_at"), HEALTH_PERIOD).alias("period_start"),
             "resource",
             F.lit(1).alias("n_requests"),
@@ -82,24 +79,19 @@ class FailureBursts(StreamJob):
     Single failures are stored as well, since a late one may yet join them into a burst.
     """
 
-    SEEN = record(response_id=LONG, fetched_at=INSTANT, url=TEXT, status=INT)
     BURSTS = record(
         url=TEXT, started_at=INSTANT, ended_at=INSTANT, n_failures=LONG, n_no_answer=LONG
     )
 
-    @cached_property
-    def ledger(self) -> ResponseLedger:
-        return ResponseLedger(self.spark, f"{self.output}/seen", self.SEEN)
-
     @cached_property
     def bursts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/bursts", self.BURSTS, ["url", "started_at"])
 
     def stream(self) -> DataFrame:
-        return self.source(RESPONSES).where(~succeeded()).select(*self.SEEN.names)
+        return self.source(RESPONSES).where(~succeeded()).select(*_IDENTITY, "url", "status")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        failures = self.ledger.admit(batch, number)
+        failures = self.new_responses(batch, number)
         singles = failures.select(
             "url", "fetched_at", "fetched_at", F.lit(1), F.col("status").isNull().cast("int")
         ).toDF(*self.BURSTS.names)
@@ -116,38 +108,41 @@ class FailureBursts(StreamJob):
 class ListingToDetail(StreamJob):
     """Logs listed urls and answers, and pairs anew the entries that a batch can have affected."""
 
-    EVENTS = record(crawl_date=DATE, url=TEXT, at=INSTANT, listing_id=LONG, response_id=LONG)
+    EVENTS = record(
+        crawl_date=DATE, url=TEXT, fetched_at=INSTANT, listing_id=LONG, response_id=LONG
+    )
     PAIRS = record(
         listing_id=LONG, url=TEXT, listed_at=INSTANT, response_id=LONG, answered_at=INSTANT
     )
 
     @cached_property
-    def events(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.output}/events", self.EVENTS)
+    def events(self) -> CrawlLog:
+        return CrawlLog(self.spark, f"{self.output}/events", self.EVENTS)
 
     @cached_property
     def pairs(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/pairs", self.PAIRS, ["listing_id", "url"])
 
     def stream(self) -> DataFrame:
-        at = F.col("fetched_at").alias("at")
         each_url = F.explode(F.array_compact("results.url")).alias("url")
         pages = usable_pages(self.source(LISTINGS))
-        entries = pages.select("crawl_date", each_url, at, "listing_id")
-        answers = self.source(RESPONSES).where(succeeded())
-        return union_all([entries, answers.select("crawl_date", "url", at, "response_id")])
+        entries = pages.select("listing_id", "crawl_date", "fetched_at", each_url)
+        answers = self.source(RESPONSES).where(succeeded()).select(*_IDENTITY, "url")
+        return union_all([entries, answers])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        key = ["crawl_date", "url"]
-        entries = answers = arrived = self.events.add(batch.distinct(), number)
-        if self.events.current(before=number):
-            log = self.events.read(before=number + 1)
-            touched = lookup_join(log, arrived.select(*key).distinct(), key, "left_semi").distinct()
-            entries = touched.where(within_span(arrived, "at", earlier=ANSWER_PATIENCE))
-            answers = touched.where(within_span(arrived, "at", ANSWER_PATIENCE, ANSWER_PATIENCE))
+        key, arrivals = ["crawl_date", "url"], Arrivals(batch)
+        self.events.add(arrivals.rows, arrivals.crawls, number)
+        events, earlier = arrivals.rows, self.events.earlier(arrivals.crawls, number)
+        if earlier is not None:
+            nearby = earlier.where(arrivals.span(ANSWER_PATIENCE, ANSWER_PATIENCE))
+            related = lookup_join(nearby, events.select(*key).distinct(), key, "left_semi")
+            events = union_all([events, related]).distinct()
+        entries = events.where(arrivals.span(earlier=ANSWER_PATIENCE)).drop("response_id").dropna()
+        answers = events.drop("listing_id").dropna()
         paired = first_match_within(
-            entries.drop("response_id").dropna().withColumnRenamed("at", "listed_at"),
-            answers.drop("listing_id").dropna().withColumnRenamed("at", "answered_at"),
+            entries.withColumnRenamed("fetched_at", "listed_at"),
+            answers.withColumnRenamed("fetched_at", "answered_at"),
             key,
             "listed_at",
             ["answered_at", "response_id"],

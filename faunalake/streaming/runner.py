@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faunalake.scratch import scratch_folder, short_lived_stages
 from faunalake.sources.tables import MAX_BYTES_PER_TRIGGER, stream_table
+from faunalake.streaming.tables import ResponseLedger
 
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,6 +49,10 @@ class StreamJob(ABC):
         """A table of the data folder as a stream."""
         return stream_table(self.spark, self.data_dir, table, self.max_bytes_per_batch)
 
+    def new_responses(self, batch: DataFrame, number: int) -> DataFrame:
+        """The responses of a micro-batch that this job has not had before, each once."""
+        return ResponseLedger(self.spark, f"{self.output}/seen").admit(batch, number)
+
     def start(self, **trigger) -> StreamingQuery:
         """Start with a trigger such as `processingTime="1 minute"`.
 

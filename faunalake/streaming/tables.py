@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from faunalake.functions.values import microseconds
 from faunalake.operators.frames import last_per_key, union_all
 from faunalake.operators.skew import lookup_join
-from faunalake.schemas import BOOLEAN, LONG, extended
-from faunalake.scratch import materialize
+from faunalake.schemas import BOOLEAN, INSTANT, LONG, extended, record
+from faunalake.scratch import materialize, materialize_measured
+from faunalake.session import run_concurrently
 from faunalake.sources.versioned import VersionedTable
 
 BATCHES_PER_FOLD = 64
@@ -20,12 +21,11 @@ BATCHES_PER_FOLD = 64
 class BatchLog(VersionedTable):
     """An append-only table that now and then folds its batches into one, to keep files few."""
 
-    def add(self, rows: DataFrame, number: int) -> DataFrame:
-        """Append the rows of a micro-batch. Returns them as stored."""
-        stored = self.append(rows.select(*self.schema.names), number)
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Append the rows of a micro-batch."""
+        self.append(rows.select(*self.schema.names), number)
         if (number + 1) % BATCHES_PER_FOLD == 0:
             self.replace(self.folded(before=number + 1), number)
-        return stored
 
     def folded(self, before: int | None = None) -> DataFrame:
         """The rows that stand for all batches so far."""
@@ -60,31 +60,61 @@ class KeyedTable(BatchLog):
         return changes.where("live").select(*self.schema.names)
 
 
-class ResponseLedger(BatchLog):
+class Arrivals:
+    """The distinct rows of a micro-batch, stored, and the crawls and times that they cover."""
+
+    def __init__(self, batch: DataFrame):
+        micros = F.unix_micros("fetched_at")
+        self.rows, found = materialize_measured(
+            batch.distinct(),
+            crawls=F.collect_set(F.col("crawl_date").cast("string")),
+            first=F.coalesce(F.min(micros), F.lit(0)),
+            last=F.coalesce(F.max(micros), F.lit(0)),
+        )
+        self.crawls = sorted(found["crawls"])
+        self._first, self._last = found["first"], found["last"]
+
+    def span(self, earlier: timedelta = timedelta(), later: timedelta = timedelta()) -> Column:
+        """A filter on `fetched_at` for those times, with margins. Scans skip files by it."""
+        bounds = self._first - microseconds(earlier), self._last + microseconds(later)
+        return F.col("fetched_at").between(*[F.timestamp_micros(F.lit(at)) for at in bounds])
+
+
+class CrawlLog:
+    """A `BatchLog` per crawl. A micro-batch touches only the crawls that its rows belong to."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self._log_of = lambda crawl: BatchLog(spark, f"{folder}/{crawl}", schema)
+
+    def earlier(self, crawls: Sequence[str], number: int) -> DataFrame | None:
+        """What the batches before `number` logged for some crawls, or None if nothing."""
+        logs = [log for log in map(self._log_of, crawls) if log.current(before=number)]
+        return union_all(log.read(before=number) for log in logs) if logs else None
+
+    def add(self, rows: DataFrame, crawls: Sequence[str], number: int) -> None:
+        """Log the rows of a micro-batch, which belong to `crawls`."""
+
+        def add_crawl(crawl: str) -> None:
+            self._log_of(crawl).add(rows.where(F.col("crawl_date") == crawl), number)
+
+        run_concurrently(rows.sparkSession, add_crawl, crawls)
+
+
+class ResponseLedger(CrawlLog):
     """Every response that a job has counted, so that a copy is recognised however late it comes.
 
     This memory grows with the archive, so it is kept in Parquet and not in the state store. A copy
-    has its original's `fetched_at`, so a batch looks only at the span of time that it covers.
+    has its original's crawl and `fetched_at`, so a batch reads only the stretch that it covers.
     """
 
-    def unseen(self, batch: DataFrame, number: int) -> DataFrame:
-        """The responses of a micro-batch that no earlier batch added, each once."""
-        if not self.current(before=number):
-            return batch.distinct()
-        arrived = materialize(batch.distinct())
-        seen = self.read(before=number).where(within_span(arrived, "fetched_at"))
-        return arrived.join(seen, ["response_id", "fetched_at"], "left_anti")
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, record(response_id=LONG, fetched_at=INSTANT))
 
     def admit(self, batch: DataFrame, number: int) -> DataFrame:
-        """Add the `unseen` responses of a micro-batch and return them as stored."""
-        return self.add(self.unseen(batch, number), number)
-
-
-def within_span(
-    rows: DataFrame, instant: str, earlier: timedelta = timedelta(), later: timedelta = timedelta()
-) -> Column:
-    """A filter for the times that `rows` cover, with margins. Parquet scans skip files by it."""
-    micros = F.unix_micros(instant)
-    span = rows.agg(F.min(micros) - microseconds(earlier), F.max(micros) + microseconds(later))
-    first, last = (F.timestamp_micros(F.lit(bound).cast(LONG)) for bound in span.first())
-    return F.col(instant).between(first, last)
+        """Record and return the responses of a micro-batch that no earlier one had, each once."""
+        arrivals = Arrivals(batch)
+        fresh, seen = arrivals.rows, self.earlier(arrivals.crawls, number)
+        if seen is not None:
+            fresh = materialize(fresh.join(seen.where(arrivals.span()), seen.columns, "left_anti"))
+        self.add(fresh, arrivals.crawls, number)
+        return fresh

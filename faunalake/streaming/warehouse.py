@@ -12,7 +12,6 @@ from faunalake.plans.staging import VIEWS
 from faunalake.schemas import (
     DOUBLE,
     INFO,
-    INSTANT,
     LONG,
     MOVES,
     NAME_COLUMNS,
@@ -23,13 +22,12 @@ from faunalake.schemas import (
     extended,
     record,
 )
-from faunalake.scratch import materialize
 from faunalake.session import run_concurrently
 from faunalake.sources.documents import with_documents, with_rejection, without_usable_bodies
 from faunalake.sources.tables import read_table
 from faunalake.sources.versioned import VersionedTable
 from faunalake.streaming.runner import StreamJob
-from faunalake.streaming.tables import BatchLog, ResponseLedger
+from faunalake.streaming.tables import BatchLog
 
 
 class ExtractTables(StreamJob):
@@ -37,11 +35,6 @@ class ExtractTables(StreamJob):
 
     QUARANTINE = extended(TABLES[RESPONSES], reason=TEXT, missing_keys=TEXT)
 
-    @cached_property
-    def ledger(self) -> ResponseLedger:
-        seen = record(response_id=LONG, fetched_at=INSTANT)
-        return ResponseLedger(self.spark, f"{self.output}/seen", seen)
-
     @cached_property
     def tables(self) -> dict[str, VersionedTable]:
         """The five tables and the `quarantine` of unusable responses."""
@@ -55,11 +48,10 @@ class ExtractTables(StreamJob):
         return without_usable_bodies(with_documents(self.source(RESPONSES)))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        fresh = materialize(self.ledger.unseen(batch, number))
+        fresh = self.new_responses(batch, number)
         rows = {name: flatten(fresh, name, keep=["response_id"]) for name in WAREHOUSE_TABLES}
         rows["quarantine"] = with_rejection(fresh.where("NOT usable")).select(self.QUARANTINE.names)
         run_concurrently(self.spark, lambda key: self.tables[key].append(rows[key], number), rows)
-        self.ledger.add(fresh, number)
 
     def result(self) -> DataFrame:
         names = {

@@ -70,7 +70,12 @@ def similar_by_brute_force(sets, threshold, min_size):
 
 @pytest.mark.parametrize(
     ("threshold", "min_size", "max_packed_size"),
-    [(Fraction(4, 5), 5, 1000), (Fraction(3, 5), 5, 35), (Fraction(1, 3), 1, 1000)],
+    [
+        (Fraction(4, 5), 5, 1000),
+        (Fraction(3, 5), 5, 35),
+        (Fraction(1, 3), 1, 1000),
+        (Fraction(2, 3), 2, 3),
+    ],
 )
 def test_similar_pairs(spark, varied_sets, threshold, min_size, max_packed_size):
     members = frame(spark, memberships(varied_sets), "owner string, item long")

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, batch sizes, stops and replays."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, time, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from faunalake.streaming import tables
 from faunalake.streaming.creatures import LatestCreatures, TypeDistribution
 from faunalake.streaming.monitoring import FailureBursts, FetchHealth, ListingToDetail
 from faunalake.streaming.warehouse import ExtractTables, StoredMovesView
-from tests.awkward_data import awkward_tables
+from tests.awkward_data import CRAWLS, awkward_tables
 from tests.support import assert_matches_sql, write_table
 
 JOBS = {
@@ -71,3 +72,20 @@ def runs(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_stream_matches_the_batch_answer(runs, name):
     runs[name].result()
+
+
+@pytest.mark.parametrize("name", ["stream_failure_bursts", "stream_listing_to_detail"])
+def test_narrow_batches_find_the_earlier_rows_that_they_need(spark, tmp_path, name):
+    """Each batch covers a few moments of one crawl, so most stored rows lie outside its span."""
+    start = datetime.combine(CRAWLS[0], time(23), timezone.utc)
+    spans = [(3600, 3600), (0, 0), (600, 3599), (3600.000001, 7200), (1, 300), (0, 1)]
+    for number, (first, last) in enumerate(spans):
+        for table, time_column in [(LISTINGS, 6), (RESPONSES, 7)]:
+            rows = [
+                row
+                for row in ROWS[table]
+                if first <= (row[time_column] - start).total_seconds() <= last
+            ]
+            write_table(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, rows)
+        result = JOBS[name](spark, str(tmp_path), f"{tmp_path}/output").catch_up()
+        assert_matches_sql(result, tmp_path, load_sql(name))
