@@ -98,7 +98,7 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer the six dashboard questions from the warehouse."""
     warehouse = _warehouse(spark, options)
     tables = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
-    return answer_questions(lambda view: VIEWS[view].over(tables))
+    return answer_questions(lambda view: VIEWS[view].unordered(tables))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -26,9 +26,10 @@ def value_runs(
     the values, `started_at`, `next_started_at` (null for the last run) and `n_events`.
     """
     pieces = materialize(_runs_within_slices(events, key, order, values))
-    runs = pieces.join(_slices_in_context(pieces, key), [key, "slice"]).where(
-        (F.col("piece") > 1) | ~F.col("continues")
-    )
+    # Every piece starts a run, except a slice's first one if it continues the slice before.
+    in_context = pieces.join(_slices_in_context(pieces, key), [key, "slice"])
+    runs = in_context.where((F.col("piece") > 1) | ~F.col("continues"))
+    # A run ends at the next piece of its slice, else at a later slice's first run, else last.
     end_row = F.coalesce(F.col("rows_before") + F.col("end.row"), "later.row", F.col("n_all") + 1)
     return runs.select(
         key,

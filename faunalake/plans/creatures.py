@@ -36,7 +36,8 @@ def creature_sizes(info: DataFrame) -> DataFrame:
 
 def creature_measures(info: DataFrame) -> DataFrame:
     """`creature_sizes` in long form, `creature_id, measure, amount`, without unknown amounts."""
-    long_form = creature_sizes(info).unpivot("creature_id", list(MEASURES), "measure", "amount")
+    amounts = F.explode(F.map_from_arrays(F.lit(list(MEASURES)), F.array(*MEASURES)))
+    long_form = creature_sizes(info).select("creature_id", amounts.alias("measure", "amount"))
     return long_form.where(F.col("amount").isNotNull())
 
 

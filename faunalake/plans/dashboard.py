@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.operators.frames import union_labelled
-from faunalake.plans.staging import read_view
+from faunalake.plans.staging import read_rows
 
 
 def creatures_per(view: DataFrame, label: str) -> DataFrame:
@@ -55,34 +55,34 @@ def answer_questions(view: Callable[[str], DataFrame]) -> DataFrame:
 
 def dashboard_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all six questions in one report."""
-    return answer_questions(partial(read_view, spark, data_dir))
+    return answer_questions(partial(read_rows, spark, data_dir))
 
 
 def count_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many creatures are in each generation?"""
-    return creatures_per(read_view(spark, data_dir, "stg_generations"), "creature_generation")
+    return creatures_per(read_rows(spark, data_dir, "stg_generations"), "creature_generation")
 
 
 def count_by_habitat(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many creatures live in each habitat?"""
-    return creatures_per(read_view(spark, data_dir, "stg_habitats"), "creature_habitat")
+    return creatures_per(read_rows(spark, data_dir, "stg_habitats"), "creature_habitat")
 
 
 def type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How are creatures distributed over types? One with two types counts in both."""
-    return with_share(creatures_per(read_view(spark, data_dir, "stg_types"), "creature_types"))
+    return with_share(creatures_per(read_rows(spark, data_dir, "stg_types"), "creature_types"))
 
 
 def moves_per_creature(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many moves with an accuracy does each creature learn?"""
-    return move_counts(read_view(spark, data_dir, "stg_moves"))
+    return move_counts(read_rows(spark, data_dir, "stg_moves"))
 
 
 def tallest_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which creatures are the tallest? All ties are kept."""
-    return record_holders(read_view(spark, data_dir, "stg_physical_stats"), "creature_height")
+    return record_holders(read_rows(spark, data_dir, "stg_physical_stats"), "creature_height")
 
 
 def heaviest_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which creatures are the heaviest? All ties are kept."""
-    return record_holders(read_view(spark, data_dir, "stg_physical_stats"), "creature_weight")
+    return record_holders(read_rows(spark, data_dir, "stg_physical_stats"), "creature_weight")

@@ -39,8 +39,8 @@ def move_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(accuracy).alias("max_accuracy"),
     )
     # A minimum of text would turn the large aggregation above from hashing into sorting.
-    names = moves.select("move_id", "move_name").distinct().groupBy("move_id")
-    return per_move.join(names.agg(F.min("move_name").alias("move_name")), "move_id").select(
+    names = moves.groupBy("move_id").agg(F.min("move_name").alias("move_name"))
+    return per_move.join(names, "move_id").select(
         "move_id",
         "move_name",
         "n_learners",

@@ -103,8 +103,12 @@ VIEWS = {
 
 def read_view(spark: SparkSession, data_dir: str, name: str, preview: bool = False) -> DataFrame:
     """One of the `VIEWS` over the tables of a data folder, in full or as its first 100 rows."""
-    view = VIEWS[name]
-    return view.over({table: read_table(spark, data_dir, table) for table in view.sources}, preview)
+    return VIEWS[name].over(_sources_of(spark, data_dir, name), preview)
+
+
+def read_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A full view in no order. An aggregate over it can absorb the view's removal of repeats."""
+    return VIEWS[name].unordered(_sources_of(spark, data_dir, name))
 
 
 def stg_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +144,7 @@ def stg_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stg_moves_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 rows of `stg_moves`, found as a top-k without sorting the view."""
     return read_view(spark, data_dir, "stg_moves", preview=True)
+
+
+def _sources_of(spark: SparkSession, data_dir: str, name: str) -> dict[str, DataFrame]:
+    return {table: read_table(spark, data_dir, table) for table in VIEWS[name].sources}

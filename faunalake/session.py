@@ -13,6 +13,7 @@ Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON bodies compress tenfold, so a few megabytes of Parquet are worth several tasks.

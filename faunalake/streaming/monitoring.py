@@ -131,14 +131,15 @@ class ListingToDetail(StreamJob):
         return union_all([entries, answers])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        key, arrivals = ["crawl_date", "url"], Arrivals(batch)
-        self.events.add(arrivals.rows, arrivals.crawls, number)
-        events, earlier = arrivals.rows, self.events.earlier(arrivals.crawls, number)
-        if earlier is not None:
-            nearby = earlier.where(arrivals.span(ANSWER_PATIENCE, ANSWER_PATIENCE))
+        key, arrivals = ["crawl_date", "url"], Arrivals(batch, number)
+        self.events.add(arrivals, arrivals.rows)
+        events, nearby = arrivals.rows, self.events.around(arrivals, margin=ANSWER_PATIENCE)
+        if nearby is not None:
             related = lookup_join(nearby, events.select(*key).distinct(), key, "left_semi")
             events = union_all([events, related]).distinct()
-        entries = events.where(arrivals.span(earlier=ANSWER_PATIENCE)).drop("response_id").dropna()
+        # Entries listed after the batch's last event cannot be answered by it.
+        affected = F.unix_micros("fetched_at") <= arrivals.last_micros
+        entries = events.where(affected).drop("response_id").dropna()
         answers = events.drop("listing_id").dropna()
         paired = first_match_within(
             entries.withColumnRenamed("fetched_at", "listed_at"),

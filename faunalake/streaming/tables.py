@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faunalake.functions.values import microseconds
 from faunalake.operators.frames import last_per_key, union_all
 from faunalake.operators.skew import lookup_join
-from faunalake.schemas import BOOLEAN, INSTANT, LONG, extended, record
+from faunalake.schemas import BOOLEAN, LONG, extended, record
 from faunalake.scratch import materialize, materialize_measured
 from faunalake.session import run_concurrently
 from faunalake.sources.versioned import VersionedTable
@@ -61,10 +61,11 @@ class KeyedTable(BatchLog):
 
 
 class Arrivals:
-    """The distinct rows of a micro-batch, stored, and the crawls and times that they cover."""
+    """The distinct rows of a micro-batch, stored, with the crawls and the times that they cover."""
 
-    def __init__(self, batch: DataFrame):
+    def __init__(self, batch: DataFrame, number: int):
         micros = F.unix_micros("fetched_at")
+        self.number = number
         self.rows, found = materialize_measured(
             batch.distinct(),
             crawls=F.collect_set(F.col("crawl_date").cast("string")),
@@ -72,32 +73,40 @@ class Arrivals:
             last=F.coalesce(F.max(micros), F.lit(0)),
         )
         self.crawls = sorted(found["crawls"])
-        self._first, self._last = found["first"], found["last"]
-
-    def span(self, earlier: timedelta = timedelta(), later: timedelta = timedelta()) -> Column:
-        """A filter on `fetched_at` for those times, with margins. Scans skip files by it."""
-        bounds = self._first - microseconds(earlier), self._last + microseconds(later)
-        return F.col("fetched_at").between(*[F.timestamp_micros(F.lit(at)) for at in bounds])
+        self.first_micros, self.last_micros = found["first"], found["last"]
 
 
 class CrawlLog:
-    """A `BatchLog` per crawl. A micro-batch touches only the crawls that its rows belong to."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self._log_of = lambda crawl: BatchLog(spark, f"{folder}/{crawl}", schema)
+    """A `BatchLog` per crawl. A micro-batch touches only the crawls that its rows belong to.
 
-    def earlier(self, crawls: Sequence[str], number: int) -> DataFrame | None:
-        """What the batches before `number` logged for some crawls, or None if nothing."""
-        logs = [log for log in map(self._log_of, crawls) if log.current(before=number)]
-        return union_all(log.read(before=number) for log in logs) if logs else None
+    Times are logged as numbers too, since scans cannot skip files by Spark's default timestamps.
+    """
 
-    def add(self, rows: DataFrame, crawls: Sequence[str], number: int) -> None:
-        """Log the rows of a micro-batch, which belong to `crawls`."""
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self.spark = spark
+        self.folder = folder
+        self.schema = extended(schema, micros=LONG)
+
+    def around(self, arrivals: Arrivals, margin: timedelta = timedelta()) -> DataFrame | None:
+        """What earlier batches logged for the same crawls and times, or None for new crawls."""
+        number, extra = arrivals.number, microseconds(margin)
+        logs = [log for log in map(self._log, arrivals.crawls) if log.current(before=number)]
+        if not logs:
+            return None
+        near = F.col("micros").between(arrivals.first_micros - extra, arrivals.last_micros + extra)
+        return union_all(log.read(before=number) for log in logs).where(near).drop("micros")
+
+    def add(self, arrivals: Arrivals, rows: DataFrame) -> None:
+        """Log some or all rows of a micro-batch."""
+        timed = rows.withColumn("micros", F.unix_micros("fetched_at"))
 
         def add_crawl(crawl: str) -> None:
-            self._log_of(crawl).add(rows.where(F.col("crawl_date") == crawl), number)
+            self._log(crawl).add(timed.where(F.col("crawl_date") == crawl), arrivals.number)
+
+        run_concurrently(self.spark, add_crawl, arrivals.crawls)
 
-        run_concurrently(rows.sparkSession, add_crawl, crawls)
+    def _log(self, crawl: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{crawl}", self.schema)
 
 
 class ResponseLedger(CrawlLog):
@@ -108,13 +117,13 @@ class ResponseLedger(CrawlLog):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, record(response_id=LONG, fetched_at=INSTANT))
+        super().__init__(spark, folder, record(response_id=LONG))
 
     def admit(self, batch: DataFrame, number: int) -> DataFrame:
         """Record and return the responses of a micro-batch that no earlier one had, each once."""
-        arrivals = Arrivals(batch)
-        fresh, seen = arrivals.rows, self.earlier(arrivals.crawls, number)
+        arrivals = Arrivals(batch, number)
+        fresh, seen = arrivals.rows, self.around(arrivals)
         if seen is not None:
-            fresh = materialize(fresh.join(seen.where(arrivals.span()), seen.columns, "left_anti"))
-        self.add(fresh, arrivals.crawls, number)
+            fresh = materialize(fresh.join(seen, "response_id", "left_anti"))
+        self.add(arrivals, fresh)
         return fresh

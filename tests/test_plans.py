@@ -5,10 +5,13 @@ import re
 import pytest
 
 from faunalake.catalog import find_queries
+from faunalake.jobs.publish import publish
+from faunalake.plans.dashboard import answer_questions
 from faunalake.plans.extraction import FLATTENINGS, flatten
 from faunalake.schemas import RESPONSES
 from faunalake.sources.documents import usable_documents
 from faunalake.sources.tables import read_table
+from faunalake.sources.warehouse import Warehouse
 from tests.support import plan_of, write_data_dir
 
 QUERIES = find_queries()
@@ -40,8 +43,16 @@ def test_a_preview_is_a_top_k_and_reads_only_its_columns(spark, sample_dir):
     assert "IsNotNull(move_accuracy)" in plan
 
 
-def test_the_dashboard_does_not_pay_for_the_order_of_its_views(spark, sample_dir):
-    assert "rangepartitioning" not in plan_of(QUERIES["dashboard_answers"](spark, sample_dir))
+def test_the_dashboard_does_not_pay_for_the_order_of_published_views(spark, sample_dir):
+    warehouse = Warehouse.scratch(spark)
+    warehouse.register_sources(sample_dir)
+    publish(warehouse, preview=False)
+    assert "rangepartitioning" not in plan_of(answer_questions(warehouse.read))
+
+
+def test_only_the_tallest_creatures_are_shuffled(spark, sample_dir):
+    plan = plan_of(QUERIES["tallest_creatures"](spark, sample_dir))
+    assert plan.count("hashpartitioning") == 1 and "weight" not in plan
 
 
 @pytest.mark.parametrize(
