@@ -23,7 +23,7 @@ TRACKED_FIELDS = ("name", "height", "weight")
 def import_dump(spark: SparkSession, dump: str, archive: str) -> None:
     """Add the sound lines of a folder of JSON-lines files to the data folder `archive`.
 
-    Broken lines go to its `rejected_lines`.
+    Broken lines go to its `rejected_lines`. Importing a dump twice only adds copies.
     """
     lines = read_dump(spark, dump)
     rejected_lines(spark, archive).append(lines.where("NOT sound").select("file", "line"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faunalake.operators.frames import last_per_key
+from faunalake.operators.frames import last_per_key, union_all
 from faunalake.schemas import (
     BOOLEAN,
     DATE,
@@ -33,7 +33,7 @@ def crawl_to_archive(api: Api, archive: str) -> DataFrame:
     """
     pages = materialize(api.listing_pages())
     entries = materialize(_one_entry_per_url(pages))
-    responses = materialize(entries.join(api.fetch(entries.select(*_KEY)), _KEY))
+    responses = materialize(api.fetch(entries))
     # Pages go last, because a crawl's pages are what makes later jobs pick it up.
     append_to_archive(responses.select(*TABLES[RESPONSES].names), archive, RESPONSES)
     append_to_archive(pages, archive, LISTINGS)
@@ -81,11 +81,12 @@ class ResumableCrawl:
 
     @short_lived_stages()
     def run(self, api: Api, instalments: int = 1) -> None:
-        """Request the listed urls that have no stored document. The listing is read only once.
+        """Request the listed urls that have no stored document.
 
-        The work is stored in `instalments` parts, and a stop loses only the part under way.
+        The listing is read until it has given urls, and not again after that. The work is stored
+        in `instalments` parts, and a stop loses only the part under way.
         """
-        if not self.urls.versions():
+        if self.urls.read().isEmpty():
             self.urls.replace(_one_entry_per_url(api.listing_pages()))
         restarted = F.lit(bool(self.progress.versions()))
         pending = self.urls.read().join(self.documents(), _KEY, "left_anti")
@@ -102,8 +103,9 @@ class ResumableCrawl:
         restarted = F.col("restarted")
         outcome = F.when(restarted, "resumed").otherwise("kept")
         stored = F.max(F.when(F.col("response_id").isNotNull(), outcome))
+        untried = self.urls.read().withColumns({"attempts": F.lit(0), "restarted": F.lit(False)})
         return (
-            self.progress.read()
+            union_all([untried, self.progress.read()])
             .groupBy("url")
             .agg(
                 F.coalesce(stored, F.lit("missing")).alias("outcome"),

@@ -35,7 +35,8 @@ class Api(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Request each distinct `crawl_date, url` until any status comes back.
 
-        Adds `attempts` and the `ANSWER_COLUMNS`. Status and body are null if none got through.
+        Keeps all columns and adds `attempts` and the `ANSWER_COLUMNS`. Status and body are null if
+        no attempt got through.
         """
 
     def fetch_usable(self, requests: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ class ReplayedApi:
         needed = F.coalesce(F.array_size(earlier), F.lit(0)) + 1
         reached = F.col("status").isNotNull() & (needed <= self.policy.max_attempts)
         return joined.withColumn("attempts", F.when(reached, needed)).select(
-            *_KEY,
+            *requests.columns,
             F.coalesce("attempts", F.lit(self.policy.max_attempts)).alias("attempts"),
             *[F.when(F.col("attempts").isNotNull(), F.col(c)).alias(c) for c in ANSWER_COLUMNS],
         )

@@ -135,6 +135,13 @@ def test_a_restarted_crawl_requests_only_what_it_lacks(spark, tmp_path):
     )
 
 
+def test_a_crawl_that_found_the_service_down_reads_the_listing_again(spark, tmp_path):
+    crawl = ResumableCrawl(spark, str(tmp_path))
+    crawl.run(live_api(spark, {}))
+    crawl.run(live_api(spark, site()))
+    assert_rows(crawl.outcomes().groupBy("outcome").count(), [("resumed", 14), ("missing", 1)])
+
+
 def test_strict_extraction_tolerates_only_refused_documents_other_than_moves(spark, tmp_path):
     def with_answer(resource, status, body):
         rows = archived_responses()

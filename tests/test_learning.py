@@ -176,11 +176,17 @@ def test_one_remote_profile_among_many_is_not_missed_by_the_sample(spark, tmp_pa
     assert Counter(clusters.values())[clusters[20_000]] == 1
 
 
-def test_look_alikes_are_the_nearest_profiles(spark, sample_dir):
-    profiles = profiles_of(sample_dir)
+def test_clusters_of_profiles_with_gaps_and_repeats(spark, awkward_dir, tmp_path):
+    check_clusters(spark, awkward_dir, str(tmp_path))
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_look_alikes_are_the_nearest_profiles(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    profiles = profiles_of(data_dir)
     points = np.array(list(profiles.values()))
     fifth = {id: np.sort(np.linalg.norm(points - own, axis=1))[5] for id, own in profiles.items()}
-    rows = as_rows(approx_nearest_by_stats(spark, sample_dir))
+    rows = as_rows(approx_nearest_by_stats(spark, data_dir))
     assert len(rows) == 5 * len(profiles)
     assert np.mean([distance <= fifth[id] for id, _, _, distance in rows]) >= 0.9
 
