@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from faunalake.crosscheck import load_sql
-from faunalake.schemas import INFO, LISTINGS, MOVES, RESPONSES
+from faunalake.schemas import INFO, LISTINGS, MOVES, RESPONSES, TABLES
 from faunalake.streaming import tables
 from faunalake.streaming.creatures import LatestCreatures, TypeDistribution
 from faunalake.streaming.monitoring import FailureBursts, FetchHealth, ListingToDetail
@@ -56,36 +56,41 @@ def run_with_disturbances(spark, name, folder):
     assert len(list(folder.glob("output/checkpoint/commits/[0-9]*"))) == 5
 
 
-@pytest.fixture(scope="module")
-def runs(spark, tmp_path_factory):
-    """All jobs side by side, with their tables folded so often that it happens mid-run."""
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
-        patch.setattr(tables, "BATCHES_PER_FOLD", 2)
-        yield {
-            name: pool.submit(
-                run_with_disturbances, spark.newSession(), name, tmp_path_factory.mktemp(name)
-            )
-            for name in JOBS
-        }
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_stream_matches_the_batch_answer(runs, name):
-    runs[name].result()
-
-
-@pytest.mark.parametrize("name", ["stream_failure_bursts", "stream_listing_to_detail"])
-def test_narrow_batches_find_the_earlier_rows_that_they_need(spark, tmp_path, name):
+def run_in_narrow_batches(spark, name, folder):
     """Each batch covers a few moments of one crawl, so most stored rows lie outside its span."""
     start = datetime.combine(CRAWLS[0], time(23), timezone.utc)
     spans = [(3600, 3600), (0, 0), (600, 3599), (3600.000001, 7200), (1, 300), (0, 1)]
     for number, (first, last) in enumerate(spans):
-        for table, time_column in [(LISTINGS, 6), (RESPONSES, 7)]:
+        for table in (LISTINGS, RESPONSES):
+            fetched_at = TABLES[table].names.index("fetched_at")
             rows = [
                 row
                 for row in ROWS[table]
-                if first <= (row[time_column] - start).total_seconds() <= last
+                if first <= (row[fetched_at] - start).total_seconds() <= last
             ]
-            write_table(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, rows)
-        result = JOBS[name](spark, str(tmp_path), f"{tmp_path}/output").catch_up()
-        assert_matches_sql(result, tmp_path, load_sql(name))
+            write_table(folder / f"{table}.parquet" / f"{number}.parquet", table, rows)
+        result = JOBS[name](spark, str(folder), f"{folder}/output").catch_up()
+        assert_matches_sql(result, folder, load_sql(name))
+
+
+SCENARIOS = [
+    (run_in_narrow_batches, "stream_failure_bursts"),
+    (run_in_narrow_batches, "stream_listing_to_detail"),
+    *[(run_with_disturbances, name) for name in JOBS],
+]
+
+
+@pytest.fixture(scope="module")
+def runs(spark, tmp_path_factory):
+    """All scenarios side by side, with tables folded so often that it happens mid-run."""
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
+        patch.setattr(tables, "BATCHES_PER_FOLD", 2)
+        yield {
+            (run, name): pool.submit(run, spark.newSession(), name, tmp_path_factory.mktemp(name))
+            for run, name in SCENARIOS
+        }
+
+
+@pytest.mark.parametrize(("run", "name"), SCENARIOS)
+def test_stream_matches_the_batch_answer(runs, run, name):
+    runs[run, name].result()
