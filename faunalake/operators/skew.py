@@ -5,6 +5,7 @@ after it reuses its partitioning, and if the hot key is large in bytes and not j
 joins here are for the other cases.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,12 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """`lookup` stored and measured, and marked for a broadcast if it is small enough for one."""
+    lookup, small = _measured(lookup)
+    return F.broadcast(lookup) if small else lookup
+
+
 def lookup_join(
     skewed: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -28,8 +35,8 @@ def lookup_join(
     The lookup is stored and measured first. If it is small it is broadcast and `skewed` is not
     shuffled at all. Otherwise this is a `salted_join`.
     """
-    lookup, found = materialize_measured(lookup, n=F.count("*"))
-    if found["n"] <= MAX_BROADCAST_ROWS and stored_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    lookup, small = _measured(lookup)
+    if small:
         return skewed.join(F.broadcast(lookup), list(keys), how)
     return salted_join(skewed, lookup, keys, how)
 
@@ -56,10 +63,16 @@ def salted_join(
         .limit(MAX_HOT_KEYS)
     )
     pieces = F.least(F.coalesce("_pieces", F.lit(1)), F.lit(MAX_PIECES))
+    hashable = [name for name, kind in skewed.dtypes if not re.search(r"map<|variant\b(?!:)", kind)]
     dealt = skewed.join(hot, keys, "left").select(
-        *skewed.columns, F.pmod(F.xxhash64(*skewed.columns), pieces).alias("_piece")
+        *skewed.columns, F.pmod(F.xxhash64(*hashable), pieces).alias("_piece")
     )
     repeated = other.join(hot, keys, "left").select(
         *other.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
     )
     return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
+
+
+def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    lookup, found = materialize_measured(lookup, n=F.count("*"))
+    return lookup, found["n"] <= MAX_BROADCAST_ROWS and stored_bytes(lookup) <= MAX_BROADCAST_BYTES

@@ -18,11 +18,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                source = path / "**" / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(source)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "**" / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(source)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
