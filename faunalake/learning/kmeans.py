@@ -1,8 +1,8 @@
 """K-means whose result does not depend on how the data happens to be partitioned.
 
-Starting centres come from a small sample that is drawn by hash and favours remote points (Bachem,
-Lucic and Krause, "Scalable k-means clustering via lightweight coresets"). Lloyd's iterations then
-run on all points, each as one aggregation.
+Candidates are drawn from all points by hash, favouring those far from earlier ones (Bahmani et al.,
+"Scalable k-means++"). The means and sizes of their cells sum up every point and give the starting
+centres. Lloyd's iterations then run on all points, each as one aggregation, until they settle.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunalake.functions.values import uniform_hash
+from faunalake.functions.values import bind, uniform_hash
 
-SAMPLE_SIZE = 4_000
+SEEDING_ROUNDS = 3
+CANDIDATES_PER_ROUND_AND_CLUSTER = 6
 N_STARTS = 12
-MAX_ITERATIONS = 50
 # Iterations end once no more than this share of the points would change cluster.
 SETTLED_SHARE = 0.005
 
@@ -27,9 +27,14 @@ def kmeans(points: DataFrame, axes: Sequence[str], k: int) -> tuple[DataFrame, n
     """
     centres = _starting_centres(points, axes, k)
     means, _ = _lloyd_step(points, axes, centres, centres)
-    for _ in range(MAX_ITERATIONS):
+    while True:
+        if len(means) < len(centres):
+            # The emptied clusters start anew at points far from all other means.
+            centres = np.vstack([means, _draw(points, axes, means, len(centres) - len(means))])
+            means, _ = _lloyd_step(points, axes, centres, centres)
+            continue
         next_means, moved = _lloyd_step(points, axes, means, centres)
-        if moved <= SETTLED_SHARE or len(next_means) < len(means):
+        if moved <= SETTLED_SHARE:
             break
         centres, means = means, next_means
     clustered = points.withColumn("cluster_no", _nearest(axes, centres))
@@ -55,53 +60,53 @@ def _lloyd_step(
 
 
 def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> Column:
-    def to(centre: list[float]) -> str:
-        return " + ".join(f"(`{a}` - {c!r}D) * (`{a}` - {c!r}D)" for a, c in zip(axes, centre))
-
-    return F.expr(f"array({', '.join(map(to, centres.tolist()))})").cast("array<double>")
+    terms = " + ".join(f"(`{a}` - c[{n}]) * (`{a}` - c[{n}])" for n, a in enumerate(axes))
+    listed = f"from_json('{centres.tolist()}', 'array<array<double>>')"
+    return F.expr(f"transform({listed}, c -> {terms})")
 
 
 def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _squared_distances(axes, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    place = bind(_squared_distances(axes, centres), lambda d: F.array_position(d, F.array_min(d)))
+    return (place - 1).cast("int")
+
+
+def _draw(points: DataFrame, axes: Sequence[str], chosen: np.ndarray, n: int) -> np.ndarray:
+    """Up to `n` new points, each with odds that follow its squared distance from the `chosen`."""
+    remoteness = F.coalesce(F.array_min(_squared_distances(axes, chosen)), F.lit(1.0))
+    priority = F.col("count") * remoteness / uniform_hash(F.lit(len(chosen)), *axes)
+    ranked = points.groupBy(*axes).count().select(priority.alias("priority"), *axes)
+    drawn = [row[1:] for row in ranked.orderBy(F.desc("priority"), *axes).take(n) if row.priority]
+    return np.array(drawn, np.float64).reshape(-1, len(axes))
 
 
 def _starting_centres(points: DataFrame, axes: Sequence[str], k: int) -> np.ndarray:
-    *mean, variance = points.agg(*map(F.mean, axes), sum(map(F.var_pop, axes))).first()
-    if variance is None:
-        return np.empty((0, len(axes)))
-    # Single precision hides the last digits, in which the order of summing could show.
-    remoteness = _squared_distances(axes, np.array([mean]))[0] / float(np.float32(variance) or 1)
-    priority = F.col("count") * (1 + remoteness) / uniform_hash(*axes)
-    drawn = np.array(
-        points.groupBy(*axes)
-        .count()
-        .select(priority.alias("priority"), "count", remoteness, *axes)
-        .orderBy(F.desc("priority"), *axes)
-        .take(SAMPLE_SIZE),
-        np.float64,
-    )
-    cutoff = drawn[-1, 0] if len(drawn) == SAMPLE_SIZE else 0
-    weights = np.maximum(drawn[:, 1], cutoff / (1 + drawn[:, 2]))
-    fits = [_fit_sample(drawn[:, 3:], weights, k, seed) for seed in range(N_STARTS)]
+    candidates = np.empty((0, len(axes)))
+    for _ in range(SEEDING_ROUNDS):
+        more = _draw(points, axes, candidates, CANDIDATES_PER_ROUND_AND_CLUSTER * k)
+        candidates = np.vstack([candidates, more])
+    if not len(candidates):
+        return candidates
+    by_cell = points.groupBy(_nearest(axes, candidates).alias("cell"))
+    cells = np.array(sorted(by_cell.agg(F.count("*"), *map(F.mean, axes)).collect()), np.float64)
+    fits = [_fit_cells(cells[:, 2:], cells[:, 1], k, seed) for seed in range(N_STARTS)]
     return min(fits, key=lambda fit: fit[0])[1]
 
 
-def _fit_sample(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple:
+def _fit_cells(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple:
     """The cost and the centres of one weighted k-means++ run. Every centre keeps some point."""
 
     def distances_to(centres: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.square(sample - centre).sum(axis=1) for centre in centres])
+        return np.column_stack([np.square(cells - centre).sum(axis=1) for centre in centres])
 
     random = np.random.default_rng(seed)
-    centres, odds = np.empty((0, sample.shape[1])), weights
+    centres, odds = np.empty((0, cells.shape[1])), weights
     while len(centres) < k and odds.any():
-        centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
+        centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
         odds = weights * distances_to(centres).min(axis=1)
 
     nearest = distances_to(centres).argmin(axis=1)
-    for _ in range(MAX_ITERATIONS):
-        sums = np.column_stack([np.bincount(nearest, weights * axis) for axis in sample.T])
+    while True:
+        sums = np.column_stack([np.bincount(nearest, weights * axis) for axis in cells.T])
         means = sums / np.bincount(nearest, weights)[:, None]
         nearer = distances_to(means).argmin(axis=1)
         if len(np.unique(nearer)) < len(centres):

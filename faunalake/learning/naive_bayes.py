@@ -1,17 +1,15 @@
-"""Naive Bayes over sparse tokens, with the model kept as a table.
+"""Naive Bayes over sparse tokens, with the model kept as rows of token, label and weight.
 
-The number of tokens grows with the catalogue, so the model is joined to the data and never
+Tokens and labels can both grow with the catalogue, so the model is joined to the data and never
 collected. Weights are whole numbers, which makes their sums the same in any order.
 """
 
-from math import log
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunalake.operators.skew import lookup_join
+from faunalake.scratch import materialize_measured
 
-MAX_CLASSES = 500
 # Each token starts with this many imaginary examples, split between the classes like the real ones.
 SMOOTHING = 8.0
 
@@ -22,41 +20,44 @@ def classify(tokens: DataFrame, labels: DataFrame) -> DataFrame:
     """`id, predicted` for every id of `tokens`, learnt from the ids that have `labels`.
 
     `tokens` has distinct rows `id, token` and is read twice. `labels` has one `id, label` per id.
-    Without labels every prediction is null.
+    Ties go to the first label in order. Without labels every prediction is null.
     """
     tokens, labels = tokens.toDF("id", "token"), labels.toDF("id", "label")
-    sizes = dict(labels.groupBy("label").count().take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"the labels have more than {MAX_CLASSES} classes")
-    if not sizes:
+    sizes, found = materialize_measured(
+        labels.groupBy("label").agg(F.count("*").alias("size")),
+        total=F.sum("size"),
+        greatest=F.max("size"),
+        commonest=F.min_by("label", F.struct(-F.col("size"), "label")),
+    )
+    if not found["total"]:
         return tokens.select("id", F.lit(None).cast("string").alias("predicted")).distinct()
-    classes = sorted(sizes)
-    priors = [sizes[name] / sum(sizes.values()) for name in classes]
-
-    # A token's weight for a class is the log of how much likelier it makes that class.
-    counts = F.array(*[F.count_if(F.col("label") == name) for name in classes])
-    weights = F.zip_with(
-        "counts",
-        F.lit(priors),
-        lambda count, prior: (
-            F.log((count / prior + SMOOTHING) / (F.col("n") + SMOOTHING)) * _FIXED_POINT
-        ).cast("long"),
+
+    # A weight says how much a token favours a label over those that it was never seen with.
+    prior = F.col("size") / found["total"]
+    evidence = F.struct(
+        "label",
+        _fixed_log(prior).alias("prior"),
+        _fixed_log(1 + F.col("count") / (prior * SMOOTHING)).alias("weight"),
     )
-    model = (
-        tokens.join(labels, "id")
-        .groupBy("token")
-        .agg(F.count("*").alias("n"), counts.alias("counts"))
-        .select("token", weights.alias("weights"))
+    seen = tokens.join(labels, "id").groupBy("token", "label").count().join(sizes, "label")
+    model = seen.select("token", evidence.alias("evidence"))
+
+    # Of the labels that none of an id's tokens speaks for, only the commonest can win.
+    default = F.struct(
+        F.lit(found["commonest"]).alias("label"),
+        _fixed_log(F.lit(found["greatest"]) / found["total"]).alias("prior"),
+        F.lit(0).cast("long").alias("weight"),
     )
-
-    scores = [
-        F.coalesce(F.sum(F.col("weights")[index]), F.lit(0)) + int(log(prior) * _FIXED_POINT)
-        for index, prior in enumerate(priors)
-    ]
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
     return (
-        lookup_join(tokens, model, ["token"], "left")
+        lookup_join(tokens, model, ["token"])
+        .select("id", "evidence")
+        .union(tokens.select("id", default))
+        .groupBy("id", F.col("evidence.label").alias("label"))
+        .agg((F.max("evidence.prior") + F.sum("evidence.weight")).alias("score"))
         .groupBy("id")
-        .agg(F.array(*scores).alias("scores"))
-        .select("id", F.element_at(F.lit(classes), best).alias("predicted"))
+        .agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted"))
     )
+
+
+def _fixed_log(value: Column) -> Column:
+    return (F.log(value) * _FIXED_POINT).cast("long")

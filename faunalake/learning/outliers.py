@@ -2,13 +2,13 @@
 
 Each check turns records into readings on a scale where a type's normal creatures lie close
 together. A reading's score is its distance from the type's median in robust standard deviations,
-which the errors themselves cannot inflate.
+which the errors themselves cannot inflate. The fewer creatures a type has, the more its norms lean
+on those of the whole catalogue, by which creatures without a type are judged too.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faunalake.learning.growth import power_laws
 from faunalake.operators.frames import first_per_key, union_all
 from faunalake.operators.ranking import exact_percentiles
 from faunalake.operators.skew import lookup_join
@@ -24,26 +24,28 @@ from faunalake.scratch import materialize
 from faunalake.sources.tables import read_warehouse_tables
 
 FLAG_ABOVE_SCORE = 4.5
-MIN_READINGS = 20
+# With this many readings, a type's own norm counts as much as the catalogue's.
+HALF_TRUST_READINGS = 8
 
 # Readings are logarithms in steps of a hundredth, so that their quartiles come from a histogram.
 _STEPS_PER_LOG = 100
 _MIN_SPREAD = 0.1 * _STEPS_PER_LOG
 _DEVIATIONS_BETWEEN_QUARTILES = 1.349
 _RECORD = ["creature_id", "attribute", "value"]
+_CATALOGUE = "all"
 
 
 def flag_implausible_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heights, weights, stats and movesets that are impossible or far from normal for the type.
 
     Returns `creature_id, attribute, value, expected, score, reason`. Weight is judged against the
-    type's power law for the record's height, which exposes wrong units. A moveset is judged by its
-    size, `n_moves`, and by `move_fit`, the mean percentage of its moves' learners that share the
-    creature's type. A creature is judged by whichever of its types explains a value best. Values of
-    0 or less are always flagged.
+    type's power law for the record's height, which exposes wrong units, or without a height
+    against all weights. A moveset is judged by its size, `n_moves`, and by `move_fit`, the mean
+    percentage of its moves' learners that share the creature's type. A creature is judged by
+    whichever of its types explains a value best. Values of 0 or less are always flagged.
     """
-    readings = materialize(_readings(read_warehouse_tables(spark, data_dir)))
-    scored = _scored(readings.dropna())
+    readings = _readings(read_warehouse_tables(spark, data_dir))
+    scored = _scored(readings.where(F.col("value") > 0))
     is_far = F.col("score") > FLAG_ABOVE_SCORE
     suspects = lookup_join(scored, scored.where(is_far).select(_RECORD).distinct(), _RECORD)
     direction = F.when(F.col("value") > F.col("expected"), "too_high").otherwise("too_low")
@@ -58,26 +60,58 @@ def flag_implausible_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(readings: DataFrame) -> DataFrame:
-    """Each record's `expected` value and `score` under each of its types that is common enough."""
-    group = ["type_name", "attribute"]
-    quartiles = {"lower": 25, "median": 50, "upper": 75}
-    norms = exact_percentiles(readings, group, "reading", quartiles)
-    spread = (F.col("upper") - F.col("lower")) / _DEVIATIONS_BETWEEN_QUARTILES
-    score = F.abs(F.col("reading") - F.col("median")) / F.greatest(spread, F.lit(_MIN_SPREAD))
+    """Each record's `expected` value and `score` among each set of peers that it is judged by."""
+    group = ["peers", "check"]
+    quartiles = exact_percentiles(readings, group, "reading", {"low": 25, "median": 50, "high": 75})
+    spread = (F.col("high") - F.col("low")) / _DEVIATIONS_BETWEEN_QUARTILES
+    norms = _blended(quartiles.withColumn("spread", spread), ["median", "spread"])
+    score = F.abs(F.col("reading") - F.col("median")) / F.greatest("spread", F.lit(_MIN_SPREAD))
     expected = F.rint(10 * F.exp(F.col("trend") + F.col("median") / _STEPS_PER_LOG)) / 10
-    judged = lookup_join(readings, norms.where(F.col("n_values") >= MIN_READINGS), group)
+    judged = lookup_join(readings.where("judged"), norms, group)
     return judged.select(*_RECORD, expected.alias("expected"), score.alias("score"))
 
 
+def _blended(norms: DataFrame, columns: list[str]) -> DataFrame:
+    """The `columns` of each `peers, check`, drawn to the catalogue's where `n_values` is small."""
+    norms = materialize(norms)
+    overall = norms.where(F.col("peers") == _CATALOGUE)
+    trust = 1 / (1 + (HALF_TRUST_READINGS / F.col("n_values")) ** 2)
+
+    def blend(name: str) -> Column:
+        common = F.col("overall")[name]
+        return (common + trust * (F.coalesce(name, common) - common)).alias(name)
+
+    joined = norms.join(overall.select("check", F.struct(*columns).alias("overall")), "check")
+    return joined.select("peers", "check", *map(blend, columns))
+
+
 def _readings(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each record once per type, as the `reading` by which its logarithm exceeds the `trend`."""
-    info = tables[INFO]
-    typed = _records(tables).join(creature_types(info), "creature_id", "left")
-    by_height = F.col("intercept") + F.col("slope") * F.log("height")
-    trend = F.when(F.col("attribute") == "weight", by_height).otherwise(0)
+    """Each record per `peers` and `check`, as the `reading` by which its logarithm exceeds `trend`.
+
+    Every reading adds to a norm. Those that are `judged` are also held against it.
+    """
+    height, type_name = F.log("height"), F.col("type_name")
+    typed = _records(tables).join(creature_types(tables[INFO]), "creature_id", "left")
+    own_type = F.concat(F.lit("type:"), type_name)
+    by_height = F.when(height.isNotNull(), F.lit("weight for height"))
+    compared = materialize(
+        typed.withColumn("peers", F.explode(F.array_compact(F.array(own_type, F.lit(_CATALOGUE)))))
+        .withColumn("check", F.explode(F.array_compact(F.array(by_height, "attribute"))))
+        .withColumn(
+            "judged",
+            (F.col("peers") == F.coalesce(own_type, F.lit(_CATALOGUE)))
+            & (F.col("check") == F.coalesce(by_height, "attribute")),
+        )
+    )
+    laws = (
+        compared.where(F.col("check") == by_height)
+        .groupBy("peers", "check")
+        .agg(F.count("*").alias("n_values"), F.regr_slope(F.log("value"), height).alias("slope"))
+    )
+    trend = F.coalesce(F.round("slope", 6) * height, F.lit(0.0))
     reading = F.rint((F.log("value") - trend) * _STEPS_PER_LOG)
-    return lookup_join(typed, power_laws(info), ["type_name"], "left").select(
-        *_RECORD, "type_name", trend.alias("trend"), reading.alias("reading")
+    return lookup_join(compared, _blended(laws, ["slope"]), ["peers", "check"], "left").select(
+        *_RECORD, "peers", "check", "judged", trend.alias("trend"), reading.alias("reading")
     )
 
 

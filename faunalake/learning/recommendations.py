@@ -1,10 +1,16 @@
-"""Recommending moves from the moves that are learned together."""
+"""Recommending moves from those of creatures with like movesets.
+
+MinHash puts each creature into a few circles whose members tend to share moves (Das et al.,
+"Google News personalization", 2007). A move scores the greatest share of any of those circles that
+knows it. Every learned move counts, no pairs are formed, and the work is linear in the input.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faunalake.learning.results import store_with_evaluation
-from faunalake.operators.cooccurrence import frequent_pairs
 from faunalake.operators.frames import spread, union_all
 from faunalake.operators.ranking import cumulative_histogram, with_position
 from faunalake.operators.skew import ROWS_PER_PIECE, lookup_join
@@ -15,13 +21,13 @@ from faunalake.sources.tables import read_table
 
 N_SUGGESTIONS = 5
 MIN_MOVES_TO_HIDE_ONE = 5
-MIN_COMMON_LEARNERS = 2
-RULES_PER_MOVE = 8
-# Added to a move's learners, so that a rule seen twice out of twice is not taken as certain.
+# Added to a circle's members, so that a move known by one out of two is not taken as likely.
 SHRINKAGE = 3
+# The MinHash values on which the members of each kind of circle agree. All are in the first.
+CIRCLES = ((), (0,), (1,), (0, 1), (1, 2), (2, 3), (3, 4), (4, 5), (5, 0))
 
 _PAIR = ["creature_name", "move_id"]
-_FIXED_POINT = 1_000_000
+_POSITIONS_PER_CHUNK = 10_000
 
 
 @short_lived_stages()
@@ -32,10 +38,10 @@ def recommend_moves(spark: SparkSession, data_dir: str, output: str | None = Non
     reported beside the hits of simply suggesting the most popular moves.
     """
     learned = materialize(with_hidden(movesets(read_table(spark, data_dir, MOVES))))
-    visible = learned.where("NOT hidden").select(*_PAIR)
-    baseline = materialize(most_popular_unknown(visible))
+    candidates = materialize(_candidates(learned.where("NOT hidden").select(*_PAIR), CIRCLES))
+    baseline = _best_five(candidates, "popularity")
     return store_with_evaluation(
-        suggest(visible, baseline), lambda stored: count_hits(learned, stored, baseline), output
+        _best_five(candidates), lambda stored: count_hits(learned, stored, baseline), output
     )
 
 
@@ -64,57 +70,12 @@ def with_hidden(learned: DataFrame, max_sorted: int = ROWS_PER_PIECE) -> DataFra
     return union_all(parts)
 
 
-def most_popular_unknown(learned: DataFrame) -> DataFrame:
-    """`creature_name, place, move_id`: the five most learned moves that each creature lacks.
+def suggest(learned: DataFrame, circles: Sequence[Sequence[int]] = CIRCLES) -> DataFrame:
+    """`creature_name, place, move_id`: each creature's five best moves that it does not know.
 
-    A creature with n moves finds them among the first n + 5 by popularity.
+    Ties go to the smaller id. With only the circle of all creatures, these are the most popular.
     """
-    popularity = with_position(learned.groupBy("move_id").count(), [F.desc("count"), "move_id"])
-    first_few = F.sequence(F.lit(0), F.col("count") + N_SUGGESTIONS - 1)
-    considered = (
-        learned.groupBy("creature_name")
-        .count()
-        .transform(spread, "creature_name", "count")
-        .select("creature_name", F.explode(first_few).alias("position"))
-        .transform(lookup_join, popularity.drop("count"), ["position"])
-    )
-    return _best_five(considered.join(learned, _PAIR, "left_anti"), F.col("position"))
-
-
-def suggest(learned: DataFrame, fallback: DataFrame) -> DataFrame:
-    """`creature_name, place, move_id`: the five unknown moves that a creature's moves vote for.
-
-    Each move votes for those it most often comes with, by the share of its learners that have them.
-    The `fallback` suggestions fill up where there are too few votes.
-    """
-    pairs = frequent_pairs(learned, MIN_COMMON_LEARNERS)
-    directions = [
-        F.struct(
-            F.col(known).alias("known"),
-            F.col(other).alias("move_id"),
-            F.expr(f"n_both * {_FIXED_POINT} DIV (n_{known} + {SHRINKAGE})").alias("vote"),
-        )
-        for known, other in ("ab", "ba")
-    ]
-    strongest = Window.partitionBy("known").orderBy(F.desc("vote"), "move_id")
-    rules = (
-        pairs.select(F.inline(F.array(*directions)))
-        .withColumn("rank", F.row_number().over(strongest))
-        .where(F.col("rank") <= RULES_PER_MOVE)
-    )
-    voters = learned.withColumnRenamed("move_id", "known")
-    ballots = [
-        lookup_join(voters, rules.drop("rank"), ["known"]).drop("known"),
-        fallback.select(*_PAIR, (N_SUGGESTIONS - F.col("place")).alias("vote")),
-        learned,
-    ]
-    # A move that the creature has already casts a null vote, which rules it out.
-    scores = (
-        union_all(ballots)
-        .groupBy(*_PAIR)
-        .agg(F.sum("vote").alias("score"), F.every(F.col("vote").isNotNull()).alias("unknown"))
-    )
-    return _best_five(scores.where("unknown"), F.desc("score"))
+    return _best_five(_candidates(learned, circles))
 
 
 def count_hits(learned: DataFrame, suggestions: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -131,7 +92,60 @@ def count_hits(learned: DataFrame, suggestions: DataFrame, baseline: DataFrame)
     )
 
 
-def _best_five(candidates: DataFrame, order: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("creature_name").orderBy(order, "move_id"))
-    placed = candidates.select("creature_name", place.alias("place"), "move_id")
+def _candidates(learned: DataFrame, circles: Sequence[Sequence[int]]) -> DataFrame:
+    """`creature_name, move_id, score, popularity` for unknown moves that include the best five.
+
+    A circle's first n + 5 moves hold five that a member with n moves lacks, and these beat every
+    later one there. So reading no further changes no suggestion.
+    """
+    members = materialize(_members(learned, circles))
+    in_circles = learned.join(members.select("creature_name", "circle"), "creature_name")
+    counts = in_circles.groupBy("circle", "move_id").agg(F.count("*").alias("n_know"))
+    ranked = with_position(counts, ["circle", F.desc("n_know"), "move_id"])
+    extents = (
+        union_all([members.select("circle"), ranked.select("circle", "position")])
+        .groupBy("circle")
+        .agg(
+            F.count_if(F.col("position").isNull()).alias("n_members"),
+            F.min("position").alias("first"),
+            F.max("position").alias("last"),
+        )
+    )
+    last = F.least("last", F.col("first") + F.col("n_moves") + N_SUGGESTIONS - 1)
+    chunk = F.sequence("start", F.least(last, F.col("start") + _POSITIONS_PER_CHUNK - 1))
+    considered = (
+        lookup_join(members, extents.where("n_members > 1"), ["circle"])
+        .withColumn("start", F.explode(F.sequence("first", last, F.lit(_POSITIONS_PER_CHUNK))))
+        .transform(spread, "creature_name", "start")
+        .select("creature_name", "n_members", "of_all", F.explode(chunk).alias("position"))
+        .transform(lookup_join, ranked.drop("circle"), ["position"])
+    )
+    share = F.col("n_know") / (F.col("n_members") + SHRINKAGE)
+    return (
+        union_all([considered, learned])
+        .groupBy(*_PAIR)
+        .agg(
+            F.max(share).alias("score"),
+            F.max(F.when(F.col("of_all"), share)).alias("popularity"),
+            F.every(share.isNotNull()).alias("unknown"),
+        )
+        .where("unknown")
+    )
+
+
+def _members(learned: DataFrame, circles: Sequence[Sequence[int]]) -> DataFrame:
+    def circle(seeds: Sequence[int]) -> Column:
+        least = [F.min(F.xxhash64(F.lit(seed), "move_id")) for seed in seeds]
+        key = F.xxhash64(F.lit(len(seeds)), *least)
+        return F.struct(key.alias("circle"), F.lit(not seeds).alias("of_all"))
+
+    signed = learned.groupBy("creature_name").agg(
+        F.count("*").alias("n_moves"), F.array(*map(circle, circles)).alias("circles")
+    )
+    return signed.select("creature_name", "n_moves", F.inline("circles"))
+
+
+def _best_five(candidates: DataFrame, score: str = "score") -> DataFrame:
+    order = Window.partitionBy("creature_name").orderBy(F.desc(score), "move_id")
+    placed = candidates.select("creature_name", F.row_number().over(order).alias("place"), "move_id")
     return placed.where(F.col("place") <= N_SUGGESTIONS)

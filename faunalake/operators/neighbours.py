@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faunalake.operators.frames import spread
 from faunalake.operators.kernels import as_matrix, ship_with_tasks
-from faunalake.operators.ranking import with_position
+from faunalake.operators.ranking import exact_percentiles, with_position
 from faunalake.schemas import LONG, extended
 from faunalake.scratch import materialize_measured
 
@@ -68,10 +68,10 @@ def nearest_neighbours(
 
 def _place_on_curves(points: DataFrame, axes: Sequence[str], n_curves: int) -> DataFrame:
     """Repeat each point with its `curve` and its place `z` on it."""
-    # A bounded sample by hash fixes the grid's centre and scale the same way on every run.
-    sample = np.array(points.orderBy(F.xxhash64("id")).select(*axes).take(1_000), np.float64)
-    centre = np.median(sample, axis=0)
-    scale = np.quantile(np.abs(sample - centre), 0.9) or 1.0
+    values = points.select(F.posexplode(F.array(*axes)).alias("axis", "value"))
+    marks = exact_percentiles(values, ["axis"], "value", {"low": 5, "centre": 50, "high": 95})
+    low, centre, high = np.array(sorted(marks.collect()), np.float64)[:, -3:].T
+    scale = np.mean(high - low) / 2 or 1.0
     random = np.random.default_rng(0)
     rotations = [np.linalg.qr(random.normal(size=(len(axes),) * 2))[0] for _ in range(n_curves)]
     shifts = random.uniform(0, 0.5, (n_curves, len(axes)))

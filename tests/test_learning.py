@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from faunalake.crosscheck import expand, load_sql
+from faunalake.learning import kmeans, recommendations
 from faunalake.learning.archetypes import approx_nearest_by_stats, cluster_stat_profiles
 from faunalake.learning.classifiers import (
     fill_missing_habitats,
@@ -80,6 +81,13 @@ def test_labels_of_held_out_creatures_are_not_learnt(spark, tmp_path):
     assert_rows(predict_creature_type(spark, data_dir), expected)
 
 
+def test_six_hundred_labels_are_told_apart(spark, tmp_path):
+    info = [(id, f"name{id}", 1, 1, f"type{id // 5}") for id in range(3_000)]
+    moves = [(f"name{id}", id // 5, None, None) for id in range(3_000)]
+    data_dir = write_data_dir(tmp_path, creature_info=info, creature_moves=moves)
+    assert held_out_accuracy(predict_creature_type(spark, data_dir)).first()[:2] == (600, 1.0)
+
+
 def check_recommendations(spark, data_dir, output=None):
     """The suggestions, their hits and the baseline's hits, after checking their eligibility."""
     visible, hidden, suggested = defaultdict(list), {}, defaultdict(list)
@@ -116,6 +124,26 @@ def test_recommendations_are_repeatable(spark, scattered, awkward_dir):
     assert check_recommendations(scattered, awkward_dir) == first
 
 
+def test_suggestions_are_the_best_of_all_moves_of_all_circles(spark, sample_dir):
+    learned = movesets(read_table(spark, sample_dir, MOVES))
+    known, circles, scores = defaultdict(set), defaultdict(list), defaultdict(Counter)
+    for name, move in learned.collect():
+        known[name].add(move)
+    for member in recommendations._members(learned, recommendations.CIRCLES).collect():
+        circles[member.circle].append(member.creature_name)
+    for names in circles.values():
+        counts = Counter(move for name in names for move in known[name])
+        shares = Counter({move: n / (len(names) + 3) for move, n in counts.items()})
+        for name in names:
+            scores[name] |= shares
+    expected = [
+        (name, place, move)
+        for name, own in scores.items()
+        for place, move in enumerate(sorted(own.keys() - known[name], key=lambda m: (-own[m], m))[:5], 1)
+    ]
+    assert_rows(recommendations.suggest(learned), expected)
+
+
 def test_large_movesets_hide_the_same_move_as_small_ones(spark, awkward_dir):
     learned = movesets(read_table(spark, awkward_dir, MOVES))
     assert as_rows(with_hidden(learned, max_sorted=7)) == as_rows(with_hidden(learned))
@@ -169,7 +197,7 @@ def test_few_different_profiles_each_get_a_cluster(spark, tmp_path, n_different)
     assert check_clusters(spark, data_dir, f"{tmp_path}/means")[1] == 0
 
 
-def test_one_remote_profile_among_many_is_not_missed_by_the_sample(spark, tmp_path):
+def test_one_remote_profile_among_many_gets_its_own_cluster(spark, tmp_path):
     profiles = np.random.default_rng(0).integers(1, 9, (20_000, 6)).tolist() + [[10**5] * 6]
     data_dir = write_data_dir(tmp_path, creature_base_stats=stat_rows(profiles))
     clusters, _ = check_clusters(spark, data_dir, f"{tmp_path}/means")
@@ -180,7 +208,21 @@ def test_clusters_of_profiles_with_gaps_and_repeats(spark, awkward_dir, tmp_path
     check_clusters(spark, awkward_dir, str(tmp_path))
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_emptied_clusters_start_anew_and_all_settle(spark, monkeypatch, tmp_path):
+    remote = np.arange(6.0)[:, None] * np.full(6, 10_000)
+    monkeypatch.setattr(kmeans, "_starting_centres", lambda *_: remote)
+    profiles = [[40 * (n % 6) + n % 7] * 6 for n in range(1, 200)]
+    data_dir = write_data_dir(tmp_path, creature_base_stats=stat_rows(profiles))
+    check_clusters(spark, data_dir, f"{tmp_path}/means")
+
+
+@pytest.fixture
+def many_profiles_dir(tmp_path):
+    profiles = np.random.default_rng(0).normal(90, 25, (6_000, 6)).astype(int).tolist()
+    return write_data_dir(tmp_path, creature_base_stats=stat_rows([*profiles, [10**9] * 6]))
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "many_profiles_dir"])
 def test_look_alikes_are_the_nearest_profiles(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     profiles = profiles_of(data_dir)
@@ -219,3 +261,18 @@ def test_planted_errors_are_flagged_and_nothing_else(spark, tmp_path):
         (16, "move_fit", "too_low"),
     ]
     assert_rows(flags.select("creature_id", "attribute", "reason"), expected)
+
+
+def test_errors_are_flagged_in_small_types_and_without_a_type_or_a_height(spark, tmp_path):
+    kinds = ["moss"] * 100 + ["rare"] * 15 + [None] * 3
+    info = [(id, "x", 5 + id % 9, (5 + id % 9) ** 2 + id % 4, kind) for id, kind in enumerate(kinds)]
+    info += [
+        (200, "x", 10**6, None, "rare"),
+        (201, "x", 9, 10**9, None),
+        (202, "x", None, 10**9, "moss"),
+        (203, "x", 10**6, None, "unique"),
+        (204, "x", None, 80, "moss"),
+    ]
+    flags = flag_implausible_creatures(spark, write_data_dir(tmp_path, creature_info=info))
+    expected = [(200, "height"), (201, "weight"), (202, "weight"), (203, "height")]
+    assert_rows(flags.select("creature_id", "attribute"), expected)
