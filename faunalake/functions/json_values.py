@@ -4,30 +4,35 @@ On its own `from_json` is forgiving: it ignores text after the first value, read
 a null, and turns any value into a string where one is expected. The functions here close those
 gaps. An ordinary document is parsed once; only one that leaves room for doubt is read again.
 
-They take the name of a text column. The expressions are assembled as SQL because they have hundreds
-of nodes, each of which would otherwise be a call into the JVM.
+The second reading is of a marked copy, which has a space after every quote that opens or closes a
+string. That leaves the structure as it was, but asked for as text, strings and only strings then
+start with a space. So values of any kind can be read without failing, and told apart exactly.
+Where an object repeats a key, the last value counts.
+
+The functions take the name of a text column. The expressions are assembled as SQL because they have
+hundreds of nodes, each of which would otherwise be a call into the JVM.
 """
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from faunalake.schemas import ANY, LONG, TEXT, extended, record
+from faunalake.schemas import ANY, BOOLEAN, DOUBLE, LONG, TEXT, extended, record
 
-_END = "__end_of_text"
-_VALUE = "get(frame.items, 0)"
+# Keys that no text can know, so that none can close or imitate the frame that it is parsed in.
+_ITEMS, _END = (f"k{secrets.token_hex(8)}" for _ in range(2))
+_VALUE = f"get(frame.{_ITEMS}, 0)"
 _OPTIONS = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'damage')"""
 
-# How a value of each kind starts out when the parser was asked for a string, on a line of its own.
-_SPELLINGS = {
-    "array": r"\[",
-    "object": r"\{",
-    "boolean": r"(?:true|false)\n",
-    "number": r'(?:-?[0-9][-+.0-9eE]*|"-?Infinity")\n',
-}
+_UP_TO_QUOTE = r'\G(?:[^"\\]++|\\.)*+"'
+# How a value that is no string starts out when the parser was asked for one, on a line of its own.
+_OTHER_KIND = r'\n(?:\[|\{|(?:true|false|-?[0-9][-+.0-9eE]*|"-?Infinity")\n)'
 
 
 def parse_object(text: str, schema: StructType) -> Column:
@@ -45,15 +50,28 @@ def decode_json(text: str, schema: StructType) -> Column:
 
     A valid document has every top-level key, and each value has its declared type. A scalar may be
     null but a list may not. Inside a list, whatever is missing reads as null. Variant fields are
-    optional and unchecked, and keys outside the schema are ignored.
+    optional and unchecked, and a list or object there may come back emptied. Keys outside the
+    schema are ignored.
     """
-    document = f"if({_validity(text, schema)}, {_fields_of(schema)}, NULL)"
-    return F.expr(_with_only_value(text, schema, document))
+    plain = f"if({_plainly_valid(text, schema)}, {_fields_of(schema)}, NULL)"
+    exact = f"if({_exactly_valid(text, schema)}, {_read_document(text, schema)}, NULL)"
+    attempts = _with_only_value(text, schema, plain), _with_marked_value(text, schema, exact)
+    return F.expr(f"coalesce({', '.join(attempts)})")
 
 
 def is_valid_json(text: str, schema: StructType) -> Column:
     """Whether `decode_json` would give a document, without the cost of building it."""
-    return F.expr(_with_only_value(text, schema, _validity(text, schema))).eqNullSafe(True)
+    plain = _with_only_value(text, schema, _plainly_valid(text, schema))
+    exact = _with_marked_value(text, schema, _exactly_valid(text, schema))
+    return F.expr(f"{plain} IS TRUE OR {exact} IS TRUE")
+
+
+def read_leniently(text: str, schema: StructType) -> Column:
+    """Any one JSON object as a struct of `schema`, else null.
+
+    Whatever is missing or has another type, at any depth, reads as null.
+    """
+    return F.expr(_with_marked_value(text, schema, _read_document(text, schema)))
 
 
 def missing_keys(text: str, schema: StructType) -> Column:
@@ -62,22 +80,13 @@ def missing_keys(text: str, schema: StructType) -> Column:
 
 
 def key_kinds(text: str) -> Column:
-    """A map from each top-level key to the kind of its value, or null unless the text is an object.
-
-    Variants cannot hold a nested object that repeats a key. There, kinds are told by spelling.
-    """
-    of_variant = """CASE
-        WHEN try_variant_get(v, '$[0]') IS NOT NULL THEN 'array'
-        ELSE decode(left(schema_of_variant(v), 3),
-            'STR', 'string', 'BIG', 'number', 'OBJ', 'object', 'ARR', 'array',
-            'BOO', 'boolean', 'VOI', 'null', 'number') END"""
-    spelled = [rf"WHEN v || '\n' RLIKE r'^{how}' THEN '{kind}'" for kind, how in _SPELLINGS.items()]
-    of_text = f"CASE WHEN v IS NULL THEN 'null' {' '.join(spelled)} ELSE 'string' END"
-    attempts = [
-        _with_only_value(text, MapType(TEXT, kind), f"transform_values({_VALUE}, (k, v) -> {tell})")
-        for kind, tell in ((ANY, of_variant), (TEXT, of_text))
-    ]
-    return F.expr(f"coalesce({', '.join(attempts)})")
+    """A map from each top-level key to the kind of its value, or null unless the text is an object."""
+    keys = f"map_keys({_VALUE})"
+    lasts = f"""if(size(array_distinct({keys})) = size({_VALUE}), map_entries({_VALUE}),
+        filter(map_entries({_VALUE}), (e, i) ->
+            array_position(reverse({keys}), e.key) = size({_VALUE}) - i))"""
+    kinds = f"map_from_entries(transform({lasts}, e -> (substr(e.key, 2), {_kind('e.value')})))"
+    return F.expr(_framed(_marked(text), MapType(TEXT, TEXT), kinds))
 
 
 def holds(value: Column, kind: DataType) -> Column:
@@ -90,7 +99,15 @@ def scalar_or_null(value: Column, kind: DataType) -> Column:
     return F.when(holds(value, kind), value.try_cast(kind))
 
 
-def _with_only_value(text: str, kind: StructType | MapType, result: str) -> str:
+def _with_only_value(text: str, schema: StructType, result: str) -> str:
+    return _framed(f"`{text}`", schema, result)
+
+
+def _with_marked_value(text: str, schema: StructType, result: str) -> str:
+    return _framed(_marked(text), _as_marked_texts(schema), result)
+
+
+def _framed(source: str, kind: StructType | MapType, result: str) -> str:
     """SQL for `result`, which sees the parsed object as `_VALUE`, or null unless there is one.
 
     The text is parsed as the first of two list elements. An end marker can only turn up as the
@@ -98,11 +115,11 @@ def _with_only_value(text: str, kind: StructType | MapType, result: str) -> str:
     through a lambda evaluates it once, however often `result` refers to it.
     """
     element = extended(kind, **{_END: LONG}) if isinstance(kind, StructType) else kind
-    frame = record(items=ArrayType(element), damage=TEXT).simpleString()
-    framed = f"""concat('{{"items":[', `{text}`, ',{{"{_END}":1}}]}}')"""
-    return f"""transform(array(from_json({framed}, '{frame}', {_OPTIONS})), frame -> CASE
-        WHEN frame.damage IS NULL AND size(frame.items) = 2
-            AND {_VALUE} IS NOT NULL AND get(frame.items, 1).{_END} IS NOT NULL
+    frame = _literal(record(**{_ITEMS: ArrayType(element)}, damage=TEXT).json())
+    framed = f"""concat('{{"{_ITEMS}":[', {source}, ',{{"{_END}":1}}]}}')"""
+    return f"""transform(array(from_json({framed}, {frame}, {_OPTIONS})), frame -> CASE
+        WHEN frame.damage IS NULL AND size(frame.{_ITEMS}) = 2
+            AND {_VALUE} IS NOT NULL AND get(frame.{_ITEMS}, 1).{_END} IS NOT NULL
         THEN {result} END)[0]"""
 
 
@@ -111,34 +128,28 @@ def _fields_of(schema: StructType) -> str:
     return f"named_struct({', '.join(fields)})"
 
 
-def _validity(text: str, schema: StructType) -> str:
-    """What the parser leaves unchecked. Keys are listed only to tell a null from an absence."""
+def _plainly_valid(text: str, schema: StructType) -> str:
+    """What the typed parse leaves unchecked. Keys are listed only to tell a null from an absence.
+
+    A string spelled like another kind of value may have been one, so it leaves doubt.
+    """
+    strings = ", ".join(["array()", *_strings_in(_VALUE, schema)])
     required = [field for field in schema if field.dataType != ANY]
     lists = [field for field in required if isinstance(field.dataType, ArrayType)]
 
     def filled(fields: list[StructField]) -> str:
         return " AND ".join(["true", *[f"{_VALUE}.`{field.name}` IS NOT NULL" for field in fields]])
 
-    return f"""{filled(lists)}
+    return rf"""{filled(lists)}
         AND ({filled(required)} OR size({_missing_keys(text, schema)}) = 0)
-        AND {_strings_are_strings(text, schema)}"""
+        AND concat_ws('\n', '', {strings}, '') NOT RLIKE r'{_OTHER_KIND}'"""
 
 
 def _missing_keys(text: str, schema: StructType) -> str:
-    required = sorted(f"'{field.name}'" for field in schema if field.dataType != ANY)
+    required = sorted(_literal(field.name) for field in schema if field.dataType != ANY)
     return f"array_except(array({', '.join(required)}), json_object_keys(`{text}`))"
 
 
-def _strings_are_strings(text: str, schema: StructType) -> str:
-    """A string spelled like another kind of value may have been one. A parse to variants tells."""
-    strings = ", ".join(["array()", *_strings_in(_VALUE, schema)])
-    spellings = "|".join(_SPELLINGS.values())
-    doubtful = rf"concat_ws('\n', '', {strings}, '') RLIKE r'\n(?:{spellings})'"
-    is_string = "s IS NULL OR schema_of_variant(s) IN ('STRING', 'VOID')"
-    checked = f"forall(concat({strings}), s -> {is_string})"
-    return f"(NOT {doubtful} OR {_with_only_value(text, _strings_as_variants(schema), checked)})"
-
-
 def _strings_in(path: str, kind: DataType, in_list: bool = False) -> list[str]:
     """SQL for one array per string field under `path`. Lists may not hold further lists."""
     if isinstance(kind, ArrayType):
@@ -149,9 +160,89 @@ def _strings_in(path: str, kind: DataType, in_list: bool = False) -> list[str]:
     return [path if in_list else f"array({path})"] if kind == TEXT else []
 
 
-def _strings_as_variants(kind: DataType) -> DataType:
+def _marked(text: str) -> str:
+    return f"regexp_replace(`{text}`, r'{_UP_TO_QUOTE}', '$0 ')"
+
+
+def _as_marked_texts(schema: StructType) -> StructType:
+    return record(**{f" {name}": TEXT for name in schema.names})
+
+
+def _kind(value: str) -> str:
+    return f"""CASE coalesce(left({value}, 1), '')
+        WHEN '' THEN 'null' WHEN ' ' THEN 'string' WHEN '[' THEN 'array' WHEN '{{' THEN 'object'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+
+
+def _exactly_valid(text: str, schema: StructType) -> str:
+    return f"size({_missing_keys(text, schema)}) = 0 AND {_members_fit(_VALUE, schema, 0)}"
+
+
+def _read_document(text: str, schema: StructType) -> str:
+    def read(field: StructField) -> str:
+        value = _read(_member(_VALUE, field), field.dataType, 0)
+        if field.dataType != ANY:
+            return value
+        present = f"array_contains(json_object_keys(`{text}`), {_literal(field.name)})"
+        return f"coalesce({value}, if({present}, parse_json('null'), NULL))"
+
+    return _struct(schema, read)
+
+
+def _fits(value: str, kind: DataType, depth: int) -> str:
+    """SQL for whether a marked value is of `kind`, or is null and need not be a list."""
+    inner = f"v{depth}"
     if isinstance(kind, ArrayType):
-        return ArrayType(_strings_as_variants(kind.elementType))
+        each = _fits(inner, kind.elementType, depth + 1)
+        return f"(forall({_elements(value)}, {inner} -> {each}) IS TRUE)"
     if isinstance(kind, StructType):
-        return record(**{field.name: _strings_as_variants(field.dataType) for field in kind})
-    return ANY if kind == TEXT else kind
+        members = _members_fit(inner, kind, depth + 1)
+        return f"({value} IS NULL OR {_opened(value, kind, inner, members)} IS TRUE)"
+    return f"({value} IS NULL OR {_read(value, kind, depth)} IS NOT NULL)"
+
+
+def _members_fit(parsed: str, schema: StructType, depth: int) -> str:
+    checked = [field for field in schema if field.dataType != ANY]
+    return " AND ".join(["true", *[_fits(_member(parsed, f), f.dataType, depth) for f in checked]])
+
+
+def _read(value: str, kind: DataType, depth: int) -> str:
+    """SQL for a marked value as `kind`, or null if it is something else."""
+    inner = f"v{depth}"
+    if isinstance(kind, ArrayType):
+        each = _read(inner, kind.elementType, depth + 1)
+        return f"transform({_elements(value)}, {inner} -> {each})"
+    if isinstance(kind, StructType):
+        fields = _struct(kind, lambda field: _read(_member(inner, field), field.dataType, depth + 1))
+        return _opened(value, kind, inner, fields)
+    scalars = {
+        TEXT: f"if({value} LIKE ' %', substr({value}, 2), NULL)",
+        BOOLEAN: f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END",
+        LONG: f"if({value} RLIKE '^-?[0-9]+$', try_cast({value} AS BIGINT), NULL)",
+        DOUBLE: f"""if({value} RLIKE '^[-0-9"]', try_cast(btrim({value}, '"') AS DOUBLE), NULL)""",
+    }
+    if kind != ANY:
+        return scalars[kind]
+    emptied = f"parse_json(CASE left({value}, 1) WHEN '[' THEN '[]' WHEN '{{' THEN '{{}}' END)"
+    return f"coalesce({', '.join(f'CAST({sql} AS VARIANT)' for sql in scalars.values())}, {emptied})"
+
+
+def _elements(value: str) -> str:
+    return f"from_json(if({value} LIKE '[%', {value}, NULL), 'array<string>')"
+
+
+def _opened(value: str, schema: StructType, name: str, result: str) -> str:
+    parsed = f"from_json({value}, {_literal(_as_marked_texts(schema).json())})"
+    return f"if({value} LIKE '{{%', transform(array({parsed}), {name} -> {result})[0], NULL)"
+
+
+def _member(parsed: str, field: StructField) -> str:
+    return f"{parsed}.` {field.name.replace('`', '``')}`"
+
+
+def _struct(schema: StructType, value_of: Callable[[StructField], str]) -> str:
+    return f"named_struct({', '.join(f'{_literal(f.name)}, {value_of(f)}' for f in schema)})"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from faunalake.functions.addresses import folder_of_path, id_from_url, table_name_from_path
-from faunalake.functions.json_values import decode_json, is_json_object, key_kinds, missing_keys
+from faunalake.functions.json_values import (
+    decode_json,
+    is_json_object,
+    is_valid_json,
+    key_kinds,
+    missing_keys,
+    read_leniently,
+    scalar_or_null,
+)
 from faunalake.operators.frames import small_frame
-from faunalake.schemas import DOCUMENTS, DOUBLE, LONG, TEXT, record
+from faunalake.schemas import BOOLEAN, DOCUMENTS, DOUBLE, LISTING_PAGE, LONG, TEXT, record
 
 # Deliberately damaged bodies, made up for the test.
 NOT_ONE_STANDARD_OBJECT = [
@@ -24,6 +32,9 @@ NOT_ONE_STANDARD_OBJECT = [
     "{}{}",
     "{},{}",
     "{}]}",
+    '{},{"__end_of_text":1}]} junk',
+    '{}],"items":[{}',
+    '{"a": "unclosed}',
     "{'a': 1}",
     '{"a": NaN}',
     '{"a": 01}',
@@ -63,7 +74,8 @@ def expected_document(schema, body):
         return None
 
 
-STRINGS = st.text(max_size=4) | st.sampled_from(["12", "-1.5e3", "true", "[1]", "{}", "a\n7\n"])
+MISLEADING = ["12", "-1.5e3", "true", "[1]", "{}", "a\n7\n", ' "', "\\", '\\"', ""]
+STRINGS = st.text(max_size=4) | st.sampled_from(MISLEADING)
 SCALARS = {TEXT: STRINGS, LONG: st.integers(-(2**63), 2**63), DOUBLE: st.floats(0, 100)}
 ANY_JSON = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | STRINGS,
@@ -95,8 +107,15 @@ def objects_like(schema):
 def test_decoding_follows_the_validity_rules(spark, resource, data):
     schema = DOCUMENTS[resource]
     bodies = data.draw(st.lists(objects_like(schema), min_size=25, max_size=25))
-    decoded = evaluate(spark, map(json.dumps, bodies), decode_json("text", schema))
-    assert decoded == [expected_document(schema, body) for body in bodies]
+    expected = [expected_document(schema, body) for body in bodies]
+    texts = list(map(json.dumps, bodies))
+    key, overridden = data.draw(st.sampled_from(schema.names)), json.dumps(data.draw(ANY_JSON))
+    repeating = [text.replace(f'"{key}": ', f'"{key}": {overridden}, "{key}": ') for text in texts]
+    trailing = [text + data.draw(st.sampled_from([",{}]}", '],"a":[{}', "}"])) for text in texts]
+    both = F.struct(decode_json("text", schema).alias("a"), is_valid_json("text", schema).alias("b"))
+    assert evaluate(spark, texts + repeating + trailing, both) == [
+        {"a": document, "b": document is not None} for document in expected * 2 + [None] * 25
+    ]
 
 
 def test_only_one_standard_object_counts(spark):
@@ -127,6 +146,32 @@ def test_kinds_of_top_level_values(spark, nested):
     assert evaluate(spark, [body], key_kinds("text")) == [list(zip("abcdefg", kinds))]
 
 
+def test_kinds_are_exact_where_keys_repeat(spark):
+    body = '{"k": 1, "a": "123", "b": "true", "c": "[x", "d": {"x": 1, "x": 2}, "e": 1e999, "k": "s"}'
+    kinds = ["string", "string", "string", "object", "number", "string"]
+    assert evaluate(spark, [body], key_kinds("text")) == [list(zip("abcdek", kinds))]
+
+
+def test_no_optional_or_extra_key_spoils_a_page(spark):
+    extras = ['"next": {"a": 1, "a": 2}', '"count": [{"a": 1, "a": 2}], "next": "7"']
+    bodies = [f'{{"results": [], "__end_of_text": "x", {extra}}}' for extra in extras]
+    page = decode_json("text", LISTING_PAGE)
+    assert evaluate(spark, bodies, page["results"]) == [[], []]
+    assert evaluate(spark, bodies, scalar_or_null(page["next"], TEXT)) == [None, "7"]
+
+
+def test_lenient_reading_turns_only_misfits_into_null(spark):
+    schema = record(**{"it's`": BOOLEAN, "a": ArrayType(record(n=LONG, s=TEXT))})
+    bodies = [
+        """{"it's`": true, "a": [{"n": "1", "s": " \\u0022 x"}, 5, {"n": 1.0, "s": 1}, {"n": -2}]}""",
+        """{"it's`": "true", "a": "[]"}""",
+        "[]",
+    ]
+    elements = [{"n": None, "s": ' " x'}, None, {"n": None, "s": None}, {"n": -2, "s": None}]
+    expected = [{"it's`": True, "a": elements}, {"it's`": None, "a": None}, None]
+    assert evaluate(spark, bodies, read_leniently("text", schema)) == expected
+
+
 def test_id_from_url(spark):
     ids = {
         "/move/7/": 7,
