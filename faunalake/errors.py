@@ -7,3 +7,15 @@ class CrawlError(RuntimeError):
 
 class SchemaMismatchError(ValueError):
     """Rows were offered to a table with other columns or types."""
+
+
+class UnfinishedSwapError(RuntimeError):
+    """A lake holds objects of two crawls, because a job stopped while replacing them."""
+
+
+class MappingError(ValueError):
+    """A mapping file does not describe a service and its tables in the required form."""
+
+
+class DataTestError(RuntimeError):
+    """A strict run of data tests found rows that fail."""

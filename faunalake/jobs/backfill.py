@@ -3,10 +3,10 @@
 Each table is partitioned by crawl. A crawl's rows are first written as a version of the table,
 numbered by its date, and only then added as a partition. The finished versions are the durable
 record of progress: a restart skips them, and what a stopped write left is never made visible.
+When rows arrive late, their crawl gets a new revision, which takes the place of the old partition.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from faunalake.operators.frames import last_per_key, small_frame, union_labelled
 from faunalake.plans.extraction import flatten
 from faunalake.schemas import (
     DATE,
+    INT,
     NAME_COLUMNS,
     RESOURCES,
     RESPONSES,
@@ -25,29 +26,51 @@ from faunalake.schemas import (
 )
 from faunalake.session import run_concurrently
 from faunalake.sources.documents import FETCH_ORDER, usable_documents
-from faunalake.sources.tables import crawl_dates, read_table
-from faunalake.sources.versioned import version_of_day
+from faunalake.sources.tables import crawl_dates, crawl_extents, read_table
+from faunalake.sources.versioned import VersionedTable, version_of_day
 from faunalake.sources.warehouse import Warehouse
 
+_REVISIONS = record(crawl_date=DATE, revision=INT, extent=TEXT)
+
 
 def backfill(responses: DataFrame, warehouse: Warehouse, max_steps: int | None = None) -> int:
     """Append each crawl's latest usable document per url to the five tables, oldest crawl first.
 
     A step is one table of one crawl. Finished steps are skipped, and `max_steps` ends the run early
-    to fit a maintenance window. A crawl is taken as it stands, so pass only finished ones.
-    Returns the number of steps taken.
+    to fit a maintenance window. Pass all rows of a crawl: if they have changed since it was
+    backfilled, its steps are taken again. Returns the number of steps taken.
     """
     spark = warehouse.spark
     for table in WAREHOUSE_TABLES:
         warehouse.create_by_crawl(table, TABLES[table])
-    finished = {(crawl, table) for table in WAREHOUSE_TABLES for crawl in warehouse.crawls(table)}
-    steps = [step for step in _steps(responses) if step not in finished][:max_steps]
-    crawls = sorted({crawl for crawl, _ in steps})
-
-    batches = run_concurrently(spark, partial(_stored_batch, responses, warehouse), crawls)
-    for crawl in crawls:
-        tables = [table for day, table in steps if day == crawl]
-        run_concurrently(spark, partial(_append, warehouse, crawl, batches[crawl]), tables)
+    revisions = _revisions(responses, warehouse)
+    finished = {
+        (version.number, table)
+        for table in WAREHOUSE_TABLES
+        for version in warehouse.crawls(table).values()
+    }
+    steps = [
+        (crawl, table)
+        for crawl, revision in revisions.items()
+        for table in WAREHOUSE_TABLES
+        if (version_of_day(crawl, revision), table) not in finished
+    ][:max_steps]
+
+    def stored_batch(crawl: date) -> DataFrame:
+        """Once a crawl's documents are stored, a restart gives the other tables the same ones."""
+        documents = usable_documents(responses.where(F.col("crawl_date") == crawl))
+        decoded = documents.select("url", *FETCH_ORDER, "resource", "name", *RESOURCES)
+        latest = last_per_key(decoded, ["url"], FETCH_ORDER)
+        number = version_of_day(crawl, revisions[crawl])
+        return warehouse.storage("backfilled_documents").append(latest, number)
+
+    def take(step: tuple[date, str]) -> None:
+        crawl, table = step
+        warehouse.add_crawl(table, crawl, flatten(batches[crawl], table), revisions[crawl])
+
+    batches = run_concurrently(spark, stored_batch, sorted({crawl for crawl, _ in steps}))
+    for crawl in batches:
+        run_concurrently(spark, take, [step for step in steps if step[0] == crawl])
     return len(steps)
 
 
@@ -58,7 +81,7 @@ def backfill_crawls_once(spark: SparkSession, data_dir: str) -> DataFrame:
     of one undisturbed run.
     """
     responses = read_table(spark, data_dir, RESPONSES)
-    steps = _steps(responses)
+    steps = [(crawl, table) for crawl in crawl_dates(responses) for table in WAREHOUSE_TABLES]
     warehouse = Warehouse.scratch(spark)
     backfill(responses, warehouse, max_steps=max(len(steps) - len(WAREHOUSE_TABLES), 0) + 2)
     backfill(responses, warehouse)
@@ -77,17 +100,16 @@ def backfill_crawls_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected.join(counts, expected.columns, "left").fillna(0)
 
 
-def _steps(responses: DataFrame) -> list[tuple[date, str]]:
-    return [(crawl, table) for crawl in crawl_dates(responses) for table in WAREHOUSE_TABLES]
-
-
-def _stored_batch(responses: DataFrame, warehouse: Warehouse, crawl: date) -> DataFrame:
-    """A crawl's decoded documents. Once stored, a restart gives the other tables the same ones."""
-    documents = usable_documents(responses.where(F.col("crawl_date") == crawl))
-    decoded = documents.select("url", *FETCH_ORDER, "resource", "name", *RESOURCES)
-    latest = last_per_key(decoded, ["url"], FETCH_ORDER)
-    return warehouse.storage("backfilled_documents").append(latest, version_of_day(crawl))
-
-
-def _append(warehouse: Warehouse, crawl: date, batch: DataFrame, table: str) -> None:
-    warehouse.add_crawl(table, crawl, flatten(batch, table))
+def _revisions(responses: DataFrame, warehouse: Warehouse) -> dict[date, int]:
+    """Each crawl's revision, oldest crawl first, after recording a new one where rows changed."""
+    table = VersionedTable(warehouse.spark, warehouse.storage("crawl_revisions").folder, _REVISIONS)
+    known = {crawl: (revision, extent) for crawl, revision, extent in sorted(table.read().collect())}
+    revisions, new = {}, []
+    for crawl, extent in crawl_extents(responses).items():
+        revision, recorded = known.get(crawl, (-1, None))
+        if extent != recorded:
+            new.append((crawl, revision := revision + 1, extent))
+        revisions[crawl] = revision
+    if new:
+        table.append(small_frame(warehouse.spark, new, _REVISIONS).coalesce(1))
+    return revisions

@@ -14,11 +14,12 @@ from faunalake.schemas import (
     RESPONSES,
     TABLES,
     TEXT,
+    extended,
     record,
 )
 from faunalake.scratch import materialize, scratch_folder, short_lived_stages
 from faunalake.sources.api import REQUEST_KEY, Api
-from faunalake.sources.documents import listed_entries, listed_urls
+from faunalake.sources.documents import listed_entries, listed_urls, with_pages
 from faunalake.sources.replay import ReplayedApi
 from faunalake.sources.tables import append_to_archive
 from faunalake.sources.versioned import VersionedTable
@@ -31,9 +32,8 @@ def crawl_to_archive(api: Api, archive: str) -> DataFrame:
 
     Failed requests are archived like any other. Returns the new responses with their `attempts`.
     """
-    pages = materialize(api.listing_pages())
-    entries = materialize(_one_entry_per_url(pages))
-    responses = materialize(api.fetch(entries))
+    pages = api.listing_pages()
+    responses = api.fetch(_one_entry_per_url(pages))
     # Pages go last, because a crawl's pages are what makes later jobs pick it up.
     append_to_archive(responses.select(*TABLES[RESPONSES].names), archive, RESPONSES)
     append_to_archive(pages, archive, LISTINGS)
@@ -62,6 +62,7 @@ class ResumableCrawl:
     Documents and progress are the same rows, so one cannot be stored without the other.
     """
 
+    PAGES = extended(TABLES[LISTINGS], usable=BOOLEAN)
     URLS = record(crawl_date=DATE, url=TEXT, resource=TEXT, name=TEXT)
     PROGRESS = record(
         crawl_date=DATE,
@@ -76,6 +77,7 @@ class ResumableCrawl:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.pages = VersionedTable(spark, f"{folder}/pages", self.PAGES)
         self.urls = VersionedTable(spark, f"{folder}/urls", self.URLS)
         self.progress = VersionedTable(spark, f"{folder}/progress", self.PROGRESS)
 
@@ -83,11 +85,10 @@ class ResumableCrawl:
     def run(self, api: Api, instalments: int = 1) -> None:
         """Request the listed urls that have no stored document.
 
-        The listing is read until it has given urls, and not again after that. The work is stored
+        Listings are taken up again at every page that has not been usable yet. The work is stored
         in `instalments` parts, and a stop loses only the part under way.
         """
-        if self.urls.read().isEmpty():
-            self.urls.replace(_one_entry_per_url(api.listing_pages()))
+        self._read_listings(api)
         restarted = F.lit(bool(self.progress.versions()))
         pending = self.urls.read().join(self.documents(), _KEY, "left_anti")
         for instalment in range(instalments):
@@ -114,6 +115,15 @@ class ResumableCrawl:
             )
         )
 
+    def _read_listings(self, api: Api) -> None:
+        failed = None
+        if self.pages.current():
+            by_page = self.pages.read().groupBy("crawl_date", "resource", "url")
+            failed = by_page.agg(F.max("usable").alias("usable")).where("NOT usable").drop("usable")
+        if failed is None or not failed.isEmpty():
+            self.pages.append(with_pages(api.listing_pages(failed)).select(*self.PAGES.names))
+        self.urls.replace(_one_entry_per_url(self.pages.read()), self.pages.current()[-1].number)
+
 
 def resume_stopped_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the newest crawl with a stop at midnight UTC, and report what the restart did."""

@@ -1,5 +1,7 @@
 """Ingest: from the API to the five flat tables in the lake."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from faunalake.schemas import (
     MOVES,
     NAME_COLUMNS,
     RESOURCES,
+    TEXT,
     WAREHOUSE_TABLES,
+    record,
 )
 from faunalake.scratch import scratch_folder
 from faunalake.sources.api import REQUEST_KEY, Api
@@ -30,6 +34,8 @@ from faunalake.sources.lake import Lake
 from faunalake.sources.replay import ReplayedApi
 from faunalake.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 _LABEL_COLUMNS = {
     INFO: "types",
     GENERATIONS: "generation_name",
@@ -44,11 +50,13 @@ def ingest(spark: SparkSession, api: Api, lake_root: str, strict: bool = False)
 
     Each listed url is fetched and decoded once for all tables. Pages and decoded answers are kept
     under `crawl/`, and the unusable ones under `quarantine/` with their reason and raw body.
+    The `losses` are logged as a warning. A swap that an earlier run left unfinished is completed.
 
     With `strict`, no table is written after a failed listing, exhausted retries, an invalid body or
     an unusable move. Other documents that the API refuses with an error status are just left out.
     """
     lake = Lake(spark, lake_root)
+    lake.finish_swaps()
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return VersionedTable(spark, f"{lake.root}/{name}").replace(rows)
@@ -58,12 +66,21 @@ def ingest(spark: SparkSession, api: Api, lake_root: str, strict: bool = False)
     answers = entries.join(api.fetch(listed_urls(entries)), list(REQUEST_KEY))
     decoded = store("crawl/answers", without_usable_bodies(with_documents(answers)))
     quarantine = store("quarantine", _set_aside(pages, entries, decoded))
+    if lost := sorted(losses(lake).collect()):
+        counts = ", ".join(f"{n} x {item} ({reason})" for item, reason, n in lost)
+        log.warning("set aside in %s/quarantine: %s", lake.root, counts)
     if strict:
         _fail_on_first_loss(quarantine)
     lake.replace({table: flatten(decoded, table) for table in WAREHOUSE_TABLES})
     return lake
 
 
+def losses(lake: Lake) -> DataFrame:
+    """`item, reason, count`: the pages, entries and answers that the last ingest set aside."""
+    quarantine = VersionedTable(lake.spark, f"{lake.root}/quarantine", record(item=TEXT, reason=TEXT))
+    return quarantine.read().groupBy("item", "reason").count()
+
+
 def lake_contents(lake: Lake) -> DataFrame:
     """Every row of the five lake tables under common column names, null where a table lacks one."""
     tables = {

@@ -6,9 +6,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faunalake.errors import UnfinishedSwapError
 from faunalake.operators.frames import union_labelled
 from faunalake.schemas import WAREHOUSE_TABLES
 from faunalake.session import run_concurrently
+from faunalake.sources.lake import Lake
 from faunalake.sources.tables import table_path
 from faunalake.sources.warehouse import Warehouse
 
@@ -22,12 +24,17 @@ def load(object_paths: Iterable[str], warehouse: Warehouse) -> None:
     """Append each Parquet object whole to the table named after it, creating the table if absent.
 
     Nothing is filtered or converted. If any object's columns or types differ from those of its
-    existing table, the load is refused before a row is written.
+    existing table, or if it lies in a half-swapped lake, the load is refused before a row is
+    written. Table names ignore case.
     """
     spark = warehouse.spark
-    paths = defaultdict(list)
+    paths, lake_roots = defaultdict(list), set()
     for path in object_paths:
-        paths[table_of(path)].append(path)
+        paths[table_of(path).lower()].append(path)
+        lake_roots.add(Lake.root_of(path))
+    for root in lake_roots - {None}:
+        if Lake(spark, root).unfinished_swaps():
+            raise UnfinishedSwapError(f"an ingest stopped while replacing {root}; run it again")
 
     def open_objects(table: str) -> list[DataFrame]:
         opened = [spark.read.parquet(path) for path in paths[table]]

@@ -5,30 +5,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from faunalake.functions.sketches import distinct_sketch
+from faunalake.operators.frames import small_frame
 from faunalake.schemas import DATE, RESPONSES, TEXT, record
 from faunalake.scratch import scratch_folder
 from faunalake.sources.documents import usable_documents
-from faunalake.sources.tables import crawl_dates, read_table
+from faunalake.sources.tables import crawl_extents, read_table
 from faunalake.sources.versioned import VersionedTable
 
 SKETCHES = record(crawl_date=DATE, resource=TEXT, sketch=BinaryType())
+EXTENTS = record(crawl_date=DATE, extent=TEXT)
 
 
 def add_name_sketches(sketches: VersionedTable, responses: DataFrame) -> None:
-    """Store one sketch per resource for each finished crawl that has none. Others are not read."""
-    new = responses.where(~F.col("crawl_date").isin(crawl_dates(sketches.read())))
+    """Keep one sketch per crawl and resource. Only new crawls and grown ones are decoded."""
+    spark = sketches.spark
+    covered = VersionedTable(spark, f"{sketches.folder}/covered", EXTENTS)
+    changed = crawl_extents(responses).items() - set(map(tuple, covered.read().collect()))
+    if not changed:
+        return
+    new = responses.where(F.col("crawl_date").isin([crawl for crawl, _ in changed]))
     names = F.coalesce(
         "move.learned_by_creature.name",
         "generation.creature_species.name",
         "habitat.creature_species.name",
         F.array("creature.name"),
     )
-    sketches.append(
+    added = (
         usable_documents(new)
         .select("crawl_date", "resource", F.explode_outer(names).alias("name"))
         .groupBy("crawl_date", "resource")
         .agg(distinct_sketch(F.col("name")).alias("sketch"))
     )
+    # A name that is sketched again counts once, so a stop between these two writes is harmless.
+    both = sketches.read().unionByName(added).groupBy("crawl_date", "resource")
+    sketches.replace(both.agg(F.hll_union_agg("sketch").alias("sketch")))
+    covered.append(small_frame(spark, changed, EXTENTS).coalesce(1))
 
 
 def approx_names_per_crawl(

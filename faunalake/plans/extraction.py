@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.functions.addresses import id_from_url
@@ -19,7 +19,7 @@ from faunalake.schemas import (
     RESPONSES,
     TABLES,
 )
-from faunalake.scratch import scratch_folder
+from faunalake.scratch import materialize_measured, scratch_folder
 from faunalake.sources.documents import (
     FETCH_ORDER,
     creature_documents,
@@ -185,16 +185,14 @@ def invert_move_learners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _set_aside_unusable(checked: DataFrame, output: str | None) -> DataFrame:
-    """Store checked rows under `verdict=usable` or `verdict=quarantine`, and return the former.
+    """Store the unusable rows as a quarantine in `output`, and return the others.
 
-    One write serves both, so no body is parsed twice. Only the quarantine keeps raw bodies.
+    Both come from one stage, so no body is parsed twice. Only the quarantine outlives the run.
     """
-    spark = checked.sparkSession
-    table = VersionedTable(spark, output or scratch_folder(spark, "checked"))
-    unusable, seen = ~F.col("usable"), Observation()
-    observed = without_usable_bodies(checked).observe(seen, F.count_if(unusable).alias("n"))
-    sorted_out = observed.withColumn("verdict", F.when(unusable, "quarantine").otherwise("usable"))
-    stored = table.replace(sorted_out.drop("usable"), partition_by=["verdict"])
-    if n_unusable := seen.get["n"]:
-        log.warning("%d unusable answers were set aside in %s", n_unusable, table.folder)
-    return stored.where(F.col("verdict") == "usable")
+    spark, unusable = checked.sparkSession, ~F.col("usable")
+    stage, found = materialize_measured(without_usable_bodies(checked), n=F.count_if(unusable))
+    quarantine = VersionedTable(spark, output or scratch_folder(spark, "quarantine"))
+    quarantine.replace(stage.where(unusable).drop("usable"))
+    if found["n"]:
+        log.warning("%d unusable answers were set aside in %s", found["n"], quarantine.folder)
+    return stage.where("usable")

@@ -7,7 +7,7 @@ Each stage gets a new folder of its own, which is removed again when the applica
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -27,15 +27,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a scan of shared storage."""
-    spark = rows.sparkSession
+    return materialize_in_turn([rows])
+
+
+def materialize_in_turn(instalments: Iterable[DataFrame]) -> DataFrame:
+    """Like `materialize` for one or more frames, each stored before the next is computed."""
+    instalments = iter(instalments)
+    first = next(instalments)
+    spark = first.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    first.write.parquet(folder)
     system, own_folder = locate(spark, folder)
     if (stages := _short_lived.get()) is None:
         system.deleteOnExit(own_folder)
     else:
         stages.append((system, own_folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+    for rows in instalments:
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(first.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

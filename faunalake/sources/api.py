@@ -25,12 +25,14 @@ class RetryPolicy:
 class Api(Protocol):
     """A source of listing pages and detail documents.
 
-    Its frames are lazy and may send requests each time they are evaluated, so callers store them
-    before using them twice.
+    Reading one of its frames again sends no request again.
     """
 
-    def listing_pages(self) -> DataFrame:
-        """The listing pages, usable or not, with the columns of `api_listings`."""
+    def listing_pages(self, resume_at: DataFrame | None = None) -> DataFrame:
+        """The listing pages, usable or not, with the columns of `api_listings`.
+
+        Given the `crawl_date, resource, url` of some pages, those before them need not come again.
+        """
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Request each distinct `crawl_date, url` until any status comes back.

@@ -35,6 +35,19 @@ def subfolders_with(spark: SparkSession, folder: str, prefix: str, file_name: st
     return [match.getPath().getParent().getName() for match in system.globStatus(pattern) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in `folder`, from one listing. None if it is absent."""
+    system, location = locate(spark, folder)
+    listed = system.listStatus(location) if system.exists(location) else []
+    return [entry.getPath().getName() for entry in listed]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    system, location = locate(spark, path)
+    system.createNewFile(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give `source` the path `target`, which must be free."""
     system, origin = locate(spark, source)

@@ -5,7 +5,9 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from functools import reduce
 from http.client import HTTPException
+from operator import getitem
 from urllib.parse import urlsplit
 
 from faunalake.operators.kernels import ship_with_tasks
@@ -53,19 +55,21 @@ def request(transport: Transport, policy: RetryPolicy, url: str) -> dict:
     }
 
 
-def request_chain(transport: Transport, policy: RetryPolicy, url: str | None) -> Iterator[dict]:
+def request_chain(
+    transport: Transport, policy: RetryPolicy, url: str | None, next_path: str = "next"
+) -> Iterator[dict]:
     """Request a listing page and every page after it, until the links end, break or loop."""
     visited = set()
     while url is not None and url not in visited:
         visited.add(url)
         answer = request(transport, policy, url)
         yield answer
-        url = _next_link(answer["body"]) if answer["status"] == 200 else None
+        url = _next_link(answer["body"], next_path) if answer["status"] == 200 else None
 
 
-def _next_link(body: str | None) -> str | None:
+def _next_link(body: str | None, path: str) -> str | None:
     try:
-        link = json.loads(body)["next"]
+        link = reduce(getitem, path.split("."), json.loads(body))
     except (ValueError, TypeError, KeyError):
         return None
     return link if isinstance(link, str) else None

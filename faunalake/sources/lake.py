@@ -1,5 +1,6 @@
 """The lake: the latest crawl's tables as Snappy Parquet at fixed paths."""
 
+import re
 import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from faunalake.session import run_concurrently
 from faunalake.sources import files
 
+_SWAPPING, _SWAPPED = "_SWAPPING", "_SWAPPED"
+
 
 class Lake:
     """A folder whose `data/<table>.snappy.parquet` objects any Parquet reader can open."""
@@ -17,6 +20,12 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @staticmethod
+    def root_of(object_path: str) -> str | None:
+        """The lake that an object lies in, or None if its folder is not called `data`."""
+        found = re.fullmatch(r"(?:(.*)/)?data/[^/]+/?", object_path)
+        return found and (found[1] or ".")
+
     def path(self, table: str) -> str:
         """The fixed path of a table's object."""
         return f"{self.root}/data/{table}.snappy.parquet"
@@ -29,16 +38,32 @@ class Lake:
         """Put new objects in the place of the current ones.
 
         All are written in full before the first takes its place, so a failed write changes nothing
-        under `data/`. Replaced objects are kept under `previous/`, to roll a bad crawl back.
+        under `data/`. A marker then records the swap until it is complete. Replaced objects are
+        kept under `previous/`, to roll a bad crawl back.
         """
-        run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        incoming = {table: f"{self.root}/incoming/{run}-{table}" for table in tables}
+        run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/incoming/{run}"
         run_concurrently(
             self.spark,
-            lambda table: tables[table].write.parquet(incoming[table], compression="snappy"),
+            lambda table: tables[table].write.parquet(f"{folder}/{table}", compression="snappy"),
             tables,
         )
-        for table in tables:
-            if files.exists(self.spark, self.path(table)):
-                files.rename(self.spark, self.path(table), f"{self.root}/previous/{run}/{table}")
-            files.rename(self.spark, incoming[table], self.path(table))
+        files.touch(self.spark, f"{folder}/{_SWAPPING}")
+        self.finish_swaps()
+
+    def unfinished_swaps(self) -> list[str]:
+        """The runs, oldest first, that stopped while `data/` held a mix of old and new objects."""
+        return sorted(files.subfolders_with(self.spark, f"{self.root}/incoming", "", _SWAPPING))
+
+    def finish_swaps(self) -> None:
+        """Move the objects that are still waiting into their places, side by side."""
+        for run in self.unfinished_swaps():
+            folder = f"{self.root}/incoming/{run}"
+            waiting = [(run, name) for name in files.names_in(self.spark, folder) if name != _SWAPPING]
+            run_concurrently(self.spark, lambda step: self._swap(*step), waiting)
+            files.rename(self.spark, f"{folder}/{_SWAPPING}", f"{folder}/{_SWAPPED}")
+
+    def _swap(self, run: str, table: str) -> None:
+        if files.exists(self.spark, self.path(table)):
+            files.rename(self.spark, self.path(table), f"{self.root}/previous/{run}/{table}")
+        files.rename(self.spark, f"{self.root}/incoming/{run}/{table}", self.path(table))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -12,7 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from faunalake.operators.frames import small_frame
+from faunalake.operators.ranking import with_position
 from faunalake.schemas import DATE, INT, LISTINGS, LONG, TABLES, TEXT, record
+from faunalake.scratch import materialize, materialize_in_turn
 from faunalake.sources.api import ANSWER_COLUMNS, REQUEST_KEY, RetryPolicy
 from faunalake.sources.documents import with_documents
 from faunalake.sources.http import Transport, http_get, request, request_chain
@@ -43,19 +46,22 @@ def first_pages(
 class LiveApi:
     """Sends requests through a transport. See `Api`.
 
-    `seeds` are the `first_pages` of any number of listings. Each of `connections` tasks has one
-    request open at a time, which bounds the load on the service. A task that Spark runs again, or
-    speculatively, repeats its requests.
+    `seeds` are the `first_pages` of any number of listings, and `next_path` is where a page links
+    to the next. Requests go out in instalments of at most `connections` tasks, each with one
+    request open at a time and at most `urls_per_task` urls. An instalment's answers are stored
+    before the next begins, so a task that fails or is lost repeats only its own requests.
     """
 
     seeds: DataFrame
     transport: Transport = http_get
     policy: RetryPolicy = RetryPolicy()
     connections: int = 16
+    urls_per_task: int = 2_000
+    next_path: str = "next"
 
-    def listing_pages(self) -> DataFrame:
-        transport, policy = self.transport, self.policy
-        pages = self._send(self.seeds, lambda url: request_chain(transport, policy, url))
+    def listing_pages(self, resume_at: DataFrame | None = None) -> DataFrame:
+        chain = partial(request_chain, self.transport, self.policy, next_path=self.next_path)
+        pages = self._send(self.seeds if resume_at is None else resume_at, chain)
         return pages.withColumnRenamed("response_id", "listing_id").select(*TABLES[LISTINGS].names)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
@@ -79,8 +85,20 @@ class LiveApi:
             while gathered := list(islice(answers, _ANSWERS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(gathered, arrow_schema)
 
-        shares = requests.repartitionByRange(self.connections, "url").sortWithinPartitions("url")
-        answers = shares.mapInArrow(send, schema)
+        numbered = with_position(materialize(requests), ["url"])
+        n_requests, per_instalment = numbered.count(), self.connections * self.urls_per_task
+        if n_requests > per_instalment:
+            numbered = materialize(numbered)  # Each instalment then reads only its own files.
+
+        def instalment(start: int) -> DataFrame:
+            size = max(min(per_instalment, n_requests - start), 1)
+            n_tasks = min(self.connections, size)
+            due = numbered.where(F.col("position").between(start, start + size - 1))
+            task = F.expr(f"CAST((position - {start}) * {n_tasks} DIV {size} AS INT)")
+            shares = due.repartitionById(n_tasks, task).sortWithinPartitions("position")
+            return shares.drop("position").mapInArrow(send, schema)
+
+        answers = materialize_in_turn(map(instalment, range(0, n_requests or 1, per_instalment)))
         identity = {
             "response_id": F.shiftrightunsigned(F.xxhash64("url", "sent_micros"), 1),
             "fetched_at": F.timestamp_micros("sent_micros"),

@@ -36,7 +36,7 @@ class ReplayedApi:
         newest = F.col("crawl_date") == F.lit(newest_crawl(archive.listings))
         return cls(archive.listings.where(newest), archive.responses.where(newest))
 
-    def listing_pages(self) -> DataFrame:
+    def listing_pages(self, resume_at: DataFrame | None = None) -> DataFrame:
         return self.listings
 
     def fetch(self, requests: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faunalake.schemas import TABLES, WAREHOUSE_TABLES
 from faunalake.sources import files
@@ -49,6 +50,12 @@ def crawl_dates(requests: DataFrame) -> list[date]:
     return sorted(row.crawl_date for row in requests.select("crawl_date").distinct().collect())
 
 
+def crawl_extents(responses: DataFrame) -> dict[date, str]:
+    """Per crawl, a summary of its response ids that changes when a row arrives late."""
+    ids = F.format_string("%d:%x", F.count("*"), F.bit_xor(F.xxhash64("response_id")))
+    return dict(sorted(responses.groupBy("crawl_date").agg(ids).collect()))
+
+
 def newest_crawl(requests: DataFrame) -> date | None:
     """The last of `crawl_dates`, or None for an empty table."""
     return max(crawl_dates(requests), default=None)

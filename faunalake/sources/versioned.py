@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -24,14 +23,14 @@ class Version(NamedTuple):
     path: str
 
 
-def version_of_day(day: date) -> int:
-    """A version number that reads as the date, for tables that take one write per crawl."""
-    return int(f"{day:%Y%m%d}")
+def version_of_day(day: date, revision: int = 0) -> int:
+    """A version number that ends in the date, for tables that take one write per crawl."""
+    return int(f"{revision}{day.year:04d}{day:%m%d}")
 
 
 def day_of_version(number: int) -> date:
-    """The inverse of `version_of_day`."""
-    return datetime.strptime(f"{number:08d}", "%Y%m%d").date()
+    """The date in a `version_of_day`."""
+    return datetime.strptime(f"{number:08d}"[-8:], "%Y%m%d").date()
 
 
 class VersionedTable:
@@ -55,17 +54,21 @@ class VersionedTable:
         """Every finished write, or those with one number, oldest first."""
         prefix = "" if number is None else f"{number:08d}-"
         names = files.subfolders_with(self.spark, self.folder, prefix, "_SUCCESS")
-        return sorted(
-            Version(int(match[1]), match[2] == "whole", f"{self.folder}/{match[0]}")
-            for match in map(_VERSION_NAME.fullmatch, names)
-            if match
-        )
+        return self._named(names)
 
     def current(self, before: int | None = None) -> list[Version]:
-        """The versions that make up the table now, or that did just before version `before`."""
-        versions = [each for each in self.versions() if before is None or each.number < before]
-        start = max((index for index, each in enumerate(versions) if each.whole), default=0)
-        return versions[start:]
+        """The versions that make up the table now, or that did just before version `before`.
+
+        Superseded versions are not looked into.
+        """
+        found = []
+        for version in reversed(self._named(files.names_in(self.spark, self.folder))):
+            wanted = before is None or version.number < before
+            if wanted and files.exists(self.spark, f"{version.path}/_SUCCESS"):
+                found.append(version)
+                if version.whole:
+                    break
+        return found[::-1]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows now, or just before version `before`."""
@@ -79,22 +82,33 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add `rows` as version `number`, by default the next one. Returns them as stored."""
-        return self._write(rows, number, whole=False, partition_by=())
+        return self._write(rows, number, whole=False)
 
-    def replace(
-        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored. They may be derived from it."""
-        return self._write(rows, number, whole=True, partition_by=partition_by)
+        return self._write(rows, number, whole=True)
+
+    def adopt(self, written: str, number: int) -> None:
+        """Move a complete Parquet folder in as the added version `number`, unless there is one."""
+        if not self.versions(number):
+            files.rename(self.spark, written, path := self._new_path(number, whole=False))
+            files.touch(self.spark, f"{path}/_SUCCESS")
 
-    def _write(
-        self, rows: DataFrame, number: int | None, whole: bool, partition_by: Sequence[str]
-    ) -> DataFrame:
+    def _write(self, rows: DataFrame, number: int | None, whole: bool) -> DataFrame:
         if number is None:
-            number = max((each.number + 1 for each in self.versions()), default=0)
-        path = next((each.path for each in self.versions(number) if each.whole == whole), None)
+            number, path = max((each.number + 1 for each in self.current()), default=0), None
+        else:
+            path = next((each.path for each in self.versions(number) if each.whole == whole), None)
         if path is None:
-            kind = "whole" if whole else "added"
-            path = f"{self.folder}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-            rows.write.options(**self.write_options).parquet(path, partitionBy=partition_by or None)
+            rows.write.options(**self.write_options).parquet(path := self._new_path(number, whole))
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _new_path(self, number: int, whole: bool) -> str:
+        return f"{self.folder}/{number:08d}-{'whole' if whole else 'added'}-{uuid.uuid4().hex[:12]}"
+
+    def _named(self, names: list[str]) -> list[Version]:
+        return sorted(
+            Version(int(match[1]), match[2] == "whole", f"{self.folder}/{match[0]}")
+            for match in map(_VERSION_NAME.fullmatch, names)
+            if match
+        )

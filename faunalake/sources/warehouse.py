@@ -12,7 +12,7 @@ from faunalake.schemas import DATE, TABLES, WAREHOUSE_TABLES, extended
 from faunalake.scratch import scratch_folder
 from faunalake.sources import files
 from faunalake.sources.tables import table_path
-from faunalake.sources.versioned import VersionedTable, day_of_version, version_of_day
+from faunalake.sources.versioned import Version, VersionedTable, day_of_version, version_of_day
 
 _WRITE_OPTIONS = {"maxRecordsPerFile": "500000"}
 
@@ -27,7 +27,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, root: str | None = None):
         self.spark = spark
         self.database = _plain_name(database)
-        root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.db"
+        root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.database}.db"
         # The catalog would resolve a relative location against its own folder.
         self.root = files.absolute(spark, root)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self.root)}")
@@ -105,18 +105,18 @@ class Warehouse:
         self.check_schema(table, extended(schema, crawl_date=DATE))
         self._register_by_crawl(table, schema)
 
-    def add_crawl(self, table: str, crawl: date, rows: DataFrame) -> None:
-        """Give such a table a crawl's rows, unless it has that crawl.
+    def add_crawl(self, table: str, crawl: date, rows: DataFrame, revision: int = 0) -> None:
+        """Give such a table a crawl's rows in place of any earlier revision, unless it has these.
 
         They are written as a version numbered by the date and become a partition only afterwards.
         """
-        self.storage(table).append(rows, version_of_day(crawl))
+        self.storage(table).append(rows, version_of_day(crawl, revision))
         self._register_by_crawl(table, rows.schema)
 
-    def crawls(self, table: str) -> dict[date, str]:
-        """The crawls that have been added to a table in full, with their folders."""
+    def crawls(self, table: str) -> dict[date, Version]:
+        """The crawls that have been added to a table in full, each with its last revision."""
         added = [version for version in self.storage(table).versions() if not version.whole]
-        return {day_of_version(version.number): version.path for version in added}
+        return {day_of_version(version.number): version for version in added}
 
     def publish_view(self, name: str, query: str) -> None:
         """Store a view, replacing any of that name. It is evaluated whenever it is read."""
@@ -145,12 +145,17 @@ class Warehouse:
                 USING parquet PARTITIONED BY (crawl_date)
                 LOCATION {_quoted(self.storage(table).folder)}"""
         )
+        crawls = self.crawls(table)
         partitions = " ".join(
-            f"PARTITION (crawl_date = '{crawl}') LOCATION {_quoted(folder)}"
-            for crawl, folder in self.crawls(table).items()
+            f"PARTITION (crawl_date = '{crawl}') LOCATION {_quoted(version.path)}"
+            for crawl, version in crawls.items()
         )
         if partitions:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        for crawl, version in crawls.items():
+            if version.number != version_of_day(crawl):
+                partition = f"{name} PARTITION (crawl_date = '{crawl}')"
+                self.spark.sql(f"ALTER TABLE {partition} SET LOCATION {_quoted(version.path)}")
 
 
 def _quoted(text: str) -> str:
@@ -158,6 +163,7 @@ def _quoted(text: str) -> str:
 
 
 def _plain_name(name: str) -> str:
+    """The catalog ignores case and folders do not, so every name is used in lower case."""
     if not re.fullmatch(r"[A-Za-z0-9_]+", name):
         raise ValueError(f"{name!r} is not a valid database or table name")
-    return name
+    return name.lower()

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from faunalake.errors import CrawlError
@@ -142,6 +143,37 @@ def test_a_crawl_that_found_the_service_down_reads_the_listing_again(spark, tmp_
     assert_rows(crawl.outcomes().groupBy("outcome").count(), [("resumed", 14), ("missing", 1)])
 
 
+def test_a_restart_takes_up_a_listing_at_the_page_that_failed(spark, tmp_path):
+    crawl, page = ResumableCrawl(spark, f"{tmp_path}/crawl"), f"{API}/habitat?page=2"
+    crawl.run(live_api(spark, site() | {page: (503, "")}))
+    crawl.run(live_api(spark, site(), tmp_path / "log"))
+    asked = [page, url_of("habitat", 3), url_of("creature", 5)]
+    assert requests_in(tmp_path / "log") == Counter(f"{url} 1000" for url in asked)
+    assert_rows(crawl.outcomes().where("outcome = 'resumed'").select("url"), [asked[1:2]])
+
+
+def test_requests_go_out_in_small_instalments_and_are_never_repeated_by_a_read(spark, tmp_path):
+    urls = [f"{API}/{number:02d}" for number in range(25)]
+    answer = serving(dict.fromkeys(urls, (200, "")), tmp_path / "log")
+
+    def transport(url, timeout):
+        task = TaskContext.get()
+        return answer(url, timeout)[0], f"{task.stageId()} {task.partitionId()}"
+
+    api = LiveApi(first_pages(spark, API), transport, connections=2, urls_per_task=4)
+    answers = api.fetch(spark.createDataFrame([(CRAWL, url) for url in urls], ["crawl_date", "url"]))
+    for _ in range(2):
+        tasks = Counter(tuple(row.body.split()) for row in answers.collect())
+    assert sorted(tasks.values()) == [1] + [4] * 6
+    assert sorted(Counter(stage for stage, _ in tasks).values()) == [1, 2, 2, 2]
+    assert requests_in(tmp_path / "log") == Counter(f"{url} 1000" for url in urls)
+
+
+def test_ingest_reports_what_it_lost(spark, tmp_path, caplog):
+    ingest(spark, live_api(spark, site() | {f"{API}/habitat?page=2": (503, "")}), str(tmp_path))
+    assert "1 x answer (bad_status), 1 x page (bad_status)" in caplog.text
+
+
 def test_strict_extraction_tolerates_only_refused_documents_other_than_moves(spark, tmp_path):
     def with_answer(resource, status, body):
         rows = archived_responses()
@@ -160,8 +192,9 @@ def test_strict_extraction_tolerates_only_refused_documents_other_than_moves(spa
         with pytest.raises(PySparkException, match="unusable"):
             extract(responses, table, strict=True).count()
         assert_rows(extract(responses, table, f"{tmp_path}/{table}"), FLAT_TABLES[table])
-        checked = VersionedTable(spark, f"{tmp_path}/{table}").read().where("response_id = 99")
-        assert_rows(checked.select("verdict", "reason", "body"), [("quarantine", reason, body)])
+        kept = VersionedTable(spark, f"{tmp_path}/{table}").read()
+        lost = [("bad_status", "Not Found")] * (resource == "creature")
+        assert_rows(kept.select("reason", "body"), [(reason, body), *lost])
 
 
 def test_strict_listing_scan_names_the_page(spark, awkward_dir):
