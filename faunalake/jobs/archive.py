@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faunalake.operators.bloom import BloomFilter
 from faunalake.operators.frames import union_all
 from faunalake.operators.timelines import value_runs
 from faunalake.schemas import RESPONSES, TEXT, record
@@ -10,6 +11,7 @@ from faunalake.scratch import materialize, scratch_folder, short_lived_stages
 from faunalake.sources.documents import (
     FETCH_ORDER,
     identified_creatures,
+    succeeded,
     with_rejection,
     with_usable,
 )
@@ -20,12 +22,14 @@ from faunalake.sources.versioned import VersionedTable
 TRACKED_FIELDS = ("name", "height", "weight")
 
 
+@short_lived_stages()
 def import_dump(spark: SparkSession, dump: str, archive: str) -> None:
     """Add the sound lines of a folder of JSON-lines files to the data folder `archive`.
 
     Broken lines go to its `rejected_lines`. Importing a dump twice only adds copies.
     """
-    lines = read_dump(spark, dump)
+    only_if_broken = F.when(~F.col("sound"), F.col("line"))
+    lines = materialize(read_dump(spark, dump).withColumn("line", only_if_broken))
     rejected_lines(spark, archive).append(lines.where("NOT sound").select("file", "line"))
     append_to_archive(lines.where("sound").select("response.*"), archive, RESPONSES)
 
@@ -48,6 +52,7 @@ def archive_summary(spark: SparkSession, archive: str) -> DataFrame:
     return union_all([summary, rejected])
 
 
+@short_lived_stages()
 def quarantine_bad_responses(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -62,8 +67,7 @@ def quarantine_bad_responses(
         with_rejection(unusable).drop("usable")
     )
     # Excluding the few rejected ids spares the clean table a second parse of every body.
-    clean = _without_copies(responses).join(quarantine, "response_id", "left_anti")
-    VersionedTable(spark, f"{output}/clean").replace(clean)
+    VersionedTable(spark, f"{output}/clean").replace(responses_except(responses, quarantine))
     return quarantine.select("response_id", "resource", "url", "status", "reason", "missing_keys")
 
 
@@ -72,9 +76,17 @@ def latest_document_per_url(
 ) -> DataFrame:
     """Store each url's last usable response as a snapshot, and report every url's track record.
 
-    The choice is made on narrow rows. Bodies are moved only for the snapshot itself.
+    The choice is made on narrow rows. Bodies are shuffled only for the snapshot itself.
     """
     responses = read_table(spark, data_dir, RESPONSES)
+    report = materialize(track_records(responses))
+    snapshot = responses_among(responses.where(succeeded()), report)
+    VersionedTable(spark, output or scratch_folder(spark, "snapshot")).replace(snapshot)
+    return report
+
+
+def track_records(responses: DataFrame) -> DataFrame:
+    """Per url: its last usable response, how many responses it had, and its last status."""
     moment = F.struct(*FETCH_ORDER)
     chosen = F.max(F.when(F.col("usable"), moment)).alias("chosen")
     track_record = {
@@ -82,7 +94,7 @@ def latest_document_per_url(
         "n_usable": F.count_if("usable"),
         "last_status": F.max_by("status", moment),
     }
-    report = materialize(
+    return (
         with_usable(responses)
         .select("url", *FETCH_ORDER, "status", "usable")
         .distinct()
@@ -90,9 +102,19 @@ def latest_document_per_url(
         .agg(chosen, *[measure.alias(name) for name, measure in track_record.items()])
         .select("url", "chosen.response_id", "chosen.fetched_at", *track_record)
     )
-    snapshot = _without_copies(responses).join(report, "response_id", "left_semi")
-    VersionedTable(spark, output or scratch_folder(spark, "snapshot")).replace(snapshot)
-    return report
+
+
+def responses_among(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The responses with a `response_id` of `chosen`, each once. Few others leave the scan."""
+    candidates, _ = BloomFilter(chosen.select("response_id")).split(responses)
+    return _without_copies(candidates).join(chosen, "response_id", "left_semi")
+
+
+def responses_except(responses: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The other responses, each once. Those without a copy go straight from the scan."""
+    copied = responses.groupBy("response_id").count().where("count > 1").drop("count")
+    doubtful, plain = BloomFilter(copied.union(excluded.select("response_id"))).split(responses)
+    return plain.unionByName(_without_copies(doubtful).join(excluded, "response_id", "left_anti"))
 
 
 @short_lived_stages()

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from faunalake.catalog import find_queries
+from faunalake.jobs.archive import responses_among, responses_except
 from faunalake.jobs.publish import publish
+from faunalake.operators.bloom import BloomFilter
 from faunalake.plans.dashboard import answer_questions
 from faunalake.plans.extraction import FLATTENINGS, flatten
 from faunalake.schemas import RESPONSES
@@ -50,6 +52,21 @@ def test_the_dashboard_does_not_pay_for_the_order_of_published_views(spark, samp
     assert "rangepartitioning" not in plan_of(answer_questions(warehouse.read))
 
 
+@pytest.mark.parametrize("pick", [responses_among, responses_except])
+def test_bodies_pass_a_bloom_filter_before_any_shuffle(scattered, sample_dir, pick):
+    responses = read_table(scattered, sample_dir, RESPONSES)
+    ids = scattered.range(0, 5_000, 50).toDF("response_id")
+    operators = re.split(r"^\(\d+\) ", plan_of(pick(responses, ids)), flags=re.MULTILINE)
+    filtered = False
+    for operator in operators:
+        if operator.startswith("Scan") and "body" in operator:
+            filtered = False
+        filtered |= operator.startswith("Filter") and "_bits" in operator
+        assert filtered or not (operator.startswith("Exchange") and "body" in operator)
+    passed, _ = BloomFilter(ids).split(responses)
+    assert passed.count() == responses.join(ids, "response_id").count()
+
+
 def test_only_the_tallest_creatures_are_shuffled(spark, sample_dir):
     plan = plan_of(QUERIES["tallest_creatures"](spark, sample_dir))
     assert plan.count("hashpartitioning") == 1 and "weight" not in plan
