@@ -18,7 +18,7 @@ from faunalake.scratch import materialize
 from faunalake.sources.documents import FETCH_ORDER, identified_creatures
 from faunalake.sources.versioned import VersionedTable
 from faunalake.streaming.runner import StreamJob
-from faunalake.streaming.tables import KeyedTable
+from faunalake.streaming.tables import KeyedTable, bucket_of
 
 
 class LatestCreatures(StreamJob):
@@ -30,7 +30,8 @@ class LatestCreatures(StreamJob):
 
     @cached_property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/creatures", self.CREATURES, ["id"])
+        folder = f"{self.output}/creatures"
+        return KeyedTable(self.spark, folder, self.CREATURES, ["id"], bucket_of("id"))
 
     def stream(self) -> DataFrame:
         return _latest(self.source(RESPONSES), ["name", "height", "weight"])
@@ -48,7 +49,7 @@ class TypeDistribution(StreamJob):
     @cached_property
     def types(self) -> KeyedTable:
         schema = record(id=LONG, type_names=ArrayType(TEXT))
-        return KeyedTable(self.spark, f"{self.output}/types", schema, ["id"])
+        return KeyedTable(self.spark, f"{self.output}/types", schema, ["id"], bucket_of("id"))
 
     @cached_property
     def counts(self) -> VersionedTable:

@@ -13,7 +13,7 @@ from faunalake.operators.timelines import first_match_within, merge_intervals
 from faunalake.schemas import BOOLEAN, DATE, INSTANT, LISTINGS, LONG, RESPONSES, TEXT, record
 from faunalake.sources.documents import succeeded, usable_pages
 from faunalake.streaming.runner import StreamJob
-from faunalake.streaming.tables import Arrivals, CrawlLog, KeyedTable
+from faunalake.streaming.tables import Arrivals, CrawlLog, KeyedTable, bucket_of, day_of
 
 HEALTH_PERIOD = timedelta(minutes=10)
 ALERT_MIN_REQUESTS = 5
@@ -39,8 +39,8 @@ class FetchHealth(StreamJob):
 
     @cached_property
     def periods(self) -> KeyedTable:
-        keys = ["period_start", "resource"]
-        return KeyedTable(self.spark, f"{self.output}/periods", self.PERIODS, keys)
+        keys, part = ["period_start", "resource"], day_of("period_start")
+        return KeyedTable(self.spark, f"{self.output}/periods", self.PERIODS, keys, part)
 
     def stream(self) -> DataFrame:
         return self.source(RESPONSES).select(*_IDENTITY, "resource", "status", "elapsed_ms")
@@ -54,7 +54,7 @@ class FetchHealth(StreamJob):
             (~succeeded()).cast("int").alias("n_failed"),
             F.col("elapsed_ms").alias("max_elapsed_ms"),
         )
-        earlier = self.periods.rows(before=number, matching=arrived.select(*keys).distinct())
+        earlier = self.periods.rows(before=number, matching=arrived.select(*keys))
         n_requests, n_failed = F.sum("n_requests"), F.sum("n_failed")
         alert = (n_requests >= ALERT_MIN_REQUESTS) & (n_failed * ALERT_ABOVE_ONE_IN > n_requests)
         updated = (
@@ -85,7 +85,8 @@ class FailureBursts(StreamJob):
 
     @cached_property
     def bursts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/bursts", self.BURSTS, ["url", "started_at"])
+        keys, part = ["url", "started_at"], bucket_of("url")
+        return KeyedTable(self.spark, f"{self.output}/bursts", self.BURSTS, keys, part)
 
     def stream(self) -> DataFrame:
         return self.source(RESPONSES).where(~succeeded()).select(*_IDENTITY, "url", "status")
@@ -95,7 +96,7 @@ class FailureBursts(StreamJob):
         singles = failures.select(
             "url", "fetched_at", "fetched_at", F.lit(1), F.col("status").isNull().cast("int")
         ).toDF(*self.BURSTS.names)
-        earlier = self.bursts.rows(before=number, matching=failures.select("url").distinct())
+        earlier = self.bursts.rows(before=number, matching=failures.select("url"))
         merged = merge_intervals(
             union_all([earlier, singles]), "url", BURST_GAP, ["n_failures", "n_no_answer"]
         )
@@ -121,7 +122,8 @@ class ListingToDetail(StreamJob):
 
     @cached_property
     def pairs(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/pairs", self.PAIRS, ["listing_id", "url"])
+        keys, part = ["listing_id", "url"], day_of("listed_at")
+        return KeyedTable(self.spark, f"{self.output}/pairs", self.PAIRS, keys, part)
 
     def stream(self) -> DataFrame:
         each_url = F.explode(F.array_compact("results.url")).alias("url")
@@ -132,7 +134,7 @@ class ListingToDetail(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         key, arrivals = ["crawl_date", "url"], Arrivals(batch, number)
-        self.events.add(arrivals, arrivals.rows)
+        self.events.add(arrivals.rows, number)
         events, nearby = arrivals.rows, self.events.around(arrivals, margin=ANSWER_PATIENCE)
         if nearby is not None:
             related = lookup_join(nearby, events.select(*key).distinct(), key, "left_semi")

@@ -1,42 +1,103 @@
-"""Tables that micro-batches write to, one version per batch."""
+"""Tables that micro-batches write to. Each is cut into parts, and a batch costs what it touches."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faunalake.functions.values import microseconds
-from faunalake.operators.frames import last_per_key, union_all
+from faunalake.operators.frames import last_per_key, small_frame, union_all
 from faunalake.operators.skew import lookup_join
 from faunalake.schemas import BOOLEAN, LONG, extended, record
 from faunalake.scratch import materialize, materialize_measured
 from faunalake.session import run_concurrently
-from faunalake.sources.versioned import VersionedTable
+from faunalake.sources import files
+from faunalake.sources.versioned import Version, VersionedTable
 
 BATCHES_PER_FOLD = 64
+N_BUCKETS = 16
 
 
-class BatchLog(VersionedTable):
-    """An append-only table that now and then folds its batches into one, to keep files few."""
+def bucket_of(key: str) -> Column:
+    """A part for tables whose keys have no order in time."""
+    return F.pmod(F.xxhash64(key), N_BUCKETS)
+
+
+def day_of(instant: str) -> Column:
+    """A part for tables whose old rows rarely change: the UTC day, counted from the epoch."""
+    return F.floor(F.unix_seconds(instant) / timedelta(days=1).total_seconds())
+
+
+class BatchLog:
+    """An append-only table with a `VersionedTable` for each value of `part`.
+
+    A part that has gathered many batches folds them into one, to keep its files few.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, part: Column):
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.part = part.cast("string")
 
     def add(self, rows: DataFrame, number: int) -> None:
-        """Append the rows of a micro-batch."""
-        self.append(rows.select(*self.schema.names), number)
-        if (number + 1) % BATCHES_PER_FOLD == 0:
-            self.replace(self.folded(before=number + 1), number)
+        """Append the rows of a micro-batch: one write, whose folders the parts then adopt."""
+        incoming = f"{self.folder}/incoming-{uuid.uuid4().hex}"
+        parted = rows.select(*self.schema.names, self.part.alias("part")).hint("rebalance", "part")
+        parted.write.parquet(incoming, partitionBy="part")
+
+        def add_part(part: str) -> None:
+            table = self._table(part)
+            table.adopt(f"{incoming}/part={part}", number)
+            if len(table.current()) >= BATCHES_PER_FOLD:
+                table.replace(self._folded(table.current(before=number + 1)), number)
+
+        run_concurrently(self.spark, add_part, self._parts_in(incoming))
+        system, own_folder = files.locate(self.spark, incoming)
+        system.delete(own_folder, True)
+
+    def rows(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """All rows now or before a batch, or only those that agree with a row of `matching`.
+
+        The columns of `matching` must determine the part. No other parts are read.
+        """
+        parts = self._parts_in(self.folder)
+        if matching is None or not parts:
+            return self._folded(self.versions(parts, before))
+        matching, found = materialize_measured(matching.distinct(), parts=F.collect_set(self.part))
+        return self._folded(self.versions(found["parts"], before), matching)
+
+    def versions(self, parts: Iterable[str], before: int | None = None) -> list[Version]:
+        """The versions that make up some parts."""
+        found = run_concurrently(self.spark, lambda part: self._table(part).current(before), parts)
+        return [version for versions in found.values() for version in versions]
 
-    def folded(self, before: int | None = None) -> DataFrame:
-        """The rows that stand for all batches so far."""
-        return self.read(before)
+    def _folded(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:
+        if not versions:
+            return small_frame(self.spark, [], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*[version.path for version in versions])
+        if matching is not None:
+            rows = lookup_join(rows, matching, matching.columns, "left_semi")
+        return rows.select(*self.schema.names)
+
+    def _table(self, part: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/part={part}", self.schema)
+
+    def _parts_in(self, folder: str) -> list[str]:
+        names = files.names_in(self.spark, folder)
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
 
 
 class KeyedTable(BatchLog):
     """A table with one row per key. A batch writes only its changes, and reads take the newest."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, folder, extended(schema, batch=LONG, live=BOOLEAN))
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], part: Column
+    ):
+        super().__init__(spark, folder, extended(schema, batch=LONG, live=BOOLEAN), part)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, number: int, replacing: DataFrame | None = None) -> None:
@@ -48,14 +109,11 @@ class KeyedTable(BatchLog):
         self.add(union_all(changes).withColumn("batch", F.lit(number).cast(LONG)), number)
 
     def rows(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with `matching` in its key columns."""
-        return self.folded(before, matching).drop("batch", "live")
-
-    def folded(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        changes, n_versions = self.read(before), len(self.current(before))
-        if matching is not None and n_versions > 0:
-            changes = lookup_join(changes, matching, matching.columns, "left_semi")
-        if n_versions > 1:
+        return super().rows(before, matching).drop("batch", "live")
+
+    def _folded(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:
+        changes = super()._folded(versions, matching)
+        if len({version.number for version in versions}) > 1:
             changes = last_per_key(changes, self.keys, ["batch"])
         return changes.where("live").select(*self.schema.names)
 
@@ -63,11 +121,11 @@ class KeyedTable(BatchLog):
 class Arrivals:
     """The distinct rows of a micro-batch, stored, with the crawls and the times that they cover."""
 
-    def __init__(self, batch: DataFrame, number: int):
+    def __init__(self, batch: DataFrame, number: int, identity: list[str] | None = None):
         micros = F.unix_micros("fetched_at")
         self.number = number
         self.rows, found = materialize_measured(
-            batch.distinct(),
+            batch.dropDuplicates(identity),
             crawls=F.collect_set(F.col("crawl_date").cast("string")),
             first=F.coalesce(F.min(micros), F.lit(0)),
             last=F.coalesce(F.max(micros), F.lit(0)),
@@ -76,37 +134,23 @@ class Arrivals:
         self.first_micros, self.last_micros = found["first"], found["last"]
 
 
-class CrawlLog:
-    """A `BatchLog` per crawl. A micro-batch touches only the crawls that its rows belong to.
+class CrawlLog(BatchLog):
+    """A log with a part per crawl, read for the crawls and the times that a micro-batch covers.
 
     Times are logged as numbers too, since scans cannot skip files by Spark's default timestamps.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark = spark
-        self.folder = folder
-        self.schema = extended(schema, micros=LONG)
+        super().__init__(spark, folder, extended(schema, micros=LONG), F.col("crawl_date"))
 
     def around(self, arrivals: Arrivals, margin: timedelta = timedelta()) -> DataFrame | None:
         """What earlier batches logged for the same crawls and times, or None for new crawls."""
-        number, extra = arrivals.number, microseconds(margin)
-        logs = [log for log in map(self._log, arrivals.crawls) if log.current(before=number)]
-        if not logs:
-            return None
+        versions, extra = self.versions(arrivals.crawls, arrivals.number), microseconds(margin)
         near = F.col("micros").between(arrivals.first_micros - extra, arrivals.last_micros + extra)
-        return union_all(log.read(before=number) for log in logs).where(near).drop("micros")
-
-    def add(self, arrivals: Arrivals, rows: DataFrame) -> None:
-        """Log some or all rows of a micro-batch."""
-        timed = rows.withColumn("micros", F.unix_micros("fetched_at"))
+        return self._folded(versions).where(near).drop("micros") if versions else None
 
-        def add_crawl(crawl: str) -> None:
-            self._log(crawl).add(timed.where(F.col("crawl_date") == crawl), arrivals.number)
-
-        run_concurrently(self.spark, add_crawl, arrivals.crawls)
-
-    def _log(self, crawl: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{crawl}", self.schema)
+    def add(self, rows: DataFrame, number: int) -> None:
+        super().add(rows.withColumn("micros", F.unix_micros("fetched_at")), number)
 
 
 class ResponseLedger(CrawlLog):
@@ -121,9 +165,9 @@ class ResponseLedger(CrawlLog):
 
     def admit(self, batch: DataFrame, number: int) -> DataFrame:
         """Record and return the responses of a micro-batch that no earlier one had, each once."""
-        arrivals = Arrivals(batch, number)
+        arrivals = Arrivals(batch, number, identity=["response_id"])
         fresh, seen = arrivals.rows, self.around(arrivals)
         if seen is not None:
             fresh = materialize(fresh.join(seen, "response_id", "left_anti"))
-        self.add(arrivals, fresh)
+        self.add(fresh, number)
         return fresh

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.operators.frames import union_labelled
-from faunalake.operators.skew import lookup_join
+from faunalake.operators.skew import broadcast_if_small
 from faunalake.plans.extraction import flatten
 from faunalake.plans.staging import VIEWS
 from faunalake.schemas import (
@@ -22,12 +22,13 @@ from faunalake.schemas import (
     extended,
     record,
 )
+from faunalake.scratch import materialize
 from faunalake.session import run_concurrently
 from faunalake.sources.documents import with_documents, with_rejection, without_usable_bodies
 from faunalake.sources.tables import read_table
 from faunalake.sources.versioned import VersionedTable
 from faunalake.streaming.runner import StreamJob
-from faunalake.streaming.tables import BatchLog
+from faunalake.streaming.tables import BatchLog, bucket_of
 
 
 class ExtractTables(StreamJob):
@@ -69,29 +70,32 @@ class StoredMovesView(StreamJob):
     """Appends the rows of the moves view that no earlier load produced.
 
     The view is its own memory: a batch is compared with the stored rows of its learners.
+    The ids of each name are worked out once, when the job starts.
     """
 
     VIEW = record(creature_id=LONG, creature_name=TEXT, creature_move=TEXT, move_accuracy=DOUBLE)
 
     @cached_property
     def table(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.output}/stg_moves", self.VIEW)
+        folder = f"{self.output}/stg_moves"
+        return BatchLog(self.spark, folder, self.VIEW, bucket_of("creature_name"))
 
     def stream(self) -> DataFrame:
+        info = read_table(self.spark, self.data_dir, INFO)
+        self.ids_by_name = materialize(info.select("id", "name").distinct())
         return self.source(MOVES).drop("move_id")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        info = read_table(batch.sparkSession, self.data_dir, INFO)
+        names = batch.select(F.col("learned_by_creature").alias("creature_name")).distinct()
+        named = F.col("creature_name") == F.col("name")
+        info = broadcast_if_small(names).join(self.ids_by_name, named).select("id", "name")
         rows = VIEWS["stg_moves"].unordered({MOVES: batch, INFO: info})
-        if self.table.current(before=number):
-            names = batch.select(F.col("learned_by_creature").alias("creature_name")).distinct()
-            stored = lookup_join(self.table.read(before=number), names, names.columns, "left_semi")
-            same = [rows[name].eqNullSafe(stored[name]) for name in self.VIEW.names]
-            rows = rows.join(stored, same, "left_anti")
-        self.table.add(rows, number)
+        stored = self.table.rows(before=number, matching=names)
+        same = [rows[name].eqNullSafe(stored[name]) for name in self.VIEW.names]
+        self.table.add(rows.join(stored, same, "left_anti"), number)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.rows()
 
 
 def stream_extract_tables(

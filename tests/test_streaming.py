@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from faunalake.crosscheck import load_sql
-from faunalake.schemas import INFO, LISTINGS, MOVES, RESPONSES, TABLES
+from faunalake.schemas import INFO, LISTINGS, LONG, MOVES, RESPONSES, TABLES, record
 from faunalake.streaming import tables
 from faunalake.streaming.creatures import LatestCreatures, TypeDistribution
 from faunalake.streaming.monitoring import FailureBursts, FetchHealth, ListingToDetail
 from faunalake.streaming.warehouse import ExtractTables, StoredMovesView
 from tests.awkward_data import CRAWLS, awkward_tables
-from tests.support import assert_matches_sql, write_table
+from tests.support import assert_matches_sql, assert_rows, write_table
 
 JOBS = {
     "stream_extract_tables": ExtractTables,
@@ -94,3 +94,21 @@ def runs(spark, tmp_path_factory):
 @pytest.mark.parametrize(("run", "name"), SCENARIOS)
 def test_stream_matches_the_batch_answer(runs, run, name):
     runs[run, name].result()
+
+
+def test_a_one_key_batch_reads_and_folds_only_its_own_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_FOLD", 2)
+    schema, part = record(id=LONG, n=LONG), tables.bucket_of("id")
+    table = tables.KeyedTable(spark, str(tmp_path), schema, ["id"], part)
+    table.upsert(spark.range(500).selectExpr("id", "id AS n"), 0)
+    one = spark.range(7, 8)
+    earlier = table.rows(before=1, matching=one)
+    assert_rows(earlier, [(7, 7)])
+    table.upsert(one.selectExpr("id", "-id AS n"), 1)
+
+    own = f"part={one.select(part).first()[0]}"
+    assert len(list(tmp_path.iterdir())) == tables.N_BUCKETS
+    assert {file.split("/")[-3] for file in earlier.inputFiles() if "part=" in file} == {own}
+    written = {(path.parent.name, path.name.split("-")[1]) for path in tmp_path.glob("*/00000001-*")}
+    assert written == {(own, "added"), (own, "whole")}
+    assert_rows(table.rows(), [(id, -7 if id == 7 else id) for id in range(500)])
