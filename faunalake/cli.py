@@ -12,10 +12,13 @@ from faunalake.jobs.archive import archive_summary, import_dump
 from faunalake.jobs.backfill import backfill
 from faunalake.jobs.compaction import compact
 from faunalake.jobs.crawl import ResumableCrawl, crawl_to_archive
-from faunalake.jobs.ingest import ingest
+from faunalake.jobs.data_tests import check_views
+from faunalake.jobs.ingest import ingest, losses
 from faunalake.jobs.load import load
+from faunalake.jobs.mapped_ingest import crawl_mapped, ingest_mapped
 from faunalake.jobs.publish import publish
 from faunalake.jobs.refresh import refresh
+from faunalake.jobs.star_schema import StarSchema
 from faunalake.plans.dashboard import answer_questions
 from faunalake.plans.staging import VIEWS
 from faunalake.schemas import RESPONSES, WAREHOUSE_TABLES
@@ -79,9 +82,29 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return archive_summary(spark, options.data_dir)
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Crawl the API and replace the five tables in the lake."""
-    ingest(spark, _api(spark, options), options.lake, options.strict)
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Crawl the API, replace the five tables in the lake and show what was lost."""
+    return losses(ingest(spark, _api(spark, options), options.lake, options.strict))
+
+
+def _map(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the lake tables that a mapping file declares, from any paged JSON service."""
+    if options.replay:
+        responses = read_table(spark, options.replay, RESPONSES)
+    else:
+        responses = crawl_mapped(spark, options.api, options.mapping, **_live_options(options))
+    ingest_mapped(responses, options.mapping, options.lake)
+
+
+def _test(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Test the full staging views and store the rows that fail."""
+    return check_views(_warehouse(spark, options), strict=options.strict)
+
+
+def _model(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build or update a star schema of the warehouse in a folder."""
+    warehouse = _warehouse(spark, options)
+    StarSchema(spark, options.folder).build({name: warehouse.read(name) for name in WAREHOUSE_TABLES})
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,8 +143,12 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _api(spark: SparkSession, options: argparse.Namespace) -> Api:
     if options.replay:
         return ReplayedApi.of_newest_crawl(spark, options.replay)
+    return LiveApi(first_pages(spark, options.api), **_live_options(options))
+
+
+def _live_options(options: argparse.Namespace) -> dict:
     policy = RetryPolicy(options.timeout, options.retries)
-    return LiveApi(first_pages(spark, options.api), policy=policy, connections=options.connections)
+    return {"policy": policy, "connections": options.connections}
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -162,6 +189,12 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--instalments", type=int, default=10, help="parts stored one by one")
     command(_import, data, result).add_argument("dump", help="folder of JSON-lines files")
     command(_ingest, api, lake)
+    mapped = command(_map, api)
+    mapped.add_argument("mapping", help="JSON file of endpoints, keys, tables and columns")
+    mapped.add_argument("--lake", required=True, help="root folder of the lake")
+    tested = command(_test, warehouse, result)
+    tested.add_argument("--strict", action="store_true", help="end with an error if a test fails")
+    command(_model, warehouse).add_argument("folder", help="where the star schema keeps its tables")
     command(_load, warehouse).add_argument("objects", nargs="+", help="paths of Parquet objects")
     command(_publish, warehouse).add_argument("--full", action="store_true", help="no row limit")
     command(_answer, warehouse, result)

@@ -7,6 +7,7 @@ import pytest
 
 from faunalake.cli import main
 from faunalake.crosscheck import load_sql
+from faunalake.jobs.mapped_ingest import MAPPINGS
 from faunalake.schemas import WAREHOUSE_TABLES
 from faunalake.sources.tables import table_path
 from tests.support import assert_matches_sql
@@ -53,3 +54,13 @@ def test_queries_are_listed_and_run_by_name(awkward_dir, tmp_path, capsys):
     assert list(tmp_path.glob("*/_SUCCESS"))
     with pytest.raises(SystemExit, match="takes no --output"):
         main(["run", "count_by_habitat", "--data-dir", awkward_dir, "--output", str(tmp_path)])
+
+
+def test_a_mapped_lake_is_loaded_tested_and_modelled(awkward_dir, tmp_path, database):
+    mapping = str(MAPPINGS / "standard_tables.json")
+    main(["map", mapping, "--replay", awkward_dir, "--lake", str(tmp_path)])
+    main(["load", *database(), *map(str, tmp_path.glob("data/*"))])
+    main(["test", *database(), "--save", f"{tmp_path}/report"])
+    main(["model", *database(), f"{tmp_path}/star"])
+    assert pq.read_table(tmp_path / "report").num_rows == 14
+    assert len(list(tmp_path.glob("star/*/*/_SUCCESS"))) == 11

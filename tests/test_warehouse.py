@@ -9,23 +9,29 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from faunalake.crosscheck import load_sql
-from faunalake.errors import CrawlError, SchemaMismatchError
+from faunalake.errors import CrawlError, DataTestError, SchemaMismatchError, UnfinishedSwapError
 from faunalake.jobs import backfill as backfill_module
 from faunalake.jobs.backfill import backfill
 from faunalake.jobs.compaction import compact
+from faunalake.jobs.data_tests import STANDARD_TESTS, check_views, not_null
 from faunalake.jobs.load import load
 from faunalake.jobs.merges import sync_move_learners, upsert_physical_stats
+from faunalake.jobs.name_counts import SKETCHES, add_name_sketches, approx_names_per_crawl
+from faunalake.jobs.packed_archive import PackedArchive
 from faunalake.jobs.publish import publish
 from faunalake.jobs.refresh import refresh
+from faunalake.jobs.star_schema import build_star_schema
 from faunalake.plans.dashboard import answer_questions
 from faunalake.plans.staging import VIEWS, read_view
-from faunalake.schemas import INFO, MOVES, RESPONSES, WAREHOUSE_TABLES
+from faunalake.schemas import GENERATIONS, INFO, MOVES, RESPONSES, TABLES, WAREHOUSE_TABLES
+from faunalake.sources import files
 from faunalake.sources.api import RetryPolicy
 from faunalake.sources.lake import Lake
 from faunalake.sources.live import LiveApi, first_pages
 from faunalake.sources.tables import read_table, table_path
 from faunalake.sources.versioned import VersionedTable
 from faunalake.sources.warehouse import Warehouse
+from tests.awkward_data import CRAWLS
 from tests.support import as_rows, assert_rows, run_sql, write_data_dir
 from tests.tiny_catalogue import ANSWERS, API, FLAT_TABLES, serving, site
 
@@ -156,6 +162,51 @@ def test_backfill_recovers_from_a_failed_write_in_a_later_session(
         assert_rows(reader.read(table).groupBy("crawl_date").count(), counts)
 
 
+def test_rows_that_arrive_late_are_backfilled_and_sketched(spark, warehouse, awkward_dir, tmp_path):
+    responses = read_table(spark, awkward_dir, RESPONSES)
+    early = responses.where((F.col("crawl_date") != CRAWLS[1]) | (F.col("response_id") % 2 == 0))
+    steps = [backfill(rows, warehouse) for rows in (early, responses, responses)]
+    assert steps == [20, 5, 0]
+    at_once = Warehouse.scratch(spark)
+    backfill(responses, at_once)
+    for reader in (warehouse, in_later_session(warehouse)):
+        for table in WAREHOUSE_TABLES:
+            assert as_rows(reader.read(table)) == as_rows(at_once.read(table))
+
+    add_name_sketches(VersionedTable(spark, f"{tmp_path}/sketches", SKETCHES), early)
+    caught_up = approx_names_per_crawl(spark, awkward_dir, f"{tmp_path}/sketches")
+    assert as_rows(caught_up) == as_rows(approx_names_per_crawl(spark, awkward_dir))
+
+
+def test_object_names_that_differ_in_case_fill_one_table(spark, warehouse, tmp_path):
+    for name in ("sizes", "SIZES"):
+        spark.range(10).write.parquet(f"{tmp_path}/{name}.parquet")
+    load([f"{tmp_path}/sizes.parquet"], warehouse)
+    load([f"{tmp_path}/SIZES.parquet", f"{tmp_path}/sizes.parquet"], in_later_session(warehouse))
+    assert in_later_session(warehouse).read("Sizes").count() == 30
+
+
+def test_a_stop_between_renames_is_refused_by_the_load_and_then_finished(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    lake, rename = Lake(spark, f"{tmp_path}/lake"), files.rename
+    lake.replace(dict.fromkeys("ab", spark.range(1)))
+
+    def stopping(spark, source, target):
+        if target == lake.path("b"):
+            raise OSError("stopped on purpose")
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "rename", stopping)
+        lake.replace(dict.fromkeys("ab", spark.range(2)))
+    with pytest.raises(UnfinishedSwapError):
+        load([lake.path("a")], warehouse)
+    lake.finish_swaps()
+    load(map(lake.path, "ab"), warehouse)
+    assert [warehouse.read(table).count() for table in "ab"] == [2, 2]
+
+
 def test_a_failed_write_leaves_every_kind_of_table_as_it_was(spark, warehouse, tmp_path):
     table, lake = VersionedTable(spark, f"{tmp_path}/table"), Lake(spark, f"{tmp_path}/lake")
     for replace, read in [
@@ -184,3 +235,38 @@ def test_merging_the_same_source_again_changes_nothing(spark, awkward_dir, tmp_p
     assert {row[2] for row in again} == {"unchanged", "retained"}
     kept = [row[:2] for row in first if row[2] != "deleted"]
     assert_rows(VersionedTable(spark, f"{tmp_path}/pairs").read(), kept)
+
+
+def test_data_tests_keep_their_failing_rows_and_stop_only_at_the_end(spark, warehouse, objects):
+    load(objects, warehouse)
+    declared = [*STANDARD_TESTS, not_null("stg_types", "creature_types", name="typed")]
+    with pytest.raises(DataTestError, match="stats_relationship, failed_stg_types_typed$"):
+        check_views(warehouse, declared, strict=True)
+    assert_rows(warehouse.read("failed_stg_types_typed"), [(4, "blank", None)])
+    assert_rows(warehouse.read(STANDARD_TESTS[-1].table), [(3, "shift-alt", 20, 608)])
+
+    warehouse.append(GENERATIONS, spark.createDataFrame([("ii", "shift-alt")], TABLES[GENERATIONS]))
+    assert check_views(warehouse, STANDARD_TESTS[-1:], strict=True).first().passed
+    assert warehouse.read(STANDARD_TESTS[-1].table).isEmpty()
+
+
+def test_a_star_schema_keeps_every_key_that_it_gave_out(spark, tmp_path):
+    def build(*habitats):
+        data_dir = write_data_dir(tmp_path / habitats[0][1], creature_habitats=habitats)
+        return build_star_schema(spark, data_dir, f"{tmp_path}/star").drop("dimension", "amount")
+
+    assert_rows(build(("sea", "m")), [("m", "sea", 1, 1, False)])
+    assert_rows(build(("cave", "a"), ("hill", None)), [("a", "cave", 2, 2, False)])
+    expected = [("b", "sea", 3, 1, False), ("m", "hill", 1, 3, False)]
+    assert_rows(build(("sea", "b"), ("hill", "m")), expected)
+
+
+def test_a_packed_archive_takes_late_rows_and_restores_every_column(spark, awkward_dir, tmp_path):
+    responses, packed = read_table(spark, awkward_dir, RESPONSES), PackedArchive(spark, str(tmp_path))
+    packed.add(responses.where("response_id % 2 = 0"))
+    packed.add(responses)
+    written = set(tmp_path.glob("*/*"))
+    packed.add(responses)
+    assert set(tmp_path.glob("*/*")) == written
+    assert_rows(packed.restore(), set(as_rows(responses)))
+    assert_rows(packed.store.read().select("body"), set(as_rows(responses.select("body").dropna())))
