@@ -106,7 +106,8 @@ def _selected(docs: DataFrame, recipe: Recipe) -> DataFrame:
     plan = _place_cuts(units, small_frame(docs.sparkSession, cuts, StructType.fromDDL(_CUTS)))
 
     def copies_up_to(cut: Column) -> Column:
-        reached = cut["epochs"] + (F.col("draw") <= cut["last_draw"]).cast("long")
+        once_more = (F.col("draw") <= cut["last_draw"]) | (F.col("draw") == cut["filler"])
+        reached = cut["epochs"] + once_more.cast("long")
         return F.coalesce(F.when(F.col("size") > 0, reached), F.lit(0))
 
     def share(cut: Column, turn: Column) -> Column:
@@ -155,7 +156,7 @@ def _plan_cuts(totals: Mapping[str, int], recipe: Recipe) -> list[tuple]:
     cuts = []
     for key, pattern in patterns.items():
         reached = 0
-        for turn, source in enumerate(pattern):
+        for turn, source in enumerate(sorted(pattern, key=lambda own: drawn[own][pattern])):
             reached += drawn[source][pattern]
             end = divmod(reached, totals[key] or 1)
             cuts.append((key, turn, source, sizes[source], targets[source], *end))
@@ -165,8 +166,9 @@ def _plan_cuts(totals: Mapping[str, int], recipe: Recipe) -> list[tuple]:
 def _place_cuts(units: DataFrame, cuts: DataFrame) -> DataFrame:
     """Per pattern, its `cuts` in turn, each with the `last_draw` that its remainder reaches.
 
-    A histogram of draws locates each cut, and only the documents in that one bin are ranked. The
-    document that a cut falls in is taken if over half of it lies before the cut.
+    A histogram of draws locates each cut, and only the documents in that one bin are ranked. A cut
+    falls back to the end of a document. The last one's `filler` is the later document, if any,
+    that best makes up for this.
     """
     size, remainder, shift = F.col("size"), F.col("remainder"), _DRAW_BITS - _BIN_BITS
     binned = units.where(size > 0).withColumn("bin", F.shiftright("draw", shift))
@@ -180,15 +182,30 @@ def _place_cuts(units: DataFrame, cuts: DataFrame) -> DataFrame:
         .select("pattern", "bin", "turn", (remainder - F.col("before")).alias("remainder"))
     )
     reached = F.sum(size).over(Window.partitionBy("pattern", "turn").orderBy("draw"))
-    before_bin = F.shiftleft("bin", shift) - 1
-    last_draws = (
+    before_bin, fits = F.shiftleft("bin", shift) - 1, F.col("reached") <= remainder
+    ends = materialize(
         lookup_join(binned, located, ["pattern", "bin"])
         .groupBy("pattern", "turn", "bin", "remainder", "draw")
         .agg(F.sum(size).alias("size"))
-        .withColumn("taken", 2 * reached - size < 2 * remainder)
+        .withColumn("reached", reached)
         .groupBy("pattern", "turn")
-        .agg(F.max(F.when(F.col("taken"), F.col("draw")).otherwise(before_bin)).alias("last_draw"))
+        .agg(
+            F.max(F.when(fits, F.col("draw")).otherwise(before_bin)).alias("last_draw"),
+            F.min(remainder - F.when(fits, F.col("reached")).otherwise(0)).alias("gap"),
+        )
     )
-    cut = F.struct("turn", "source", "source_size", "target", "epochs", "last_draw")
-    placed = cuts.join(last_draws, ["pattern", "turn"], "left").fillna({"last_draw": -1})
+    last_ends = ends.where(F.col("turn") == F.json_array_length("pattern") - 1)
+    miss = F.abs(size - F.col("gap"))
+    fillers = (
+        lookup_join(binned, last_ends, ["pattern"])
+        .where((F.col("draw") > F.col("last_draw")) & (miss < F.col("gap")))
+        .groupBy("pattern", "turn", "gap", "draw")
+        .agg(F.sum(size).alias("size"))
+        .where(miss < F.col("gap"))
+        .groupBy("pattern", "turn")
+        .agg(F.min_by("draw", F.struct(miss, "draw")).alias("filler"))
+    )
+    key = ["pattern", "turn"]
+    placed = cuts.join(ends, key, "left").join(fillers, key, "left").fillna(-1)
+    cut = F.struct("turn", "source", "source_size", "target", "epochs", "last_draw", "filler")
     return placed.groupBy("pattern").agg(F.sort_array(F.collect_list(cut)).alias("cuts"))

@@ -41,7 +41,7 @@ def test_no_flow_is_greater_or_cheaper(supplies, quotas):
             used[pattern] += amount
             met[source] += amount
         fits = met <= Counter(quotas) and all(used[p] <= 2 * supplies[p] for p in supplies)
-        steps = [-(-n * STEPS_PER_EPOCH // supplies[p]) for p in used for n in range(1, used[p] + 1)]
+        steps = [-(-(n + 1) * STEPS_PER_EPOCH // supplies[p]) for p in used for n in range(used[p])]
         return fits, used.total(), -sum(steps)
 
     drawn = min_cost_flow(supplies, quotas, max_epochs=2)
@@ -82,7 +82,7 @@ def test_the_seed_alone_decides_the_selection(spark):
     assert first == selection(7, seed=0) != selection(1, seed=1)
     assert set(Counter(first).values()) == {1, 2} and len(set(first)) == len(rows)
     wanted = 1.5 * sum(len(words(text)) for _, text in rows)
-    assert abs(sum(len(words(row[1])) for row in first) - wanted) <= 15.5
+    assert abs(sum(len(words(row[1])) for row in first) - wanted) <= 0.5
 
 
 def test_odd_rows_with_clashing_columns(spark):
@@ -107,4 +107,6 @@ def test_sources_of_the_sample_come_near_their_targets(spark, sample_dir):
     for _, own in rows.groupby("source"):
         assert set(own.source_size) == {own["size"].sum()}
         assert abs(own.taken.sum() - own.target.iloc[0]) <= own["size"].max() / 2 + 1
-    assert rows.groupby("source").target.first().sum() == pytest.approx(rows["size"].sum())
+    targets, taken = rows.groupby("source").target.first(), rows.groupby("source").taken.sum()
+    assert targets.sum() == pytest.approx(rows["size"].sum())
+    assert (taken / targets - 1).abs().median() < 0.005
