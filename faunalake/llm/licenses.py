@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faunalake.functions.values import bind
 from faunalake.llm.corpus import read_documents
 from faunalake.llm.license_templates import TEMPLATES
-from faunalake.llm.words import bind, or_empty, windows
+from faunalake.llm.words import or_empty, windows
 from faunalake.operators.frames import small_frame, with_columns_once
 
 MIN_DICE = 0.8

@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faunalake.functions.values import bind
 from faunalake.llm.corpus import boxed, read_documents, unboxed
-from faunalake.llm.words import WORD, bind, or_empty, windows, words_of
+from faunalake.llm.words import WORD, or_empty, windows, words_of
 from faunalake.operators.frames import with_columns_once
 
 SAMPLE_ROWS = 1_000
@@ -59,7 +60,8 @@ def standard_rules(text: Column | str, measured: Sequence[str] = ()) -> dict[str
     text = or_empty(text)
     counts = text_measures(text) | {name: F.col(name) for name in measured}
     n_words = counts["n_words"]
-    n_insults = F.regexp_count(text, F.lit(rf"(?i)(?<!\p{{L}})(?:{'|'.join(INSULTS)})s?(?!\p{{L}})"))
+    insult = rf"(?i)(?<!\p{{L}})(?:{'|'.join(INSULTS)})s?(?!\p{{L}})"
+    n_insults = F.regexp_count(text, F.lit(insult))
     return {
         "too_short": n_words < MIN_WORDS,
         "repeated_phrases": 100 * counts["n_repeat_words"] > 30 * n_words,
@@ -153,7 +155,7 @@ def _words_in_repeats(phrases: Column) -> Column:
 
     def covered(places: Column) -> Column:
         added = F.transform(
-            places, lambda place, rank: F.least(place - F.get(places, rank - 1), F.lit(REPEAT_WINDOW))
+            places, lambda at, rank: F.least(at - F.get(places, rank - 1), F.lit(REPEAT_WINDOW))
         )
         return F.aggregate(added, F.lit(0), lambda total, n: total + n)
 

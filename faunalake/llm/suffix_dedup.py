@@ -24,8 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faunalake.functions.values import bind
 from faunalake.llm.anchors import core_lengths, digest, stretches, stretches_at_level
-from faunalake.llm.corpus import ROW_KEY, boxed, read_documents, row_key, shuffle_partitions, unboxed
+from faunalake.llm.corpus import (
+    ROW_KEY,
+    boxed,
+    read_documents,
+    row_key,
+    shuffle_partitions,
+    unboxed,
+)
 from faunalake.llm.string_runs import (
     Entry,
     common_prefix,
@@ -34,7 +42,7 @@ from faunalake.llm.string_runs import (
     merge_runs,
     sort_entries,
 )
-from faunalake.llm.words import bind, or_empty
+from faunalake.llm.words import or_empty
 from faunalake.operators.kernels import ship_with_tasks
 from faunalake.operators.skew import broadcast_if_small
 
@@ -114,12 +122,15 @@ def _repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_buckets = max(4 * shuffle_partitions(docs.sparkSession), n_bytes // TEXT_BYTES_PER_BUCKET)
     hot = _hot_cores(texts, min_bytes, max(MIN_HOT_STRETCHES, n_bytes // min_bytes // n_buckets))
-    runs = texts.mapInArrow(
+    # In a fixed order, a task that is run again settles and sends the same suffixes.
+    runs = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(
         partial(_sort_into_runs, min_bytes, n_buckets, hot),
         "core_bytes long, bucket long, run binary",
     )
 
-    def merge(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(
+        key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         encoded = (run.as_py() for batch in rows for run in batch["run"])
         for found in _merge_bucket(encoded, min_bytes, key[0].as_py()):
             columns = np.frombuffer(found, "<i8").reshape(-1, 4).T
@@ -176,10 +187,11 @@ def _utf8(text: Column | str) -> Column:
 def _whole_characters(data: Column, spans: Column) -> Column:
     def boundary(at: Column, direction: int) -> Column:
         nearby = [at + direction * step for step in range(4)]
-        inside = [F.substring(data, p + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for p in nearby]
+        continuation = F.lit(b"\x80"), F.lit(b"\xbf")
+        inside = [F.substring(data, p + 1, 1).between(*continuation) for p in nearby]
         return F.coalesce(*[F.when(~within, p) for within, p in zip(inside, nearby)], at)
 
-    widened = F.transform(spans, lambda s: F.struct(boundary(s["start"], -1), boundary(s["end"], 1)))
+    widened = F.transform(spans, lambda s: F.struct(boundary(s.start, -1), boundary(s.end, 1)))
     return widened.cast(_SPANS)
 
 

@@ -16,8 +16,9 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faunalake.functions.values import bind
 from faunalake.llm.corpus import boxed, unboxed
-from faunalake.llm.words import ascii_lower, bind, or_empty
+from faunalake.llm.words import ascii_lower, or_empty
 from faunalake.operators.frames import union_all, with_columns_once
 from faunalake.scratch import materialize_measured
 

@@ -25,7 +25,8 @@ def prose(seed: int, n_words: int) -> str:
     """Random syllables that read as words and hardly ever repeat a phrase."""
     chance = random.Random(seed)
     syllables = "ba de fi go hu ja ké li mo nü pa re si to va".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(n_words))
+    spelled = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(n_words))
+    return " ".join(map("".join, spelled))
 
 
 def odd_rows() -> list[tuple]:

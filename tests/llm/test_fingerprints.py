@@ -24,14 +24,16 @@ def plain_sketch(text: str | None, scale: int = 8) -> list[int]:
 
 def test_sketches_of_odd_rows_hold_every_hash_below_the_threshold(spark):
     own = sketch("text")
-    found = cluttered(corpus(spark, odd_rows())).select("doc_id", own, rescale(own, 50), as_text(own))
+    docs = cluttered(corpus(spark, odd_rows()))
+    found = docs.select("doc_id", own, rescale(own, 50), as_text(own))
     expected = [(k, plain_sketch(text), plain_sketch(text, 50)) for k, text in odd_rows()]
     assert_rows(found, [(*row, "8:" + "".join(f"{h:016x}" for h in row[1])) for row in expected])
 
 
 def test_a_page_is_found_in_a_book(spark):
     page, other = prose(1, 1_000), prose(2, 1_000)
-    texts = {"page": page, "mixed": f"{page} {other}", "book": f"{prose(3, 99_000)} {page}", "no": ""}
+    book = f"{prose(3, 99_000)} {page}"
+    texts = {"page": page, "mixed": f"{page} {other}", "book": book, "no": ""}
     sketches = spark.createDataFrame([texts]).select(*[sketch(name).alias(name) for name in texts])
     pairs = ["page book", "mixed book", "book page", "no book", "page no", "no no"]
     found = sketches.select(*[containment(*pair.split()) for pair in pairs]).first()

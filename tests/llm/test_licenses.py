@@ -23,7 +23,8 @@ def test_pruning_loses_no_match(spark, min_dice):
 
     def closest(text):
         own = bigrams(text)
-        scores = [(-2 * len(own & bigrams(t)) / (len(own) + len(bigrams(t))), k) for k, t in templates]
+        known = [(name, bigrams(wording)) for name, wording in templates]
+        scores = [(-2 * len(own & other) / (len(own) + len(other)), name) for name, other in known]
         return [(name, -rank) for rank, name in [min(scores)] if -rank >= min_dice]
 
     chance = random.Random(0)
@@ -66,7 +67,7 @@ def test_odd_rows_empty_tables_and_no_templates(spark):
 
 def test_the_sample_has_a_license_exactly_where_a_line_says_so(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
-    notice = re.compile(r"^(All rights reserved|(Licensed|Released|This work is licensed) under)", re.M)
+    notice = re.compile("(?m)^(All rights reserved|(Licen|Relea|This work is licen)sed under)")
     scanned = scan_licenses(spark, sample_dir)
     found = {row.doc_id for row in scanned.collect() if row.license}
     assert found == {k for k, text in zip(table["doc_id"], table["text"]) if notice.search(text)}

@@ -16,7 +16,7 @@ def documents(spark, rows):
 
 def test_every_stage_takes_effect(spark):
     clean = {n: prose(n, 300) for n in range(10, 60)}
-    passage = prose(99, 120)
+    passage = prose(99, 51)
     planted = {
         1: "too short",
         2: f"{prose(2, 50)}1 {passage}",

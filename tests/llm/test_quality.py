@@ -80,7 +80,8 @@ def test_odd_rows_keep_their_columns_and_run_no_python(spark):
     docs = cluttered(corpus(spark, [*odd_rows(), *enumerate(JUNK.values())]))
     kept = drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id", "text"), [row for row in odd_rows() if len(row[1] or "") > 99])
+    long_enough = [(doc_id, text) for doc_id, text in odd_rows() if len(text or "") > 99]
+    assert_rows(kept.select("doc_id", "text"), long_enough)
     assert "Python" not in plan_of(kept) and "Arrow" not in plan_of(kept)
     assert drop_low_quality(corpus(spark, [])).collect() == []
 

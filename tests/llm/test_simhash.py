@@ -41,7 +41,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 def near_copies() -> list[tuple]:
     original = prose(9, 900)
-    return [(100 + n, f"{original.upper() if n == 1 else original} {prose(n, n)}") for n in range(25)]
+    texts = [f"{original.upper() if n == 1 else original} {prose(n, n)}" for n in range(25)]
+    return list(enumerate(texts, 100))
 
 
 @pytest.mark.parametrize("max_distance, max_bucket", [(3, 256), (3, 2), (4, 12), (0, 256)])
@@ -49,12 +50,13 @@ def test_links_are_exactly_the_close_pairs(spark, max_distance, max_bucket):
     chance = random.Random(max_bucket)
     centres = [0, 2**64 - 1, chance.getrandbits(64)]
     values = {
-        chance.choice(centres) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(4)))
+        chance.choice(centres) ^ sum(1 << n for n in chance.sample(range(64), chance.randrange(4)))
         for _ in range(500)
     } | set(range(20))
     table = pa.table({"fingerprint": np.array(list(values), np.uint64).view(np.int64)})
     links = hamming_links(spark.createDataFrame(table), max_distance, max_bucket).collect()
-    close = {(a, b) for a, b in combinations(sorted(values), 2) if (a ^ b).bit_count() <= max_distance}
+    pairs = combinations(sorted(values), 2)
+    close = {(a, b) for a, b in pairs if (a ^ b).bit_count() <= max_distance}
     assert {tuple(sorted(end % 2**64 for end in link)) for link in links} == close
 
 

@@ -70,7 +70,7 @@ def test_the_merge_never_compares_a_known_prefix_again(monkeypatch):
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(STRINGS, min_size=1, max_size=5).flatmap(
-        lambda parts: st.lists(st.lists(st.sampled_from(parts), max_size=6).map(b"".join), max_size=6)
+        lambda some: st.lists(st.lists(st.sampled_from(some), max_size=6).map(b"".join), max_size=6)
     ),
     st.integers(1, 60),
     st.integers(1, 4),
@@ -117,7 +117,10 @@ def test_hot_passages_small_blocks_and_two_merge_passes(scattered, monkeypatch):
     for name, value in {"BLOCK_BYTES": 9_000, "MAX_FAN_IN": 3, "MIN_HOT_STRETCHES": 20}.items():
         monkeypatch.setattr(suffix_dedup, name, value)
     passage, chance = prose(0, 70), random.Random(0)
-    rows = [(n, f"{prose(n, 9)} {passage[chance.randrange(90) :]} {prose(-n - 999, 9)}") for n in range(600)]
+    rows = [
+        (n, f"{prose(n, 9)} {passage[chance.randrange(90) :]} {prose(n + 999, 9)}")
+        for n in range(600)
+    ]
     docs = corpus(scattered, rows)
     assert suffix_dedup._hot_cores(docs.select(docs.text.cast("binary")), 380, 20)
     assert_exact(docs, rows, 380)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -23,7 +24,8 @@ from tests.support import as_rows, assert_rows, plan_of
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 TOKENIZER = Tokenizer.from_file(str(FOLDER / encoders.DEFAULT_VOCABULARY))
 ENCODER = encoders.encoder_factory()()
-FRAGMENTS = [*" \n\t\r\x0b\x1c\0\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000'a7.é語😀", "  ", "'s", " the"]
+SPACES = " \n\t\r\x0b\x1c\0\x85\xa0 ᠎   　"
+FRAGMENTS = [*SPACES, *"'a7.é語😀", "  ", "'s", " the"]
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -79,7 +81,8 @@ def test_counts_of_odd_rows(spark, name):
 
 
 def test_counts_of_the_sample(spark, sample_dir, sample):
-    expected = [(k, len(text.encode()), len(ids), len(ids) > 512) for k, (text, ids) in sample.items()]
+    sizes = [(doc_id, len(text.encode()), len(ids)) for doc_id, (text, ids) in sample.items()]
+    expected = [(*row, row[2] > 512) for row in sizes]
     assert_rows(count_tokens(spark, sample_dir), expected)
 
 
@@ -113,7 +116,8 @@ def test_the_sample_is_packed_with_little_padding(spark, sample_dir, sample):
 
 def test_a_task_packs_alike_in_any_row_order_and_needs_no_shuffle(spark):
     docs = corpus(spark, [(n, prose(n, n)) for n in range(200)], partitions=1)
-    packed = [harmonic_pack(docs.sortWithinPartitions("doc_id", ascending=up)) for up in (True, False)]
+    orders = F.asc("doc_id"), F.desc("doc_id")
+    packed = [harmonic_pack(docs.sortWithinPartitions(order)) for order in orders]
     assert as_rows(packed[0]) == as_rows(packed[1])
     assert "Exchange" not in plan_of(harmonic_pack(spark.sql("SELECT 1 AS doc_id, 'a' AS text")))
 
