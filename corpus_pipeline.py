@@ -1,10 +1,12 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `python corpus_pipeline.py DATA_DIR OUTPUT`.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Null and empty texts go in the first stage and repeated
 rows in the second. Null ids and sources pass through, and an empty table gives no sequences.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,12 @@ from faunalake.llm.quality import drop_low_quality
 from faunalake.llm.simhash import drop_near_duplicates
 from faunalake.llm.suffix_dedup import cut_repeats
 from faunalake.scratch import materialize
+from faunalake.session import build_session
 from faunalake.sources.tables import table_path
 
+# Fifty words of five bytes, so that ordinary passages of over fifty words are long enough.
+MIN_PASSAGE_BYTES = 250
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
@@ -30,7 +36,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeated passage, and drop the documents that had nothing else."""
-    return cut_repeats(on_all_cores(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    cut = cut_repeats(on_all_cores(docs), MIN_PASSAGE_BYTES)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +65,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
