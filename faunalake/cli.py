@@ -104,7 +104,8 @@ def _test(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _model(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build or update a star schema of the warehouse in a folder."""
     warehouse = _warehouse(spark, options)
-    StarSchema(spark, options.folder).build({name: warehouse.read(name) for name in WAREHOUSE_TABLES})
+    tables = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
+    StarSchema(spark, options.folder).build(tables)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -80,7 +80,7 @@ def missing_keys(text: str, schema: StructType) -> Column:
 
 
 def key_kinds(text: str) -> Column:
-    """A map from each top-level key to the kind of its value, or null unless the text is an object."""
+    """A map from each top-level key to the kind of its value, or null if the text is no object."""
     keys = f"map_keys({_VALUE})"
     lasts = f"""if(size(array_distinct({keys})) = size({_VALUE}), map_entries({_VALUE}),
         filter(map_entries({_VALUE}), (e, i) ->
@@ -213,7 +213,7 @@ def _read(value: str, kind: DataType, depth: int) -> str:
         each = _read(inner, kind.elementType, depth + 1)
         return f"transform({_elements(value)}, {inner} -> {each})"
     if isinstance(kind, StructType):
-        fields = _struct(kind, lambda field: _read(_member(inner, field), field.dataType, depth + 1))
+        fields = _struct(kind, lambda each: _read(_member(inner, each), each.dataType, depth + 1))
         return _opened(value, kind, inner, fields)
     scalars = {
         TEXT: f"if({value} LIKE ' %', substr({value}, 2), NULL)",
@@ -224,7 +224,8 @@ def _read(value: str, kind: DataType, depth: int) -> str:
     if kind != ANY:
         return scalars[kind]
     emptied = f"parse_json(CASE left({value}, 1) WHEN '[' THEN '[]' WHEN '{{' THEN '{{}}' END)"
-    return f"coalesce({', '.join(f'CAST({sql} AS VARIANT)' for sql in scalars.values())}, {emptied})"
+    variants = [f"CAST({scalar} AS VARIANT)" for scalar in scalars.values()]
+    return f"coalesce({', '.join(variants)}, {emptied})"
 
 
 def _elements(value: str) -> str:

@@ -103,7 +103,7 @@ def backfill_crawls_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def _revisions(responses: DataFrame, warehouse: Warehouse) -> dict[date, int]:
     """Each crawl's revision, oldest crawl first, after recording a new one where rows changed."""
     table = VersionedTable(warehouse.spark, warehouse.storage("crawl_revisions").folder, _REVISIONS)
-    known = {crawl: (revision, extent) for crawl, revision, extent in sorted(table.read().collect())}
+    known = {row.crawl_date: row[1:] for row in sorted(table.read().collect())}
     revisions, new = {}, []
     for crawl, extent in crawl_extents(responses).items():
         revision, recorded = known.get(crawl, (-1, None))

@@ -10,7 +10,7 @@ from faunalake.errors import DataTestError
 from faunalake.operators.frames import small_frame
 from faunalake.plans.staging import VIEWS
 from faunalake.schemas import BOOLEAN, LONG, STAT_NAMES, TEXT, WAREHOUSE_TABLES, record
-from faunalake.scratch import materialize_measured, short_lived_stages
+from faunalake.scratch import materialize, short_lived_stages
 from faunalake.session import run_concurrently
 from faunalake.sources.warehouse import Warehouse
 
@@ -100,15 +100,13 @@ def check_views(
     if len({test.table.lower() for test in tests}) < len(tests):
         raise ValueError("the tests of one view need different names")
     spark, tables = warehouse.spark, {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
-    stored = run_concurrently(
-        spark, lambda view: materialize_measured(VIEWS[view].unordered(tables), n=F.count("*")), VIEWS
-    )
-    views = {view: rows for view, (rows, _) in stored.items()}
+    views = run_concurrently(spark, lambda view: materialize(VIEWS[view].unordered(tables)), VIEWS)
+    sizes = run_concurrently(spark, lambda view: views[view].count(), VIEWS)
 
     def run(test: DataTest) -> tuple:
         warehouse.replace(test.table, test.failing(views))
         n_failed = warehouse.read(test.table).count()
-        return test.view, test.name, stored[test.view][1]["n"], n_failed, not n_failed
+        return test.view, test.name, sizes[test.view], n_failed, not n_failed
 
     outcomes = run_concurrently(spark, run, tests)
     failed = [test.table for test, (*_, passed) in outcomes.items() if not passed]

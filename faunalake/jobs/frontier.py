@@ -13,7 +13,9 @@ from faunalake.sources.versioned import VersionedTable
 
 
 @short_lived_stages()
-def discover_linked_urls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def discover_linked_urls(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The urls that current documents link to and that have no usable response themselves.
 
     They are stored with the newest crawl's date, so that `Api.fetch` can take the table as it is.

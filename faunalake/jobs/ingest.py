@@ -77,7 +77,8 @@ def ingest(spark: SparkSession, api: Api, lake_root: str, strict: bool = False)
 
 def losses(lake: Lake) -> DataFrame:
     """`item, reason, count`: the pages, entries and answers that the last ingest set aside."""
-    quarantine = VersionedTable(lake.spark, f"{lake.root}/quarantine", record(item=TEXT, reason=TEXT))
+    columns = record(item=TEXT, reason=TEXT)
+    quarantine = VersionedTable(lake.spark, f"{lake.root}/quarantine", columns)
     return quarantine.read().groupBy("item", "reason").count()
 
 

@@ -60,7 +60,7 @@ class PackedArchive:
 def pack_response_archive(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Pack the archive, and tell of each response how many share its body and which had it first."""
+    """Pack the archive, and tell how many responses share each body and which had it first."""
     packed = PackedArchive(spark, output or scratch_folder(spark, "packed"))
     packed.add(read_table(spark, data_dir, RESPONSES))
     log = packed.log.read().select("crawl_date", *FETCH_ORDER, "url", "status", "body_hash")
@@ -68,7 +68,8 @@ def pack_response_archive(
         F.min_by("response_id", F.struct("crawl_date", *FETCH_ORDER)).alias("first_response_id"),
         F.count("*").alias("n_sharing"),
     )
-    sizes = packed.store.read().select("body_hash", F.length("body").cast("long").alias("body_chars"))
+    body_chars = F.length("body").cast("long").alias("body_chars")
+    sizes = packed.store.read().select("body_hash", body_chars)
     return lookup_join(log, sizes.join(sharing, "body_hash"), ["body_hash"], "left").select(
         "response_id", "crawl_date", "url", "status", "body_chars", "first_response_id", "n_sharing"
     )

@@ -47,8 +47,12 @@ class StarSchema:
             return VersionedTable(spark, f"{folder}/{name}", record(**columns))
 
         self.spark = spark
-        self.creatures = table("dim_creature", creature_key=LONG, creature_name=TEXT, in_info=BOOLEAN)
-        self.members = {name: table(f"dim_{name}", member_key=LONG, member=TEXT) for name in DIMENSIONS}
+        self.creatures = table(
+            "dim_creature", creature_key=LONG, creature_name=TEXT, in_info=BOOLEAN
+        )
+        self.members = {
+            name: table(f"dim_{name}", member_key=LONG, member=TEXT) for name in DIMENSIONS
+        }
         self.facts = {
             name: table(f"fact_{name}", creature_key=LONG, member_key=LONG, amount=DOUBLE)
             for name in DIMENSIONS
@@ -69,7 +73,7 @@ class StarSchema:
             rows = tables[table].select(
                 F.col(NAME_COLUMNS[table]).alias("creature_name"),
                 F.col(member).cast(TEXT).alias("member"),
-                nan_as_null((F.col(amount) if amount else F.lit(None)).cast(DOUBLE)).alias("amount"),
+                nan_as_null(F.expr(amount or "NULL").cast(DOUBLE)).alias("amount"),
             )
             present = rows.select("member").dropna().distinct()
             members = self.members[name].replace(_with_keys(self.members[name], present))

@@ -147,5 +147,6 @@ def _members(learned: DataFrame, circles: Sequence[Sequence[int]]) -> DataFrame:
 
 def _best_five(candidates: DataFrame, score: str = "score") -> DataFrame:
     order = Window.partitionBy("creature_name").orderBy(F.desc(score), "move_id")
-    placed = candidates.select("creature_name", F.row_number().over(order).alias("place"), "move_id")
+    place = F.row_number().over(order).alias("place")
+    placed = candidates.select("creature_name", place, "move_id")
     return placed.where(F.col("place") <= N_SUGGESTIONS)

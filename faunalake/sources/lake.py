@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,8 +60,8 @@ class Lake:
         """Move the objects that are still waiting into their places, side by side."""
         for run in self.unfinished_swaps():
             folder = f"{self.root}/incoming/{run}"
-            waiting = [(run, name) for name in files.names_in(self.spark, folder) if name != _SWAPPING]
-            run_concurrently(self.spark, lambda step: self._swap(*step), waiting)
+            waiting = set(files.names_in(self.spark, folder)) - {_SWAPPING}
+            run_concurrently(self.spark, partial(self._swap, run), waiting)
             files.rename(self.spark, f"{folder}/{_SWAPPING}", f"{folder}/{_SWAPPED}")
 
     def _swap(self, run: str, table: str) -> None:

@@ -130,7 +130,7 @@ def _settings(given, what: str, required: dict[str, type], optional: dict) -> di
     _require(isinstance(given, dict), f"{what} must be an object")
     types = required | {key: type(default) for key, default in optional.items()}
     settings = optional | given
-    _require(settings.keys() == types.keys(), f"{what} needs {[*required]} and may have {[*optional]}")
+    _require(settings.keys() == types.keys(), f"{what} needs {[*required]}, may have {[*optional]}")
     for key, value in settings.items():
         _require(type(value) is types[key], f"{key} of {what} must be a {types[key].__name__}")
     return settings
@@ -138,7 +138,7 @@ def _settings(given, what: str, required: dict[str, type], optional: dict) -> di
 
 def _named(members: dict, what: str) -> list[tuple]:
     plain = {name.lower() for name in members if re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII)}
-    _require(0 < len(members) == len(plain), f"give at least one {what}, with plain, distinct names")
+    _require(0 < len(members) == len(plain), f"give one or more {what}s plain, distinct names")
     return list(members.items())
 
 

@@ -95,7 +95,12 @@ class KeyedTable(BatchLog):
     """A table with one row per key. A batch writes only its changes, and reads take the newest."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], part: Column
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        part: Column,
     ):
         super().__init__(spark, folder, extended(schema, batch=LONG, live=BOOLEAN), part)
         self.keys = list(keys)

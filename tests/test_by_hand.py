@@ -87,7 +87,7 @@ def test_learners_get_the_moves_of_the_latest_usable_documents(run):
 def test_changes_between_crawls(run):
     reordered = fern(2, name=None, types=fern()["types"][::-1])
     before = [fern(1, height=None), fern(2), fern(3), fern(None)]
-    after = [fern(1, weight=1), fern(1, height=None, extra=1), reordered, fern(3, stats=None), fern(4)]
+    after = [fern(1, weight=1), fern(1, height=None, x=1), reordered, fern(3, stats=None), fern(4)]
     responses = [response(n, "u", body) for n, body in enumerate(before)]
     responses += [response(10 + n, "u", body, crawl=NEXT_CRAWL) for n, body in enumerate(after)]
     changes = [(2, "changed", "name,types"), (3, "missing", None), (4, "added", None)]
@@ -118,7 +118,8 @@ def test_coverage_gaps(run):
 
 def test_mismatches_between_listing_and_detail(run):
     def generation(id, keys):
-        return response(id, "g/1/", f'{{"creature_species": []{keys}}}', resource="generation", name="i")
+        body = f'{{"creature_species": []{keys}}}'
+        return response(id, "g/1/", body, resource="generation", name="i")
 
     responses = [
         response(1, "c/01/", fern(), name="fern"),
@@ -141,10 +142,15 @@ def test_mismatches_between_listing_and_detail(run):
 def test_overview_attaches_through_every_name(run):
     overview = run(
         "creature_overview",
-        creature_info=[(1, "b", 7, None, "moss"), (1, "B", 9, None, None), (2, None, None, 3, None)],
+        creature_info=[(1, "b", 7, None, "moss"), (1, "B", 9), (2, None, None, 3)],
         creature_generations=[("ii", "b"), ("i", "B"), (None, "b"), ("iii", None)],
         creature_moves=[("b", 5, None, None), ("B", 5, "x", 1.0), ("B", 6, "x", 1.0)],
-        creature_base_stats=[(2, "b", "pace", 4), (2, "B", "pace", 6), (2, "b", "x", 1), (1, "b", None, 9)],
+        creature_base_stats=[
+            (2, "b", "pace", 4),
+            (2, "B", "pace", 6),
+            (2, "b", "x", 1),
+            (1, "b", None, 9),
+        ],
     )
     expected = [
         (1, ["B", "b"], ["moss"], 9, None, ["i", "ii"], [], 2, 7),
@@ -156,9 +162,9 @@ def test_overview_attaches_through_every_name(run):
 def test_null_conflicts_with_a_value_but_not_with_nan(run):
     conflicts = run(
         "conflicting_values",
-        creature_info=[(1, "a", 7, 1, "x"), (1, "A", None, 1, "y"), (None, "b", 1, 1, "x"), (None,) * 5],
+        creature_info=[(1, "a", 7, 1, "x"), (1, "A", None, 1, "y"), (None, "b"), (None, "c")],
         creature_moves=[("a", 5, "slam", None), ("b", 5, "slam", float("nan"))],
-        creature_base_stats=[(1, "a", name, value) for name in ("pace", None) for value in (1, 2, 3)],
+        creature_base_stats=[(1, "a", name, n) for name in ("pace", None) for n in (1, 2, 3)],
     )
     expected = [
         ("creature_info", 1, "name", 2, False),
@@ -169,7 +175,7 @@ def test_null_conflicts_with_a_value_but_not_with_nan(run):
 
 
 def test_forms_belong_to_the_longest_species_and_add_to_its_counts(run):
-    names = [(1, "mo"), (1, "mo-x"), (2, "mo-ka-x"), (3, "moka"), (4, "-x"), (5, "mo-"), (None, "mo")]
+    names = [*enumerate(["mo", "mo-ka-x", "moka", "-x", "mo-"], 1), (1, "mo-x"), (None, "mo")]
     tables = {
         "creature_info": [(*name, 1, 1, None) for name in names],
         "creature_generations": [("i", "mo"), ("i", ""), ("ii", "m_"), ("ii", None)],
@@ -212,7 +218,11 @@ def test_correlations_weigh_each_complete_profile_once(run):
     profiles = {1: (1, 3, 1, 5, 5, 5), 2: (2, 2, 3, 5, 5, 5), 3: (3, 1, 2, 5, 5, 5), 4: (9, 9)}
     stats = [(id, None, *stat) for id, own in profiles.items() for stat in zip(STAT_NAMES, own)]
     found = run("stat_correlations", creature_base_stats=[*stats, (3, None, "vigor", 1)])
-    expected = [("guard", "strike", 3, -0.5), ("guard", "vigor", 3, 0.5), ("strike", "vigor", 3, -1.0)]
+    expected = [
+        ("guard", "strike", 3, -0.5),
+        ("guard", "vigor", 3, 0.5),
+        ("strike", "vigor", 3, -1.0),
+    ]
     assert_rows(found.where("correlation IS NOT NULL"), expected)
     assert found.count() == 15
 
@@ -239,7 +249,8 @@ def test_retention_counts_superseded_bytes_and_objects_about_to_expire(run):
         (4, "a/y", 5, due - timedelta(days=1)),
         (5, "z", 7, due + timedelta(minutes=1)),
     ]
-    assert_rows(run("lake_retention", lake_objects=objects), [("a", 2, 1, 10, 205), ("", 1, 0, 7, 0)])
+    expected = [("a", 2, 1, 10, 205), ("", 1, 0, 7, 0)]
+    assert_rows(run("lake_retention", lake_objects=objects), expected)
 
 
 def test_links_are_found_at_any_depth_and_a_repeated_key_counts_last(run):
@@ -248,7 +259,7 @@ def test_links_are_found_at_any_depth_and_a_repeated_key_counts_last(run):
 
     responses = [
         linking(1, "b", '{"url": "outdated"}'),
-        linking(2, "b", r'[{"url" : "x\/"}, {"url": "x/"}, {"url": "a"}, {"url": ""}, {"URL": "y"}]'),
+        linking(2, "b", r'[{"url" : "x\/"}, {"url": "x/"}, {"url": "a"}, {"url": "", "URL": "y"}]'),
         linking(3, "a", '{"url": "dropped", "url": {"url": "x/"}, "in": "{\\"url\\":\\"text\\"}"}'),
         response(4, "x/", status=404),
     ]

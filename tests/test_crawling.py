@@ -161,7 +161,7 @@ def test_requests_go_out_in_small_instalments_and_are_never_repeated_by_a_read(s
         return answer(url, timeout)[0], f"{task.stageId()} {task.partitionId()}"
 
     api = LiveApi(first_pages(spark, API), transport, connections=2, urls_per_task=4)
-    answers = api.fetch(spark.createDataFrame([(CRAWL, url) for url in urls], ["crawl_date", "url"]))
+    answers = api.fetch(spark.createDataFrame(zip([CRAWL] * 25, urls), ["crawl_date", "url"]))
     for _ in range(2):
         tasks = Counter(tuple(row.body.split()) for row in answers.collect())
     assert sorted(tasks.values()) == [1] + [4] * 6

@@ -112,7 +112,8 @@ def test_decoding_follows_the_validity_rules(spark, resource, data):
     key, overridden = data.draw(st.sampled_from(schema.names)), json.dumps(data.draw(ANY_JSON))
     repeating = [text.replace(f'"{key}": ', f'"{key}": {overridden}, "{key}": ') for text in texts]
     trailing = [text + data.draw(st.sampled_from([",{}]}", '],"a":[{}', "}"])) for text in texts]
-    both = F.struct(decode_json("text", schema).alias("a"), is_valid_json("text", schema).alias("b"))
+    decoded, valid = decode_json("text", schema), is_valid_json("text", schema)
+    both = F.struct(decoded.alias("a"), valid.alias("b"))
     assert evaluate(spark, texts + repeating + trailing, both) == [
         {"a": document, "b": document is not None} for document in expected * 2 + [None] * 25
     ]
@@ -147,7 +148,7 @@ def test_kinds_of_top_level_values(spark, nested):
 
 
 def test_kinds_are_exact_where_keys_repeat(spark):
-    body = '{"k": 1, "a": "123", "b": "true", "c": "[x", "d": {"x": 1, "x": 2}, "e": 1e999, "k": "s"}'
+    body = '{"k":1, "a":"123", "b":"true", "c":"[x", "d":{"x":1, "x":2}, "e":1e999, "k":"s"}'
     kinds = ["string", "string", "string", "object", "number", "string"]
     assert evaluate(spark, [body], key_kinds("text")) == [list(zip("abcdek", kinds))]
 
@@ -163,7 +164,7 @@ def test_no_optional_or_extra_key_spoils_a_page(spark):
 def test_lenient_reading_turns_only_misfits_into_null(spark):
     schema = record(**{"it's`": BOOLEAN, "a": ArrayType(record(n=LONG, s=TEXT))})
     bodies = [
-        """{"it's`": true, "a": [{"n": "1", "s": " \\u0022 x"}, 5, {"n": 1.0, "s": 1}, {"n": -2}]}""",
+        """{"it's`":true, "a":[{"n":"1", "s":" \\u0022 x"}, 5, {"n":1.0, "s":1}, {"n":-2}]}""",
         """{"it's`": "true", "a": "[]"}""",
         "[]",
     ]

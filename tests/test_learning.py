@@ -139,7 +139,8 @@ def test_suggestions_are_the_best_of_all_moves_of_all_circles(spark, sample_dir)
     expected = [
         (name, place, move)
         for name, own in scores.items()
-        for place, move in enumerate(sorted(own.keys() - known[name], key=lambda m: (-own[m], m))[:5], 1)
+        for ranked in [sorted(own.keys() - known[name], key=lambda move: (-own[move], move))]
+        for place, move in enumerate(ranked[:5], 1)
     ]
     assert_rows(recommendations.suggest(learned), expected)
 
@@ -265,7 +266,7 @@ def test_planted_errors_are_flagged_and_nothing_else(spark, tmp_path):
 
 def test_errors_are_flagged_in_small_types_and_without_a_type_or_a_height(spark, tmp_path):
     kinds = ["moss"] * 100 + ["rare"] * 15 + [None] * 3
-    info = [(id, "x", 5 + id % 9, (5 + id % 9) ** 2 + id % 4, kind) for id, kind in enumerate(kinds)]
+    info = [(n, "x", 5 + n % 9, (5 + n % 9) ** 2 + n % 4, kind) for n, kind in enumerate(kinds)]
     info += [
         (200, "x", 10**6, None, "rare"),
         (201, "x", 9, 10**9, None),

@@ -109,6 +109,6 @@ def test_a_one_key_batch_reads_and_folds_only_its_own_part(spark, tmp_path, monk
     own = f"part={one.select(part).first()[0]}"
     assert len(list(tmp_path.iterdir())) == tables.N_BUCKETS
     assert {file.split("/")[-3] for file in earlier.inputFiles() if "part=" in file} == {own}
-    written = {(path.parent.name, path.name.split("-")[1]) for path in tmp_path.glob("*/00000001-*")}
+    written = {(new.parent.name, new.name.split("-")[1]) for new in tmp_path.glob("*/00000001-*")}
     assert written == {(own, "added"), (own, "whole")}
     assert_rows(table.rows(), [(id, -7 if id == 7 else id) for id in range(500)])

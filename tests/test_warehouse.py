@@ -262,7 +262,8 @@ def test_a_star_schema_keeps_every_key_that_it_gave_out(spark, tmp_path):
 
 
 def test_a_packed_archive_takes_late_rows_and_restores_every_column(spark, awkward_dir, tmp_path):
-    responses, packed = read_table(spark, awkward_dir, RESPONSES), PackedArchive(spark, str(tmp_path))
+    responses = read_table(spark, awkward_dir, RESPONSES)
+    packed = PackedArchive(spark, str(tmp_path))
     packed.add(responses.where("response_id % 2 = 0"))
     packed.add(responses)
     written = set(tmp_path.glob("*/*"))
