@@ -16,7 +16,11 @@ SHINGLE_WORDS = 5
 
 
 def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The sorted, distinct shingle hashes of a text that lie below the threshold."""
+    """The sorted, distinct shingle hashes of a whole text that lie below the threshold.
+
+    Equal texts have equal sketches, and null and empty ones an empty sketch. A text with fewer
+    words than a shingle is one shingle. No other row or column matters.
+    """
     hashes = shingle_hashes(words_of(text), shingle_words)
     return F.sort_array(F.array_distinct(rescale(hashes, scale)))
 
@@ -59,7 +63,7 @@ def merged_sketches(docs: DataFrame, by: Column | str, scale: int = SCALE) -> Da
 def containment_in_collections(docs: DataFrame, merged: DataFrame, scale: int = SCALE) -> DataFrame:
     """`doc_id, collection, containment` for each document and `merged_sketches` that it touches.
 
-    A repeated row is reported once.
+    A repeated row is reported once, and a row with an empty sketch not at all. Ids may be null.
     """
     sketched = docs.select("doc_id", *row_key(), sketch("text", scale).alias("sketch")).distinct()
     hashes = sketched.withColumn("n_hashes", F.size("sketch")).select(

@@ -43,7 +43,8 @@ def license_matches(
 
     `templates` are pairs of a license and one of its wordings. Each passage counts for the one
     template closest to it, if that reaches `min_dice`, and each license is listed once. Case,
-    punctuation and copyright statements are ignored. Null and empty texts have no matches.
+    punctuation and copyright statements are ignored. Null and empty texts have no matches, a long
+    one is searched to its end, and no other row or column matters.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")

@@ -50,7 +50,8 @@ def stupid_backoff_scores(
     Words are split at white space, with A to Z in lower case. A word scores the count of the
     longest known n-gram that ends in it over the count of that n-gram's context, times `backoff`
     for each word of context given up. Without context it scores (count + 1) / (all words + 1).
-    `log_score` sums the natural logarithms. A text without words has 0 and a null perplexity.
+    `log_score` sums the natural logarithms. A null or blank text has 0 and a null perplexity.
+    A very long text is a block of its own. Ids may be null or repeated; other columns are ignored.
     """
     if order < 1:
         raise ValueError("order must be positive")

@@ -60,7 +60,8 @@ def with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     `shares` has `source, source_size, target, copies` for each of the row's sources. A source gets
     what the flow gives it to within one document per pattern, where rows with the same id and text
     count as one document and share their fate. Rows without a source or a size are never taken.
-    The result depends on the seed and the rows, not on their order or partitioning.
+    The result depends on the seed and the rows, not on their order or partitioning. Ids may be
+    null, and columns with the added names are replaced.
     """
     added = {name: F.col(name) for name in ("size", "copies", "shares")}
     return unboxed(_selected(docs, recipe), added)

@@ -51,7 +51,9 @@ def harmonic_pack(
     """A row per piece: `doc_id, start, length, doc_tokens, sequence_id, offset, size_class, ids`.
 
     A document is its token ids followed by `end_id`, so a null or empty text is one token long.
-    A repeated row is packed again. `ids` holds little-endian unsigned 32-bit numbers.
+    A very long one fills whole sequences. A repeated row is packed again, a null id stays null,
+    other columns are ignored and no rows give no pieces. `ids` holds little-endian unsigned 32-bit
+    numbers.
 
     A piece that would leave more than `max_slack` tokens of its slot unused is cut to fill a slot
     of the next class. That keeps padding near 1%; with `max_slack=capacity` only documents longer

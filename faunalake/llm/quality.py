@@ -98,7 +98,12 @@ def cascade(sample: DataFrame, rules: Mapping[str, Column]) -> Column:
 
 
 def drop_low_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows of `docs` that pass all `standard_rules`. Null and empty texts are too short."""
+    """The rows of `docs` that pass all `standard_rules`, with all their columns as they were.
+
+    Each row is judged alone and on its whole text, so repeated rows share their fate. Null and
+    empty texts are too short. About `sample_rows` rows decide the order of the rules; an empty
+    table leaves them as given and has an empty result.
+    """
     measured, rejected_by = _standard_cascade(docs, ["n_words"], sample_rows)
     return unboxed(measured.where(rejected_by.isNull()))
 

@@ -72,7 +72,8 @@ def near_duplicate_groups(
     """`doc_id, fingerprint, component_id` for every row.
 
     `component_id` is the smallest id that links of at most `max_distance` bits reach, and null if
-    they reach only null ids. Texts without words form one group.
+    they reach only null ids. Null and blank texts form one group, and so do repeated rows. Texts
+    are hashed whole, other columns are ignored and no rows give no groups.
     """
     rows = _labelled(docs, shingle_words, max_distance)
     names = rows.dropna(subset="label").groupBy("label").agg(F.min("doc_id").alias("smallest"))
@@ -86,7 +87,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, even if rows are repeated.
 
-    It is the one with the smallest id, null last. A hash of the content settles ties.
+    It is the one with the smallest id, null last. A hash of the content settles ties. All
+    columns stay as they were.
     """
     grouped = _labelled(docs, shingle_words, max_distance).dropna(subset="label")
     members = grouped.groupBy("label", *ROW_KEY).agg(

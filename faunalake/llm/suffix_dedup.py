@@ -66,7 +66,8 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
 
     A byte is a repeat if it lies in a string of `min_bytes` that also starts anywhere else, in the
     same document or another. All occurrences count, so both of two equal rows are covered whole.
-    Null, empty and shorter texts have no spans.
+    Null, empty and shorter texts have no spans, and a very long one is sorted over several blocks.
+    Every row comes back once, whatever its id, with all its columns but one called `spans`.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

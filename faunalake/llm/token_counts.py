@@ -17,7 +17,8 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     """The number of tokens of a whole text, with no special tokens added. Null and empty have 0.
 
     `vocabulary` is the path of a tokenizer file; see `encoder_factory`. The string of a special
-    token inside a text counts as that one token.
+    token inside a text counts as that one token. No other row or column matters, so repeated rows
+    count alike. A text longer than a batch is spread over several without changing its count.
     """
     new_encoder = encoder_factory(vocabulary)
 

@@ -107,7 +107,8 @@ def with_url_verdicts(
     """Add `host, path, rule, verdict, block_score` to each row with a `url`, null ones included.
 
     The longest rule that fits decides, and of equally long ones the first. Where none fits, `rule`
-    is null and a url is blocked if its score exceeds `threshold`.
+    is null and a url is blocked if its score exceeds `threshold`. Each row is judged alone, on its
+    whole url. Columns with the added names are replaced and all others are kept.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [
