@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from faunalake.functions.values import bind, uniform_hash
 
-SEEDING_ROUNDS = 3
-CANDIDATES_PER_ROUND_AND_CLUSTER = 6
+SEEDING_PASSES = 3
+CANDIDATES_PER_PASS_AND_CLUSTER = 6
 N_STARTS = 12
 # Iterations end once no more than this share of the points would change cluster.
 SETTLED_SHARE = 0.005
@@ -81,8 +81,8 @@ def _draw(points: DataFrame, axes: Sequence[str], chosen: np.ndarray, n: int) ->
 
 def _starting_centres(points: DataFrame, axes: Sequence[str], k: int) -> np.ndarray:
     candidates = np.empty((0, len(axes)))
-    for _ in range(SEEDING_ROUNDS):
-        more = _draw(points, axes, candidates, CANDIDATES_PER_ROUND_AND_CLUSTER * k)
+    for _ in range(SEEDING_PASSES):
+        more = _draw(points, axes, candidates, CANDIDATES_PER_PASS_AND_CLUSTER * k)
         candidates = np.vstack([candidates, more])
     if not len(candidates):
         return candidates
