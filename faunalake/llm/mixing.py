@@ -6,8 +6,6 @@ every epoch, and its sources take consecutive stretches of that order. Only the
 stretches end are worked out, from narrow columns; the documents themselves are never sorted.
 """
 
-import json
-from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -16,42 +14,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faunalake.llm.corpus import boxed, read_documents, unboxed
-from faunalake.llm.quotas import capped_shares, min_cost_flow
+from faunalake.llm.quotas import route, with_targets
 from faunalake.llm.words import words_of
 from faunalake.operators.frames import small_frame
+from faunalake.operators.ranking import with_position
 from faunalake.operators.skew import lookup_join
-from faunalake.scratch import materialize
-
-Weights = Mapping[str | None, float]
+from faunalake.scratch import materialize, materialize_measured
 
 _DRAW_BITS = 62
 _BIN_BITS = 10
-_CUTS = (
-    "pattern string, turn int, source string, source_size long, target double, "
-    "epochs long, remainder long"
-)
 
 
 @dataclass(frozen=True, eq=False)
 class Recipe:
     """What a mix should look like.
 
-    `weights` maps sources to weights, or is a function of the sources' sizes that does. Null is a
-    source like any other, and a missing weight is 0. `sources` is each row's array of strings, by
-    default just its `source`, and `size` its number of tokens, by default its number of words.
+    `weights` maps sources to weights, or is a function that adds a `weight` column to a frame with
+    each `source` and its `source_size`. Null is a source like any other, and a missing weight is 0.
+    `sources` is each row's array of strings, by default just its `source`, and `size` its number of
+    tokens, by default its number of words.
 
     The targets share `budget` times the size of the corpus by weight, and stop at `max_epochs`
     times a source's size. No row is taken more often, so sources that overlap may fall short.
-    The flow is solved in one place, so more than `max_patterns` distinct patterns are refused.
     """
 
-    weights: Weights | Callable[[Weights], Weights]
+    weights: Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
     sources: Column | None = None
     size: Column | None = None
     budget: float = 1.0
     max_epochs: int = 3
     seed: int = 0
-    max_patterns: int = 1_000_000
 
 
 def with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -75,10 +67,10 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return unboxed(placed.hint("rebalance", "place"))
 
 
-def cycling_weights(sizes: Weights) -> Weights:
-    """The weights 1, 2, 3, 1, 2, ... for the sources in the order of code points, null last."""
-    ordered = sorted(sizes, key=lambda source: (source is None, source))
-    return {source: rank % 3 + 1 for rank, source in enumerate(ordered)}
+def cycling_weights(sources: DataFrame) -> DataFrame:
+    """Add the weights 1, 2, 3, 1, 2, ... to the sources in the order of code points, null last."""
+    ordered = with_position(sources, [F.asc_nulls_last("source")])
+    return ordered.withColumn("weight", F.col("position") % 3 + 1)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +91,8 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def _selected(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The boxed rows with their `draw, size, copies, shares`."""
     described = _described(docs, recipe)
-    units = materialize(described.drop("row"))
-    totals = units.groupBy("pattern").sum("size").orderBy("pattern").take(recipe.max_patterns + 1)
-    if len(totals) > recipe.max_patterns:
-        raise ValueError(f"over {recipe.max_patterns} combinations of sources; raise max_patterns")
-    cuts = _plan_cuts(dict(totals), recipe)
-    plan = _place_cuts(units, small_frame(docs.sparkSession, cuts, StructType.fromDDL(_CUTS)))
+    units, found = materialize_measured(described.drop("row"), total=F.sum("size"))
+    plan = _place_cuts(units, materialize(_plan_cuts(units, found["total"] or 0, recipe)))
 
     def copies_up_to(cut: Column) -> Column:
         once_more = (F.col("draw") <= cut["last_draw"]) | (F.col("draw") == cut["filler"])
@@ -138,30 +126,26 @@ def _described(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _plan_cuts(totals: Mapping[str, int], recipe: Recipe) -> list[tuple]:
-    """Where each source's stretch of each pattern ends, in whole epochs and further tokens."""
-    patterns = {key: tuple(json.loads(key)) for key in totals}
-    sizes = Counter()
-    for key, pattern in patterns.items():
-        sizes.update(dict.fromkeys(pattern, totals[key]))
-    targets = capped_shares(
-        recipe.budget * sum(totals.values()),
-        recipe.weights(dict(sizes)) if callable(recipe.weights) else recipe.weights,
-        {source: recipe.max_epochs * size for source, size in sizes.items()},
-    )
-    drawn = min_cost_flow(
-        {pattern: totals[key] for key, pattern in patterns.items()},
-        {source: round(target) for source, target in targets.items()},
-        recipe.max_epochs,
+def _plan_cuts(units: DataFrame, corpus_size: int, recipe: Recipe) -> DataFrame:
+    """Where each source's stretch of each pattern ends, in whole `epochs` and a `remainder`."""
+
+    def add_targets(sources: DataFrame) -> DataFrame:
+        if callable(recipe.weights):
+            weighted = recipe.weights(sources)
+        else:
+            columns = StructType.fromDDL("weighted string, weight double")
+            given = small_frame(sources.sparkSession, recipe.weights.items(), columns)
+            weighted = sources.join(given, F.col("source").eqNullSafe(F.col("weighted")), "left")
+        return with_targets(weighted, recipe.budget * corpus_size, recipe.max_epochs)
+
+    supplies = units.groupBy("pattern").agg(F.sum("size").alias("supply"))
+    turns = Window.partitionBy("pattern").orderBy("drawn", "source")
+    return (
+        route(supplies, add_targets, recipe.max_epochs)
+        .withColumns({"turn": F.row_number().over(turns) - 1, "end": F.sum("drawn").over(turns)})
+        .withColumn("epochs", F.expr("`end` DIV greatest(supply, 1)"))
+        .withColumn("remainder", F.col("end") - F.col("epochs") * F.col("supply"))
     )
-    cuts = []
-    for key, pattern in patterns.items():
-        reached = 0
-        for turn, source in enumerate(sorted(pattern, key=lambda own: drawn[own][pattern])):
-            reached += drawn[source][pattern]
-            end = divmod(reached, totals[key] or 1)
-            cuts.append((key, turn, source, sizes[source], targets[source], *end))
-    return cuts
 
 
 def _place_cuts(units: DataFrame, cuts: DataFrame) -> DataFrame:

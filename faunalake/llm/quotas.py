@@ -1,11 +1,19 @@
-"""The small optimization behind a mix: a target per source, and which documents supply it.
+"""The optimization behind a mix: a target per source, and which documents supply it.
 
-Both steps work on totals per membership pattern, the set of sources that a document belongs to.
+Both work on totals per membership pattern, the JSON list of the sources that a document is in.
+Only sources that overlap, directly or through others, share a flow problem and so a task.
 """
 
 from collections import Counter, defaultdict, deque
-from collections.abc import Hashable, Mapping
-from fractions import Fraction
+from collections.abc import Callable, Hashable, Mapping
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from faunalake.operators.components import connected_components
+from faunalake.operators.kernels import ship_with_tasks
+from faunalake.scratch import materialize, materialize_measured
 
 Source = Hashable
 Pattern = tuple[Source, ...]
@@ -13,18 +21,51 @@ Pattern = tuple[Source, ...]
 STEPS_PER_EPOCH = 16
 
 
-def capped_shares(
-    total: float, weights: Mapping[Source, float], caps: Mapping[Source, int]
-) -> dict[Source, float]:
-    """Share `total` by weight. What a source's cap cuts off is shared among the others likewise."""
-    shares = dict.fromkeys(caps, 0.0)
-    weighted = {source: Fraction(weights[source]) for source in caps if weights.get(source, 0) > 0}
-    left, weight_left = Fraction(total), sum(weighted.values())
-    for source in sorted(weighted, key=lambda source: caps[source] / weighted[source]):
-        share = min(caps[source], left * weighted[source] / weight_left)
-        shares[source] = float(share)
-        left, weight_left = left - share, weight_left - weighted[source]
-    return shares
+def with_targets(weighted: DataFrame, total: float, max_epochs: int) -> DataFrame:
+    """Add each source's `target`: its share of `total` by `weight`, where null weighs nothing.
+
+    A target stops at `max_epochs` times the `source_size`, and the excess is shared likewise.
+    """
+    weighted = materialize(weighted)
+    weight = F.greatest(F.col("weight").cast("decimal(28,12)"), F.lit(0))  # Sums in any order.
+    cap = max_epochs * F.col("source_size")
+    share, n_capped = F.lit(0.0), -1
+    while True:
+        capped = cap <= share
+        n_now, used, open_weight = weighted.agg(
+            F.count_if(capped), F.sum(F.when(capped, cap)), F.sum(F.when(~capped, weight))
+        ).first()
+        if n_now <= n_capped or not open_weight:
+            return weighted.withColumn("target", F.least(cap.cast("double"), share))
+        share, n_capped = weight.cast("double") * (total - (used or 0)) / float(open_weight), n_now
+
+
+def route(
+    supplies: DataFrame, add_targets: Callable[[DataFrame], DataFrame], max_epochs: int
+) -> DataFrame:
+    """`pattern, supply, source, source_size, target, drawn` for each source of each pattern.
+
+    `supplies` has a row of `pattern, supply` per pattern, and `drawn` is the `min_cost_flow`.
+    """
+    each_source = F.explode(F.from_json("pattern", "array<string>")).alias("source")
+    # A source's own pattern serves as its key, which is not null even if the source is.
+    arcs = supplies.select("*", each_source).withColumn("node", F.to_json(F.array("source")))
+    arcs, found = materialize_measured(arcs, overlaps=F.count_if(F.col("node") != F.col("pattern")))
+    sizes = arcs.groupBy("node", "source").agg(F.sum("supply").alias("source_size"))
+    sources = add_targets(sizes).select("node", "source_size", "target")
+    if found["overlaps"]:
+        first = F.to_json(F.slice(F.from_json("pattern", "array<string>"), 1, 1))
+        links = arcs.select(F.col("node").alias("a"), first.alias("b"))
+        sources = sources.join(connected_components(links), "node")
+    else:
+        sources = sources.withColumn("component", F.col("node"))
+
+    def solve(network: pa.Table) -> pa.Table:
+        return _with_drawn(network, max_epochs)
+
+    networks = arcs.join(sources, "node")
+    solved = networks.withColumn("drawn", F.lit(0).cast("long")).schema.toNullable()
+    return networks.groupBy("component").applyInArrow(solve, solved).drop("node", "component")
 
 
 def min_cost_flow(
@@ -60,6 +101,20 @@ def min_cost_flow(
     return drawn
 
 
+def _with_drawn(network: pa.Table, max_epochs: int) -> pa.Table:
+    network = network.sort_by([("pattern", "ascending"), ("node", "ascending")])
+    arcs, patterns = network.to_pylist(), defaultdict(tuple)
+    for arc in arcs:
+        patterns[arc["pattern"]] += (arc["node"],)
+    drawn = min_cost_flow(
+        {patterns[arc["pattern"]]: arc["supply"] for arc in arcs},
+        {arc["node"]: round(arc["target"]) for arc in arcs},
+        max_epochs,
+    )
+    amounts = [drawn[arc["node"]][patterns[arc["pattern"]]] for arc in arcs]
+    return network.append_column("drawn", pa.array(amounts, pa.int64()))
+
+
 def _augmenting_path(
     start: Pattern, drawn: Mapping[Source, Counter], unmet: Counter
 ) -> list[tuple[Pattern, Source]]:
@@ -76,3 +131,6 @@ def _augmenting_path(
             seen_patterns.update(freed)
             paths.extend((other, [*path, (pattern, source)]) for other in freed)
     return []
+
+
+ship_with_tasks(__name__)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from faunalake.llm.mixing import Recipe, cycling_weights, mix, mix_sources, with_copies
-from faunalake.llm.quotas import STEPS_PER_EPOCH, capped_shares, min_cost_flow
+from faunalake.llm.quotas import STEPS_PER_EPOCH, min_cost_flow, with_targets
 from faunalake.operators import skew
 from tests.llm.support import cluttered, corpus, odd_rows, prose, words
 from tests.support import as_rows
@@ -16,14 +16,16 @@ from tests.support import as_rows
 PATTERNS = [("a",), ("b",), ("a", "b"), ("b", "c"), ("a", "c")]
 
 
-def test_the_excess_over_a_cap_is_shared_again():
-    weights = {"a": 3, "b": 2, "c": 1, "d": 1}
-    shares = capped_shares(100, weights, {"a": 10, "b": 40, "c": 900, "d": 0, "unweighted": 50})
-    assert shares == {"a": 10, "b": 40, "c": 50, "d": 0, "unweighted": 0}
+def test_the_excess_over_a_cap_is_shared_again(spark):
+    rows = [("a", 5, 3), ("b", 20, 2), ("c", 450, 1), ("d", 0, 1), ("e", 25, None)]
+    sources = spark.createDataFrame(rows, "source string, source_size long, weight int")
+    targets = dict(with_targets(sources, 100, max_epochs=2).select("source", "target").collect())
+    assert targets == {"a": 10, "b": 40, "c": 50, "d": 0, "e": 0}
 
 
-def test_weights_cycle_by_code_point_with_null_last():
-    weights = cycling_weights(dict.fromkeys([None, "b", "B", "", "é"]))
+def test_weights_cycle_by_code_point_with_null_last(spark):
+    sources = spark.createDataFrame(zip([None, "b", "B", "", "é"]), "source string")
+    weights = dict(cycling_weights(sources).select("source", "weight").collect())
     assert weights == {"": 1, "B": 2, "b": 3, "é": 1, None: 2}
 
 
