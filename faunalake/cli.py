@@ -189,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("folder", help="where this crawl keeps its documents and progress")
     fetch.add_argument("--instalments", type=int, default=10, help="parts stored one by one")
     command(_import, data, result).add_argument("dump", help="folder of JSON-lines files")
-    command(_ingest, api, lake)
+    command(_ingest, api, lake, result)
     mapped = command(_map, api)
     mapped.add_argument("mapping", help="JSON file of endpoints, keys, tables and columns")
     mapped.add_argument("--lake", required=True, help="root folder of the lake")

@@ -21,6 +21,7 @@ from faunalake.schemas import (
     record,
 )
 from faunalake.scratch import scratch_folder
+from faunalake.session import run_concurrently
 from faunalake.sources.api import REQUEST_KEY, Api
 from faunalake.sources.documents import (
     listed_entries,
@@ -65,13 +66,23 @@ def ingest(spark: SparkSession, api: Api, lake_root: str, strict: bool = False)
     entries = store("crawl/entries", listed_entries(pages).distinct())
     answers = entries.join(api.fetch(listed_urls(entries)), list(REQUEST_KEY))
     decoded = store("crawl/answers", without_usable_bodies(with_documents(answers)))
-    quarantine = store("quarantine", _set_aside(pages, entries, decoded))
-    if lost := sorted(losses(lake).collect()):
-        counts = ", ".join(f"{n} x {item} ({reason})" for item, reason, n in lost)
-        log.warning("set aside in %s/quarantine: %s", lake.root, counts)
+
+    def set_aside() -> None:
+        quarantine = store("quarantine", _unusable(pages, entries, decoded))
+        if lost := sorted(losses(lake).collect()):
+            counts = ", ".join(f"{n} x {item} ({reason})" for item, reason, n in lost)
+            log.warning("set aside in %s/quarantine: %s", lake.root, counts)
+        if strict:
+            _fail_on_first_loss(quarantine)
+
+    def replace_tables() -> None:
+        lake.replace({table: flatten(decoded, table) for table in WAREHOUSE_TABLES})
+
     if strict:
-        _fail_on_first_loss(quarantine)
-    lake.replace({table: flatten(decoded, table) for table in WAREHOUSE_TABLES})
+        set_aside()
+        replace_tables()
+    else:
+        run_concurrently(spark, lambda step: step(), [set_aside, replace_tables])
     return lake
 
 
@@ -102,7 +113,7 @@ def ingest_api_to_lake(spark: SparkSession, data_dir: str, output: str | None =
     return lake_contents(ingest(spark, api, output or scratch_folder(spark, "lake")))
 
 
-def _set_aside(pages: DataFrame, entries: DataFrame, decoded: DataFrame) -> DataFrame:
+def _unusable(pages: DataFrame, entries: DataFrame, decoded: DataFrame) -> DataFrame:
     rejected = {
         "page": rejected_pages(pages),
         "entry": entries.where(F.col("url").isNull()).withColumn("reason", F.lit("no_url")),
