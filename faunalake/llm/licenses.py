@@ -32,6 +32,9 @@ _MATCH_TYPE = "array<struct<license:string,dice:double>>"
 # Spellings that count as the same.
 _SPELLINGS = {"licence": "license", "https": "http"}
 
+# Everyday words, which make poor cues. Avoiding them saves time and changes no result.
+_COMMON_WORDS = frozenset("a and by for in is of or project that the this to under work".split())
+
 
 def license_matches(
     spark: SparkSession,
@@ -123,9 +126,10 @@ def _prepare(
 
 
 def _cue_words(template: dict) -> set[str]:
-    """Long words of a template, enough that a passage with none of them shares too few bigrams."""
+    """Rare words of a template, enough that a passage with none of them shares too few bigrams."""
     pairs, cues = [bigram.split(" ") for bigram in template["bigrams"]], set()
     while len(pairs) >= template["fewest"]:
-        cues.add(longest := max((word for pair in pairs for word in pair), key=len))
-        pairs = [pair for pair in pairs if longest not in pair]
+        words = (word for pair in pairs for word in pair)
+        cues.add(cue := max(words, key=lambda word: (word not in _COMMON_WORDS, len(word))))
+        pairs = [pair for pair in pairs if cue not in pair]
     return cues
