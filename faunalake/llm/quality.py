@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.functions.values import bind
+from faunalake.llm.blocklist import blocklist_from_folder, n_abusive_words
 from faunalake.llm.corpus import boxed, read_documents, unboxed
 from faunalake.llm.words import WORD, or_empty, windows, words_of
 from faunalake.operators.frames import with_columns_once
@@ -20,12 +21,6 @@ SAMPLE_ROWS = 1_000
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 
-# Common English insults. A text is rejected for their density, never for a single one.
-INSULTS = (
-    "asshole bastard bitch cretin disgusting dumbass idiot imbecile jerk loser moron pathetic "
-    "scum scumbag stupid worthless"
-).split()
-
 
 class RuleEstimate(NamedTuple):
     """What one rule costs per sampled document, and the share of them that it rejects."""
@@ -52,16 +47,17 @@ def text_measures(text: Column | str) -> dict[str, Column]:
     return {name: measure.cast("long") for name, measure in measures.items()}
 
 
-def standard_rules(text: Column | str, measured: Sequence[str] = ()) -> dict[str, Column]:
+def standard_rules(
+    text: Column | str, measured: Sequence[str] = (), blocklist: Sequence[str] = ()
+) -> dict[str, Column]:
     """Rules against stubs, loops, markup debris, shouting and abuse, by name.
 
     They read the `measured` ones of `text_measures` from columns and compute the others themselves.
+    The words of `blocklist` count as abuse beside the common English insults.
     """
     text = or_empty(text)
     counts = text_measures(text) | {name: F.col(name) for name in measured}
     n_words = counts["n_words"]
-    insult = rf"(?i)(?<!\p{{L}})(?:{'|'.join(INSULTS)})s?(?!\p{{L}})"
-    n_insults = F.regexp_count(text, F.lit(insult))
     return {
         "too_short": n_words < MIN_WORDS,
         "repeated_phrases": 100 * counts["n_repeat_words"] > 30 * n_words,
@@ -69,7 +65,7 @@ def standard_rules(text: Column | str, measured: Sequence[str] = ()) -> dict[str
         "symbols": 4 * counts["n_symbols"] > n_words,
         "word_length": bind(counts["word_chars"], lambda n: ~n.between(2 * n_words, 15 * n_words)),
         "shouting": 2 * F.regexp_count(text, F.lit(r"\p{Lu}{2,}")) > n_words,
-        "abuse": n_insults > F.greatest(n_words / 200, F.lit(1)),
+        "abuse": n_abusive_words(text, blocklist) > F.greatest(n_words / 200, F.lit(1)),
     }
 
 
@@ -97,14 +93,16 @@ def cascade(sample: DataFrame, rules: Mapping[str, Column]) -> Column:
     return F.coalesce(*ordered, F.lit(None).cast("string"))
 
 
-def drop_low_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, sample_rows: int = SAMPLE_ROWS, blocklist: Sequence[str] = ()
+) -> DataFrame:
     """The rows of `docs` that pass all `standard_rules`, with all their columns as they were.
 
     Each row is judged alone and on its whole text, so repeated rows share their fate. Null and
     empty texts are too short. About `sample_rows` rows decide the order of the rules; an empty
     table leaves them as given and has an empty result.
     """
-    measured, rejected_by = _standard_cascade(docs, ["n_words"], sample_rows)
+    measured, rejected_by = _standard_cascade(docs, ["n_words"], sample_rows, blocklist)
     return unboxed(measured.where(rejected_by.isNull()))
 
 
@@ -112,9 +110,11 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text measures and whether the standard rules keep it.
 
     `base_failed` marks those that are too short or too repetitive, whatever the other rules say.
+    If the folder has `labels`, the rule against abuse also counts the words that they teach.
     """
-    names = list(text_measures("text"))
-    measured, rejected_by = _standard_cascade(read_documents(spark, data_dir), names, SAMPLE_ROWS)
+    docs, names = read_documents(spark, data_dir), list(text_measures("text"))
+    blocklist = blocklist_from_folder(docs, data_dir)
+    measured, rejected_by = _standard_cascade(docs, names, SAMPLE_ROWS, blocklist)
     rules = standard_rules("text", names)
     return measured.select(
         "row.doc_id",
@@ -125,7 +125,7 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standard_cascade(
-    docs: DataFrame, shared: Sequence[str], sample_rows: int
+    docs: DataFrame, shared: Sequence[str], sample_rows: int, blocklist: Sequence[str]
 ) -> tuple[DataFrame, Column]:
     """The boxed documents with the `shared` measures computed once, and the cascade over them."""
 
@@ -134,7 +134,7 @@ def _standard_cascade(
         return with_columns_once(boxed(rows, "text"), {name: measures[name] for name in shared})
 
     sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
-    return measure(docs), cascade(measure(sample), standard_rules("text", shared))
+    return measure(docs), cascade(measure(sample), standard_rules("text", shared, blocklist))
 
 
 def _clock() -> Column:

@@ -16,6 +16,13 @@ WITH numbered AS MATERIALIZED (
         FROM (FROM phrases QUALIFY count(*) OVER (PARTITION BY doc, phrase) > 1)
     )
     GROUP BY doc
+), abuse AS (
+    SELECT doc, count(*) AS n_abusive
+    FROM (SELECT doc, unnest(regexp_extract_all(lower(body), '\p{L}+')) AS word FROM numbered)
+    WHERE word IN {{learn_blocklist}} OR regexp_full_match(word,
+        '(asshole|bastard|bitch|cretin|disgusting|dumbass|idiot|imbecile|jerk|loser|moron|'
+        || 'pathetic|scum|scumbag|stupid|worthless)s?')
+    GROUP BY doc
 )
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -28,7 +35,5 @@ SELECT doc_id, len(words) AS n_words,
         AND 4 * n_symbols <= n_words
         AND word_chars BETWEEN 2 * n_words AND 15 * n_words
         AND 2 * len(regexp_extract_all(body, '\p{Lu}{2,}')) <= n_words
-        AND len([word FOR word IN regexp_extract_all(body, '\p{L}+') IF regexp_full_match(word,
-            '(?i)(asshole|bastard|bitch|cretin|disgusting|dumbass|idiot|imbecile|jerk|loser|moron|'
-            || 'pathetic|scum|scumbag|stupid|worthless)s?')]) <= greatest(n_words / 200, 1) AS kept
-FROM numbered LEFT JOIN repeats USING (doc)
+        AND coalesce(n_abusive, 0) <= greatest(n_words / 200, 1) AS kept
+FROM numbered LEFT JOIN repeats USING (doc) LEFT JOIN abuse USING (doc)

@@ -89,6 +89,8 @@ def test_odd_rows_keep_their_columns_and_run_no_python(spark):
 def test_verdicts_match_plain_sql(spark, sample_dir, tmp_path):
     odd = corpus(spark, [*odd_rows(), *enumerate(JUNK.values())])
     pq.write_table(odd.toArrow(), tmp_path / "documents.parquet")
+    labels = odd.select("doc_id", (F.col("text") == JUNK["abuse"]).cast("int").alias("toxic"))
+    pq.write_table(labels.toArrow(), tmp_path / "labels.parquet")
     for data_dir in (sample_dir, str(tmp_path)):
         assert_matches_sql(judge_quality(spark, data_dir), data_dir, load_sql("judge_quality"))
 
