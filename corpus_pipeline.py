@@ -10,6 +10,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faunalake.llm.blocklist import blocklist_from_folder
 from faunalake.llm.corpus import on_all_cores
 from faunalake.llm.mixing import Recipe, cycling_weights, mix
 from faunalake.llm.packing import harmonic_pack, with_checksums
@@ -25,8 +26,8 @@ MIN_PASSAGE_BYTES = 250
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
-    return drop_low_quality(on_all_cores(docs))
+    """Drop the documents that a quality rule rejects. Labels, if any, teach it abusive words."""
+    return drop_low_quality(on_all_cores(docs), blocklist=blocklist_from_folder(docs, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
