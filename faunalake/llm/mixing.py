@@ -21,6 +21,8 @@ from faunalake.operators.ranking import with_position
 from faunalake.operators.skew import lookup_join
 from faunalake.scratch import materialize, materialize_measured
 
+MAX_RANKED = 100_000
+
 _DRAW_BITS = 62
 _BIN_BITS = 10
 
@@ -148,29 +150,49 @@ def _plan_cuts(units: DataFrame, corpus_size: int, recipe: Recipe) -> DataFrame:
     )
 
 
+def _locate_cuts(units: DataFrame, cuts: DataFrame) -> DataFrame:
+    """For each cut, the units of the bin of draws that it lies in, and its `remainder` there.
+
+    A histogram finds the bin. While one holds over `MAX_RANKED` documents, a finer histogram looks
+    inside it, so a source of any size is narrowed to what one task can rank.
+    """
+    size, remainder, before = F.col("size"), F.col("remainder"), F.col("before")
+    key = ["pattern", "bin"]
+    earlier_bins = F.sum(size).over(Window.partitionBy("pattern", "outer").orderBy("bin")) - size
+    n_to_rank = F.when(F.min("draw") < F.max("draw"), F.count("*"))
+    located = cuts.withColumn("bin", F.lit(0).cast("long"))
+    for shift in range(_DRAW_BITS - _BIN_BITS, 0, -_BIN_BITS):
+        units = units.withColumn("bin", F.shiftright("draw", shift))
+        so_far = located.select("pattern", F.col("bin").alias("outer"), "turn", "remainder")
+        located, found = materialize_measured(
+            units.groupBy(*key)
+            .agg(F.sum(size).alias("size"), n_to_rank.alias("n"))
+            .withColumn("outer", F.shiftright("bin", _BIN_BITS))
+            .withColumn("before", earlier_bins)
+            .join(so_far, ["pattern", "outer"])
+            .where((remainder > before) & (remainder <= before + size))
+            .select(*key, "turn", "n", (remainder - before).alias("remainder")),
+            most=F.max("n"),
+        )
+        if (found["most"] or 0) <= MAX_RANKED:
+            break
+        units = materialize(lookup_join(units, located.select(*key), key, "left_semi"))
+    return lookup_join(units, located, key).withColumn("bin_start", F.shiftleft("bin", shift))
+
+
 def _place_cuts(units: DataFrame, cuts: DataFrame) -> DataFrame:
     """Per pattern, its `cuts` in turn, each with the `last_draw` that its remainder reaches.
 
-    A histogram of draws locates each cut, and only the documents in that one bin are ranked. A cut
-    falls back to the end of a document. The last one's `filler` is the later document, if any,
-    that best makes up for this.
+    Only the documents in a cut's own bin are ranked. A cut falls back to the end of a document.
+    The last one's `filler` is the later document, if any, that best makes up for this.
     """
-    size, remainder, shift = F.col("size"), F.col("remainder"), _DRAW_BITS - _BIN_BITS
-    binned = units.where(size > 0).withColumn("bin", F.shiftright("draw", shift))
-    earlier_bins = F.sum(size).over(Window.partitionBy("pattern").orderBy("bin")) - size
-    located = (
-        binned.groupBy("pattern", "bin")
-        .agg(F.sum(size).alias("size"))
-        .withColumn("before", earlier_bins)
-        .join(cuts, "pattern")
-        .where((remainder > F.col("before")) & (remainder <= F.col("before") + size))
-        .select("pattern", "bin", "turn", (remainder - F.col("before")).alias("remainder"))
-    )
+    size, remainder = F.col("size"), F.col("remainder")
+    units = units.where(size > 0)
     reached = F.sum(size).over(Window.partitionBy("pattern", "turn").orderBy("draw"))
-    before_bin, fits = F.shiftleft("bin", shift) - 1, F.col("reached") <= remainder
+    before_bin, fits = F.col("bin_start") - 1, F.col("reached") <= remainder
     ends = materialize(
-        lookup_join(binned, located, ["pattern", "bin"])
-        .groupBy("pattern", "turn", "bin", "remainder", "draw")
+        _locate_cuts(units, cuts)
+        .groupBy("pattern", "turn", "bin_start", "remainder", "draw")
         .agg(F.sum(size).alias("size"))
         .withColumn("reached", reached)
         .groupBy("pattern", "turn")
@@ -182,7 +204,7 @@ def _place_cuts(units: DataFrame, cuts: DataFrame) -> DataFrame:
     last_ends = ends.where(F.col("turn") == F.json_array_length("pattern") - 1)
     miss = F.abs(size - F.col("gap"))
     fillers = (
-        lookup_join(binned, last_ends, ["pattern"])
+        lookup_join(units, last_ends, ["pattern"])
         .where((F.col("draw") > F.col("last_draw")) & (miss < F.col("gap")))
         .groupBy("pattern", "turn", "gap", "draw")
         .agg(F.sum(size).alias("size"))

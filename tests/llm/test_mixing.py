@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from faunalake.llm import mixing
 from faunalake.llm.mixing import Recipe, cycling_weights, mix, mix_sources, with_copies
 from faunalake.llm.quotas import STEPS_PER_EPOCH, min_cost_flow, with_targets
 from faunalake.operators import skew
@@ -87,6 +88,24 @@ def test_the_seed_alone_decides_the_selection(spark):
     assert abs(sum(len(words(row[1])) for row in first) - wanted) <= 0.5
 
 
+def test_narrowing_a_hot_source_bounds_the_ranked_rows_and_keeps_the_selection(spark, monkeypatch):
+    docs = spark.range(60_000).selectExpr(
+        "id AS doc_id", "repeat('word ', id % 7) AS text", "if(id < 99, 'rare', 'hot') AS source"
+    )
+    recipe, locate, n_ranked = Recipe({"hot": 500, "rare": 1}, budget=0.6), mixing._locate_cuts, []
+
+    def counting(units, cuts):
+        ranked = locate(units, cuts)
+        n_ranked.append(ranked.count())
+        return ranked
+
+    monkeypatch.setattr(mixing, "_locate_cuts", counting)
+    at_once = as_rows(mix(docs, recipe))
+    monkeypatch.setattr(mixing, "MAX_RANKED", 3)
+    assert as_rows(mix(docs, recipe)) == at_once
+    assert n_ranked[0] > 30 and n_ranked[1] <= 2 * 3
+
+
 def test_odd_rows_with_clashing_columns(spark):
     source = F.when(F.col("doc_id") > 4, "late")
     docs = cluttered(corpus(spark, odd_rows())).withColumn("source", source)
