@@ -9,6 +9,7 @@ from faunalake.sources.files import stored_bytes
 from faunalake.sources.tables import table_path
 
 ROW_KEY = ["id", "digest"]
+GROUPS_PER_TASK = 16
 _SPLIT_BYTES = 128 * 2**20
 
 
@@ -52,3 +53,15 @@ def unboxed(rows: DataFrame, added: Mapping[str, Column] | None = None) -> DataF
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session deals a shuffle to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_bounded_tasks(rows: DataFrame, n_groups: int, *keys: str) -> DataFrame:
+    """Prepare to group by `keys`, so that a task gets about `GROUPS_PER_TASK` groups at most.
+
+    Adaptive execution merges the session's shuffle partitions but never adds any, so the tasks, and
+    the work that a lost executor costs, would otherwise grow with the corpus.
+    """
+    n_tasks = -(-n_groups // GROUPS_PER_TASK)
+    if n_tasks > shuffle_partitions(rows.sparkSession):
+        return rows.repartition(n_tasks, *keys)
+    return rows

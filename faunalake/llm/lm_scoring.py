@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faunalake.llm.corpus import read_documents, shuffle_partitions
+from faunalake.llm.corpus import in_bounded_tasks, read_documents, shuffle_partitions
 from faunalake.llm.words import or_empty
 from faunalake.operators.frames import union_all
 from faunalake.operators.kernels import ship_with_tasks
@@ -64,6 +64,7 @@ def stupid_backoff_scores(
     gathered = texts.mapInArrow(_gather_blocks, "n_words long, n_counted long, documents binary")
     blocks, totals = materialize_measured(
         gathered.withColumn("block", F.monotonically_increasing_id()),
+        n_blocks=F.count("*"),
         **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("n_words", "n_counted")},
     )
     n_parts = max(4 * shuffle_partitions(spark), totals["n_words"] // NGRAMS_PER_PARTITION)
@@ -73,8 +74,11 @@ def stupid_backoff_scores(
     def score(block: pa.Table, joined: pa.Table) -> pa.Table:
         return _score_block(block, joined, order, backoff, totals["n_counted"])
 
-    together = blocks.groupBy("block").cogroup(union_all(counts).groupBy("block"))
-    scores = together.applyInArrow(
+    stored, looked_up = (
+        in_bounded_tasks(rows, totals["n_blocks"], "block").groupBy("block")
+        for rows in (blocks, union_all(counts))
+    )
+    scores = stored.cogroup(looked_up).applyInArrow(
         score, "doc_id long, n_words long, n_backed_off long, n_unseen long, log_score double"
     )
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
@@ -91,7 +95,7 @@ def _corpus_counts(blocks: DataFrame, length: int, n_parts: int) -> DataFrame:
         partial(_explode_ngrams, length, n_parts),
         "block long, part long, ngrams array<long>, counts array<int>",
     )
-    joined = exploded.groupBy("part").applyInArrow(
+    joined = in_bounded_tasks(exploded, n_parts, "part").groupBy("part").applyInArrow(
         _count_and_join, "block long, part long, counts array<long>"
     )
     return joined.withColumn("length", F.lit(length))

@@ -29,6 +29,7 @@ from faunalake.llm.anchors import core_lengths, digest, stretches, stretches_at_
 from faunalake.llm.corpus import (
     ROW_KEY,
     boxed,
+    in_bounded_tasks,
     read_documents,
     row_key,
     shuffle_partitions,
@@ -137,7 +138,8 @@ def _repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
             columns = np.frombuffer(found, "<i8").reshape(-1, 4).T
             yield pa.record_batch(list(columns), [*ROW_KEY, "start", "end"])
 
-    by_bucket = runs.groupBy("core_bytes", "bucket")
+    bucket = "core_bytes", "bucket"
+    by_bucket = in_bounded_tasks(runs, n_buckets, *bucket).groupBy(*bucket)
     return by_bucket.applyInArrow(merge, "id long, digest long, start long, end long")
 
 

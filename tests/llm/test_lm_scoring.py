@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from faunalake.crosscheck import load_sql
 from faunalake.llm import lm_scoring
 from faunalake.llm.lm_scoring import score_fluency, stupid_backoff_scores
 from tests.llm.support import cluttered, corpus, odd_rows, prose, words
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 
 def brute_force(rows: list[tuple], order: int, is_counted=lambda doc_id: True) -> list[tuple]:
@@ -51,6 +52,15 @@ def test_odd_rows_in_many_blocks(spark, monkeypatch, order):
     assert_rows(scores, brute_force(odd_rows(), order))
 
 
+def test_tasks_multiply_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 300)
+    monkeypatch.setattr("faunalake.llm.corpus.GROUPS_PER_TASK", 2)
+    rows = [(n, prose(n % 20, 80)) for n in range(30)]
+    scores = stupid_backoff_scores(corpus(spark, rows))
+    assert re.search(r"hashpartitioning\(block#\d+L, 15\)", plan_of(scores))
+    assert_rows(scores, brute_force(rows, 3))
+
+
 def test_held_out_text_beats_its_own_words_shuffled(spark):
     chance = random.Random(0)
     phrases = [prose(seed, 6) for seed in range(30)]
