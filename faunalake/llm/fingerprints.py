@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from faunalake.llm.corpus import ROW_KEY, row_key
 from faunalake.llm.words import as_hex, shingle_hashes, words_of
+from faunalake.operators.skew import lookup_join
+from faunalake.scratch import materialize
 
 SCALE = 8
 SHINGLE_WORDS = 5
@@ -64,13 +66,13 @@ def containment_in_collections(docs: DataFrame, merged: DataFrame, scale: int =
     """`doc_id, collection, containment` for each document and `merged_sketches` that it touches.
 
     A repeated row is reported once, and a row with an empty sketch not at all. Ids may be null.
+    A hash that very many documents share is dealt over several tasks.
     """
     sketched = docs.select("doc_id", *row_key(), sketch("text", scale).alias("sketch")).distinct()
-    hashes = sketched.withColumn("n_hashes", F.size("sketch")).select(
-        "doc_id", *ROW_KEY, "n_hashes", F.explode("sketch").alias("hash")
-    )
+    sized = materialize(sketched.withColumn("n_hashes", F.size("sketch")))
+    hashes = sized.select("doc_id", *ROW_KEY, "n_hashes", F.explode("sketch").alias("hash"))
     return (
-        hashes.join(merged, "hash")
+        lookup_join(hashes, merged, ["hash"])
         .groupBy("doc_id", *ROW_KEY, "collection")
         .agg((F.count("*") / F.max("n_hashes")).alias("containment"))
         .drop(*ROW_KEY)

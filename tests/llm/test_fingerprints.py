@@ -11,6 +11,7 @@ from faunalake.llm.fingerprints import (
     rescale,
     sketch,
 )
+from faunalake.operators import skew
 from tests.llm.support import cluttered, corpus, odd_rows, prose, words
 from tests.support import assert_rows
 
@@ -42,7 +43,9 @@ def test_a_page_is_found_in_a_book(spark):
     assert merged == sorted({*plain_sketch(texts["mixed"]), *plain_sketch(texts["book"])})
 
 
-def test_containment_in_merged_collections(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_containment_in_merged_collections(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     shelf = F.when(F.col("doc_id") > 1, "late")
     merged = merged_sketches(corpus(spark, [(n, prose(n, 200)) for n in range(1, 5)]), shelf)
     held = {None: [1], "late": [2, 3, 4]}
