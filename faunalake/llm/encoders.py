@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -18,15 +19,17 @@ from faunalake.operators.kernels import ship_with_tasks
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 BATCH_BYTES = 4 * 2**20
 _MEMO_BYTES = 24 * 2**20
-_WHOLE_TEXT_BATCH_BYTES = 2**18
+_CHUNK_BATCH_BYTES = 2**18
 _SEGMENTS_PER_LINE = 64
 _LINES_PER_CALL = 64
+_WORD_GAP = re.compile(r"(?<=\w) (?=\w)")
+_SPACE_MARK = "▁"
 
 # The second-to-last bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
-def encoder_factory(path: str | None = None) -> Callable[[], "SegmentEncoder | WholeTextEncoder"]:
+def encoder_factory(path: str | None = None) -> Callable[[], "SegmentEncoder | ChunkEncoder"]:
     """A function that builds a vocabulary file's encoder inside a task.
 
     The file, `.json` for tokenizers or `.model` for sentencepiece, travels with the function, so
@@ -35,12 +38,10 @@ def encoder_factory(path: str | None = None) -> Callable[[], "SegmentEncoder | W
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     content = file.read_bytes()
     if file.suffix == ".model":
-        return lambda: WholeTextEncoder(
-            partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1)
-        )
+        return partial(_sentencepiece_encoder, content)
     if _has_safe_boundaries(json.loads(content)):
         return lambda: SegmentEncoder(_load(content))
-    return lambda: WholeTextEncoder(partial(_encode_batch, _load(content)))
+    return lambda: ChunkEncoder(partial(_encode_batch, _load(content)))
 
 
 class SegmentEncoder:
@@ -121,25 +122,73 @@ class SegmentEncoder:
         self.known_ids = pa.array([], pa.large_list(pa.uint32()))
 
 
-class WholeTextEncoder:
-    """Any other tokenizer. No boundary inside a text is known to be safe, so none is cut."""
+class ChunkEncoder:
+    """Any other tokenizer, over chunks of text that fill batches of about equal bytes.
+
+    A long text is cut at a space between two letters or digits, if `is_safe` says of these two that
+    the tokens stay the same with the space left out. Without that function no text is cut.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode = encode
+    def __init__(
+        self,
+        encode: Callable[[list[str]], list[list[int]]],
+        is_safe: Callable[[str, str], bool] | None = None,
+        batch_bytes: int = _CHUNK_BATCH_BYTES,
+    ):
+        self.encode, self.is_safe, self.batch_bytes = encode, is_safe, batch_bytes
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each non-null text."""
-        return np.fromiter(map(len, self._encoded(texts)), np.int64)
+        lengths = np.zeros(len(texts), np.int64)
+        for owner, ids in self._encoded(texts):
+            lengths[owner] += len(ids)
+        return lengths
 
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
         """The token ids of each non-null text."""
-        return [np.array(ids, np.uint32) for ids in self._encoded(texts)]
+        parts = [[] for _ in range(len(texts))]
+        for owner, ids in self._encoded(texts):
+            parts[owner].append(np.array(ids, np.uint32))
+        return list(map(np.concatenate, parts))
+
+    def chunks(self, text: str) -> Iterator[str]:
+        """The parts of a text that are encoded apart: at least one, even if the text is empty."""
+        start = at = 0
+        while self.is_safe and (gap := _WORD_GAP.search(text, max(at, start + self.batch_bytes))):
+            at = gap.end()
+            if self.is_safe(text[at - 2], text[at]):
+                yield text[start : at - 1]
+                start = at
+        yield text[start:]
+
+    def _encoded(self, texts: pa.Array) -> Iterator[tuple[int, list[int]]]:
+        owners, batch, n_bytes = [], [], 0
+        for owner, text in enumerate(texts):
+            for chunk in self.chunks(text.as_py()):
+                owners.append(owner)
+                batch.append(chunk)
+                if (n_bytes := n_bytes + len(chunk.encode())) >= self.batch_bytes:
+                    yield from zip(owners, self.encode(batch))
+                    owners, batch, n_bytes = [], [], 0
+        if batch:
+            yield from zip(owners, self.encode(batch))
+
+
+def _sentencepiece_encoder(content: bytes) -> ChunkEncoder:
+    """Such a model marks the start of a text like a space, so a cut can stand in for one.
+
+    That holds if no piece reaches from one word into the next.
+    """
+    model = SentencePieceProcessor(model_proto=content)
+
+    def is_safe(last: str, first: str) -> bool:
+        left, right, both = map(model.normalize, (last, first, f"{last} {first}"))
+        at_mark = left[-1:] not in ("", _SPACE_MARK) and right.startswith(_SPACE_MARK)
+        return at_mark and left + right == both
 
-    def _encoded(self, texts: pa.Array) -> Iterator[list[int]]:
-        batch_of = np.cumsum(pc.binary_length(texts).to_numpy()) // _WHOLE_TEXT_BATCH_BYTES
-        starts = np.flatnonzero(np.diff(batch_of, prepend=-1)).tolist()
-        for start, end in zip(starts, [*starts[1:], len(texts)]):
-            yield from self.encode(texts[start:end].to_pylist())
+    pieces = map(model.id_to_piece, range(len(model)))
+    spans_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+    return ChunkEncoder(partial(model.encode, num_threads=1), None if spans_words else is_safe)
 
 
 def _has_safe_boundaries(spec: dict) -> bool:

@@ -28,6 +28,7 @@ MAX_SLACK = 32
 END_OF_DOCUMENT = 0
 MIXED_CLASS = 0
 
+_ID_BYTES = 4
 _SEQUENCE_BITS = 33
 _ROWS_PER_BATCH = 2_000
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "size_class")
@@ -78,6 +79,26 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select(*_NUMBERS[:3], checksum, *_NUMBERS[3:], "ids")
 
 
+def as_sequences(
+    pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = END_OF_DOCUMENT
+) -> DataFrame:
+    """Packed pieces as rows for a trainer: `sequence_id, ids, doc_ids, lengths`.
+
+    `ids` is padded to `capacity` tokens. `doc_ids` and `lengths` list the pieces in order, which
+    tells an attention mask where documents end and padding begins. No pieces give no rows.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    return sequences.select(
+        "sequence_id",
+        F.rpad(joined, _ID_BYTES * capacity, padding).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
+    )
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     return with_checksums(harmonic_pack(read_documents(spark, data_dir))).drop("ids")

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from faunalake.llm import encoders
-from faunalake.llm.packing import harmonic_pack, pack_documents
+from faunalake.llm.packing import as_sequences, harmonic_pack, pack_documents
 from faunalake.llm.token_counts import count_tokens, token_count
 from tests.llm.support import cluttered, corpus, odd_rows, prose
 from tests.support import as_rows, assert_rows, plan_of
@@ -24,6 +24,8 @@ from tests.support import as_rows, assert_rows, plan_of
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 TOKENIZER = Tokenizer.from_file(str(FOLDER / encoders.DEFAULT_VOCABULARY))
 ENCODER = encoders.encoder_factory()()
+PIECES = SentencePieceProcessor(model_file=str(FOLDER / "piece_bpe_32k.model"))
+PIECE_ENCODER = encoders.encoder_factory(str(FOLDER / "piece_bpe_32k.model"))()
 SPACES = " \n\t\r\x0b\x1c\0\x85\xa0 ᠎   　"
 FRAGMENTS = [*SPACES, *"'a7.é語😀", "  ", "'s", " the"]
 
@@ -62,6 +64,24 @@ def test_cutting_at_safe_boundaries_changes_no_token(texts, batch_bytes):
     assert ENCODER.lengths(column).tolist() == [len(ids_of(text)) for text in texts]
 
 
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.lists(st.sampled_from([*FRAGMENTS, "▁", "<s>", "a 語"])).map("".join), max_size=5),
+    st.integers(1, 20),
+)
+def test_cutting_between_words_changes_no_sentencepiece_token(texts, batch_bytes):
+    PIECE_ENCODER.batch_bytes = batch_bytes
+    column, expected = pa.array(texts, pa.string()), list(map(PIECES.encode, texts))
+    assert [ids.tolist() for ids in PIECE_ENCODER.ids(column)] == expected
+    assert PIECE_ENCODER.lengths(column).tolist() == list(map(len, expected))
+
+
+def test_sentencepiece_gets_a_long_text_in_chunks():
+    PIECE_ENCODER.batch_bytes, text = 1_000, prose(0, 5_000)
+    assert max(map(len, PIECE_ENCODER.chunks(text))) < 1_010
+    assert PIECE_ENCODER.ids(pa.array([text]))[0].tolist() == PIECES.encode(text)
+
+
 def test_a_full_memo_is_forgotten(monkeypatch):
     monkeypatch.setattr(encoders, "_MEMO_BYTES", 500)
     encoder, text = encoders.SegmentEncoder(TOKENIZER, batch_bytes=200), prose(0, 2_000)
@@ -102,6 +122,20 @@ def test_every_id_of_odd_rows_is_packed_once(spark, capacity, max_slack):
         assert all(piece.start % capacity == 0 for piece in pieces)
 
 
+def test_sequences_hold_their_pieces_in_order_and_then_padding(spark):
+    pieces = harmonic_pack(corpus(spark, odd_rows()), capacity=256)
+    sequences = {row.sequence_id: row for row in as_sequences(pieces, 256, 70_000).collect()}
+    expected = defaultdict(list)
+    for piece in sorted(pieces.collect(), key=lambda piece: piece.offset):
+        expected[piece.sequence_id].append(piece)
+    assert sequences.keys() == expected.keys()
+    for sequence_id, own in expected.items():
+        _, padded, doc_ids, lengths = sequences[sequence_id]
+        ids = np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist()
+        assert np.frombuffer(padded, "<u4").tolist() == ids + [70_000] * (256 - len(ids))
+        assert list(zip(doc_ids, lengths)) == [(piece.doc_id, piece.length) for piece in own]
+
+
 def test_the_sample_is_packed_with_little_padding(spark, sample_dir, sample):
     pieces = pack_documents(spark, sample_dir).collect()
     reached = Counter()
@@ -124,4 +158,5 @@ def test_a_task_packs_alike_in_any_row_order_and_needs_no_shuffle(spark):
 
 def test_empty_table(spark):
     assert harmonic_pack(corpus(spark, [])).collect() == []
+    assert as_sequences(harmonic_pack(corpus(spark, []))).collect() == []
     assert corpus(spark, []).select(token_count("text")).collect() == []
