@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from faunalake.functions.values import bind
 from faunalake.llm.blocklist import blocklist_from_folder, n_abusive_words
 from faunalake.llm.corpus import boxed, read_documents, unboxed
-from faunalake.llm.words import WORD, or_empty, windows, words_of
+from faunalake.llm.words import WORD, or_empty, window_hashes, words_of
 from faunalake.operators.frames import with_columns_once
 
 SAMPLE_ROWS = 1_000
@@ -30,19 +30,21 @@ class RuleEstimate(NamedTuple):
     rejection_rate: float
 
 
-def text_measures(text: Column | str) -> dict[str, Column]:
+def text_measures(text: Column | str, words: Column | None = None) -> dict[str, Column]:
     """The counts that the standard rules look at. All are 0 for a null or empty text.
 
     `word_chars` counts code points in words, `n_dup_lines` lines with a word that equal an earlier
     line, and `n_repeat_words` words inside an eight-word window that the text has more than once.
+    Given the text's `words`, the counts do not split it again.
     """
     text = or_empty(text)
+    words = words_of(text) if words is None else words
     measures = {
-        "n_words": F.size(words_of(text)),
-        "word_chars": F.length(F.array_join(words_of(text), "")),
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": bind(_lines(text), _n_repeats),
-        "n_repeat_words": bind(windows(words_of(text), REPEAT_WINDOW), _words_in_repeats),
+        "n_repeat_words": bind(words, _words_in_repeats),
     }
     return {name: measure.cast("long") for name, measure in measures.items()}
 
@@ -129,9 +131,12 @@ def _standard_cascade(
 ) -> tuple[DataFrame, Column]:
     """The boxed documents with the `shared` measures computed once, and the cascade over them."""
 
+    def counts(words: Column) -> Column:
+        measures = text_measures("text", words)
+        return F.struct(*[measures[name].alias(name) for name in shared])
+
     def measure(rows: DataFrame) -> DataFrame:
-        measures = text_measures("text")
-        return with_columns_once(boxed(rows, "text"), {name: measures[name] for name in shared})
+        return boxed(rows, "text").select("*", F.inline(F.array(bind(words_of("text"), counts))))
 
     sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     return measure(docs), cascade(measure(sample), standard_rules("text", shared, blocklist))
@@ -149,14 +154,17 @@ def _n_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _words_in_repeats(phrases: Column) -> Column:
-    """Sort the windows, take the places of those equal to a neighbour, and measure their union."""
+def _words_in_repeats(words: Column) -> Column:
+    """The size of the union of the repeated windows.
 
-    def repeated_places(ranked: Column) -> Column:
-        def has_twin(own: Column, rank: Column) -> Column:
-            return own["phrase"].isin(*[F.get(ranked, rank + side)["phrase"] for side in (-1, 1)])
+    Spelling a window out is costly, so only those whose hash recurs are compared word for word.
+    """
 
-        return F.sort_array(F.filter(ranked, has_twin)["place"])
+    def keyed(key: Column, at: Column) -> Column:
+        return F.struct(key.alias("key"), at.alias("place"))
+
+    def spelled(at: Column) -> Column:
+        return keyed(F.concat_ws(" ", *[words[at + step] for step in range(REPEAT_WINDOW)]), at)
 
     def covered(places: Column) -> Column:
         added = F.transform(
@@ -164,6 +172,21 @@ def _words_in_repeats(phrases: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, n: total + n)
 
-    placed = F.transform(phrases, lambda own, at: F.struct(own.alias("phrase"), at.alias("place")))
-    in_repeats = bind(bind(F.sort_array(placed), repeated_places), covered)
-    return F.when(_n_repeats(phrases) > 0, in_repeats).otherwise(0)
+    def in_repeats(hashes: Column) -> Column:
+        suspects = _places_of_twins(F.transform(hashes, keyed))
+        repeated = _places_of_twins(F.transform(suspects, spelled))
+        return F.when(_n_repeats(hashes) > 0, bind(repeated, covered)).otherwise(0)
+
+    return bind(window_hashes(words, REPEAT_WINDOW), in_repeats)
+
+
+def _places_of_twins(entries: Column) -> Column:
+    """The sorted `place` of each entry whose `key` another entry has too."""
+
+    def places(ranked: Column) -> Column:
+        def has_twin(own: Column, rank: Column) -> Column:
+            return own["key"].isin(*[F.get(ranked, rank + side)["key"] for side in (-1, 1)])
+
+        return F.sort_array(F.filter(ranked, has_twin)["place"])
+
+    return bind(F.sort_array(entries), places)

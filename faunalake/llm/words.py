@@ -1,6 +1,7 @@
 """Column expressions for the words and shingles of a text."""
 
 import string
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +38,23 @@ def windows(words: Column, width: int) -> Column:
     return bind(words, joined)
 
 
+def window_hashes(words: Column, width: int) -> Column:
+    """A hash for each of the `windows` of two or more words, without spelling them out.
+
+    Each pass combines the hashes of two shorter windows, which doubles the width.
+    """
+
+    def widened(step: int, shorter: Column) -> Column:
+        later = F.slice(shorter, step + 1, F.size(shorter))
+        return F.zip_with(_without_last(shorter, step), later, lambda a, b: F.xxhash64(a, b))
+
+    hashes, covered = words, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = bind(hashes, partial(widened, step)), covered + step
+    return hashes
+
+
 def shingle_hashes(words: Column, width: int) -> Column:
     """The XXH64 (seed 42) of each of the `windows`, repeats included.
 

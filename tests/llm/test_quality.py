@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from faunalake.crosscheck import load_sql
+from faunalake.llm import quality
 from faunalake.llm.quality import (
     cascade,
     drop_low_quality,
@@ -10,6 +11,7 @@ from faunalake.llm.quality import (
     standard_rules,
     text_measures,
 )
+from faunalake.llm.words import windows
 from tests.llm.support import cluttered, corpus, odd_rows, prose
 from tests.support import assert_matches_sql, assert_rows, plan_of
 
@@ -47,6 +49,15 @@ def test_measures_by_hand(spark):
     assert_rows(measured, expected)
 
 
+def test_colliding_hashes_make_no_repeats(spark, monkeypatch):
+    def colliding(words, width):
+        return F.transform(windows(words, width), lambda _: F.lit(0))
+
+    monkeypatch.setattr(quality, "window_hashes", colliding)
+    docs = corpus(spark, [(1, CLEAN), (2, JUNK["repeated_phrases"])])
+    assert_rows(docs.select("doc_id", text_measures("text")["n_repeat_words"]), [(1, 0), (2, 30)])
+
+
 def test_each_rule_rejects_its_own_junk_only(spark):
     docs = corpus(spark, enumerate([*JUNK.values(), CLEAN, f"{CLEAN} stupid", prose(0, 20)]))
     verdicts = docs.withColumns(standard_rules("text")).orderBy("doc_id").collect()
