@@ -126,6 +126,12 @@ def test_hot_passages_small_blocks_and_two_merge_passes(scattered, monkeypatch):
     assert_exact(docs, rows, 380)
 
 
+def test_more_tasks_than_the_session_has_partitions(spark, monkeypatch):
+    monkeypatch.setattr("faunalake.llm.corpus.GROUPS_PER_TASK", 2)
+    rows = [(n, f"{prose(n, 30)} {prose(99 + n % 25, 90)}") for n in range(40)]
+    assert_exact(corpus(spark, rows), rows, 400)
+
+
 def test_cutting_leaves_valid_text_and_other_rows_alone(spark):
     rows = [(1, "aé0123456789äb"), (2, "cĩ0123456789öd"), (3, "0123456789 "), (4, ""), (5, None)]
     docs = cluttered(corpus(spark, rows))
