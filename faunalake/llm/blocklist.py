@@ -7,11 +7,12 @@ by the words that are far more common in the toxic ones than in the others.
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunalake.llm.words import or_empty, windows
 from faunalake.operators.frames import union_all
+from faunalake.operators.skew import lookup_join
 from faunalake.scratch import materialize, materialize_measured, short_lived_stages
 from faunalake.sources.tables import table_path
 
@@ -98,9 +99,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     """The examples that share none of their least shingle hashes with one of a smaller id."""
     shingles = F.array_append(windows(_letter_words("text"), _SHINGLE_WORDS), F.col("text"))
     hashes = F.sort_array(F.transform(shingles, lambda shingle: F.md5(shingle)))
-    copies = (
-        examples.select("doc_id", F.explode(F.slice(hashes, 1, _MARKS_PER_TEXT)).alias("mark"))
-        .withColumn("first", F.min("doc_id").over(Window.partitionBy("mark")))
-        .where(F.col("first") < F.col("doc_id"))
-    )
+    least = F.explode(F.slice(hashes, 1, _MARKS_PER_TEXT))
+    marks = materialize(examples.select("doc_id", least.alias("mark")))
+    firsts = marks.groupBy("mark").agg(F.min("doc_id").alias("first"))
+    copies = lookup_join(marks, firsts, ["mark"]).where(F.col("first") < F.col("doc_id"))
     return examples.join(copies, "doc_id", "left_anti")
