@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from faunalake.jobs.archive import responses_among
-from faunalake.operators.skew import lookup_join
+from faunalake.operators.skew import lookup_join, salted_join
 from faunalake.schemas import RESPONSES, TABLES, TEXT, extended, record
 from faunalake.scratch import materialize, materialize_measured, scratch_folder, short_lived_stages
 from faunalake.sources.documents import FETCH_ORDER
 from faunalake.sources.tables import crawl_dates, read_table
 from faunalake.sources.versioned import VersionedTable
 
+# A body can reach a megabyte, so few restorations of it fill a task.
+RESTORED_PER_TASK = 1_000
+
 _WITHOUT_BODY = StructType([field for field in TABLES[RESPONSES] if field.name != "body"])
 
 
@@ -52,8 +55,15 @@ class PackedArchive:
             self.log.append(unseen)
 
     def restore(self) -> DataFrame:
-        """The archive as it was packed, with each response once."""
-        joined = self.log.read().join(self.store.read(), "body_hash", "left")
+        """The archive as it was packed, with each response once.
+
+        Log rows are too narrow for adaptive execution to see that a much-repeated body is heavy,
+        so its responses are dealt over several tasks here. Those without a body skip the join.
+        """
+        log, has_body = self.log.read(), F.col("body_hash").isNotNull()
+        joined = salted_join(
+            log.where(has_body), self.store.read(), ["body_hash"], "left", RESTORED_PER_TASK
+        ).unionByName(log.where(~has_body), allowMissingColumns=True)
         return joined.select(*TABLES[RESPONSES].names)
 
 

@@ -21,6 +21,7 @@ from faunalake.jobs.packed_archive import PackedArchive
 from faunalake.jobs.publish import publish
 from faunalake.jobs.refresh import refresh
 from faunalake.jobs.star_schema import build_star_schema
+from faunalake.operators.frames import small_frame
 from faunalake.plans.dashboard import answer_questions
 from faunalake.plans.staging import VIEWS, read_view
 from faunalake.schemas import GENERATIONS, INFO, MOVES, RESPONSES, TABLES, WAREHOUSE_TABLES
@@ -271,3 +272,13 @@ def test_a_packed_archive_takes_late_rows_and_restores_every_column(spark, awkwa
     assert set(tmp_path.glob("*/*")) == written
     assert_rows(packed.restore(), set(as_rows(responses)))
     assert_rows(packed.store.read().select("body"), set(as_rows(responses.select("body").dropna())))
+
+
+def test_a_much_repeated_body_is_restored_by_several_tasks(scattered, awkward_dir, tmp_path):
+    one = read_table(scattered, awkward_dir, RESPONSES).dropna(subset="body").limit(1)
+    one = small_frame(scattered, one.collect(), one.schema).drop("response_id")
+    packed = PackedArchive(scattered, str(tmp_path))
+    packed.add(one.selectExpr("explode(sequence(1L, 20000L)) AS response_id", "*"))
+    tasks = packed.restore().selectExpr("spark_partition_id() AS task", "body").groupBy("task")
+    sizes = [row[1] for row in tasks.agg({"body": "count"}).collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 10_000
