@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.llm.blocklist import blocklist_from_folder
-from faunalake.llm.corpus import on_all_cores
+from faunalake.llm.corpus import edition_of, on_all_cores
 from faunalake.llm.mixing import Recipe, cycling_weights, mix
 from faunalake.llm.packing import harmonic_pack, with_checksums
 from faunalake.llm.quality import drop_low_quality
 from faunalake.llm.simhash import drop_near_duplicates
 from faunalake.llm.suffix_dedup import cut_repeats
-from faunalake.scratch import materialize
+from faunalake.scratch import materialize, short_lived_stages
 from faunalake.session import build_session
 from faunalake.sources.tables import table_path
+from faunalake.sources.versioned import VersionedTable
 
 # Fifty words of five bytes, so that ordinary passages of over fifty words are long enough.
 MIN_PASSAGE_BYTES = 250
@@ -68,7 +69,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
-    if len(sys.argv) != 3:
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like `run`, but keep every stage's result under `output`. Returns their folders by name.
+
+    A job that was stopped goes on after its last complete stage. If the input files have changed
+    since, it starts anew in another subfolder. A stage's working tables are freed when it ends.
+    """
+    root, folders = f"{output}/{edition_of(spark, sf_dir)}", {}
+    source = table_path(sf_dir, "documents")
+    for name, stage in STAGES:
+        table = VersionedTable(spark, f"{root}/{name}")
+        if not table.current():
+            with short_lived_stages():
+                table.replace(stage(spark, spark.read.parquet(source), sf_dir))
+        source = folders[name] = table.current()[-1].path
+    return folders
+
+
+def main(arguments: list[str]) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave and where they are."""
+    if len(arguments) != 2:
         sys.exit(__doc__)
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    spark = build_session()
+    for name, folder in run_resumably(spark, *arguments).items():
+        print(f"{name}\t{spark.read.parquet(folder).count()}\t{folder}")
+
+
+if __name__ == "__main__":
+    main(sys.argv[1:])

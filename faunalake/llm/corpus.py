@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faunalake.sources.files import stored_bytes
+from faunalake.sources.files import escape_glob, stored_bytes
 from faunalake.sources.tables import table_path
 
 ROW_KEY = ["id", "digest"]
@@ -18,6 +18,17 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(spark.read.parquet(table_path(data_dir, "documents")))
 
 
+def edition_of(spark: SparkSession, data_dir: str) -> str:
+    """A name for the state of a folder's `documents` and `labels`, from a listing of their files.
+
+    It changes when a file is added, removed or written again.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = reader.load(table_path(escape_glob(data_dir), "{documents,labels}"))
+    state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listed.agg(F.format_string("edition-%016x", F.coalesce(state, F.lit(0)))).first()[0]
+
+
 def on_all_cores(docs: DataFrame) -> DataFrame:
     """Deal out a table of a few small files, which would leave most cores idle.
 

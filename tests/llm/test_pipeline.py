@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -49,3 +50,32 @@ def test_odd_rows_and_an_empty_table(spark, tmp_path):
         pieces = corpus_pipeline.run(spark, str(tmp_path / name)).collect()
         assert bool(pieces) == bool(rows)
         assert not {piece.doc_id for piece in pieces} & {1, 2, 3, 4, 5}
+
+
+def test_a_stopped_run_goes_on_and_changed_input_starts_anew(spark, tmp_path, monkeypatch):
+    data_dir, output, calls = str(tmp_path / "data"), str(tmp_path / "output"), []
+
+    def without_id(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if len(calls) == 2:
+                raise InterruptedError
+            return materialize(docs).where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def add(*ids):
+        rows = documents(spark, [(doc_id, prose(doc_id, 5)) for doc_id in ids])
+        rows.write.mode("append").parquet(f"{data_dir}/documents.parquet")
+
+    def final_ids():
+        folders = corpus_pipeline.run_resumably(spark, data_dir, output)
+        return {row.doc_id for row in spark.read.parquet(folders["without_2"]).collect()}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without_id(1), without_id(2)])
+    add(1, 2, 3)
+    with pytest.raises(InterruptedError):
+        final_ids()
+    assert final_ids() == final_ids() == {3} and calls == [1, 2, 2]
+    add(4)
+    assert final_ids() == {3, 4} and calls == [1, 2, 2, 1, 2]
