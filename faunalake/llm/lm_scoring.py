@@ -1,6 +1,7 @@
 """Stupid-backoff scores (Brants et al., 2007) from n-gram counts of the whole corpus.
 
-The model is never in one place. For each n-gram length:
+Texts are split once and stored as blocks of word hashes. The model is never in one place. For each
+n-gram length:
 
 1. blocks of documents are exploded into their n-grams, counted per block and dealt by hash;
 2. each hash partition sums its part of the count table and joins it to the n-grams it received.
@@ -51,7 +52,8 @@ def stupid_backoff_scores(
     longest known n-gram that ends in it over the count of that n-gram's context, times `backoff`
     for each word of context given up. Without context it scores (count + 1) / (all words + 1).
     `log_score` sums the natural logarithms. A null or blank text has 0 and a null perplexity.
-    A very long text is a block of its own. Ids may be null or repeated; other columns are ignored.
+    A very long text stays whole in one block. Ids may be null or repeated, other columns are
+    ignored and no rows give no scores.
     """
     if order < 1:
         raise ValueError("order must be positive")
@@ -117,48 +119,66 @@ class _Words:
 
     def __init__(self, stored: pa.BinaryScalar):
         self.documents = pa.ipc.open_stream(stored.as_buffer()).read_next_batch()
-        words, self.owner = _split(self.documents["text"])
-        coded = pc.ascii_lower(words).dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
-        self.hashes = hashes[coded.indices.to_numpy()]
-        self.n_words = np.bincount(self.owner, minlength=self.documents.num_rows)
-        self.place = np.arange(len(words)) - (np.cumsum(self.n_words) - self.n_words)[self.owner]
+        words = self.documents["words"]
+        self.hashes = words.flatten().dictionary_decode().to_numpy()
+        self.n_words = words.value_lengths().to_numpy().astype(np.int64)
+        self.owner = np.repeat(np.arange(len(words), dtype=np.int32), self.n_words)
+        self.place = np.arange(len(self.hashes)) - words.offsets.to_numpy()[self.owner]
         self.counted = self.documents["counted"].to_numpy(zero_copy_only=False)[self.owner]
 
-    def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words that end an n-gram, the sorted distinct hashes, and which one each ends."""
-        ends = np.flatnonzero(self.place >= length - 1)
-        hashes = self.hashes[ends]
+    def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that end an n-gram and the n-grams' hashes, by hash and then by position.
+
+        Positions stand in for the low bits of the hashes, since plain numbers sort several times
+        faster than indices.
+        """
+        hashes = self.hashes
         for back in range(1, length):
-            hashes = (hashes ^ (hashes >> _HALF)) * _MULTIPLIER + self.hashes[ends - back]
-        return ends, *np.unique(hashes, return_inverse=True)
+            hashes = (hashes ^ (hashes >> _HALF)) * _MULTIPLIER + np.roll(self.hashes, back)
+        ends = np.flatnonzero(self.place >= length - 1)
+        low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+        ends = (np.sort(hashes[ends] & ~low_bits | ends.view(np.uint64)) & low_bits).view(np.int64)
+        return ends, hashes[ends]
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner, values, self.documents.num_rows).astype(np.float64)
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of some texts, and the number of the text of each."""
-    pieces = pc.ascii_split_whitespace(texts)
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal rows."""
+    is_start = np.arange(len(columns[0])) == 0
+    for column in columns:
+        is_start[1:] |= column[1:] != column[:-1]
+    starts = np.flatnonzero(is_start)
+    return starts, np.diff(starts, append=len(is_start))
+
+
+def _hashed_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, as codes into one dictionary of their hashes."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     is_word = pc.not_equal(pieces.flatten(), "")
-    owners = pc.list_parent_indices(pieces).filter(is_word)
-    return pieces.flatten().filter(is_word), owners.to_numpy()
+    coded = pieces.flatten().filter(is_word).dictionary_encode()
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
+    n_before = np.append(0, np.cumsum(is_word.to_numpy(zero_copy_only=False)))
+    offsets = n_before[pieces.offsets.to_numpy()].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.DictionaryArray.from_arrays(coded.indices, hashes))
 
 
 def _gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each batch into blocks of about equal bytes and compress each into one value."""
+    """Cut each batch into blocks of about equal bytes and compress their words into one value."""
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in filter(len, batches):
         reached = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_OVERHEAD_BYTES)
         block_of = (reached - 1) * -(-reached[-1] // BLOCK_BYTES) // reached[-1]
         for number in np.unique(block_of):
-            documents, sink = batch.filter(block_of == number), pa.BufferOutputStream()
+            texts, sink = batch.filter(block_of == number), pa.BufferOutputStream()
+            words = _hashed_words(texts["text"])
+            documents = texts.drop_columns("text").append_column("words", words)
             with pa.ipc.new_stream(sink, documents.schema, options=options) as writer:
                 writer.write_batch(documents)
-            _, owners = _split(documents["text"])
-            n_counted = documents["counted"].take(owners).true_count
-            row = [[len(owners)], [n_counted], [sink.getvalue().to_pybytes()]]
+            n_counted = pc.sum(words.value_lengths().filter(texts["counted"]), min_count=0)
+            row = [[len(words.values)], [n_counted.as_py()], [sink.getvalue().to_pybytes()]]
             yield pa.record_batch(row, ["n_words", "n_counted", "documents"])
 
 
@@ -168,27 +188,32 @@ def _explode_ngrams(
     for batch in batches:
         for block, stored in zip(batch["block"], batch["documents"]):
             words = _Words(stored)
-            ends, hashes, codes = words.ngrams(length)
-            counts = np.bincount(codes[words.counted[ends]], minlength=len(hashes))
+            ends, hashes = words.ngrams(length)
+            firsts, _ = _runs(hashes)
+            hashes = hashes[firsts]
+            counts = np.add.reduceat(words.counted[ends], firsts, dtype=np.int32)
             part_of = ((hashes >> _HALF) * np.uint64(n_parts) >> _HALF).astype(np.int64)
-            starts = np.flatnonzero(np.diff(part_of, prepend=-1))
+            starts, _ = _runs(part_of)
             bounds = np.append(starts, len(hashes)).astype(np.int32)
             columns = {
                 "block": pa.repeat(block, len(starts)),
                 "part": part_of[starts],
                 "ngrams": pa.ListArray.from_arrays(bounds, hashes.view(np.int64)),
-                "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
+                "counts": pa.ListArray.from_arrays(bounds, counts),
             }
             yield pa.record_batch(columns)
 
 
 def _count_and_join(received: pa.Table) -> pa.Table:
-    """Build one partition of the count table and look up every n-gram that was sent to it."""
+    """Build one partition of the count table and join every n-gram that was sent to it.
+
+    Grouping and joining have the same key, so one hash table serves both.
+    """
     lists = received["ngrams"].combine_chunks()
-    exploded = pa.table({"ngram": lists.flatten(), "n": pc.list_flatten(received["counts"])})
-    table = exploded.group_by("ngram", use_threads=False).aggregate([("n", "sum")])
-    joined = table["n_sum"].take(pc.index_in(exploded["ngram"], table["ngram"].combine_chunks()))
-    counts = pa.ListArray.from_arrays(lists.offsets, joined.combine_chunks())
+    keyed = lists.flatten().dictionary_encode()
+    table_rows, totals = keyed.indices.to_numpy(), np.zeros(len(keyed.dictionary), np.int64)
+    np.add.at(totals, table_rows, pc.list_flatten(received["counts"]).to_numpy().astype(np.int64))
+    counts = pa.ListArray.from_arrays(lists.offsets, totals[table_rows])
     return received.select(["block", "part"]).append_column("counts", counts)
 
 
@@ -200,13 +225,13 @@ def _score_block(
 
     def counts_elsewhere(length: int) -> np.ndarray:
         """For each word, how often other documents have the n-gram that it ends."""
-        ends, hashes, codes = words.ngrams(length)
+        ends, hashes = words.ngrams(length)
         in_corpus = pc.list_flatten(joined["counts"].filter(pc.equal(joined["length"], length)))
-        _, pair, in_document = np.unique(
-            words.owner[ends] * len(hashes) + codes, return_inverse=True, return_counts=True
-        )
+        _, in_block = _runs(hashes)
+        _, in_document = _runs(hashes, words.owner[ends])
+        own = np.repeat(in_document, in_document) * words.counted[ends]
         counts = np.zeros(len(words.owner), np.int64)
-        counts[ends] = in_corpus.to_numpy()[codes] - in_document[pair] * words.counted[ends]
+        counts[ends] = np.repeat(in_corpus.to_numpy(), in_block) - own
         return counts
 
     shorter = counts_elsewhere(1)
