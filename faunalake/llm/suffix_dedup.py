@@ -46,6 +46,7 @@ from faunalake.llm.string_runs import (
 from faunalake.llm.words import or_empty
 from faunalake.operators.kernels import ship_with_tasks
 from faunalake.operators.skew import broadcast_if_small
+from faunalake.scratch import materialize, short_lived_stages
 
 MIN_BYTES = 400
 BLOCK_BYTES = 32 * 2**20
@@ -143,12 +144,15 @@ def _repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
     return by_bucket.applyInArrow(merge, "id long, digest long, start long, end long")
 
 
+@short_lived_stages()
 def _hot_cores(texts: DataFrame, min_bytes: int, max_stretches: int) -> frozenset[int]:
     """The cores that a sample shows to have over `max_stretches` different stretches.
 
-    They only balance the buckets. A hot core that is missed is sorted like any other.
+    They only balance the buckets. A hot core that is missed is sorted like any other. The sample
+    is stored, so that all levels together scan the corpus once.
     """
-    sample = texts.select("text").sample(min(1.0, _SAMPLED_PER_HOT_CORE / max_stretches), seed=0)
+    share = min(1.0, _SAMPLED_PER_HOT_CORE / max_stretches)
+    sample = materialize(texts.select("text").sample(share, seed=0))
     levels, hot = core_lengths(min_bytes), frozenset()
     for depth in range(1, len(levels)):
         crowded = (

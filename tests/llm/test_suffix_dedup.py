@@ -126,6 +126,20 @@ def test_hot_passages_small_blocks_and_two_merge_passes(scattered, monkeypatch):
     assert_exact(docs, rows, 380)
 
 
+def test_the_search_for_hot_cores_reads_the_corpus_once(spark):
+    passage, n_read = prose(0, 70), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = corpus(spark, [(n, f"{prose(n, 9)} {passage} {prose(-n, 9)}") for n in range(200)])
+    texts = docs.select(docs.text.cast("binary")).mapInArrow(counting, "text binary")
+    assert suffix_dedup._hot_cores(texts, 380, 20)
+    assert n_read.value == 200
+
+
 def test_more_tasks_than_the_session_has_partitions(spark, monkeypatch):
     monkeypatch.setattr("faunalake.llm.corpus.GROUPS_PER_TASK", 2)
     rows = [(n, f"{prose(n, 30)} {prose(99 + n % 25, 90)}") for n in range(40)]
