@@ -3,9 +3,14 @@
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Null and empty texts go in the first stage and repeated
 rows in the second. Null ids and sources pass through, and an empty table gives no sequences.
+
+The stages that hand texts to Python lower the session's size of Arrow batches, which changes no
+result. `run` and `run_resumably` restore it.
 """
 
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +29,8 @@ from faunalake.sources.versioned import VersionedTable
 
 # Fifty words of five bytes, so that ordinary passages of over fifty words are long enough.
 MIN_PASSAGE_BYTES = 250
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +40,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return drop_near_duplicates(on_all_cores(docs))
+    return drop_near_duplicates(_in_small_batches(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeated passage, and drop the documents that had nothing else."""
-    cut = cut_repeats(on_all_cores(docs), MIN_PASSAGE_BYTES)
+    cut = cut_repeats(_in_small_batches(docs), MIN_PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -49,7 +56,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack the mix: a row per piece, with its place and its token ids."""
-    return with_checksums(harmonic_pack(on_all_cores(docs)))
+    return with_checksums(harmonic_pack(_in_small_batches(docs)))
 
 
 STAGES = [
@@ -64,8 +71,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the `documents` of a data folder, each stored as Parquet and read again."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with _restoring_batch_size(spark):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
@@ -80,7 +88,7 @@ def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> dict[str, st
     for name, stage in STAGES:
         table = VersionedTable(spark, f"{root}/{name}")
         if not table.current():
-            with short_lived_stages():
+            with short_lived_stages(), _restoring_batch_size(spark):
                 table.replace(stage(spark, spark.read.parquet(source), sf_dir))
         source = folders[name] = table.current()[-1].path
     return folders
@@ -95,5 +103,20 @@ def main(arguments: list[str]) -> None:
         print(f"{name}\t{spark.read.parquet(folder).count()}\t{folder}")
 
 
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """A batch is copied several times outside the executor's heap on its way through Python."""
+    docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return on_all_cores(docs)
+
+
+@contextmanager
+def _restoring_batch_size(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(BATCH_SETTING)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 if __name__ == "__main__":
     main(sys.argv[1:])

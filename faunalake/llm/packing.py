@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from faunalake.llm.corpus import ROW_KEY, read_documents, row_key
 from faunalake.llm.encoders import encoder_factory
 from faunalake.llm.words import or_empty
-from faunalake.operators.kernels import ship_with_tasks
+from faunalake.operators.kernels import releasing_memory, ship_with_tasks
 
 CAPACITY = 1024
 MAX_SLACK = 32
@@ -104,6 +104,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_checksums(harmonic_pack(read_documents(spark, data_dir))).drop("ids")
 
 
+@releasing_memory
 def _pack_partition(
     new_encoder: Callable,
     capacity: int,

@@ -18,7 +18,7 @@ from faunalake.llm.corpus import ROW_KEY, boxed, read_documents, row_key, unboxe
 from faunalake.llm.words import as_hex, ascii_lower, shingle_hashes, words_of
 from faunalake.operators.components import connected_components
 from faunalake.operators.frames import first_per_key, union_all
-from faunalake.operators.kernels import ship_with_tasks
+from faunalake.operators.kernels import releasing_memory, ship_with_tasks
 from faunalake.operators.skew import broadcast_if_small, lookup_join
 from faunalake.scratch import materialize, materialize_measured
 
@@ -173,6 +173,7 @@ def _distance(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
 
 
+@releasing_memory
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         fingerprints = _majority_bits(batch["hashes"])

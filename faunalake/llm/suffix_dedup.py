@@ -44,7 +44,7 @@ from faunalake.llm.string_runs import (
     sort_entries,
 )
 from faunalake.llm.words import or_empty
-from faunalake.operators.kernels import ship_with_tasks
+from faunalake.operators.kernels import release_memory, releasing_memory, ship_with_tasks
 from faunalake.operators.skew import broadcast_if_small
 from faunalake.scratch import materialize, short_lived_stages
 
@@ -138,6 +138,7 @@ def _repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
         for found in _merge_bucket(encoded, min_bytes, key[0].as_py()):
             columns = np.frombuffer(found, "<i8").reshape(-1, 4).T
             yield pa.record_batch(list(columns), [*ROW_KEY, "start", "end"])
+        release_memory()
 
     bucket = "core_bytes", "bucket"
     by_bucket = in_bounded_tasks(runs, n_buckets, *bucket).groupBy(*bucket)
@@ -278,6 +279,7 @@ def _list_cores(
         yield pa.record_batch(list(map(list, zip(*some))), ["core", "stretch"])
 
 
+@releasing_memory
 def _sort_into_runs(
     min_bytes: int, n_buckets: int, hot: frozenset[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,9 @@
 """Support for the few operators that run Python on Arrow batches."""
 
+import ctypes
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,27 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the C library would keep it for later use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing_memory(kernel: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a kernel `release_memory` when it ends.
+
+    Python workers outlive their tasks, and would carry one job's peak through all later ones.
+    """
+
+    @wraps(kernel)
+    def run(*arguments) -> Iterator:
+        yield from kernel(*arguments)
+        release_memory()
+
+    return run
+
+
 def bounded_tables(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """Gather a partition's batches into tables of about `n_rows`, however long the partition is."""
     gathered, size = [], 0

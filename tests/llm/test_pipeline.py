@@ -1,10 +1,12 @@
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from faunalake.operators import kernels
 from faunalake.scratch import materialize
 from tests.llm.support import cluttered, corpus, odd_rows, prose
 
@@ -79,3 +81,27 @@ def test_a_stopped_run_goes_on_and_changed_input_starts_anew(spark, tmp_path, mo
     assert final_ids() == final_ids() == {3} and calls == [1, 2, 2]
     add(4)
     assert final_ids() == {3, 4} and calls == [1, 2, 2, 1, 2]
+
+
+def test_texts_reach_python_in_small_batches_and_the_setting_is_restored(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([[batch.nbytes]], ["n"])
+
+    before = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    docs = spark.range(800, numPartitions=1).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2_000).alias("text")
+    )
+    with corpus_pipeline._restoring_batch_size(spark):
+        corpus_pipeline.pack_sequences(spark, docs, "")
+        largest = max(row.n for row in docs.mapInArrow(sizes, "n long").collect())
+    assert largest < 1.1 * corpus_pipeline.BATCH_BYTES
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == before
+
+
+def test_memory_is_released_after_the_last_batch(monkeypatch):
+    events = []
+    monkeypatch.setattr(kernels, "release_memory", lambda: events.append("released"))
+    for batch in kernels.releasing_memory(iter)(["first", "last"]):
+        events.append(batch)
+    assert events == ["first", "last", "released"]
