@@ -4,7 +4,7 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from http.client import HTTPException
 from operator import getitem
@@ -17,6 +17,8 @@ from faunalake.sources.api import RetryPolicy
 Transport = Callable[[str, float], tuple[int, str | None]]
 
 TRANSPORT_FAILURES = (OSError, HTTPException, ValueError)
+ANSWERS_PER_BATCH = 64
+BODY_CHARS_PER_BATCH = 2**20
 
 _HEADERS = {"Accept": "application/json", "User-Agent": "faunalake"}
 
@@ -67,6 +69,19 @@ def request_chain(
         url = _next_link(answer["body"], next_path) if answer["status"] == 200 else None
 
 
+def in_batches(answers: Iterable[dict]) -> Iterator[list[dict]]:
+    """Gather answers until there are enough of them, or enough text in their bodies."""
+    gathered, n_chars = [], 0
+    for answer in answers:
+        gathered.append(answer)
+        n_chars += len(answer["body"] or "")
+        if len(gathered) == ANSWERS_PER_BATCH or n_chars >= BODY_CHARS_PER_BATCH:
+            yield gathered
+            gathered, n_chars = [], 0
+    if gathered:
+        yield gathered
+
+
 def _next_link(body: str | None, path: str) -> str | None:
     try:
         link = reduce(getitem, path.split("."), json.loads(body))

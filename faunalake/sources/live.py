@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +17,12 @@ from faunalake.schemas import DATE, INT, LISTINGS, LONG, TABLES, TEXT, record
 from faunalake.scratch import materialize, materialize_in_turn
 from faunalake.sources.api import ANSWER_COLUMNS, REQUEST_KEY, RetryPolicy
 from faunalake.sources.documents import with_documents
-from faunalake.sources.http import Transport, http_get, request, request_chain
+from faunalake.sources.http import Transport, http_get, in_batches, request, request_chain
 
 # Entries asked for per listing page.
 LISTING_LIMITS = {"creature": 10_000, "generation": 10_000, "move": 10_000, "habitat": 3_000}
 
 _ANSWER = record(attempts=INT, status=INT, body=TEXT, sent_micros=LONG, elapsed_ms=LONG)
-_ANSWERS_PER_BATCH = 64
 
 
 def first_pages(
@@ -82,7 +80,7 @@ class LiveApi:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_pylist())
             answers = (row | answer for row in rows for answer in answers_to(row["url"]))
-            while gathered := list(islice(answers, _ANSWERS_PER_BATCH)):
+            for gathered in in_batches(answers):
                 yield pa.RecordBatch.from_pylist(gathered, arrow_schema)
 
         numbered = with_position(materialize(requests), ["url"])

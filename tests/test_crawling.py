@@ -231,3 +231,8 @@ def test_the_snapshot_holds_the_chosen_responses_whole(spark, awkward_dir, tmp_p
     responses = as_rows(read_table(spark, awkward_dir, RESPONSES))
     snapshot = VersionedTable(spark, str(tmp_path)).read().select(*TABLES[RESPONSES].names)
     assert_rows(snapshot, {row for row in responses if row[0] in chosen})
+
+
+def test_answers_are_batched_by_the_size_of_their_bodies():
+    large, missing = {"body": "x" * 600_000}, {"body": None}
+    assert list(map(len, http.in_batches([large] * 4 + [missing] * 70))) == [2, 2, 64, 6]
