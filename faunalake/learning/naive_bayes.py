@@ -1,4 +1,4 @@
-"""Naive Bayes over sparse tokens, with the model kept as rows of token, label and weight.
+"""Naive Bayes over sparse tokens, with the model kept as a row of label weights per token.
 
 Tokens and labels can both grow with the catalogue, so the model is joined to the data and never
 collected. Weights are whole numbers, which makes their sums the same in any order.
@@ -7,6 +7,7 @@ collected. Weights are whole numbers, which makes their sums the same in any ord
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faunalake.operators.frames import spread
 from faunalake.operators.skew import lookup_join
 from faunalake.scratch import materialize_measured
 
@@ -19,8 +20,8 @@ _FIXED_POINT = 1_000_000
 def classify(tokens: DataFrame, labels: DataFrame) -> DataFrame:
     """`id, predicted` for every id of `tokens`, learnt from the ids that have `labels`.
 
-    `tokens` has distinct rows `id, token` and is read twice. `labels` has one `id, label` per id.
-    Ties go to the first label in order. Without labels every prediction is null.
+    `tokens` has distinct rows `id, token` and is read several times. `labels` has one `id, label`
+    per id. Ties go to the first label in order. Without labels every prediction is null.
     """
     tokens, labels = tokens.toDF("id", "token"), labels.toDF("id", "label")
     sizes, found = materialize_measured(
@@ -39,8 +40,21 @@ def classify(tokens: DataFrame, labels: DataFrame) -> DataFrame:
         _fixed_log(prior).alias("prior"),
         _fixed_log(1 + F.col("count") / (prior * SMOOTHING)).alias("weight"),
     )
-    seen = tokens.join(labels, "id").groupBy("token", "label").count().join(sizes, "label")
-    model = seen.select("token", evidence.alias("evidence"))
+    n_tokens = tokens.count()
+    examples = spread(tokens, "id", n_rows=n_tokens).join(labels, "id")
+    seen = examples.groupBy("token", "label").count().join(sizes, "label")
+    model, measured = materialize_measured(
+        seen.groupBy("token").agg(
+            F.collect_list(evidence).alias("evidence"), F.sum("count").alias("count")
+        ),
+        labels_per_token=F.sum(F.size("evidence") * F.col("count")) / F.sum("count"),
+    )
+
+    # Weights are unpacked only once an id's tokens are together, in tasks sized by that work.
+    # After a broadcast join they still are together, and Spark leaves out the second shuffle.
+    n_weights = n_tokens * (1 + (measured["labels_per_token"] or 0))
+    by_id = spread(tokens, "id", n_rows=n_weights)
+    weighed = lookup_join(by_id, model.drop("count"), ["token"], "left", n_weights)
 
     # Of the labels that none of an id's tokens speaks for, only the commonest can win.
     default = F.struct(
@@ -48,10 +62,10 @@ def classify(tokens: DataFrame, labels: DataFrame) -> DataFrame:
         _fixed_log(F.lit(found["greatest"]) / found["total"]).alias("prior"),
         F.lit(0).cast("long").alias("weight"),
     )
+    with_default = F.coalesce(F.array_append("evidence", default), F.array(default))
     return (
-        lookup_join(tokens, model, ["token"])
-        .select("id", "evidence")
-        .union(tokens.select("id", default))
+        spread(weighed, "id", n_rows=n_weights)
+        .select("id", F.explode(with_default).alias("evidence"))
         .groupBy("id", F.col("evidence.label").alias("label"))
         .agg((F.max("evidence.prior") + F.sum("evidence.weight")).alias("score"))
         .groupBy("id")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+ROWS_PER_TASK = 1_000_000
+MAX_TASKS = 100_000
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A handful of Python rows as a DataFrame. Going through Arrow starts no Python workers."""
@@ -26,14 +30,17 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, n_rows: float = 0) -> DataFrame:
     """Partition by `keys` over the whole cluster, ahead of work that far outgrows its input.
 
     Adaptive execution sizes partitions by their bytes and would give such work to too few tasks.
+    Given the `n_rows` that the work will make, there is a task for every `ROWS_PER_TASK` of them.
     """
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    needed = min(ceil(n_rows / ROWS_PER_TASK), MAX_TASKS)
+    n_tasks = max(shuffle_partitions, spark.sparkContext.defaultParallelism, needed)
+    return rows.repartition(n_tasks, *keys)
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

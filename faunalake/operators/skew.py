@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faunalake.operators.frames import spread
 from faunalake.scratch import materialize_measured
 from faunalake.sources.files import stored_bytes
 
@@ -28,17 +29,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    skewed: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    skewed: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", n_rows: float = 0
 ) -> DataFrame:
     """Attach a few rows per key, such as per-key aggregates, to rows with hot keys.
 
     The lookup is stored and measured first. If it is small it is broadcast and `skewed` is not
-    shuffled at all. Otherwise this is a `salted_join`.
+    shuffled at all. Otherwise this is a `salted_join`, which explains `n_rows`.
     """
     lookup, small = _measured(lookup)
     if small:
         return skewed.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(skewed, lookup, keys, how)
+    return salted_join(skewed, lookup, keys, how, n_rows=n_rows)
 
 
 def salted_join(
@@ -47,12 +48,14 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_piece: int = ROWS_PER_PIECE,
+    n_rows: float = 0,
 ) -> DataFrame:
     """An inner or any left join that deals the rows of each hot key of `skewed` into pieces.
 
     Rows go to a piece by a hash of their content, so a retried task deals them the same way, and
     their matches in `other` are repeated for each piece. The broadcast list of hot keys has at most
     `MAX_HOT_KEYS` rows; a key beyond it holds under a ten-thousandth of the rows and joins plainly.
+    Where matches carry lists, give the `n_rows` that these hold in all, to `spread` the join by it.
     """
     keys = list(keys)
     hot = F.broadcast(
@@ -70,6 +73,8 @@ def salted_join(
     repeated = other.join(hot, keys, "left").select(
         *other.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
     )
+    if n_rows:
+        dealt, repeated = (spread(x, *keys, "_piece", n_rows=n_rows) for x in (dealt, repeated))
     return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
 
 

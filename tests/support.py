@@ -2,13 +2,15 @@
 
 import io
 import math
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from faunalake.schemas import TABLES
@@ -71,6 +73,20 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and give the number of tasks of its widest stage."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def write_table(path: Path, table: str, rows) -> None:
     """Tuples or dicts as one Parquet file with a table's declared schema."""
     schema = to_arrow_schema(TABLES[table])
