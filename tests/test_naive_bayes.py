@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from faunalake.learning.classifiers import predict_creature_type
 from faunalake.learning.naive_bayes import classify
 from faunalake.operators import frames, skew
-from tests.support import assert_rows, most_tasks
+from tests.support import as_rows, assert_rows, most_tasks
 
 
 def test_scoring_gets_more_tasks_for_more_tokens(spark, monkeypatch):
@@ -16,3 +17,14 @@ def test_scoring_gets_more_tasks_for_more_tokens(spark, monkeypatch):
     labels = ids.where("id < 61").select("id", kind.cast("string"))
     expected = [(n, "0" if n == 98 else str(n % 3)) for n in range(100)]
     assert most_tasks(spark, lambda: assert_rows(classify(tokens, labels), expected)) > 2 * cores
+
+
+def test_types_are_predicted_alike_in_many_small_tasks(spark, awkward_dir, monkeypatch):
+    def check():
+        assert_rows(predict_creature_type(spark, awkward_dir), expected)
+
+    expected = as_rows(predict_creature_type(spark, awkward_dir))
+    n_tasks = 4 * max(spark.sparkContext.defaultParallelism, 8)
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(frames, "MAX_TASKS", n_tasks)
+    assert most_tasks(spark, check) >= n_tasks
