@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faunalake.learning.results import store_with_evaluation
 from faunalake.operators.frames import spread, union_all
 from faunalake.operators.ranking import cumulative_histogram, with_position
-from faunalake.operators.skew import ROWS_PER_PIECE, lookup_join
+from faunalake.operators.skew import ROWS_PER_PIECE, lookup_join, salted_join
 from faunalake.plans.creatures import movesets
 from faunalake.schemas import MOVES
 from faunalake.scratch import materialize, materialize_measured, short_lived_stages
@@ -27,7 +27,9 @@ SHRINKAGE = 3
 CIRCLES = ((), (0,), (1,), (0, 1), (1, 2), (2, 3), (3, 4), (4, 5), (5, 0))
 
 _PAIR = ["creature_name", "move_id"]
-_POSITIONS_PER_CHUNK = 10_000
+_POSITIONS_PER_PAGE = 64
+# The moves offered to a creature that knows more than this are scored across tasks.
+_MAX_MOVES_TOGETHER = 10_000
 
 
 @short_lived_stages()
@@ -98,38 +100,83 @@ def _candidates(learned: DataFrame, circles: Sequence[Sequence[int]]) -> DataFra
     A circle's first n + 5 moves hold five that a member with n moves lacks, and these beat every
     later one there. So reading no further changes no suggestion.
     """
-    members = materialize(_members(learned, circles))
-    in_circles = learned.join(members.select("creature_name", "circle"), "creature_name")
+    everyone = materialize(_members(learned, circles))
+    sizes = everyone.groupBy("circle").agg(F.count("*").alias("n_members"))
+    members, found = materialize_measured(
+        lookup_join(everyone, sizes.where("n_members > 1"), ["circle"]),
+        n_offers=F.sum(F.col("n_moves") + N_SUGGESTIONS),
+    )
+    members = members.withColumn("giant", F.col("n_moves") > _MAX_MOVES_TOGETHER)
+    n_offers = found["n_offers"] or 0
+    in_circles = spread(learned, "creature_name", n_rows=n_offers).join(members, "creature_name")
     counts = in_circles.groupBy("circle", "move_id").agg(F.count("*").alias("n_know"))
     ranked = with_position(counts, ["circle", F.desc("n_know"), "move_id"])
-    extents = (
-        union_all([members.select("circle"), ranked.select("circle", "position")])
-        .groupBy("circle")
-        .agg(
-            F.count_if(F.col("position").isNull()).alias("n_members"),
-            F.min("position").alias("first"),
-            F.max("position").alias("last"),
-        )
-    )
-    last = F.least("last", F.col("first") + F.col("n_moves") + N_SUGGESTIONS - 1)
-    chunk = F.sequence("start", F.least(last, F.col("start") + _POSITIONS_PER_CHUNK - 1))
-    considered = (
-        lookup_join(members, extents.where("n_members > 1"), ["circle"])
-        .withColumn("start", F.explode(F.sequence("first", last, F.lit(_POSITIONS_PER_CHUNK))))
-        .transform(spread, "creature_name", "start")
-        .select("creature_name", "n_members", "of_all", F.explode(chunk).alias("position"))
-        .transform(lookup_join, ranked.drop("circle"), ["position"])
+
+    giants = members.where("giant").select("creature_name", "giant").distinct()
+    known = lookup_join(learned, giants, ["creature_name"], "left").select(
+        "creature_name", "giant", F.array("move_id").alias("move_ids")
     )
     share = F.col("n_know") / (F.col("n_members") + SHRINKAGE)
+    together = Window.partitionBy("creature_name", "part")
+    places = [
+        F.row_number().over(together.orderBy(F.desc(score), "move_id"))
+        for score in ("score", "popularity")
+    ]
     return (
-        union_all([considered, learned])
-        .groupBy(*_PAIR)
+        union_all([_offers(members, ranked, n_offers), known])
+        .withColumn("part", F.when(F.col("giant"), F.col("move_ids")[0]))
+        .transform(spread, "creature_name", "part", n_rows=n_offers)
+        .select("*", F.posexplode("move_ids").alias("at", "move_id"))
+        .withColumn("n_know", F.get("counts", F.col("at")))
+        .groupBy(*_PAIR, "part")
         .agg(
             F.max(share).alias("score"),
             F.max(F.when(F.col("of_all"), share)).alias("popularity"),
             F.every(share.isNotNull()).alias("unknown"),
         )
         .where("unknown")
+        .withColumn("place", F.least(*places))
+        .where(F.col("place") <= N_SUGGESTIONS)
+        .select(*_PAIR, "score", "popularity")
+    )
+
+
+def _offers(members: DataFrame, ranked: DataFrame, n_offers: int) -> DataFrame:
+    """The first n + 5 moves of each member's circle, as lists of `move_ids` and their `counts`.
+
+    The ranking is cut into pages and a member takes a slice of each page that it needs, so no row
+    is shuffled per member and move. Only a `giant` takes its moves one by one.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("position", "move_id", "n_know")))
+    pages = (
+        ranked.groupBy(F.expr(f"position DIV {_POSITIONS_PER_PAGE}").alias("page"))
+        .agg(entries.alias("entries"))
+        .select("page", "entries.move_id", "entries.n_know")
+    )
+    extents = ranked.groupBy("circle").agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
+    )
+    last = F.least("last", F.col("first") + F.col("n_moves") + N_SUGGESTIONS - 1)
+    needed = F.expr(f"sequence(first DIV {_POSITIONS_PER_PAGE}, last DIV {_POSITIONS_PER_PAGE})")
+    requests = (
+        lookup_join(members, extents, ["circle"])
+        .select("creature_name", "n_members", "of_all", "giant", "first", last.alias("last"))
+        .withColumn("page", F.explode(needed))
+    )
+    page_start = F.col("page") * _POSITIONS_PER_PAGE
+    low = F.greatest(F.col("first") - page_start, F.lit(0))
+    high = F.least(F.col("last") - page_start, F.lit(_POSITIONS_PER_PAGE - 1))
+    step = F.when(F.col("giant"), 1).otherwise(high - low + 1)
+    slices = salted_join(requests, pages, ["page"], n_rows=n_offers).withColumn(
+        "start", F.explode(F.sequence(low + 1, high + 1, step))
+    )
+    return slices.select(
+        "creature_name",
+        "n_members",
+        "of_all",
+        "giant",
+        F.slice("move_id", "start", step).alias("move_ids"),
+        F.slice("n_know", "start", step).alias("counts"),
     )
 
 

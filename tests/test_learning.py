@@ -18,6 +18,7 @@ from faunalake.learning.outliers import flag_implausible_creatures
 from faunalake.learning.recommendations import recommend_moves, with_hidden
 from faunalake.plans.creatures import movesets
 from faunalake.schemas import MOVES, STAT_NAMES
+from faunalake.scratch import materialize
 from faunalake.sources.tables import read_table
 from faunalake.sources.versioned import VersionedTable
 from tests.support import as_rows, assert_rows, run_sql, write_data_dir
@@ -277,3 +278,12 @@ def test_errors_are_flagged_in_small_types_and_without_a_type_or_a_height(spark,
     flags = flag_implausible_creatures(spark, write_data_dir(tmp_path, creature_info=info))
     expected = [(200, "height"), (201, "weight"), (202, "weight"), (203, "height")]
     assert_rows(flags.select("creature_id", "attribute"), expected)
+
+
+def test_only_the_best_candidates_are_kept_and_giants_get_the_same(spark, monkeypatch):
+    pairs = [(f"c{n}", move) for n in range(20) for move in Random(n).sample(range(200), 5 * n + 1)]
+    learned = materialize(spark.createDataFrame(pairs, "creature_name string, move_id long"))
+    candidates = materialize(recommendations._candidates(learned, recommendations.CIRCLES))
+    assert max(Counter(row[0] for row in as_rows(candidates)).values()) <= 10
+    monkeypatch.setattr(recommendations, "_MAX_MOVES_TOGETHER", 40)
+    assert_rows(recommendations.suggest(learned), as_rows(recommendations._best_five(candidates)))
