@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunalake.operators.frames import spread, union_all
-from faunalake.operators.skew import lookup_join
+from faunalake.operators.skew import ROWS_PER_PIECE, lookup_join
 from faunalake.scratch import materialize
 
 ITEMS_PER_BLOCK = 1_000
@@ -25,6 +25,9 @@ def frequent_pairs(
     - the `min_baskets - 1` largest baskets cannot make a pair frequent by themselves, so they form
       no pairs. Each item carries a bit mask of those that hold it, and masks complete the counts;
     - other large baskets are cut into blocks, and each pair of blocks is a unit of work.
+
+    Pairs are counted in as many tasks as their number needs. A pair of two very popular items is
+    counted in several pieces, so that it does not fill one task.
     """
     members = members.toDF("basket", "item")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
@@ -37,21 +40,15 @@ def frequent_pairs(
         .where(F.col("n") >= min_baskets)
     )
 
-    entry = F.struct("item", "mask").alias("entry")
-    entries = members.where(bit == 0).join(items, "item").select("basket", entry)
+    entry = F.struct("item", "mask", "n").alias("entry")
+    entries = materialize(members.where(bit == 0).join(items, "item").select("basket", entry))
+    n_pairs = entries.groupBy("basket").count().agg(F.sum(F.pow("count", 2) / 2)).first()[0] or 0
     if any(row.size > items_per_block for row in largest[n_masked:]):
-        pairs = _pairs_by_block(entries, sizes, items_per_block)
+        pairs = _pairs_by_block(entries, sizes, items_per_block, n_pairs)
     else:
-        pairs = _pairs_inside(_gather(entries, "basket"))
-
-    counted = (
-        pairs.groupBy(
-            F.least("x.item", "y.item").alias("a"),
-            F.greatest("x.item", "y.item").alias("b"),
-        )
-        .agg((F.count("*") + F.max(F.bit_count(F.expr("x.mask & y.mask")))).alias("n_both"))
-        .where(F.col("n_both") >= min_baskets)
-    )
+        pairs = _pairs_inside(_gather(entries, n_pairs, "basket"))
+
+    counted = _count_pairs(pairs, n_pairs, min_baskets)
     for end in "ab":
         counted = counted.join(items.select("item", "n").toDF(end, f"n_{end}"), end)
     return counted.select("a", "b", "n_both", "n_a", "n_b")
@@ -64,22 +61,44 @@ def _bit_of(baskets: list) -> Column:
     return bit
 
 
-def _gather(entries: DataFrame, *keys: str) -> DataFrame:
-    return spread(entries, *keys).groupBy(*keys).agg(F.collect_list("entry").alias("entries"))
+def _count_pairs(pairs: DataFrame, n_pairs: float, min_baskets: int) -> DataFrame:
+    n_pieces = F.ceil(F.least("x.n", "y.n") / ROWS_PER_PIECE)
+    keyed = pairs.select(
+        F.least("x.item", "y.item").alias("a"),
+        F.greatest("x.item", "y.item").alias("b"),
+        F.when(n_pieces > 1, F.pmod(F.xxhash64("basket"), n_pieces)).alias("piece"),
+        F.bit_count(F.expr("x.mask & y.mask")).alias("n_masked"),
+    )
+    return (
+        spread(keyed, "a", "b", "piece", n_rows=n_pairs)
+        .groupBy(*keyed.columns)
+        .count()
+        .where(F.col("piece").isNotNull() | (F.col("count") + F.col("n_masked") >= min_baskets))
+        .groupBy("a", "b")
+        .agg((F.sum("count") + F.max("n_masked")).alias("n_both"))
+        .where(F.col("n_both") >= min_baskets)
+    )
+
+
+def _gather(entries: DataFrame, n_pairs: float, *keys: str) -> DataFrame:
+    by_key = spread(entries, *keys, n_rows=n_pairs).groupBy(*keys)
+    return by_key.agg(F.collect_list("entry").alias("entries"))
 
 
 def _pairs_inside(blocks: DataFrame) -> DataFrame:
-    firsts = blocks.select("entries", F.posexplode("entries").alias("at", "x"))
-    return firsts.select("x", F.explode(F.slice("entries", 1, F.col("at"))).alias("y"))
+    firsts = blocks.select("basket", "entries", F.posexplode("entries").alias("at", "x"))
+    return firsts.select("basket", "x", F.explode(F.slice("entries", 1, F.col("at"))).alias("y"))
 
 
-def _pairs_by_block(entries: DataFrame, sizes: DataFrame, items_per_block: int) -> DataFrame:
+def _pairs_by_block(
+    entries: DataFrame, sizes: DataFrame, items_per_block: int, n_pairs: float
+) -> DataFrame:
     n_blocks = F.coalesce(F.ceil(F.col("size") / items_per_block), F.lit(1))
     large = sizes.where(F.col("size") > items_per_block)
     dealt = lookup_join(entries, large, ["basket"], "left").withColumns(
         {"block": F.pmod(F.xxhash64("entry"), n_blocks), "n_blocks": n_blocks}
     )
-    blocks = _gather(dealt, "basket", "block", "n_blocks")
+    blocks = _gather(dealt, n_pairs, "basket", "block", "n_blocks")
     tile = F.sort_array(F.array("block", "partner"))
     tiles = (
         blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
@@ -87,8 +106,9 @@ def _pairs_by_block(entries: DataFrame, sizes: DataFrame, items_per_block: int)
         .select("basket", tile.alias("tile"), F.col("entries").alias("entry"))
     )
     across = (
-        _gather(tiles, "basket", "tile")
-        .select(F.explode(F.col("entries")[0]).alias("x"), F.col("entries")[1].alias("others"))
-        .select("x", F.explode("others").alias("y"))
+        _gather(tiles, n_pairs, "basket", "tile")
+        .withColumn("others", F.col("entries")[1])
+        .select("basket", F.explode(F.col("entries")[0]).alias("x"), "others")
+        .select("basket", "x", F.explode("others").alias("y"))
     )
     return union_all([_pairs_inside(blocks), across])

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faunalake.operators import skew
+from faunalake.operators import cooccurrence, frames, skew
 from faunalake.operators.components import connected_components
 from faunalake.operators.cooccurrence import frequent_pairs
 from faunalake.operators.coverage import greedy_cover
@@ -25,7 +25,7 @@ from faunalake.operators.skew import lookup_join, salted_join
 from faunalake.operators.skyline import skyline
 from faunalake.operators.timelines import first_match_within, value_runs
 from faunalake.operators.walks import walk_links
-from tests.support import as_rows, assert_rows, plan_of
+from tests.support import as_rows, assert_rows, most_tasks, plan_of
 
 START = datetime(1969, 12, 31, 23, 55, tzinfo=timezone.utc)
 
@@ -293,3 +293,15 @@ def test_lookup_join_broadcasts_only_what_is_small(spark, monkeypatch, exceeded)
     joined = lookup_join(rows, frame(spark, LOOKUP, "k long, s string"), ["k"], "left")
     assert_rows(joined, MATCHES + [(k, n, None) for k, n in HOT_ROWS if k not in (0, 950)])
     assert ("_piece" in plan_of(joined)) == bool(exceeded)
+
+
+def test_pairs_are_counted_in_tasks_that_follow_their_number(spark, monkeypatch):
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    baskets = {f"b{n}": {0, 1, *Random(n).sample(range(2, 40), 10)} for n in range(50)}
+    single = Counter(item for items in baskets.values() for item in items)
+    both = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
+    expected = [(a, b, n, single[a], single[b]) for (a, b), n in both.items() if n >= 5]
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", both.total() / (3 * cores))
+    monkeypatch.setattr(cooccurrence, "ROWS_PER_PIECE", 12)
+    members = frame(spark, memberships(baskets), "basket string, item long")
+    assert most_tasks(spark, lambda: assert_rows(frequent_pairs(members, 5), expected)) > 2 * cores
