@@ -15,12 +15,12 @@ from faunalake.plans.creatures import (
     creature_sizes,
     creature_types,
     identified,
-    movesets,
+    movesets_by_id,
     stat_columns,
 )
 from faunalake.schemas import BASE_STATS, HABITATS, INFO, MOVES, STAT_NAMES
 from faunalake.scratch import materialize, short_lived_stages
-from faunalake.session import run_concurrently
+from faunalake.session import run_concurrently, small_scan_tasks
 from faunalake.sources.tables import read_warehouse_tables
 
 HELD_OUT_ONE_IN = 5
@@ -77,12 +77,15 @@ def _predict(
     creatures = ids.join(labels, "creature_id", "left").select(
         "creature_id", split.alias("data_split"), "known"
     )
-    stored = run_concurrently(info.sparkSession, materialize, [creatures, tokens])
-    creatures, tokens = stored.values()
-    training = creatures.where("data_split = 'train'").drop("data_split")
-    predicted = classify(tokens, training).toDF("creature_id", f"predicted_{subject}")
-    labelled = creatures.withColumnRenamed("known", f"known_{subject}")
-    return store_with_evaluation(labelled.join(predicted, "creature_id"), held_out_accuracy, output)
+    with small_scan_tasks(info.sparkSession):
+        stored = run_concurrently(info.sparkSession, materialize, [creatures, tokens])
+        creatures, tokens = stored.values()
+        training = creatures.where("data_split = 'train'").drop("data_split")
+        predicted = classify(tokens, training).toDF("creature_id", f"predicted_{subject}")
+        # Stored creatures compress so well that Spark would broadcast over a million of them.
+        labelled = creatures.withColumnRenamed("known", f"known_{subject}").hint("shuffle_hash")
+        predictions = labelled.join(predicted, "creature_id")
+        return store_with_evaluation(predictions, held_out_accuracy, output)
 
 
 def _traits(tables: dict[str, DataFrame]) -> DataFrame:
@@ -92,7 +95,7 @@ def _traits(tables: dict[str, DataFrame]) -> DataFrame:
     overall strength and size say more about a creature's age than about its kind.
     """
     info = tables[INFO]
-    moves = by_creature_id(movesets(tables[MOVES]), info, "move_id")
+    moves = movesets_by_id(tables[MOVES], info)
     build = F.floor((F.log("weight") - 2 * F.log("height")) * 3)
     logs = [F.log(name) for name in STAT_NAMES]
     known = F.array_compact(F.array(*logs))

@@ -7,12 +7,14 @@ collected. Weights are whole numbers, which makes their sums the same in any ord
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunalake.operators.frames import spread
-from faunalake.operators.skew import lookup_join
+from faunalake.operators.frames import spread, union_all
+from faunalake.operators.skew import lookup_join, salted_join
 from faunalake.scratch import materialize_measured
 
 # Each token starts with this many imaginary examples, split between the classes like the real ones.
 SMOOTHING = 8.0
+# Weights take many times their stored size in memory, so a broadcast is bounded by their number.
+MAX_BROADCAST_WEIGHTS = 500_000
 
 _FIXED_POINT = 1_000_000
 
@@ -53,8 +55,7 @@ def classify(tokens: DataFrame, labels: DataFrame) -> DataFrame:
     # Weights are unpacked only once an id's tokens are together, in tasks sized by that work.
     # After a broadcast join they still are together, and Spark leaves out the second shuffle.
     n_weights = n_tokens * (1 + (measured["labels_per_token"] or 0))
-    by_id = spread(tokens, "id", n_rows=n_weights)
-    weighed = lookup_join(by_id, model.drop("count"), ["token"], "left", n_weights)
+    weighed = _with_evidence(tokens, model, n_tokens, n_weights)
 
     # Of the labels that none of an id's tokens speaks for, only the commonest can win.
     default = F.struct(
@@ -73,5 +74,54 @@ def classify(tokens: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _with_evidence(
+    tokens: DataFrame, model: DataFrame, n_tokens: int, n_weights: float
+) -> DataFrame:
+    """`id, evidence` for each row of `tokens`, null where the model lacks the token.
+
+    Frequent tokens make most of the work, so their weights are looked up after the shuffle by id.
+    Those beyond `MAX_BROADCAST_WEIGHTS` are joined before it, and no task holds the whole model.
+    """
+    min_count, rare_per_token = _split_by_frequency(model)
+    is_frequent = F.col("count") >= min_count
+    frequent = model.where(is_frequent).select("token", "evidence")
+    evidence = F.col("evidence")
+    if min_count:
+        listed = F.broadcast(frequent.select("token"))
+        rare = model.where(~is_frequent).select("token", evidence.alias("rare_evidence"))
+        others = tokens.join(listed, "token", "left_anti")
+        n_rows = n_tokens * (1 + rare_per_token)
+        joined = salted_join(others, rare, ["token"], "left", n_rows=n_rows)
+        tokens = union_all([tokens.join(listed, "token", "left_semi"), joined])
+        evidence = F.coalesce(evidence, "rare_evidence")
+    by_id = spread(tokens, "id", n_rows=n_weights)
+    weighed = lookup_join(by_id, frequent, ["token"], "left", n_weights)
+    return weighed.select("id", evidence.alias("evidence"))
+
+
+def _split_by_frequency(model: DataFrame) -> tuple[int, float]:
+    """The count from which tokens fit a broadcast, and the other weights per token learnt from.
+
+    Both are 0 if the whole model fits. Only a row per power of two of the counts is collected.
+    """
+    size = F.size("evidence")
+    bands = (
+        model.groupBy(F.length(F.bin("count")).alias("bits"))
+        .agg(
+            F.sum(size).alias("weights"),
+            F.sum("count").alias("examples"),
+            F.sum(size * F.col("count")).alias("work"),
+        )
+        .collect()
+    )
+    room = MAX_BROADCAST_WEIGHTS
+    for band in sorted(bands, reverse=True):
+        room -= band.weights
+        if room < 0:
+            work = sum(other.work for other in bands if other.bits <= band.bits)
+            return 2**band.bits, work / sum(other.examples for other in bands)
+    return 0, 0.0
+
+
 def _fixed_log(value: Column) -> Column:
     return (F.log(value) * _FIXED_POINT).cast("long")

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from faunalake.operators.frames import first_per_key, union_all
 from faunalake.operators.ranking import exact_percentiles
 from faunalake.operators.skew import lookup_join
-from faunalake.plans.creatures import (
-    by_creature_id,
-    creature_types,
-    identified,
-    learners_by_type,
-    movesets,
-)
+from faunalake.plans.creatures import creature_types, identified, learners_by_type, movesets_by_id
 from faunalake.schemas import BASE_STATS, INFO, MOVES
 from faunalake.scratch import materialize
 from faunalake.sources.tables import read_warehouse_tables
@@ -123,7 +117,7 @@ def _records(tables: dict[str, DataFrame]) -> DataFrame:
 
     info = tables[INFO]
     sizes, stats = identified(info), identified(tables[BASE_STATS])
-    moves = materialize(by_creature_id(movesets(tables[MOVES]), info, "move_id"))
+    moves = materialize(movesets_by_id(tables[MOVES], info))
     records = [
         sizes.select(*record(F.lit("height"), "height")),
         sizes.select(*record(F.lit("weight"), "weight"), "height"),

@@ -7,6 +7,7 @@ take the greatest one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faunalake.operators.frames import spread
 from faunalake.schemas import STAT_NAMES
 
 MEASURES = ("height", "weight")
@@ -66,11 +67,23 @@ def movesets(moves: DataFrame) -> DataFrame:
     return learned.where(F.col("creature_name").isNotNull()).distinct()
 
 
-def by_creature_id(members: DataFrame, info: DataFrame, column: str) -> DataFrame:
-    """Distinct `creature_id, column` for rows that name a creature exactly and have a value."""
+def by_creature_id(members: DataFrame, info: DataFrame, column: str, n_rows: int = 0) -> DataFrame:
+    """Distinct `creature_id, column` for rows that name a creature exactly and have a value.
+
+    For many members, give the `n_rows` to expect, to `spread` the matches by it.
+    """
     named = members.select("creature_name", column).where(F.col(column).isNotNull()).distinct()
-    matched = named.join(creature_names(info), "creature_name")
-    return matched.select("creature_id", column).distinct()
+    matched = named.join(creature_names(info), "creature_name").select("creature_id", column)
+    if n_rows:
+        matched = spread(matched, "creature_id", column, n_rows=n_rows)
+    return matched.distinct()
+
+
+def movesets_by_id(moves: DataFrame, info: DataFrame) -> DataFrame:
+    """The `movesets` as distinct `creature_id, move_id`, matched in tasks sized by their rows."""
+    n_rows = moves.count()
+    by_name = spread(moves, "learned_by_creature", n_rows=n_rows)
+    return by_creature_id(movesets(by_name), info, "move_id", n_rows)
 
 
 def learners_by_type(learners: DataFrame, info: DataFrame) -> DataFrame:

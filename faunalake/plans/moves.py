@@ -13,7 +13,7 @@ from faunalake.operators.frames import small_frame, union_labelled
 from faunalake.operators.pagerank import bipartite_pagerank
 from faunalake.operators.set_similarity import SimilarSets
 from faunalake.operators.skew import lookup_join
-from faunalake.plans.creatures import by_creature_id, learners_by_type, movesets
+from faunalake.plans.creatures import learners_by_type, movesets, movesets_by_id
 from faunalake.schemas import INFO, INT, LONG, MOVES, TEXT, record
 from faunalake.scratch import materialize
 from faunalake.sources.tables import read_table
@@ -53,7 +53,7 @@ def move_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def signature_moves_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's five most learned moves among those whose learners mostly have that type."""
     info = read_table(spark, data_dir, INFO)
-    learners = by_creature_id(_movesets(spark, data_dir), info, "move_id")
+    learners = movesets_by_id(read_table(spark, data_dir, MOVES), info)
     # Spark keeps only five moves per type and partition before this window's shuffle.
     order = Window.partitionBy("type_name").orderBy(F.desc("n_of_type"), "n_learners", "move_id")
     return (

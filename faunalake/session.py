@@ -1,7 +1,8 @@
 """Building a Spark session and sharing one between concurrent jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+ROWS_PER_FILE = 1_000_000
+BYTES_PER_SCAN_TASK = 16 * 2**20
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -34,6 +38,26 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Write short files and scan only a few per task, then restore the session's settings.
+
+    Narrow rows can take two bytes each in Parquet, so a usual scan task would get tens of millions.
+    """
+    settings = {
+        "spark.sql.files.maxRecordsPerFile": ROWS_PER_FILE,
+        "spark.sql.files.maxPartitionBytes": BYTES_PER_SCAN_TASK,
+    }
+    previous = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -1,11 +1,19 @@
 """The classifier's tasks stay small as its input grows."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
+from faunalake import session
+from faunalake.learning import classifiers, naive_bayes
 from faunalake.learning.classifiers import predict_creature_type
 from faunalake.learning.naive_bayes import classify
 from faunalake.operators import frames, skew
-from tests.support import as_rows, assert_rows, most_tasks
+from faunalake.plans.creatures import movesets_by_id
+from faunalake.schemas import INFO, MOVES
+from faunalake.sources.tables import read_warehouse_tables
+from tests.support import as_rows, assert_rows, most_tasks, plan_of, write_data_dir
 
 
 def test_scoring_gets_more_tasks_for_more_tokens(spark, monkeypatch):
@@ -28,3 +36,52 @@ def test_types_are_predicted_alike_in_many_small_tasks(spark, awkward_dir, monke
     monkeypatch.setattr(frames, "ROWS_PER_TASK", 1)
     monkeypatch.setattr(frames, "MAX_TASKS", n_tasks)
     assert most_tasks(spark, check) >= n_tasks
+
+
+@pytest.mark.parametrize(("room", "n_broadcast"), [(0, 0), (3, 3), (40, 18)])
+def test_only_the_most_frequent_weights_are_broadcast(scattered, monkeypatch, room, n_broadcast):
+    def counting_join(rows, lookup, *options):
+        looked_up.append(sum(len(row.evidence) for row in lookup.collect()))
+        return skew.lookup_join(rows, lookup, *options)
+
+    ids, looked_up = scattered.range(120, numPartitions=2), []
+    tokens = ids.selectExpr("id", "explode(array(0, 1 + id % 5, 100 + id DIV 4, 1000 + id))")
+    labels = ids.where("id % 4 > 0").selectExpr("id", "string(id DIV 4 % 3)")
+    monkeypatch.setattr(naive_bayes, "MAX_BROADCAST_WEIGHTS", room)
+    monkeypatch.setattr(naive_bayes, "lookup_join", counting_join)
+    assert_rows(classify(tokens, labels), [(n, str(n // 4 % 3)) for n in range(120)])
+    assert looked_up == [n_broadcast]
+
+
+def test_moves_get_their_ids_in_tasks_sized_by_their_rows(scattered, tmp_path, monkeypatch):
+    names = [(1, "a"), (1, "b"), (2, "b"), (3, None), (None, "c")]
+    info = [(id, name, 1, 1, None) for id, name in names]
+    learned = [("a", 7), ("b", 7), ("a", 8), ("c", 9), (None, 9)] * 10
+    moves = [(name, move, None, None) for name, move in learned]
+    data_dir = write_data_dir(tmp_path, creature_info=info, creature_moves=moves)
+    tables = read_warehouse_tables(scattered, data_dir)
+    n_tasks = 2 * max(scattered.sparkContext.defaultParallelism, 8)
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", len(moves) / (n_tasks - 0.5))
+    found = movesets_by_id(tables[MOVES], tables[INFO])
+    shuffles = re.findall(r"Exchange\nInput.*move_id.*\nArguments: .*, (\d+)\)", plan_of(found))
+    assert set(map(int, shuffles)) == {n_tasks}
+    assert_rows(found, [(1, 7), (1, 8), (2, 7)])
+
+
+def test_stored_tokens_are_read_in_short_tasks(spark, tmp_path, monkeypatch):
+    def counting_classify(tokens, labels):
+        per_task.extend(n for _, n in tokens.groupBy(F.spark_partition_id()).count().collect())
+        return classify(tokens, labels)
+
+    info, per_task = [(id, f"name{id}", 1, 1, "moss") for id in range(200)], []
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "77m")
+    monkeypatch.setattr(session, "ROWS_PER_FILE", 10)
+    monkeypatch.setattr(session, "BYTES_PER_SCAN_TASK", 2**20)
+    monkeypatch.setattr(classifiers, "classify", counting_classify)
+    predictions = predict_creature_type(own, write_data_dir(tmp_path, creature_info=info))
+    expected = [(id, "train" if id % 5 else "test", "moss", "moss") for id in range(200)]
+    assert_rows(predictions, expected)
+    assert max(per_task) == 10
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "77m"
+    assert own.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
