@@ -1,14 +1,15 @@
 """Choosing the few suffixes of a text that are enough to find all its repeated windows.
 
-Every window of `min_bytes` is anchored at its core: the short substring in it with the least hash
-(a minimizer). The choice depends on the window's bytes alone, so equal windows agree on it.
+Every window of `width` bytes or words is anchored at its core: the short substring in it with the
+least hash (a minimizer). The choice depends on the window alone, so equal windows agree on it.
 Consecutive windows mostly share their anchor, and together they form a stretch.
 
 A core can be part of boilerplate with countless different surroundings. The windows of such a hot
 core are anchored anew at a longer core, and in the end at the whole window.
 """
 
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
@@ -21,39 +22,71 @@ _WINDOWS_AT_ONCE = 2**15
 _MULTIPLIER = 0x9E3779B1
 
 
-def core_lengths(min_bytes: int) -> list[int]:
+class SpacedWords:
+    """A text that is sliced by words. A slice has one space before, between and after its words."""
+
+    def __init__(self, text: bytes):
+        self.spaced = b" ".join([b"", *text.split(), b""])
+        data = np.frombuffer(self.spaced, np.uint8)
+        self.spaces = np.flatnonzero(data == ord(" "))
+        pairs = data[:-1].astype(np.uint32) << np.uint32(8) | data[1:]
+        self.hashes = np.add.reduceat(pairs * pairs, self.spaces[:-1], dtype=np.uint32)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def __getitem__(self, words: slice) -> bytes:
+        return self.spaced[self.spaces.item(words.start) : self.spaces.item(words.stop) + 1]
+
+
+Text = bytes | SpacedWords
+
+
+class Unit(NamedTuple):
+    """What positions and lengths count. `length` measures a slice, or a part from either end."""
+
+    read: Callable[[bytes], Text]
+    length: Callable[[bytes], int]
+    usual_bytes: int
+
+
+BYTES = Unit(bytes, len, 1)
+WORDS = Unit(SpacedWords, lambda part: part.count(b" ", 1), 6)
+
+
+def core_lengths(width: int) -> list[int]:
     """The core length of each level. A window has an eighth as many to choose from at the next."""
-    choices = [min_bytes - max(1, min_bytes * _SHORTEST_CORE_PERCENT // 100) + 1]
+    choices = [width - max(1, width * _SHORTEST_CORE_PERCENT // 100) + 1]
     while choices[-1] > 1:
         choices.append(-(-choices[-1] // _NARROWING))
-    return [min_bytes - n + 1 for n in choices]
+    return [width - n + 1 for n in choices]
 
 
 def stretches(
-    text: bytes, start: int, end: int, min_bytes: int, core_bytes: int
+    text: Text, start: int, end: int, width: int, core_length: int
 ) -> Iterator[tuple[int, int, int, int]]:
     """`start, anchor, end` and a hash of the core for each stretch of `text[start:end]`."""
-    for low in range(start, end - min_bytes + 1, _WINDOWS_AT_ONCE):
-        n_bytes = min(end - low, _WINDOWS_AT_ONCE + min_bytes - 1)
-        anchors = _anchors(np.frombuffer(text, np.uint8, n_bytes, low), min_bytes, core_bytes)
+    symbols = (np.frombuffer(text, np.uint8) if isinstance(text, bytes) else text.hashes)[:end]
+    for low in range(start, len(symbols) - width + 1, _WINDOWS_AT_ONCE):
+        anchors = _anchors(symbols[low : low + _WINDOWS_AT_ONCE + width - 1], width, core_length)
         changes = (np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()
         for first, after in zip([0, *changes], [*changes, len(anchors)]):
             anchor = low + anchors.item(first)
-            core = digest(text[anchor : anchor + core_bytes])
-            yield low + first, anchor, low + after - 1 + min_bytes, core
+            core = digest(text[anchor : anchor + core_length])
+            yield low + first, anchor, low + after - 1 + width, core
 
 
 def stretches_at_level(
-    text: bytes, min_bytes: int, levels: Sequence[int], hot: Container[int]
+    text: Text, width: int, levels: Sequence[int], hot: Container[int]
 ) -> Iterator[tuple[int, int, int, int]]:
     """The stretches for the last of `levels`, of the windows that are hot at all earlier ones."""
-    *earlier, core_bytes = levels
+    *earlier, core_length = levels
     if not earlier:
-        yield from stretches(text, 0, len(text), min_bytes, core_bytes)
+        yield from stretches(text, 0, len(text), width, core_length)
         return
-    for start, _, end, core in stretches_at_level(text, min_bytes, earlier, hot):
+    for start, _, end, core in stretches_at_level(text, width, earlier, hot):
         if core in hot:
-            yield from stretches(text, start, end, min_bytes, core_bytes)
+            yield from stretches(text, start, end, width, core_length)
 
 
 def digest(data: bytes) -> int:
@@ -61,14 +94,14 @@ def digest(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) >> 1
 
 
-def _anchors(data: np.ndarray, min_bytes: int, core_bytes: int) -> np.ndarray:
+def _anchors(data: np.ndarray, width: int, core_length: int) -> np.ndarray:
     """For each window, the position of the leftmost of its cores with the least hash."""
     hashes = data.astype(np.uint32) + np.uint32(1)
-    for number, step in enumerate(_doubling_steps(core_bytes)):
+    for number, step in enumerate(_doubling_steps(core_length)):
         hashes = hashes[:-step] * np.uint32(pow(_MULTIPLIER, 2**number, 2**32)) + hashes[step:]
     hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(_MULTIPLIER)
     ranks = (hashes.astype(np.uint64) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
-    for step in _doubling_steps(min_bytes - core_bytes + 1):
+    for step in _doubling_steps(width - core_length + 1):
         ranks = np.minimum(ranks[:-step], ranks[step:])
     return ranks.astype(np.uint32)
 

@@ -1,6 +1,7 @@
 """Reading a corpus, and carrying its rows through an operator without touching their columns."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from faunalake.sources.tables import table_path
 ROW_KEY = ["id", "digest"]
 GROUPS_PER_TASK = 16
 _SPLIT_BYTES = 128 * 2**20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +78,14 @@ def in_bounded_tasks(rows: DataFrame, n_groups: int, *keys: str) -> DataFrame:
     if n_tasks > shuffle_partitions(rows.sparkSession):
         return rows.repartition(n_tasks, *keys)
     return rows
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, so that only one set is on disk."""
+    previous = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, previous)

@@ -12,7 +12,6 @@ hashes that travel as one array per block and partition, at half the bytes of a
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 from math import log
 
@@ -23,7 +22,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faunalake.llm.corpus import in_bounded_tasks, read_documents, shuffle_partitions
+from faunalake.llm.corpus import (
+    in_bounded_tasks,
+    read_documents,
+    releasing_shuffles,
+    shuffle_partitions,
+)
 from faunalake.llm.words import or_empty
 from faunalake.operators.frames import union_all
 from faunalake.operators.kernels import ship_with_tasks
@@ -37,7 +41,6 @@ NGRAMS_PER_PARTITION = 500_000
 _ROW_OVERHEAD_BYTES = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stupid_backoff_scores(
@@ -70,7 +73,7 @@ def stupid_backoff_scores(
         **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("n_words", "n_counted")},
     )
     n_parts = max(4 * shuffle_partitions(spark), totals["n_words"] // NGRAMS_PER_PARTITION)
-    with _releasing_shuffles(spark):
+    with releasing_shuffles(spark):
         counts = [materialize(_corpus_counts(blocks, n, n_parts)) for n in range(order, 0, -1)]
 
     def score(block: pa.Table, joined: pa.Table) -> pa.Table:
@@ -103,17 +106,6 @@ def _corpus_counts(blocks: DataFrame, length: int, n_parts: int) -> DataFrame:
     return joined.withColumn("length", F.lit(length))
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, so that only one set is on disk."""
-    previous = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, previous)
-
-
 class _Words:
     """The words of a stored block in a row: each one's hash, document and place in it."""
 

@@ -10,6 +10,8 @@
 
 Hashes only place suffixes; every match is made on the bytes themselves. The suffixes that are
 sorted hold about three times the bytes of the text, where all suffixes would hold 400 times.
+
+Passages of a given number of words are found by the same sort, with lengths counted in words.
 """
 
 import struct
@@ -25,12 +27,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunalake.functions.values import bind
-from faunalake.llm.anchors import core_lengths, digest, stretches, stretches_at_level
+from faunalake.llm.anchors import (
+    BYTES,
+    WORDS,
+    Text,
+    Unit,
+    core_lengths,
+    digest,
+    stretches,
+    stretches_at_level,
+)
 from faunalake.llm.corpus import (
     ROW_KEY,
     boxed,
     in_bounded_tasks,
     read_documents,
+    releasing_shuffles,
     row_key,
     shuffle_partitions,
     unboxed,
@@ -49,6 +61,7 @@ from faunalake.operators.skew import broadcast_if_small
 from faunalake.scratch import materialize, short_lived_stages
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 BLOCK_BYTES = 32 * 2**20
 TEXT_BYTES_PER_BUCKET = 4 * 2**20
 MIN_HOT_STRETCHES = 512
@@ -63,19 +76,32 @@ _PLACE_BYTES = struct.calcsize(_PLACE)
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
-def with_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def with_repeated_spans(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Add `spans`: the maximal byte ranges `[start, end)` of the UTF-8 text that are repeats.
 
     A byte is a repeat if it lies in a string of `min_bytes` that also starts anywhere else, in the
     same document or another. All occurrences count, so both of two equal rows are covered whole.
     Null, empty and shorter texts have no spans, and a very long one is sorted over several blocks.
     Every row comes back once, whatever its id, with all its columns but one called `spans`.
+
+    With `min_words`, a second sort adds `word_spans` in the same way: ranges of word positions,
+    for the passages of that many words that repeat, whatever their bytes and white space.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    spans = broadcast_if_small(_merged(_repeats(docs, min_bytes)))
-    joined = boxed(docs, *row_key()).join(spans, ROW_KEY, "left")
-    return unboxed(joined, {"spans": F.coalesce("spans", F.array().cast(_SPANS))})
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
+    joined, added = boxed(docs, *row_key()), ["spans"]
+    if min_words:
+        with releasing_shuffles(docs.sparkSession):
+            in_words = broadcast_if_small(_merged(_repeats(docs, min_words, WORDS)))
+        joined = joined.join(in_words.withColumnRenamed("spans", "word_spans"), ROW_KEY, "left")
+        added.append("word_spans")
+    spans = broadcast_if_small(_merged(_repeats(docs, min_bytes, BYTES)))
+    joined = joined.join(spans, ROW_KEY, "left")
+    return unboxed(joined, {name: F.coalesce(name, F.array().cast(_SPANS)) for name in added})
 
 
 def bytes_outside(text: Column | str, spans: Column) -> Column:
@@ -106,28 +132,38 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeats of 400 bytes or more, and a digest of what is left."""
-    marked = with_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"))
-    zero = F.lit(0).cast("long")
-    return marked.select(
+    """What each document loses to repeats of 400 bytes or more, and a digest of what is left.
+
+    Fifty words mostly have fewer bytes than that, so a copied paragraph can stay. `n_passages` and
+    `n_passage_words` therefore count the repeated passages of over 50 words, removed or not.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return with_repeated_spans(docs, min_words=MIN_WORDS).select(
         "doc_id",
         F.length(_utf8("text")).cast("long").alias("n_bytes"),
-        F.aggregate("spans", zero, lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        _total_length("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(bytes_outside("text", F.col("spans")), 256).alias("kept_sha256"),
+        F.size("word_spans").cast("long").alias("n_passages"),
+        _total_length("word_spans").alias("n_passage_words"),
     )
 
 
-def _repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
+def _total_length(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+
+
+def _repeats(docs: DataFrame, width: int, unit: Unit) -> DataFrame:
     """Row keys with `start, end` ranges that may overlap and together cover all repeats."""
     texts = docs.select(*row_key(), _utf8("text").alias("text"))
-    texts = texts.where(F.length("text") >= min_bytes)
+    texts = texts.where(F.length("text") >= width)
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_buckets = max(4 * shuffle_partitions(docs.sparkSession), n_bytes // TEXT_BYTES_PER_BUCKET)
-    hot = _hot_cores(texts, min_bytes, max(MIN_HOT_STRETCHES, n_bytes // min_bytes // n_buckets))
+    per_bucket = n_bytes // (width * unit.usual_bytes) // n_buckets
+    hot = _hot_cores(texts, width, max(MIN_HOT_STRETCHES, per_bucket), unit)
     # In a fixed order, a task that is run again settles and sends the same suffixes.
     runs = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(
-        partial(_sort_into_runs, min_bytes, n_buckets, hot),
+        lambda batches: _sort_into_runs(width, n_buckets, hot, batches, unit),
         "core_bytes long, bucket long, run binary",
     )
 
@@ -135,7 +171,7 @@ def _repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
         key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         encoded = (run.as_py() for batch in rows for run in batch["run"])
-        for found in _merge_bucket(encoded, min_bytes, key[0].as_py()):
+        for found in _merge_bucket(encoded, width, key[0].as_py(), unit):
             columns = np.frombuffer(found, "<i8").reshape(-1, 4).T
             yield pa.record_batch(list(columns), [*ROW_KEY, "start", "end"])
         release_memory()
@@ -146,7 +182,9 @@ def _repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 
 @short_lived_stages()
-def _hot_cores(texts: DataFrame, min_bytes: int, max_stretches: int) -> frozenset[int]:
+def _hot_cores(
+    texts: DataFrame, width: int, max_stretches: int, unit: Unit = BYTES
+) -> frozenset[int]:
     """The cores that a sample shows to have over `max_stretches` different stretches.
 
     They only balance the buckets. A hot core that is missed is sorted like any other. The sample
@@ -154,11 +192,11 @@ def _hot_cores(texts: DataFrame, min_bytes: int, max_stretches: int) -> frozense
     """
     share = min(1.0, _SAMPLED_PER_HOT_CORE / max_stretches)
     sample = materialize(texts.select("text").sample(share, seed=0))
-    levels, hot = core_lengths(min_bytes), frozenset()
+    levels, hot = core_lengths(width), frozenset()
     for depth in range(1, len(levels)):
         crowded = (
             sample.mapInArrow(
-                partial(_list_cores, min_bytes, levels[:depth], hot), "core long, stretch long"
+                partial(_list_cores, width, unit, levels[:depth], hot), "core long, stretch long"
             )
             .groupBy("core")
             .agg(F.count_distinct("stretch").alias("n"))
@@ -206,8 +244,8 @@ def _whole_characters(data: Column, spans: Column) -> Column:
 class _Found:
     """The repeated ranges that a task has found so far."""
 
-    def __init__(self):
-        self.ranges = []
+    def __init__(self, unit: Unit):
+        self.length, self.ranges = unit.length, []
 
     def add(self, place: bytes, n_before: int, n_after: int) -> None:
         row_id, row_digest, anchor = struct.unpack_from(_PLACE, place)
@@ -223,10 +261,11 @@ class _Found:
         if (before, suffix) not in seen:
             seen[before, suffix] = place
             return False
+        lengths = self.length(before), self.length(suffix)
         if first := seen[before, suffix]:
-            self.add(first, len(before), len(suffix))
+            self.add(first, *lengths)
             seen[before, suffix] = None
-        self.add(place, len(before), len(suffix))
+        self.add(place, *lengths)
         return True
 
     def drain(self) -> bytes:
@@ -237,21 +276,21 @@ class _Found:
 class _Block:
     """The distinct stretches of some texts, by bucket, until there are enough to sort."""
 
-    def __init__(self, min_bytes: int, n_buckets: int, hot: frozenset[int]):
-        self.min_bytes, self.n_buckets, self.hot = min_bytes, n_buckets, hot
-        self.levels = core_lengths(min_bytes)
+    def __init__(self, width: int, n_buckets: int, hot: frozenset[int], unit: Unit):
+        self.width, self.n_buckets, self.hot = width, n_buckets, hot
+        self.levels = core_lengths(width)
         self.seen = [{} for _ in self.levels]
-        self.buckets, self.found, self.n_bytes = defaultdict(list), _Found(), 0
+        self.buckets, self.found, self.n_bytes = defaultdict(list), _Found(unit), 0
 
-    def add(self, key: tuple[int, int], text: bytes, stretch: tuple, level: int = 0) -> None:
+    def add(self, key: tuple[int, int], text: Text, stretch: tuple, level: int = 0) -> None:
         start, anchor, end, core = stretch
         before, suffix = text[start:anchor], text[anchor:end]
         place = struct.pack(_PLACE, *key, anchor)
-        self.n_bytes += end - start
+        self.n_bytes += len(before) + len(suffix)
         if self.found.settles(self.seen[level], before, suffix, place):
             return
         if core in self.hot and level + 1 < len(self.levels):
-            for part in stretches(text, start, end, self.min_bytes, self.levels[level + 1]):
+            for part in stretches(text, start, end, self.width, self.levels[level + 1]):
                 self.add(key, text, part, level + 1)
         else:
             bucket = self.levels[level], core * self.n_buckets >> 63
@@ -267,13 +306,17 @@ class _Block:
 
 
 def _list_cores(
-    min_bytes: int, levels: list[int], hot: frozenset[int], batches: Iterator[pa.RecordBatch]
+    width: int,
+    unit: Unit,
+    levels: list[int],
+    hot: frozenset[int],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    texts = (text.as_py() for batch in batches for text in batch["text"])
+    texts = (unit.read(text.as_py()) for batch in batches for text in batch["text"])
     cores = (
         (core, digest(text[start:end]))
         for text in texts
-        for start, _, end, core in stretches_at_level(text, min_bytes, levels, hot)
+        for start, _, end, core in stretches_at_level(text, width, levels, hot)
     )
     while some := set(islice(cores, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(map(list, zip(*some))), ["core", "stretch"])
@@ -281,27 +324,33 @@ def _list_cores(
 
 @releasing_memory
 def _sort_into_runs(
-    min_bytes: int, n_buckets: int, hot: frozenset[int], batches: Iterator[pa.RecordBatch]
+    width: int,
+    n_buckets: int,
+    hot: frozenset[int],
+    batches: Iterator[pa.RecordBatch],
+    unit: Unit = BYTES,
 ) -> Iterator[pa.RecordBatch]:
-    block = _Block(min_bytes, n_buckets, hot)
+    block = _Block(width, n_buckets, hot, unit)
     for batch in batches:
         for key, value in zip(zip(*[batch[name].to_pylist() for name in ROW_KEY]), batch["text"]):
-            text = value.as_py()
-            for stretch in stretches(text, 0, len(text), min_bytes, block.levels[0]):
+            text = unit.read(value.as_py())
+            for stretch in stretches(text, 0, len(text), width, block.levels[0]):
                 block.add(key, text, stretch)
                 if block.n_bytes >= BLOCK_BYTES:
                     yield block.runs()
-                    block = _Block(min_bytes, n_buckets, hot)
+                    block = _Block(width, n_buckets, hot, unit)
     if block.n_bytes:
         yield block.runs()
 
 
-def _merge_bucket(runs: Iterable[bytes], min_bytes: int, core_bytes: int) -> Iterator[bytes]:
+def _merge_bucket(
+    runs: Iterable[bytes], width: int, core_length: int, unit: Unit = BYTES
+) -> Iterator[bytes]:
     """The ranges that one bucket proves repeated. Very many runs are merged in two passes."""
-    if core_bytes == _SETTLED:
+    if core_length == _SETTLED:
         yield from runs
         return
-    found, merged, waiting = _Found(), [], []
+    found, merged, waiting = _Found(unit), [], []
     for run in runs:
         if len(waiting) == MAX_FAN_IN:
             merged.append(encode_run(_merge_distinct(waiting, found)))
@@ -309,12 +358,13 @@ def _merge_bucket(runs: Iterable[bytes], min_bytes: int, core_bytes: int) -> Ite
             yield found.drain()
         waiting.append(run)
     same_core = []
-    for entry in _merge_distinct(merged + waiting, found):
-        if entry[0] < core_bytes:
-            _match(same_core, min_bytes, found)
+    for shared, suffix, payload in _merge_distinct(merged + waiting, found):
+        entry = unit.length(suffix[:shared]), suffix, payload
+        if entry[0] < core_length:
+            _match(same_core, width, found)
             same_core = []
         same_core.append(entry)
-    _match(same_core, min_bytes, found)
+    _match(same_core, width, found)
     yield found.drain()
 
 
@@ -328,7 +378,7 @@ def _merge_distinct(runs: list[bytes], found: _Found) -> Iterator[Entry]:
             yield entry
 
 
-def _match(entries: list[Entry], min_bytes: int, found: _Found) -> None:
+def _match(entries: list[Entry], width: int, found: _Found) -> None:
     """Find how far each of some sorted suffixes matches another, forwards and backwards.
 
     Neighbouring groups are united from the longest common prefix down, each kept sorted by the
@@ -345,8 +395,8 @@ def _match(entries: list[Entry], min_bytes: int, found: _Found) -> None:
             for member in smaller:
                 at = bisect(larger, member)
                 for neighbour in larger[max(at - 1, 0) : at + 1]:
-                    n_before = common_prefix(member[0], neighbour[0])
-                    if n_before + n_after >= min_bytes:
+                    n_before = found.length(member[0][: common_prefix(member[0], neighbour[0])])
+                    if n_before + n_after >= width:
                         found.add(member[1], n_before, n_after)
                         found.add(neighbour[1], n_before, n_after)
                 larger.insert(at, member)

@@ -13,10 +13,13 @@ from hypothesis import strategies as st
 from faunalake.llm import anchors, string_runs, suffix_dedup
 from faunalake.llm.string_runs import decode_run, encode_run, merge_runs, sort_entries
 from faunalake.llm.suffix_dedup import cut_repeats, remove_repeated_passages, with_repeated_spans
-from tests.llm.support import cluttered, corpus, odd_rows, prose
+from tests.llm.support import cluttered, corpus, odd_rows, prose, words
 from tests.support import assert_rows
 
 STRINGS = st.text("ab\0", max_size=40).map(str.encode)
+PHRASES = st.lists(
+    st.sampled_from(["a ", "b ", "ab ", "a", "\0", "\n", "\u00a0", "\x1c"]), max_size=30
+).map("".join)
 
 
 def spans_of(covered: bytearray) -> list[tuple[int, int]]:
@@ -44,6 +47,18 @@ def assert_exact(docs, rows, min_bytes):
     )
 
 
+def repeated_words(texts, min_words):
+    return brute_force([tuple(words(text)) for text in texts], min_words)
+
+
+def assert_exact_words(docs, rows, min_words):
+    expected = repeated_words([text for _, text in rows], min_words)
+    assert_rows(
+        with_repeated_spans(docs, min_words=min_words).select("doc_id", "text", "word_spans"),
+        [(*row, [{"start": a, "end": b} for a, b in spans]) for row, spans in zip(rows, expected)],
+    )
+
+
 @given(st.lists(st.lists(STRINGS, max_size=8), max_size=9))
 def test_merged_runs_are_sorted_with_their_common_prefixes(runs):
     encoded = [encode_run(sort_entries((s, s[::-1]) for s in run)) for run in runs]
@@ -168,4 +183,73 @@ def test_report_on_the_sample(spark, sample_dir):
         kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(text), len(text) - len(kept), len(spans), digest))
+    expected = [
+        (*row, len(passages), sum(end - start for start, end in passages))
+        for row, passages in zip(expected, repeated_words(table["text"], 51))
+    ]
     assert_rows(remove_repeated_passages(spark, sample_dir), expected)
+
+
+def test_51_repeated_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    passage, fifty, letters = prose(1, 51), prose(2, 50), " ".join("abc" * 17)
+    texts = [
+        f"one {passage} two",
+        passage.replace(" ", "\r\n"),
+        f"xa {fifty} ax",
+        f"ya {fifty} ay",
+        letters,
+        f"{letters} and {passage}",
+        None,
+    ]
+    documents = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    report = sorted(remove_repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in report] == [0] * len(texts)
+    assert [row.n_passages for row in report] == [1, 1, 0, 0, 1, 2, 0]
+    assert [row.n_passage_words for row in report] == [51, 51, 0, 0, 51, 102, 0]
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(PHRASES, min_size=1, max_size=5).flatmap(
+        lambda some: st.lists(st.lists(st.sampled_from(some), max_size=6).map("".join), max_size=6)
+    ),
+    st.integers(1, 55),
+    st.integers(1, 4),
+)
+def test_any_choice_of_hot_cores_finds_exactly_the_repeated_words(texts, min_words, one_in):
+    unit = anchors.WORDS
+    hot = frozenset(
+        core
+        for text in map(unit.read, map(str.encode, texts))
+        for length in anchors.core_lengths(min_words)
+        for *_, core in anchors.stretches(text, 0, len(text), min_words, length)
+        if core % one_in == 0
+    )
+    buckets, covered = {}, [bytearray(len(words(text))) for text in texts]
+    for number, text in enumerate(texts):
+        batch = pa.record_batch({"id": [number], "digest": [0], "text": [text.encode()]})
+        for runs in suffix_dedup._sort_into_runs(min_words, 2, hot, [batch], unit):
+            for row in runs.to_pylist():
+                buckets.setdefault((row["core_bytes"], row["bucket"]), []).append(row["run"])
+    for (length, _), runs in buckets.items():
+        numbers = memoryview(b"".join(suffix_dedup._merge_bucket(runs, min_words, length, unit)))
+        for number, _, start, end in zip(*[iter(numbers.cast("q") if numbers else [])] * 4):
+            covered[number][start:end] = b"\1" * (end - start)
+    assert list(map(spans_of, covered)) == repeated_words(texts, min_words)
+
+
+def test_repeated_words_in_odd_rows(spark):
+    assert_exact_words(cluttered(corpus(spark, odd_rows())), odd_rows(), 51)
+
+
+def test_hot_words_small_blocks_and_no_broadcast(scattered, monkeypatch):
+    for name, value in {"BLOCK_BYTES": 9_000, "MAX_FAN_IN": 3, "MIN_HOT_STRETCHES": 20}.items():
+        monkeypatch.setattr(suffix_dedup, name, value)
+    monkeypatch.setattr("faunalake.operators.skew.MAX_BROADCAST_ROWS", 0)
+    passage, chance = prose(0, 70), random.Random(0)
+    rows = [
+        (n, f"{prose(n, 9)} {passage[chance.randrange(150) :]} {prose(n + 999, 9)}")
+        for n in range(600)
+    ]
+    assert_exact_words(corpus(scattered, rows), rows, 51)
